@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from growthledger.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(18,2)"
+_LARGEST_LONG = 2**63 - 1
 
 
 def money(amount: ColumnOrName) -> Column:
@@ -15,14 +16,22 @@ def money(amount: ColumnOrName) -> Column:
     return as_column(amount).cast(MONEY)
 
 
+def dollars(cents: ColumnOrName) -> Column:
+    """A whole number of cents as money."""
+    return money(as_column(cents) * F.expr("0.01BD"))
+
+
 def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that satisfy ``where``, and 0 if there is nothing to add."""
     return F.zeroifnull(F.sum(amount if where is None else F.when(where, as_column(amount))))
 
 
 def money_total(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """Aggregate: :func:`total` as money."""
-    return money(total(amount, where))
+    """Aggregate: the :func:`total` of money.
+
+    It is added up in cents, as Spark widens a decimal sum beyond what a machine word holds.
+    """
+    return dollars(total((as_column(amount) * 100).cast("long"), where))
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -91,5 +100,10 @@ def band(value: ColumnOrName, width: int) -> Column:
 
 def _to_two_places(numerator: Column, denominator: Column, scale: int) -> Column:
     # Cutting the quotient off after three places keeps all that rounding to two depends on.
-    thousandths = quotient(numerator.cast("decimal(28,2)") * (1000 * scale), denominator)
+    factor = 1000 * scale
+    limit = _LARGEST_LONG // factor
+    # Counts divide several times faster as integers, so decimals are kept for those too large.
+    fast = quotient(numerator * F.expr(f"{factor}L"), denominator)
+    wide = quotient(numerator.cast("decimal(28,2)") * factor, denominator)
+    thousandths = F.when(numerator.between(-limit, limit), fast).otherwise(wide)
     return money(thousandths * F.expr("0.001BD"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.session import task_count
@@ -49,6 +49,15 @@ def overall_and_each(df: DataFrame, column: str, scope: str) -> DataFrame:
     return levelled.where(f"scope = 'all' OR `{column}` IS NOT NULL")
 
 
+def with_required(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is costly to compute, and keep the rows where it is not null.
+
+    Spark would copy the expression into the filter, once for each mention of it. It cannot copy
+    what a generator yields.
+    """
+    return df.withColumn(name, F.explode(F.array(value))).where(f"`{name}` IS NOT NULL")
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all tasks, ahead of a step that does much work for each of them.
 

@@ -31,12 +31,13 @@ def fit_glm(training: DataFrame, features: Sequence[str], label: str, family: st
         useful = [name for name in features if varies[name]]
         if not (useful and varies[label]):
             return F.lit(varies["_mean"])
-        regression = GeneralizedLinearRegression(
-            family=family, labelCol=label, regParam=_RIDGE, tol=1e-4, maxIter=50
-        )
-        model = regression.fit(rows.select(_vector(useful), label))
+        # MLlib starts a Poisson fit from the labels, raised to at least 0.1. In units where that is
+        # the mean it approaches from above; from far below, its first step overshoots by many passes.
+        unit = varies["_mean"] / 0.1 if family == "poisson" else 1.0
+        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3, maxIter=50)
+        model = regression.fit(rows.select(_vector(useful), (F.col(label) / unit).alias("label")))
     terms = [f"{weight!r}D * {name}" for name, weight in zip(useful, model.coefficients.tolist())]
-    return F.expr(inverse_link.format(" + ".join([f"{model.intercept!r}D", *terms])))
+    return unit * F.expr(inverse_link.format(" + ".join([f"{model.intercept!r}D", *terms])))
 
 
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from growthledger.functions.dates import parse_date
 from growthledger.functions.numbers import finite, total
 from growthledger.operators.frequencies import value_counts
+from growthledger.operators.groups import with_required
 from growthledger.sources.csv_files import read_input
 
 TABLE = "facebook_ads_data"
@@ -26,7 +27,7 @@ def rows_of_year(export: DataFrame, year: int) -> DataFrame:
     The year is matched on the text, which a Parquet scan can do before anything is parsed.
     """
     candidates = export.where(F.col("ad_date").startswith(f"{year:04d}-"))
-    return candidates.withColumn("ad_date", parse_date("ad_date")).where("ad_date IS NOT NULL")
+    return with_required(candidates, "ad_date", parse_date("ad_date"))
 
 
 def campaign_rows(export: DataFrame, year: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.dates import month_start
 from growthledger.functions.text import clean_tag, normalize_tag, raw_tag
+from growthledger.operators.groups import with_required
 from growthledger.operators.sketches import frequent_values
 from growthledger.plans.advertising.platforms import (
     ad_totals,
@@ -39,7 +40,7 @@ def approx_frequent_utm_tags(
     A sketch finds them without shuffling the very many rare tags. Tags up to ``tolerance`` short
     of the share may appear too.
     """
-    tags = read_ads(spark, data_dir).select(clean_tag("url_parameters").alias("utm_campaign"))
+    tags = with_required(read_ads(spark, data_dir), "utm_campaign", clean_tag("url_parameters"))
     frequent = frequent_values(tags, "utm_campaign", share, tolerance)
     return frequent.withColumnRenamed("counted_rows", "tagged_rows")
 

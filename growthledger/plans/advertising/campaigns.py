@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthledger.functions.numbers import money
+from growthledger.functions.numbers import dollars
 from growthledger.operators.frequencies import medians, value_counts
 from growthledger.operators.groups import attach
 from growthledger.operators.ordering import top_k, with_rank
@@ -53,8 +53,8 @@ def campaign_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's spend and value in exact dollars, the unit that revenue is reported in."""
     return read_campaign_totals(spark, data_dir).select(
         "campaign_name",
-        money(F.expr("total_spend * 0.01BD")).alias("spend_usd"),
-        money(F.expr("total_value * 0.01BD")).alias("value_usd"),
+        dollars("total_spend").alias("spend_usd"),
+        dollars("total_value").alias("value_usd"),
     )
 
 

@@ -40,10 +40,11 @@ class CurrentAds:
 
         keyed, version = batch.where(has_key), F.struct(*PRECEDENCE)
         offered = keyed.groupBy(*KEYS).agg(F.max(version).alias("offered"))
-        stored = self.table.matching(keyed.select("ad_date").distinct())
-        compared = offered.join(stored.select(*KEYS, version.alias("stored")), list(KEYS), "left")
-        winners = compared.where("stored IS NULL OR offered > stored")
-        self.table.upsert(winners.select(*KEYS, "offered.*"), loaded_through)
+        stored = self.table.overlapping(keyed, "ad_date").select(*KEYS, version.alias("stored"))
+        winners = offered.join(stored, list(KEYS), "left").where("nvl(offered > stored, true)")
+        self.table.upsert(
+            winners.selectExpr(*KEYS, "offered.*", "stored IS NULL AS is_new"), loaded_through
+        )
 
 
 def ads_restatement_upsert(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.functions.dates import month_start
-from growthledger.functions.numbers import money_total, rounded_ratio, total
+from growthledger.functions.numbers import dollars, money_total, rounded_ratio, total
 from growthledger.operators.ordering import top_k
 from growthledger.operators.series import fill_months
 from growthledger.plans.advertising.platforms import (
@@ -39,7 +39,7 @@ def revenue_vs_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
             money_total("mrr").alias("mrr"),
             total("new_paid_users").alias("new_paid_users"),
             money_total("new_mrr").alias("new_mrr"),
-            money_total(F.expr("total_spend * 0.01BD")).alias("ad_spend_usd"),
+            dollars(total("total_spend")).alias("ad_spend_usd"),
         )
     )
     return fill_months(months, "year_month").withColumns(

@@ -1,12 +1,12 @@
 """Crediting revenue and buyers to the campaigns and sources that brought the visitors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.functions.dates import microseconds
 from growthledger.functions.numbers import money_total
 from growthledger.functions.text import clean_tag, raw_tag
-from growthledger.operators.groups import attach
+from growthledger.operators.groups import attach, with_required
 from growthledger.operators.markov import removal_effects
 from growthledger.operators.sequences import as_of_join, path_transitions
 from growthledger.plans.journeys.visits import read_actions
@@ -22,14 +22,10 @@ def campaign_revenue_attribution(
     without one go to the null tag, so revenue adds up. Both sides are first reduced to one row
     per user and day.
     """
-    tagged = _linked_actions(spark, data_dir).select(
-        "user_id", "ts", clean_tag("url_parameters").alias("utm_campaign")
-    )
+    tagged = _touches(spark, data_dir, "utm_campaign", clean_tag("url_parameters"))
     latest_first = F.struct(-microseconds("ts"), "utm_campaign")
-    touches = (
-        tagged.where("utm_campaign IS NOT NULL")
-        .groupBy("user_id", F.expr("unix_date(date(ts)) AS day"))
-        .agg(F.min_by("utm_campaign", latest_first).alias("utm_campaign"))
+    touches = tagged.groupBy("user_id", F.expr("unix_date(date(ts)) AS day")).agg(
+        F.min_by("utm_campaign", latest_first).alias("utm_campaign")
     )
     payments = (
         read_payments(spark, data_dir)
@@ -52,12 +48,9 @@ def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     purchases = read_actions(spark, data_dir).where("step = 'purchase'")
     buyers = purchases.groupBy("user_id").agg(F.min("ts").alias("bought_at"))
-    sourced = _linked_actions(spark, data_dir).select(
-        "user_id", "ts", raw_tag("url_parameters", "utm_source").alias("utm_source")
-    )
-    touches = sourced.where("utm_source IS NOT NULL").distinct()
+    touches = _touches(spark, data_dir, "utm_source", raw_tag("url_parameters", "utm_source"))
     paths = (
-        attach(touches, buyers, ["user_id"], "left")
+        attach(touches.distinct(), buyers, ["user_id"], "left")
         .where("bought_at IS NULL OR ts <= bought_at")
         .withColumn("won", F.col("bought_at").isNotNull())
     )
@@ -65,5 +58,7 @@ def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.withColumnsRenamed({"state": "utm_source", "credit": "credited_buyers"})
 
 
-def _linked_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_actions(spark, data_dir).where("url_parameters IS NOT NULL")
+def _touches(spark: SparkSession, data_dir: str, name: str, tag: Column) -> DataFrame:
+    """The visitor, time and tag of every action whose link has the tag."""
+    linked = read_actions(spark, data_dir).where("url_parameters IS NOT NULL")
+    return with_required(linked, name, tag).select("user_id", "ts", name)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthledger.functions.numbers import money_total
 from growthledger.plans.revenue.payments import monthly_revenue, payer_history, usable_payments
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.loads import pending_loads
@@ -48,9 +49,10 @@ def merge_payments(table: KeyedTable, batch: DataFrame, loaded_through: str) ->
             together.repartition("user_id")
             .groupBy("user_id", "year_month")
             .agg(
-                F.sum("mrr").alias("mrr"),
+                money_total("mrr").alias("mrr"),
                 F.sum("payments").alias("payments"),
                 F.max("touched").alias("touched"),
+                F.min("touched").alias("is_new"),
             )
         )
         affected = F.max("touched").over(payer_history().rowsBetween(-1, 1))

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthledger.operators.groups import attach
+from growthledger.sources.filesystem import Folder
 from growthledger.sources.published import (
-    REMOVED,
+    CHANGE,
+    DELETE,
+    INSERT,
+    UPDATE,
     VERSION,
     Commit,
     Progress,
@@ -19,6 +23,8 @@ from growthledger.sources.published import (
     write_folder,
 )
 
+_FLAGS = ("is_removed", "is_new")
+
 
 class KeyedTable:
     """A table with one row per key, into which batches of inserts and updates are merged.
@@ -59,47 +65,61 @@ class KeyedTable:
             return self.spark.range(1).select(nulls).limit(0)
         return read_version(self.spark, self.location, self._commit)
 
+    def overlapping(self, batch: DataFrame, key: str) -> DataFrame:
+        """The current rows whose ``key`` column is within the batch's range of it.
+
+        The range reaches the scan, so a batch of recent dates reads only files with recent dates.
+        """
+        return self.read().where(_spanned(batch, key)) if self._commit else self.read()
+
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, whose columns are among the keys.
 
-        The range of its first column reaches the scan, so a batch of recent dates reads only the
-        files that hold recent dates.
+        As with :meth:`overlapping`, the range of its first column narrows the scan.
         """
         if self._commit is None:
             return self.read()
-        leading = F.col(wanted.columns[0])
-        low, high = wanted.select(F.min(leading), F.max(leading)).first()
 
         def narrow(rows: DataFrame) -> DataFrame:
-            in_range = rows.where(leading.between(low, high) | leading.isNull())
+            in_range = rows.where(_spanned(wanted, wanted.columns[0]))
             return attach(in_range, wanted, wanted.columns, "left_semi")
 
         return read_version(self.spark, self.location, self._commit, narrow)
 
     def plus(self, amounts: DataFrame) -> DataFrame:
-        """The rows of ``amounts``, one per key, with the stored amounts of their keys added."""
-        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
-        stored = self.matching(amounts.select(self.keys)).select(amounts.columns)
-        return stored.unionByName(amounts).groupBy(self.keys).agg(*sums)
-
-    def upsert(
-        self, rows: DataFrame, progress: Progress = None, removed: Column | None = None
-    ) -> None:
+        """Add the stored amounts to rows that have one per key; ``is_new`` marks unstored keys."""
+        names = [name for name in amounts.columns if name not in self.keys]
+        stored = self.matching(amounts.select(self.keys))
+        stored = stored.select(*self.keys, F.struct(*names).alias("stored"))
+        return attach(amounts, stored, self.keys, "left").selectExpr(
+            *self.keys,
+            *(f"{name} + nvl(stored.{name}, 0) AS {name}" for name in names),
+            "stored IS NULL AS is_new",
+        )
+
+    def upsert(self, rows: DataFrame, progress: Progress = None) -> None:
         """Insert or replace the rows, one per key, and record ``progress`` in the same commit.
 
-        Where ``removed`` is true, the row's key is deleted instead.
+        The rows may have two flags. ``is_removed`` deletes the row's key instead. ``is_new``
+        promises that the key is not stored, which spares readers the search for an older row.
         """
+        removed, new = (flag if flag in rows.columns else "false" for flag in _FLAGS)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        removed = F.lit(False) if removed is None else removed
+        progress = self.progress if progress is None else progress
         if self._commit is None:
-            earlier, stored = [], rows.where(~removed).select(columns)
-        else:
-            version = F.lit(next_version(self._commit)).cast("long")
-            earlier = self._commit.folders
-            stored = rows.select(*columns, version.alias(VERSION), removed.alias(REMOVED))
-        folder = write_folder(stored.sortWithinPartitions(self.keys[0]), self.location)
-        self._advance([*earlier, folder], self.progress if progress is None else progress)
-        if len(earlier) > self.max_change_sets:
+            base = rows.where(f"NOT {removed}").select(columns).sortWithinPartitions(self.keys[0])
+            self._advance([write_folder(base, self.location)], progress)
+            return
+        changes = rows.select(
+            *columns,
+            F.lit(next_version(self._commit)).cast("long").alias(VERSION),
+            F.expr(f"IF({removed}, '{DELETE}', IF({new}, '{INSERT}', '{UPDATE}'))").alias(CHANGE),
+        ).sortWithinPartitions(CHANGE, self.keys[0])
+        folder = write_folder(changes, self.location, partition_by=[CHANGE])
+        written = Folder(self.spark, f"{self.location}/{folder}").names()
+        kinds = [f"{folder}/{name}" for name in written if name.startswith(CHANGE)]
+        self._advance([*self._commit.folders, *kinds], progress)
+        if len(self._commit.writes()) > 1 + self.max_change_sets:
             self.compact()
 
     def compact(self) -> None:
@@ -111,3 +131,9 @@ class KeyedTable:
         commit = Commit(version, folders, self.schema.jsonValue(), self.keys, progress)
         write_commit(self.spark, self.location, commit)
         self._commit = commit
+
+
+def _spanned(batch: DataFrame, key: str) -> Column:
+    low, high, has_null = batch.select(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
+    in_range = F.col(key).between(low, high)
+    return in_range | F.isnull(key) if has_null else in_range

@@ -12,13 +12,20 @@ def pending_loads(
     """Cut the rows loaded after ``applied_through`` into batches of whole loads, oldest first.
 
     Yields each batch with its last ``loaded_at``, as text that sorts in time order. There are fewer
-    batches only if there are fewer loads. A load must be complete before a later one appears.
+    batches only if there are fewer loads. A load must appear whole, and after all earlier ones.
+
+    ``rows`` is a scan of files. Spark cannot skip Parquet data by a zoneless timestamp, so one pass
+    over that column also finds the oldest file with pending rows, and the batches skip older ones.
     """
     if applied_through is not None:
         rows = rows.where(_loaded_after(applied_through))
+    written_at = F.unix_micros(rows.metadataColumn("_metadata")["file_modification_time"])
+    loads = rows.groupBy("loaded_at").agg(F.min(written_at).alias("written_at"))
     shares = [number / batches for number in range(1, batches + 1)]
-    loads = rows.select("loaded_at").distinct()
-    ends = loads.select(F.percentile_approx("loaded_at", shares).cast("array<string>")).first()[0]
+    ends, oldest = loads.select(
+        F.percentile_approx("loaded_at", shares).cast("array<string>"), F.min("written_at")
+    ).first()
+    rows = rows.where(written_at >= oldest)
     for end in sorted(set(ends or [])):
         yield rows.where(~_loaded_after(end)), end
         rows = rows.where(_loaded_after(end))

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from growthledger.operators.groups import attach
 from growthledger.session import run_concurrently
 from growthledger.sources.filesystem import Folder
 
-# Bookkeeping columns of the folders that hold changes.
+# Changed rows carry their version, and lie in a subfolder for each kind of change.
 VERSION = "_version"
-REMOVED = "_removed"
+CHANGE = "change"
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 _DATA_PREFIX = "data-"
 
@@ -32,9 +32,9 @@ Progress = int | str | None
 class Commit:
     """One version of a table.
 
-    The first of the ``folders`` holds whole rows. Any others hold later changes, which replace or
-    remove the rows that have the same ``keys``. ``progress`` is the writer's own note of how far
-    its input has been applied, so that rows and progress move together.
+    The first of the ``folders`` holds the base rows. Any others hold later changes, of which
+    updates and deletes cancel the earlier rows that have the same ``keys``. ``progress`` is the
+    writer's own note of how far its input has been applied, so rows and progress move together.
     """
 
     version: int
@@ -43,6 +43,10 @@ class Commit:
     keys: Sequence[str] = ()
     progress: Progress = None
 
+    def writes(self) -> set[str]:
+        """The data folders that this version draws on; each came from one write."""
+        return {folder.partition("/")[0] for folder in self.folders}
+
 
 def publish(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``location`` with the rows, and return it as stored."""
@@ -87,7 +91,7 @@ def superseded_folders(spark: SparkSession, location: str) -> list[str]:
 
     They can be cleared whenever no job is writing the table or still reading an old version.
     """
-    in_use = _required_commit(spark, location).folders
+    in_use = _required_commit(spark, location).writes()
     return [
         f"{location}/{name}"
         for name in Folder(spark, location).names()
@@ -115,19 +119,21 @@ def read_version(
 ) -> DataFrame:
     """The rows of one version. ``narrow`` may pick out keys before any changes are applied."""
     schema = StructType.fromJson(commit.schema)
-    base_path, *change_paths = (f"{location}/{folder}" for folder in commit.folders)
-    # Selecting by name puts partition columns, which are read last, back in their places.
-    base = narrow(spark.read.schema(schema).parquet(base_path)).select(schema.names)
-    if not change_paths:
-        return base
-    marked = StructType([*schema]).add(VERSION, "long").add(REMOVED, "boolean")
-    changes = narrow(spark.read.schema(marked).parquet(*change_paths))
-    newest = changes.groupBy(*commit.keys).agg(
-        F.max_by(F.struct(*marked.names), VERSION).alias("newest")
-    )
-    changed = newest.select("newest.*").where(f"NOT {REMOVED}").select(schema.names)
-    untouched = attach(base, changes.select(*commit.keys), commit.keys, "left_anti")
-    return untouched.unionByName(changed)
+    versioned = StructType([*schema]).add(VERSION, "long")
+
+    def scan(*endings: str) -> DataFrame:
+        paths = [f"{location}/{folder}" for folder in commit.folders if folder.endswith(endings)]
+        return spark.read.schema(versioned).parquet(*paths)
+
+    rows = narrow(scan(commit.folders[0], INSERT, UPDATE))
+    if any(folder.endswith((UPDATE, DELETE)) for folder in commit.folders):
+        # These are few next to the rows. While their files are small, no row is shuffled.
+        later = scan(UPDATE, DELETE).alias("later")
+        same_key = " AND ".join(f"stored.`{key}` <=> later.`{key}`" for key in commit.keys)
+        cancelled = F.expr(f"{same_key} AND nvl(stored.{VERSION}, 0) < later.{VERSION}")
+        rows = rows.alias("stored").join(later, cancelled, "left_anti")
+    # Selecting by name also puts partition columns, which are read last, back in their places.
+    return rows.select(schema.names)
 
 
 def next_version(commit: Commit | None) -> int:

@@ -6,8 +6,6 @@ from growthledger.plans.advertising.platforms import (
     FACEBOOK,
     GOOGLE,
     KPI_MEASURES,
-    TOTALS,
-    ad_totals,
     campaign_totals,
     stack_platforms,
     with_kpis,
@@ -39,13 +37,11 @@ class DailyCampaignKpis(StreamingJob):
         return ads.select("platform", "campaign_id", *self.keys, *KPI_MEASURES)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        totals = ad_totals(batch, "platform", "campaign_id", *self.keys)
-        return totals.withColumnsRenamed(dict(zip(TOTALS, KPI_MEASURES)))
+        facebook, google = batch.where("platform = 'facebook'"), batch.where("platform = 'google'")
+        return campaign_totals(facebook, self.campaigns, google, "ad_date")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        facebook, google = batch.where("platform = 'facebook'"), batch.where("platform = 'google'")
-        arrived = campaign_totals(facebook, self.campaigns, google, "ad_date")
-        self.table.upsert(with_kpis(self.table.plus(arrived)), batch_id)
+        self.table.upsert(with_kpis(self.table.plus(batch)), batch_id)
 
 
 def stream_daily_campaign_kpis(

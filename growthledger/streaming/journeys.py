@@ -47,11 +47,12 @@ class VisitSessions(StreamingJob):
             F.sum("actions").alias("actions"),
             F.max("deepest_step").alias("deepest_step"),
             F.expr("bool_or(stored_start IS NULL) AS has_news"),
+            F.expr("NOT bool_or(stored_start <=> session) AS is_new"),
             # Stored sessions are over half an hour apart, so the calendar bounds this list.
             F.expr("collect_list(nullif(stored_start, session)) AS absorbed"),
         ).where("has_news")
         rows = changed.selectExpr("*", "explode(array_append(absorbed, session)) AS session_start")
-        self.table.upsert(rows, batch_id, removed=F.expr("session_start != session"))
+        self.table.upsert(rows.selectExpr("*", "session_start != session AS is_removed"), batch_id)
 
 
 class ClickToPurchase(StreamingJob):

@@ -59,8 +59,9 @@ class PayerStatus(StreamingJob):
     schema = "user_id bigint, first_month date, last_month date, ltv decimal(18,2), run_months int"
 
     def transform(self, payments: DataFrame) -> DataFrame:
-        per_user = usable_payments(payments).groupBy("user_id")
-        payers = per_user.agg(
+        payers = sightings(
+            usable_payments(payments),
+            self.keys,
             F.sort_array(F.collect_set("year_month"), asc=False).alias("months"),
             money_total(AMOUNT).alias("ltv"),
         )
@@ -69,6 +70,7 @@ class PayerStatus(StreamingJob):
             "array_min(months) AS first_month",
             "months[0] AS last_month",
             "ltv",
+            "is_new",
             "size(filter(months, (month, back) -> add_months(month, back) = months[0])) run_months",
         )
 

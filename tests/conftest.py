@@ -11,7 +11,7 @@ from tests.support.tables import odd_tables, write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "2g",
         # A zone with clock changes exposes any cast of a zoneless timestamp to a zoned one.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -1,5 +1,6 @@
 """Tables kept current from loads equal one computation over all rows, however they got there."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -15,7 +16,7 @@ from growthledger.sources.published import latest_commit
 from growthledger.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.faults import stopping_at
-from tests.support.tables import read_rows, write_tables
+from tests.support.tables import read_rows, write_table, write_tables
 
 JOBS = {"payer_months": revenue_incremental_refresh, "current_ads": ads_restatement_upsert}
 
@@ -30,6 +31,17 @@ def test_batches_hold_whole_loads_in_order_and_every_row_once(spark, odd_dir):
     assert list(pending_loads(rows, batches[-1][1], 3)) == []
 
 
+def test_batches_do_not_open_the_files_of_applied_loads(spark, tmp_path):
+    old, new = (tmp_path / "games_payments.parquet" / name for name in ("old", "new"))
+    write_table(old, "games_payments", [{"user_id": 1, "loaded_at": "2022-01-01 03:00:00"}])
+    write_table(new, "games_payments", [{"user_id": 2, "loaded_at": "2022-01-02 03:00:00"}])
+    os.utime(old, (0, 0))
+    rows = read_table(spark, str(tmp_path), "games_payments")
+    [(batch, _)] = pending_loads(rows, "2022-01-01 03:00:00", 3)
+    old.write_text("corrupted on purpose, so that reading it would fail")
+    assert_rows(batch.select("user_id"), [(2,)])
+
+
 @pytest.mark.parametrize("committed", [False, True])
 @pytest.mark.parametrize("table", JOBS)
 def test_a_stopped_job_resumes_and_a_finished_one_rests(spark, odd_dir, tmp_path, table, committed):
@@ -61,7 +73,7 @@ def test_a_late_payment_rewrites_only_its_month_and_the_neighbours(spark, tmp_pa
     later = write_tables(tmp_path / "b", games_payments=payments)
     refreshed = revenue_incremental_refresh(spark, later, output)
     assert_matches_sql(refreshed, equivalent_sql(revenue_incremental_refresh), later)
-    changes = latest_commit(spark, f"{output}/payer_months").folders[-1]
+    changes = latest_commit(spark, f"{output}/payer_months").folders[-1].partition("/")[0]
     written = spark.read.parquet(f"{output}/payer_months/{changes}")
     assert_rows(written.selectExpr("user_id", "month(year_month)"), [(1, 2), (1, 4), (1, 5)])
 

@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.published import (
@@ -56,7 +55,8 @@ def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path, max_change_s
     for number, rows in enumerate(batches):
         table = keyed(spark, tmp_path, max_change_sets=max_change_sets)
         assert not table.has_applied(number)
-        table.upsert(spark.createDataFrame(rows, SCHEMA), number, F.expr("amount <=> -1"))
+        batch = spark.createDataFrame(rows, SCHEMA)
+        table.upsert(batch.selectExpr("*", "amount <=> -1 AS is_removed"), number)
         assert table.has_applied(number)
         expected |= {row[:2]: row for row in rows}
         assert_rows(read_published(spark, str(tmp_path)), [r for r in expected.values() if r[2] != -1])
@@ -67,7 +67,9 @@ def test_amounts_are_added_to_those_of_the_same_key(spark, tmp_path):
     table = keyed(spark, tmp_path)
     table.upsert(spark.createDataFrame([("a", 1, 1), (None, None, 2), ("c", 9, 3)], SCHEMA))
     arrived = spark.createDataFrame([("a", 1, 10), (None, None, 20), ("a", 2, 30)], SCHEMA)
-    assert_rows(table.plus(arrived), [(1, "a", 11), (None, None, 22), (2, "a", 30)])
+    for _ in range(2):
+        table.upsert(table.plus(arrived))
+    assert_rows(table.read(), [("a", 1, 21), (None, None, 42), ("a", 2, 60), ("c", 9, 3)])
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
