@@ -1,26 +1,36 @@
-"""The command line: run one analysis over a data folder, and publish or show its result."""
+"""The command line: list the analyses, run one over a data folder, or snapshot the database."""
 
 import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from growthledger.catalog import Analysis, analyses
 from growthledger.session import build_session
+from growthledger.sources.database import Database, extract_snapshot
 from growthledger.sources.published import publish
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the arguments and carry out ``list`` or ``run``."""
-    known = analyses()
+    """Parse the arguments and carry out ``list``, ``run`` or ``extract``."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, analysis in sorted(known.items()):
+        for name, analysis in sorted(analyses().items()):
             print(f"{name:32}{inspect.getdoc(analysis).splitlines()[0]}")
-        return
+    elif options.command == "extract":
+        properties = json.loads(options.properties.read_text()) if options.properties else {}
+        database = Database(options.url, options.schema, properties)
+        print(extract_snapshot(build_session(options.master), database, options.output))
+    else:
+        _run_command(parser, options)
+
+
+def _run_command(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    known = analyses()
     if options.analysis not in known:
         parser.error(f"there is no analysis {options.analysis}; see the list command")
     analysis, parameters = known[options.analysis], dict(options.set)
@@ -52,7 +62,6 @@ def _parser() -> argparse.ArgumentParser:
     runner.add_argument("--input", required=True, help="the folder that holds the input tables")
     runner.add_argument("--output", help="where to publish; without it the first rows are shown")
     runner.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    runner.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     runner.add_argument(
         "--set",
         type=_parameter,
@@ -61,6 +70,13 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the analysis, as JSON or plain text",
     )
+    extractor = commands.add_parser("extract", help="snapshot the database and print the folder")
+    extractor.add_argument("--url", required=True, help="the JDBC URL")
+    extractor.add_argument("--schema", help="the database schema that holds the tables")
+    extractor.add_argument("--properties", type=Path, help="a JSON file with user and password")
+    extractor.add_argument("--output", required=True, help="where snapshots are kept")
+    for command in (runner, extractor):
+        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
 

@@ -137,7 +137,7 @@ def central_tendency(counts: DataFrame) -> DataFrame:
 
 
 def describe(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Each group's ``row_count``, and ``n``, mean, deviation, range and median of its finite values.
+    """Each group's ``row_count``, and its finite values' count, mean, deviation, range and median.
 
     This takes rows rather than a frequency table, so a group without any value keeps its row.
     """

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthledger.functions.columns import ColumnOrName, as_column
+from growthledger.functions.columns import ColumnOrName
 from growthledger.functions.numbers import finite, total, zero_if_below
 from growthledger.functions.probability import (
     NEGLIGIBLE,
@@ -27,9 +27,12 @@ _FISHER_TIE_TOLERANCE = 1e-7
 _FISHER_TABLES_PER_BLOCK = 10_000
 
 
-def is_significant(p_value: ColumnOrName, alpha: float = ALPHA) -> Column:
-    """Whether to reject the null hypothesis: strictly below ``alpha``; null without a p-value."""
-    return as_column(p_value) < alpha
+def is_significant(p_value: ColumnOrName, alpha: float = ALPHA, places: int = 12) -> Column:
+    """Whether to reject the null hypothesis: strictly below ``alpha``; null without a p-value.
+
+    Small tables give p-values of exactly alpha. Rounding first keeps noise from tipping those.
+    """
+    return F.round(p_value, places) < alpha
 
 
 def t_test(
@@ -54,6 +57,49 @@ def t_test(
     )
 
 
+def covariate_adjusted_test(
+    df: DataFrame, changed: str, value: str, covariate: str, by: Sequence[str]
+) -> DataFrame:
+    """The ``effect`` of the flag ``changed`` on mean value, at equal values of a covariate.
+
+    This is the analysis of covariance, with one slope for both arms. Returns ``n``, the
+    ``raw_effect`` and the adjusted one, its ``standard_error`` and ``p_value``, and the share of
+    variance that the covariate removes. The columns must be filled; groups need both arms.
+    """
+    x, y = f"double({covariate})", f"double({value})"
+    arms = df.groupBy(*by, changed).agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"IF({changed}, 1, -1) * avg({x}) AS signed_x"),
+        F.expr(f"IF({changed}, 1, -1) * avg({y}) AS signed_y"),
+        F.expr(f"IF(min({x}) < max({x}), regr_sxx({y}, {x}), 0) AS xx"),
+        F.expr(f"IF(min({y}) < max({y}), regr_syy({y}, {x}), 0) AS yy"),
+        F.expr(f"regr_sxy({y}, {x}) AS xy"),
+    )
+    pooled = arms.groupBy(*by).agg(
+        F.expr("count(*) AS arms"),
+        F.expr("sum(1 / size) AS sparseness"),
+        *(F.sum(name).alias(name) for name in arms.columns[len(by) + 1 :]),
+    )
+    fitted = pooled.where("arms = 2").selectExpr(
+        "*",
+        "nvl(try_divide(xy, xx), 0) AS slope",
+        "signed_y - slope * signed_x AS effect",
+        "size - IF(xx > 0, 3, 2) AS dof",
+        "IF(dof > 0 AND yy - slope * xy > 1e-12 * yy, (yy - slope * xy) / dof, NULL) AS noise",
+        "sqrt(noise * (sparseness + nvl(try_divide(pow(signed_x, 2), xx), 0))) AS standard_error",
+    )
+    tested = _with_p_value(fitted, student_t_tails(F.expr("effect / standard_error"), "dof"))
+    return tested.selectExpr(
+        *by,
+        "size AS n",
+        "signed_y AS raw_effect",
+        "effect",
+        "standard_error",
+        "p_value",
+        "try_divide(slope * xy, yy) AS variance_removed",
+    )
+
+
 def cell_counts(df: DataFrame, row: str, column: str, by: Sequence[str] = ()) -> DataFrame:
     """``observed`` for each combination that occurs. Rows missing either label are left out."""
     labelled = df.where(f"`{row}` IS NOT NULL AND `{column}` IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthledger.sources.scratch import cached
+from growthledger.sources.scratch import cached, materialize
 
 # Keeps coefficients finite when features are collinear or separate the labels perfectly.
 _RIDGE = 1e-3
@@ -31,13 +31,16 @@ def fit_glm(training: DataFrame, features: Sequence[str], label: str, family: st
         useful = [name for name in features if varies[name]]
         if not (useful and varies[label]):
             return F.lit(varies["_mean"])
-        # MLlib starts a Poisson fit from the labels, raised to at least 0.1. In units where that is
-        # the mean it approaches from above; from far below, its first step overshoots by many passes.
+        # MLlib starts a Poisson fit from the labels, raised to at least 0.1. Far below the mean,
+        # that makes its first step overshoot, so the label is rescaled to have 0.1 as its mean.
         unit = varies["_mean"] / 0.1 if family == "poisson" else 1.0
-        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3, maxIter=50)
+        regression = GeneralizedLinearRegression(
+            family=family, regParam=_RIDGE, tol=1e-3, maxIter=50
+        )
         model = regression.fit(rows.select(_vector(useful), (F.col(label) / unit).alias("label")))
-    terms = [f"{weight!r}D * {name}" for name, weight in zip(useful, model.coefficients.tolist())]
-    return unit * F.expr(inverse_link.format(" + ".join([f"{model.intercept!r}D", *terms])))
+    # Further places depend on the order in which tasks finish, and would make reruns differ.
+    terms = [f"{weight:.7f}D * {name}" for name, weight in zip(useful, model.coefficients)]
+    return unit * F.expr(inverse_link.format(" + ".join([f"{model.intercept:.7f}D", *terms])))
 
 
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -60,9 +63,9 @@ def fit_kmeans(df: DataFrame, coordinates: Sequence[str], k: int, seed: int = 0)
     weighted point first. A start that leaves a cluster empty is retried, so all ``k`` are used if
     there are that many distinct points.
     """
-    with cached(df.groupBy(*coordinates).agg(F.count("*").alias("weight"))) as points:
-        few = points.select(*coordinates).take(k + 1)
-        centres = few if len(few) <= k else _converged_centres(points, coordinates, k, seed)
+    points = materialize(df.groupBy(*coordinates).agg(F.count("*").alias("weight")))
+    few = points.select(*coordinates).take(k + 1)
+    centres = few if len(few) <= k else _converged_centres(points, coordinates, k, seed)
     if not centres:
         return F.lit(0)
     distances = ", ".join(

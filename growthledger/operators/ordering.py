@@ -75,7 +75,8 @@ def with_rank(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's rank from the top: 1 plus the number of rows strictly ahead of it."""
     ties = df.groupBy(*order).agg(F.count("*").alias("tied"))
     standings = running_totals(ties, order, ["tied"], descending=True)
-    return attach(df, standings.select(*order, F.expr("running_tied - tied + 1").alias(name)), order)
+    ranks = standings.select(*order, F.expr("running_tied - tied + 1").alias(name))
+    return attach(df, ranks, order)
 
 
 def top_k(

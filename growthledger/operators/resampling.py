@@ -4,6 +4,7 @@ Every random draw is a function of a row's content and a seed. The same rows the
 same result in any order or partitioning, and a task that is retried repeats its draws.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -11,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -125,18 +126,24 @@ def uniform_sample(df: DataFrame, size: int, seed: int = 0) -> DataFrame:
     copies still waiting. A row with billions of copies thus costs no more than one with ``size``.
     """
 
-    def gap(copy: str):
+    def gap(copy: str) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.expr(copy), *df.columns), 12)
         return -F.ln((bits + 0.5) / 2.0**52) / F.expr(f"_copies - {copy}")
 
     distinct = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    contenders = distinct.withColumn("_time", gap("0L")).orderBy("_time", *df.columns).limit(size)
+    timed = distinct.withColumn("_time", gap("0L"))
+    # Twelve deviations more rows than are wanted are due by this time. Ruling out the later ones
+    # spares every task from sending its own ``size`` best to the one that picks the winners.
+    due_share = (size + 12 * math.sqrt(size) + 150) / max(df.count(), 1)
+    if due_share < 1:
+        timed = timed.where(F.col("_time") <= -math.log1p(-due_share))
+    contenders = timed.orderBy("_time", *df.columns).limit(size)
     copies = contenders.selectExpr(
         "*", f"explode(sequence(0L, least(_copies, {size}) - 1)) AS _copy"
     )
     in_turn = Window.partitionBy(*df.columns).orderBy("_copy")
-    timed = copies.withColumn("_time", F.sum(gap("_copy")).over(in_turn))
-    return timed.orderBy("_time", *df.columns).limit(size).select(*df.columns)
+    arrivals = copies.withColumn("_time", F.sum(gap("_copy")).over(in_turn))
+    return arrivals.orderBy("_time", *df.columns).limit(size).select(*df.columns)
 
 
 def _weighted_sums(

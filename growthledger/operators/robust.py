@@ -27,7 +27,7 @@ def huber_fit(
     y: str,
     by: Sequence[str],
     min_rows: int = 30,
-    rows_per_part: int = 1_000_000,
+    rows_per_part: int = 4096,
 ) -> DataFrame:
     """``n``, ``delta``, the least Huber ``loss`` and its ``slope`` and ``intercept``, per group.
 

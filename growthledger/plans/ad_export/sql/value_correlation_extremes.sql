@@ -22,7 +22,8 @@ measured AS (
     GROUP BY ALL
 )
 SELECT scope, campaign_name,
-       first(candidate ORDER BY round(r, 9) DESC, candidate) FILTER (r IS NOT NULL) AS highest_column,
+       first(candidate ORDER BY round(r, 9) DESC, candidate) FILTER (r IS NOT NULL)
+           AS highest_column,
        first(r ORDER BY round(r, 9) DESC, candidate) FILTER (r IS NOT NULL) AS highest_r,
        first(candidate ORDER BY round(r, 9), candidate) FILTER (r IS NOT NULL) AS lowest_column,
        first(r ORDER BY round(r, 9), candidate) FILTER (r IS NOT NULL) AS lowest_r

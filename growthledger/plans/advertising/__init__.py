@@ -10,6 +10,7 @@ from growthledger.plans.advertising.audits import (
 )
 from growthledger.plans.advertising.budget import budget_reallocation
 from growthledger.plans.advertising.campaigns import (
+    ad_fatigue,
     adset_flight_dates,
     campaign_cpc,
     campaign_cpm,
@@ -41,10 +42,11 @@ from growthledger.plans.advertising.reports import (
     monthly_campaign_trend,
     unified_ads,
 )
-from growthledger.plans.advertising.restatements import ads_restatement_upsert
+from growthledger.plans.advertising.restatements import ads_restatement_upsert, restatement_impact
 from growthledger.plans.advertising.returns import peak_month_campaigns, revenue_vs_ad_spend
 
 __all__ = [
+    "ad_fatigue",
     "ad_format_kpis",
     "ad_join_reconciliation",
     "ad_measures",
@@ -78,6 +80,7 @@ __all__ = [
     "platform_value_band",
     "platform_value_correlates",
     "platform_value_fit",
+    "restatement_impact",
     "revenue_vs_ad_spend",
     "unified_ads",
     "utm_tag_audit",

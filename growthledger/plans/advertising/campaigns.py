@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthledger.functions.numbers import dollars
+from growthledger.functions.numbers import dollars, quotient
 from growthledger.operators.frequencies import medians, value_counts
 from growthledger.operators.groups import attach
 from growthledger.operators.ordering import top_k, with_rank
@@ -12,6 +12,7 @@ from growthledger.plans.advertising.platforms import (
     GOOGLE,
     ad_totals,
     campaign_totals,
+    roll_up,
     with_kpis,
 )
 from growthledger.sources.scratch import materialize
@@ -114,6 +115,16 @@ def campaign_spend_spikes(
     )
 
 
+def ad_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facebook KPIs by the week of an ad set's life, to see when audiences tire of its ads."""
+    rows = read_table(spark, data_dir, FACEBOOK)
+    dated = rows.where("adset_id IS NOT NULL AND ad_date IS NOT NULL")
+    launch = F.min("ad_date").over(Window.partitionBy("adset_id"))
+    week_no = (quotient(F.datediff("ad_date", launch), 7) + 1).cast("int")
+    aged = ad_totals(dated, "adset_id", "ad_date").withColumn("week_no", week_no)
+    return with_kpis(roll_up(aged, "week_no", also=[F.count_distinct("adset_id").alias("adsets")]))
+
+
 def adset_flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and the last day on which each Facebook ad set ran."""
     per_adset = read_table(spark, data_dir, FACEBOOK).groupBy("adset_id")

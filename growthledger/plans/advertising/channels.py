@@ -64,7 +64,7 @@ def platform_spend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def platform_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What an ad set spends on a typical and on a heavy day on each platform, to set budget caps."""
+    """What an ad set spends on a typical and a heavy day on each platform, to set budget caps."""
     spends = value_counts(read_ads(spark, data_dir), "spend", ["platform"])
     return quantiles(spends, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 

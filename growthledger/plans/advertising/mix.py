@@ -40,7 +40,8 @@ def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ``held_out_error`` is the model's absolute error on the last fifth of the days, as a share of
     the actual figures, when it learns from the others only.
     """
-    return explain_outcomes(_daily_series(read_payments(spark, data_dir), read_ads(spark, data_dir)))
+    days = _daily_series(read_payments(spark, data_dir), read_ads(spark, data_dir))
+    return explain_outcomes(days)
 
 
 def explain_outcomes(days: DataFrame) -> DataFrame:

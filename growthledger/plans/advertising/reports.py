@@ -1,5 +1,7 @@
 """The published ad tables: row level, daily and monthly."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from growthledger.plans.advertising.platforms import (
     with_current_campaign,
     with_kpis,
 )
-from growthledger.sources.published import publish
+from growthledger.sources.published import publish, read_published
 from growthledger.sources.scratch import output_or_scratch
 from growthledger.sources.tables import read_table
 
@@ -98,7 +100,7 @@ def unified_ads(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Publish every row of both platforms as one table, under its booked campaign's name.
 
     The stored table is partitioned by an extra ``ad_month`` column and sorted by date within its
-    files, so a range of dates can be read alone.
+    files, so :func:`read_unified_ads` can read a range of dates alone.
     """
     facebook = with_booked_campaign(*read_facebook_tables(spark, data_dir))
     ads = stack_platforms(facebook, read_table(spark, data_dir, GOOGLE)).select(
@@ -110,6 +112,13 @@ def unified_ads(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return publish(arranged, location, partition_by=["ad_month"]).drop("ad_month")
 
 
+def read_unified_ads(spark: SparkSession, output_dir: str, first: date, last: date) -> DataFrame:
+    """The published :func:`unified_ads` from one date to another, opening only those months."""
+    ads = read_published(spark, f"{output_dir}/unified_ads")
+    months = ads.where(F.col("ad_month").between(first.replace(day=1), last))
+    return months.where(F.col("ad_date").between(first, last)).drop("ad_month")
+
+
 def matched_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind the daily report: Google's, and Facebook's under their current campaign."""
     facebook = with_current_campaign(*read_facebook_tables(spark, data_dir))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthledger.functions.dates import month_start
+from growthledger.functions.numbers import percent_change, total
 from growthledger.plans.advertising.platforms import FACEBOOK, MEASURES
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.loads import pending_loads
@@ -11,6 +13,7 @@ from growthledger.sources.scratch import output_or_scratch
 from growthledger.sources.tables import read_table
 
 KEYS = ("ad_date", "adset_id")
+_HAS_KEY = "ad_date IS NOT NULL AND adset_id IS NOT NULL"
 # The greatest row in this order wins. It covers every column, so the winner never depends on
 # which version was seen first.
 PRECEDENCE = ("loaded_at", *MEASURES, "campaign_id", "url_parameters")
@@ -34,11 +37,10 @@ class CurrentAds:
 
         The progress is recorded last, so a stop in between repeats a batch and never skips one.
         """
-        has_key = F.col("ad_date").isNotNull() & F.col("adset_id").isNotNull()
-        keyless = batch.where(~has_key).groupBy(batch.columns).agg(F.count("*").alias("copies"))
-        self.quarantine.upsert(keyless)
+        keyless = batch.where(f"NOT ({_HAS_KEY})").groupBy(batch.columns)
+        self.quarantine.upsert(keyless.agg(F.count("*").alias("copies")))
 
-        keyed, version = batch.where(has_key), F.struct(*PRECEDENCE)
+        keyed, version = batch.where(_HAS_KEY), F.struct(*PRECEDENCE)
         offered = keyed.groupBy(*KEYS).agg(F.max(version).alias("offered"))
         stored = self.table.overlapping(keyed, "ad_date").select(*KEYS, version.alias("stored"))
         winners = offered.join(stored, list(KEYS), "left").where("nvl(offered > stored, true)")
@@ -61,3 +63,21 @@ def ads_restatement_upsert(
     return current.table.read().select(
         *KEYS, "campaign_id", *MEASURES, "url_parameters", "loaded_at"
     )
+
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's Facebook spend is overstated by counting repeated and restated rows."""
+    deliveries = read_table(spark, data_dir, FACEBOOK).where(_HAS_KEY)
+    days = deliveries.groupBy(*KEYS).agg(
+        F.count("*").alias("versions"),
+        F.sum("spend").alias("delivered"),
+        F.max(F.struct("loaded_at", "spend"))["spend"].alias("current"),
+    )
+    months = days.groupBy(month_start("ad_date").alias("ad_month")).agg(
+        F.sum("versions").alias("delivered_rows"),
+        F.count("*").alias("current_rows"),
+        total("delivered").alias("delivered_spend"),
+        total("current").alias("current_spend"),
+    )
+    excess = percent_change("delivered_spend", "current_spend")
+    return months.withColumn("overstated_percent", excess)

@@ -1,6 +1,7 @@
 WITH
 ads AS (
-    SELECT ad_date, campaign_name, coalesce(COLUMNS(['spend', 'impressions', 'clicks', 'value']), 0),
+    SELECT ad_date, campaign_name,
+           coalesce(COLUMNS(['spend', 'impressions', 'clicks', 'value']), 0),
            nullif(lower(
                nullif(regexp_extract(url_parameters, 'utm_campaign=([^&#$]+)', 1), '')), 'nan')
                AS utm_campaign

@@ -19,7 +19,9 @@ from growthledger.plans.experiments.significance import (
     conversion_fisher_test,
     conversion_t_test,
     experiment_revenue_t_test,
+    experiment_sensitivity,
     segment_fisher_tests,
+    variance_reduced_revenue_test,
     verdict_agreement,
 )
 from growthledger.plans.experiments.summaries import (
@@ -56,8 +58,10 @@ __all__ = [
     "experiment_period",
     "experiment_report",
     "experiment_revenue_t_test",
+    "experiment_sensitivity",
     "lift_over_time",
     "segment_fisher_tests",
     "segment_rate_labels",
+    "variance_reduced_revenue_test",
     "verdict_agreement",
 ]

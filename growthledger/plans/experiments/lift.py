@@ -53,7 +53,7 @@ def conversion_lift_by_segment(
 def lift_over_time(spark: SparkSession, data_dir: str, arms: Sequence[str] = ARMS) -> DataFrame:
     """Each experiment's lift in every week since it began and so far, to see if it wears off."""
     rows = comparable(read_observations(spark, data_dir), arms).where("timestamp IS NOT NULL")
-    # Once the starts are stored Spark knows their size, and the rows need no shuffle if it is small.
+    # Storing the starts tells Spark their size; if that is small, the rows need no shuffle.
     starts = materialize(rows.groupBy(EXPERIMENT).agg(F.min("timestamp").alias("started_at")))
     week_no = (whole_periods("started_at", "timestamp", WEEK) + 1).cast("int")
     numbered = attach(rows, starts, EXPERIMENT).withColumn("week_no", week_no)

@@ -1,6 +1,7 @@
 """Whether the difference between an experiment's arms is more than chance."""
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from growthledger.functions.numbers import money_total
 from growthledger.operators.hypothesis import (
     ALPHA,
     chi_square_test,
+    covariate_adjusted_test,
     fisher_exact_test,
     is_significant,
     t_test,
@@ -86,8 +88,7 @@ def segment_fisher_tests(
     rows = read_observations(spark, data_dir).where("segment IS NOT NULL")
     tables = outcome_tables(outcome_cells(rows, "segment"), arms, "segment")
     tests = fisher_exact_test(tables.where("a0 + a1 > 0 AND b0 + b1 > 0"))
-    # Small tables give q-values of exactly alpha, which rounding error must not tip over.
-    verdict = is_significant(F.round("q_value", 9), alpha)
+    verdict = is_significant("q_value", alpha, places=9)
     return with_q_values(tests, EXPERIMENT).withColumn("significant", verdict)
 
 
@@ -140,3 +141,47 @@ def experiment_revenue_t_test(
         "p_value",
         is_significant("p_value", alpha).alias("significant"),
     )
+
+
+def variance_reduced_revenue_test(
+    spark: SparkSession,
+    data_dir: str,
+    arms: Sequence[str] = ARMS,
+    alpha: float = ALPHA,
+    days: int = 30,
+) -> DataFrame:
+    """Each change's effect on revenue per user, allowing for what the users paid just before.
+
+    Revenue differs far more between users than between arms. Taking out the part that their earlier
+    spending predicts lets an experiment of the same size show a smaller effect.
+    """
+    users = exposed_user_revenue(
+        read_observations(spark, data_dir), read_payments(spark, data_dir), arms, days
+    )
+    tests = covariate_adjusted_test(users, "changed", "revenue", "prior_revenue", EXPERIMENT)
+    return tests.withColumn("significant", is_significant("p_value", alpha))
+
+
+def experiment_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    arms: Sequence[str] = ARMS,
+    alpha: float = ALPHA,
+    power: float = 0.8,
+) -> DataFrame:
+    """The smallest lift each experiment was large enough to find, to weigh a result of no effect.
+
+    ``rows_for_one_point`` is how many rows each arm would need for a lift of one point. Both rest
+    on the normal approximation at the arms' joint rate, and are null if that is 0 or 1.
+    """
+    z = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(power)
+    tables = outcome_tables(outcome_cells(read_observations(spark, data_dir)), arms)
+    variance = "nullif(joint_rate * (1 - joint_rate), 0)"
+    return tables.where("a0 + a1 > 0 AND b0 + b1 > 0").selectExpr(
+        *EXPERIMENT,
+        "a0 + a1 AS n_a",
+        "b0 + b1 AS n_b",
+        "(a1 + b1) / (n_a + n_b) AS joint_rate",
+        f"100 * {z}D * sqrt({variance} * (1 / n_a + 1 / n_b)) AS detectable_lift_points",
+        f"ceil(2 * {variance} * pow(100 * {z}D, 2)) AS rows_for_one_point",
+    )

@@ -6,18 +6,22 @@ labelled AS (
 ),
 row_totals AS (SELECT experiment_id, r, count(*) AS row_total FROM labelled GROUP BY ALL),
 column_totals AS (
-    SELECT experiment_id, c, count(*) AS column_total, sum(count(*)) OVER (PARTITION BY experiment_id) AS n
+    SELECT experiment_id, c, count(*) AS column_total,
+           sum(count(*)) OVER (PARTITION BY experiment_id) AS n
     FROM labelled
     GROUP BY experiment_id, c
 ),
 cells AS (
-    SELECT experiment_id, r, c, coalesce(observed, 0) AS observed, row_total * column_total / n AS expected
+    SELECT experiment_id, r, c, coalesce(observed, 0) AS observed,
+           row_total * column_total / n AS expected
     FROM row_totals
     JOIN column_totals USING (experiment_id)
-    LEFT JOIN (SELECT *, count(*) AS observed FROM labelled GROUP BY ALL) USING (experiment_id, r, c)
+    LEFT JOIN (SELECT *, count(*) AS observed FROM labelled GROUP BY ALL)
+        USING (experiment_id, r, c)
 ),
 chi_squares AS (
-    SELECT experiment_id, sum(observed) AS n, (count(DISTINCT r) - 1) * (count(DISTINCT c) - 1) AS dof,
+    SELECT experiment_id, sum(observed) AS n,
+           (count(DISTINCT r) - 1) * (count(DISTINCT c) - 1) AS dof,
            IF(dof = 1, sum(pow(greatest(abs(observed - expected) - 0.5, 0), 2) / expected),
               sum(pow(observed - expected, 2) / expected)) AS chi2
     FROM cells
@@ -25,7 +29,8 @@ chi_squares AS (
 ),
 -- The upper tail by Simpson's rule, over the square root of the statistic.
 pearson AS (
-    SELECT * EXCLUDE (root, width, tail), CASE WHEN dof = 0 THEN 1 WHEN tail < 1e-12 THEN 0 ELSE tail END
+    SELECT * EXCLUDE (root, width, tail),
+           CASE WHEN dof = 0 THEN 1 WHEN tail < 1e-12 THEN 0 ELSE tail END
                AS p_value
     FROM (
         SELECT *, sqrt(chi2) + 1e-300 AS root, (greatest(sqrt(dof) - root, 0) + 12) / 4000 AS width,

@@ -5,7 +5,8 @@ sample_values AS (
     WHERE experiment_id IS NOT NULL AND test_group IN ('a', 'b') AND conversion IS NOT NULL
 ),
 grids AS (
-    SELECT experiment_id, test_group, min(v) AS low, max(v) AS high, stddev_samp(v) * pow(count(*), -0.2) AS h
+    SELECT experiment_id, test_group, min(v) AS low, max(v) AS high,
+           stddev_samp(v) * pow(count(*), -0.2) AS h
     FROM sample_values
     GROUP BY ALL
     HAVING low < high

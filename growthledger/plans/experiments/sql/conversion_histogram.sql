@@ -6,7 +6,8 @@ sample_values AS (
 ),
 axes AS (
     SELECT experiment_id, test_group,
-           min(v) - IF(min(v) = max(v), 0.5, 0) AS low, max(v) + IF(min(v) = max(v), 0.5, 0) AS high,
+           min(v) - IF(min(v) = max(v), 0.5, 0) AS low,
+           max(v) + IF(min(v) = max(v), 0.5, 0) AS high,
            IF(min(v) = max(v), 1, ceil(greatest(log2(count(*)) + 1, least(
                2 * sqrt(count(*)),
                (max(v) - min(v)) * pow(count(*), 1 / 3)

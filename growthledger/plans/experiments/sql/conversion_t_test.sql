@@ -15,7 +15,8 @@ pooled AS (
 statistics AS (
     SELECT * EXCLUDE (squares), IF(squares > 0, n_a + n_b - 2, NULL) AS dof,
            (mean_a - mean_b) / sqrt(squares / dof * (1 / n_a + 1 / n_b)) AS t,
-           atan(abs(t) / sqrt(dof)) AS angle, least(pi() / 2 - angle, 12 / sqrt(dof)) / 4000 AS width
+           atan(abs(t) / sqrt(dof)) AS angle,
+           least(pi() / 2 - angle, 12 / sqrt(dof)) / 4000 AS width
     FROM pooled
 ),
 -- The two tails by Simpson's rule, with t written as sqrt(dof) * tan(angle).
@@ -23,7 +24,8 @@ student AS (
     SELECT * EXCLUDE (angle, width, tail), IF(tail < 1e-12, 0, tail) AS p_value
     FROM (
         SELECT *, 2 * exp(lgamma((dof + 1) / 2) - lgamma(dof / 2)) / sqrt(pi()) * width / 3
-            * list_sum([IF(i % 4000 = 0, 1, 2 + i % 2 * 2) * pow(abs(cos(angle + i * width)), dof - 1)
+            * list_sum([IF(i % 4000 = 0, 1, 2 + i % 2 * 2)
+                * pow(abs(cos(angle + i * width)), dof - 1)
                         FOR i IN range(4001)]) AS tail
         FROM statistics
     )

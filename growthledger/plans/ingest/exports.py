@@ -34,7 +34,9 @@ def read_records(spark: SparkSession, data_dir: str, dataset: str, input_format:
     return records.where((F.col("dataset") == dataset) & (F.col("record_no") > 0))
 
 
-def load_records(records: DataFrame, dataset: str, output_dir: str | None, strict: bool) -> DataFrame:
+def load_records(
+    records: DataFrame, dataset: str, output_dir: str | None, strict: bool = False
+) -> DataFrame:
     """Publish the good records as ``<dataset>`` and the others as ``<dataset>_quarantine``.
 
     Returns every record's id, status and values. Both tables are replaced, so a rerun adds no
@@ -85,7 +87,7 @@ def survey_csv_load(
 ) -> DataFrame:
     """Load exported responses, whose write-ins hold commas, quotes and line breaks."""
     records = read_records(spark, data_dir, "survey", input_format)
-    return load_records(records, "survey", output_dir, strict=False)
+    return load_records(records, "survey", output_dir)
 
 
 def export_preview(spark: SparkSession, data_dir: str, per_file: int = 5) -> DataFrame:
@@ -93,7 +95,7 @@ def export_preview(spark: SparkSession, data_dir: str, per_file: int = 5) -> Dat
     records = read_table(spark, data_dir, "export_records")
     data = records.where("record_no > 0")
     sizes = data.groupBy("file_name").agg(F.count("*").alias("data_records"))
-    header = F.regexp_replace(F.min_by("raw_text", "record_id"), r"\A﻿", "")
+    header = F.regexp_replace(F.min_by("raw_text", "record_id"), r"\A\ufeff", "")
     headers = records.where("record_no = 0").groupBy("file_name").agg(header.alias("header"))
     return (
         top_k(data, per_file, ["record_no", "record_id"], ["file_name"])

@@ -23,7 +23,7 @@ FILE_INPUTS = (
 
 @dataclass(frozen=True)
 class AuditedTable:
-    """A fact table's date and amount columns and, if it has one, the table its ``key`` refers to."""
+    """A fact table's date and amount columns, and the table that its ``key`` refers to, if any."""
 
     name: str
     date: str
@@ -109,7 +109,8 @@ def _failing_rows(spark: SparkSession, data_dir: str, table: AuditedTable) -> Da
 
 def _tally(table: AuditedTable, rows: DataFrame, quarantine: DataFrame) -> DataFrame:
     """A row for each of the table's rules, also for those that nothing breaks."""
-    per_rule = (total("failing_copies", F.col("rule") == rule).alias(rule) for rule in table.rules())
+    rule = F.col("rule")
+    per_rule = (total("failing_copies", rule == name).alias(name) for name in table.rules())
     return (
         quarantine.agg(*per_rule)
         .unpivot([], None, "rule", "failing_rows")

@@ -1,6 +1,7 @@
 """Site visits: funnels, and credit for the campaigns and sources behind purchases."""
 
 from growthledger.plans.journeys.attribution import (
+    campaign_payback,
     campaign_revenue_attribution,
     channel_removal_effect,
 )
@@ -13,6 +14,7 @@ from growthledger.plans.journeys.visits import (
 )
 
 __all__ = [
+    "campaign_payback",
     "campaign_revenue_attribution",
     "channel_removal_effect",
     "landings_by_campaign",

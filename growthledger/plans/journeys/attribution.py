@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.functions.dates import microseconds
-from growthledger.functions.numbers import money_total
+from growthledger.functions.numbers import dollars, money_total, rounded_ratio, total
 from growthledger.functions.text import clean_tag, raw_tag
 from growthledger.operators.groups import attach, with_required
 from growthledger.operators.markov import removal_effects
 from growthledger.operators.sequences import as_of_join, path_transitions
+from growthledger.plans.advertising.platforms import ad_totals, read_ads
 from growthledger.plans.journeys.visits import read_actions
 from growthledger.plans.revenue.payments import AMOUNT, read_payments
 
@@ -40,6 +41,26 @@ def campaign_revenue_attribution(
     )
 
 
+def campaign_payback(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
+    """Each campaign tag's ad spend against the payments it is credited with, all in dollars.
+
+    The platforms report their own conversion value. Beside it, this shows what was in fact paid.
+    The null tag holds untagged spend and uncredited payments, so that both columns add up.
+    """
+    tag = clean_tag("url_parameters").alias("utm_campaign")
+    spend = ad_totals(read_ads(spark, data_dir), tag, measures=("spend", "value"))
+    both = campaign_revenue_attribution(spark, data_dir, window_days).unionByName(
+        spend, allowMissingColumns=True
+    )
+    totals = both.groupBy("utm_campaign").agg(
+        dollars(total("total_spend")).alias("ad_spend"),
+        dollars(total("total_value")).alias("reported_value"),
+        money_total("revenue").alias("revenue"),
+        total("paid_users").alias("paid_users"),
+    )
+    return totals.withColumn("revenue_per_ad_dollar", rounded_ratio("revenue", "ad_spend"))
+
+
 def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of all conversion passes through each traffic source, and its share of the buyers.
 

@@ -16,6 +16,7 @@ from growthledger.plans.revenue.bridge import (
     revenue_dashboard_extract,
     user_mrr_movements,
 )
+from growthledger.plans.revenue.forecast import mrr_forecast
 from growthledger.plans.revenue.lifetime import (
     customer_lifetime,
     customer_lifetime_value,
@@ -55,6 +56,7 @@ from growthledger.plans.revenue.report import (
 )
 from growthledger.plans.revenue.retention import (
     cohort_retention,
+    net_revenue_retention,
     new_paid_users,
     payer_state_projection,
     payer_survival_curve,
@@ -65,7 +67,6 @@ from growthledger.plans.revenue.trends import (
     game_revenue_index,
     game_revenue_swings,
     mrr_change_drivers,
-    mrr_forecast,
     revenue_seasonality,
 )
 
@@ -90,6 +91,7 @@ __all__ = [
     "median_payment",
     "mrr_change_drivers",
     "mrr_forecast",
+    "net_revenue_retention",
     "new_paid_users",
     "next_payer_months",
     "older_device_users",

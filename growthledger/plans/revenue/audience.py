@@ -28,7 +28,7 @@ def payer_sketches(payments: DataFrame) -> DataFrame:
 
 
 def payers_by_period(sketches: DataFrame) -> DataFrame:
-    """Revenue and distinct payers per month, quarter, year and all time, from the sketches alone."""
+    """Revenue and distinct payers per month, quarter, year and all time, from sketches alone."""
     periods = sketches.withColumn("grain", F.explode(F.lit(list(_GRAINS)))).withColumn(
         "period_start", F.expr("IF(grain = 'all', NULL, trunc(year_month, grain))")
     )

@@ -59,7 +59,9 @@ def mrr_movements(payments: DataFrame) -> DataFrame:
         "earlier_month <=> add_months(paid_month, -1) AS continues",
         "paid_month < closing_month AND NOT later_month <=> add_months(paid_month, 1) AS lapses",
     )
-    entries = flagged.selectExpr("*", "explode(IF(lapses, array(false, true), array(false))) AS gone")
+    entries = flagged.selectExpr(
+        "*", "explode(IF(lapses, array(false, true), array(false))) AS gone"
+    )
     return entries.selectExpr(
         "user_id",
         "IF(gone, add_months(paid_month, 1), paid_month) AS year_month",

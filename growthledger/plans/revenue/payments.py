@@ -50,7 +50,7 @@ def closing_month(payments: DataFrame) -> Column:
 
 
 def monthly_revenue(payments: DataFrame, *by: str) -> DataFrame:
-    """``mrr``, the sum of a month's payments, and the number of ``payments`` per group and month."""
+    """The number of ``payments`` per group and month, and their sum, the ``mrr``."""
     return payments.groupBy(*by, "year_month").agg(
         money_total(AMOUNT).alias("mrr"), F.count("*").alias("payments")
     )

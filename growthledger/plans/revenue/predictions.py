@@ -68,12 +68,13 @@ def churn_prediction(
     payments, profiles = read_payments(spark, data_dir), read_profiles(spark, data_dir)
     history = payer_history()
     payer_months = with_run_length(monthly_revenue(payments, "user_id"), "year_month", ["user_id"])
+    next_paid = F.lead("year_month").over(history)
     described = payer_months.withColumns(
         {
             "paid_months": F.row_number().over(history),
             "payments_so_far": F.sum("payments").over(history),
             "tenure": months_apart(F.first("year_month").over(history), "year_month"),
-            "churned": ~F.lead("year_month").over(history).eqNullSafe(F.add_months("year_month", 1)),
+            "churned": ~next_paid.eqNullSafe(F.add_months("year_month", 1)),
             "months_left": months_apart("year_month", closing_month(payments)),
         }
     )

@@ -12,7 +12,7 @@ from growthledger.sources.tables import read_table
 
 
 def payment_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment row as delivered, unusable ones included, for tracing a figure to its source."""
+    """Every payment row as delivered, unusable ones included, to trace a figure to its source."""
     return read_table(spark, data_dir, "games_payments")
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthledger.functions.dates import months_apart
-from growthledger.functions.numbers import money_total, ratio
+from growthledger.functions.dates import month_number, months_apart
+from growthledger.functions.numbers import money_total, ratio, rounded_ratio
 from growthledger.operators.series import fill_gaps, fill_months
 from growthledger.plans.revenue.payments import (
     AMOUNT,
@@ -67,6 +67,35 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def net_revenue_retention(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """What the payers of each month pay ``months`` later, in percent of what they paid then.
+
+    Net retention lets some payers' growth make up for others' losses. Gross retention counts no
+    payer above their starting amount, and so shows the leak alone.
+    """
+    payments = read_payments(spark, data_dir)
+    then = Window.partitionBy("user_id").orderBy(month_number("year_month"))
+    later = F.zeroifnull(F.max("mrr").over(then.rangeBetween(months, months)))
+    totals = (
+        monthly_revenue(payments, "user_id")
+        .withColumn("later", later)
+        .where(F.add_months("year_month", months) <= closing_month(payments))
+        .groupBy(F.col("year_month").alias("starting_month"))
+        .agg(
+            F.count("*").alias("paid_users"),
+            money_total("mrr").alias("starting_mrr"),
+            money_total("later").alias("later_mrr"),
+            money_total(F.least("mrr", "later")).alias("kept_mrr"),
+        )
+    )
+    return totals.withColumns(
+        {
+            "net_retention": rounded_ratio("later_mrr", "starting_mrr", 100),
+            "gross_retention": rounded_ratio("kept_mrr", "starting_mrr", 100),
+        }
+    )
+
+
 def payer_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kaplan-Meier curve, per language, of how many months new payers pay without a break.
 

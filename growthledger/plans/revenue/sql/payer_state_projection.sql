@@ -22,7 +22,8 @@ user_calendar AS (
 ),
 states AS (
     SELECT user_id, language, year_month, closing,
-           least(date_diff('month', max(IF(mrr IS NULL, NULL, year_month)) OVER history, year_month),
+           least(date_diff('month', max(IF(mrr IS NULL, NULL, year_month)) OVER history,
+               year_month),
                  3) AS state
     FROM user_calendar
     LEFT JOIN payer_months USING (user_id, year_month)
@@ -32,7 +33,8 @@ states AS (
 chances AS (
     SELECT language, state, target,
            count(*) / sum(count(*)) OVER (PARTITION BY language, state) AS chance
-    FROM (SELECT *, lead(state) OVER (PARTITION BY user_id ORDER BY year_month) AS target FROM states)
+    FROM (SELECT *, lead(state) OVER (PARTITION BY user_id ORDER BY year_month) AS target
+        FROM states)
     WHERE target IS NOT NULL
     GROUP BY language, state, target
 ),

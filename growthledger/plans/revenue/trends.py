@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthledger.functions.dates import months_apart
 from growthledger.functions.numbers import (
     fall,
     money,
@@ -12,8 +11,6 @@ from growthledger.functions.numbers import (
     ratio,
     rise,
 )
-from growthledger.operators.evaluation import prediction_errors
-from growthledger.operators.groups import attach, overall_and_each
 from growthledger.operators.ordering import extremes, top_k
 from growthledger.operators.series import decompose_seasons, fill_months
 from growthledger.plans.revenue.payments import (
@@ -23,12 +20,6 @@ from growthledger.plans.revenue.payments import (
     read_payments,
     read_profiles,
 )
-from growthledger.sources.published import publish
-from growthledger.sources.scratch import materialize, output_or_scratch
-
-# Two years are the least that show every month of the year against a centred trend.
-_MONTHS_TO_LEARN_SEASONS = 24
-_MONTHS_TO_LEARN_GROWTH = 12
 
 
 def mrr_change_drivers(spark: SparkSession, data_dir: str, per_month: int = 5) -> DataFrame:
@@ -71,7 +62,8 @@ def game_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each game's MRR into trend and season, to tell seasonal dips from real ones."""
-    series = _gapless(game_revenue(spark, data_dir))
+    named = game_revenue(spark, data_dir).where("game_name IS NOT NULL").drop("payments")
+    series = fill_months(named, "year_month", ["game_name"])
     seasons = decompose_seasons(series, "year_month", "mrr", ["game_name"])
     return seasons.withColumn("adjusted_mrr", ratio("mrr", "seasonal_index"))
 
@@ -100,62 +92,6 @@ def best_and_worst_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mrr_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    held_out: int = 3,
-    months: int = 6,
-) -> DataFrame:
-    """Forecast each game's MRR as a growth line times a seasonal index.
-
-    The last ``held_out`` months are hidden from the model, so the forecast starts within the data,
-    and its error there is published as ``mrr_forecast_error``. A game needs payments in each of the
-    24 months before that. The line is fitted to the last twelve, with their season taken out.
-    """
-    revenue = materialize(game_revenue(spark, data_dir))
-    cutoff = F.add_months(revenue.select(F.max("year_month")).scalar(), -held_out)
-    known = revenue.where(F.col("year_month") <= cutoff)
-    seasons = decompose_seasons(_gapless(known, "payments"), "year_month", "mrr", ["game_name"])
-    seasons = seasons.withColumns(
-        {
-            "step": months_apart(cutoff, "year_month"),
-            "season": F.expr("IF(seasonal_index > 0, seasonal_index, 1)"),
-        }
-    )
-    recent = f"FILTER (WHERE step > -{_MONTHS_TO_LEARN_GROWTH})"
-    models = seasons.groupBy("game_name").agg(
-        F.expr(f"count_if(payments > 0 AND step > -{_MONTHS_TO_LEARN_SEASONS}) AS paid_months"),
-        F.expr(f"regr_intercept(mrr / season, step) {recent} AS level"),
-        F.expr(f"regr_slope(mrr / season, step) {recent} AS growth"),
-        F.expr(
-            f"map_from_entries(collect_list(struct(month(year_month), season)) {recent}) AS seasons"
-        ),
-    )
-    ahead = (
-        models.where(f"paid_months = {_MONTHS_TO_LEARN_SEASONS}")
-        .selectExpr("*", f"explode(sequence(1, {months})) AS step")
-        .withColumn("year_month", F.add_months(cutoff, "step"))
-    )
-    forecast = attach(ahead, revenue, ["game_name", "year_month"], "left").selectExpr(
-        "game_name",
-        "year_month",
-        f"IF(step <= {held_out}, nvl(mrr, 0), NULL) AS actual_mrr",
-        "greatest((level + growth * step) * seasons[month(year_month)], 0) AS forecast_mrr",
-    )
-    output_dir = output_or_scratch(spark, output_dir)
-    forecast = publish(forecast, f"{output_dir}/mrr_forecast")
-    scoped = overall_and_each(forecast, "game_name", "game")
-    errors = prediction_errors(scoped, "actual_mrr", "forecast_mrr", ["scope", "game_name"])
-    publish(errors, f"{output_dir}/mrr_forecast_error")
-    return forecast
-
-
-def _gapless(revenue: DataFrame, *also: str) -> DataFrame:
-    named = revenue.where("game_name IS NOT NULL").select("game_name", "year_month", "mrr", *also)
-    return fill_months(named, "year_month", ["game_name"])
-
-
 def _with_previous_mrr(revenue: DataFrame) -> DataFrame:
     previous = F.lag("mrr").over(Window.partitionBy("game_name").orderBy("year_month"))
     return revenue.select("game_name", "year_month", "mrr", previous.alias("previous_mrr"))

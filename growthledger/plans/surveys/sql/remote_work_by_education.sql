@@ -11,7 +11,8 @@ column_totals AS (
     GROUP BY country, c
 ),
 cells AS (
-    SELECT country, r, c, coalesce(observed, 0) AS observed, row_total * column_total / n AS expected
+    SELECT country, r, c, coalesce(observed, 0) AS observed,
+           row_total * column_total / n AS expected
     FROM row_totals
     JOIN column_totals USING (country)
     LEFT JOIN (SELECT *, count(*) AS observed FROM labelled GROUP BY ALL) USING (country, r, c)

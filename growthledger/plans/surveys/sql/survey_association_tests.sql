@@ -28,7 +28,8 @@ chi_squares AS (
 ),
 -- The upper tail by Simpson's rule, over the square root of the statistic.
 pearson AS (
-    SELECT * EXCLUDE (root, width, tail), CASE WHEN dof = 0 THEN 1 WHEN tail < 1e-12 THEN 0 ELSE tail END
+    SELECT * EXCLUDE (root, width, tail),
+           CASE WHEN dof = 0 THEN 1 WHEN tail < 1e-12 THEN 0 ELSE tail END
                AS p_value
     FROM (
         SELECT *, sqrt(chi2) + 1e-300 AS root, (greatest(sqrt(dof) - root, 0) + 12) / 4000 AS width,

@@ -133,6 +133,7 @@ def parse_records(
     values = texts.withColumns(
         {name: _typed(F.col(f"_text_{name}"), kind, strict) for name, kind in columns.items()}
     )
+    misshapen = "WHEN _fields._misfit IS NOT NULL THEN 'bad_shape'"
     failures = " ".join(
         f"WHEN `_text_{name}` IS NOT NULL AND `{name}` IS NULL THEN '{failure}'"
         for failing_type, failure in _FAILURES.items()
@@ -141,7 +142,7 @@ def parse_records(
     )
     return values.selectExpr(
         *(f"`{name}`" for name in records.columns),
-        f"CASE WHEN _fields._misfit IS NOT NULL THEN 'bad_shape' {failures} ELSE 'ok' END AS status",
+        f"CASE {misshapen} {failures} ELSE 'ok' END AS status",
         *(f"IF(status = 'ok', `{name}`, NULL) AS `{name}`" for name in columns),
     )
 

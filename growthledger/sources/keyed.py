@@ -72,17 +72,17 @@ class KeyedTable:
         """
         return self.read().where(_spanned(batch, key)) if self._commit else self.read()
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
+    def matching(self, wanted: DataFrame, near: Column | None = None) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, whose columns are among the keys.
 
-        As with :meth:`overlapping`, the range of its first column narrows the scan.
+        The filter ``near`` narrows the scan; by default it is the range of the first such column.
         """
         if self._commit is None:
             return self.read()
+        near = _spanned(wanted, wanted.columns[0]) if near is None else near
 
         def narrow(rows: DataFrame) -> DataFrame:
-            in_range = rows.where(_spanned(wanted, wanted.columns[0]))
-            return attach(in_range, wanted, wanted.columns, "left_semi")
+            return attach(rows.where(near), wanted, wanted.columns, "left_semi")
 
         return read_version(self.spark, self.location, self._commit, narrow)
 

@@ -102,10 +102,11 @@ class StreamingJob(ABC):
                 self.merge(rows, batch_id)
 
     def _source(self, data_dir: str, table: str, batches: int) -> DataFrame:
-        """Stream a table's files. A table that is one file is cut into parts first, and only once."""
+        """Stream a table's files. A table that is a single file is first cut into parts, once."""
         if not Folder(self.spark, data_dir).holds_file(f"{table}.parquet"):
             files = table_files(self.spark, data_dir, [table]).count()
-            return read_stream(self.spark, table_path(data_dir, table), table, files // batches or 1)
+            per_batch = max(files // batches, 1)
+            return read_stream(self.spark, table_path(data_dir, table), table, per_batch)
         location = f"{self.location}/_parts/{table}"
         parts = latest_commit(self.spark, location)
         if parts is None:

@@ -25,9 +25,9 @@ class VisitSessions(StreamingJob):
 
     name = "visit_sessions"
     inputs = ("funnel_events",)
-    keys = ("user_id", "session_start")
+    keys = ("session_start", "user_id")
     schema = """user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
-        actions bigint, deepest_step int"""
+        actions bigint, deepest_step int, end_date date"""
 
     def transform(self, events: DataFrame) -> DataFrame:
         return usable_actions(events).select("user_id", "ts", step_number().alias("step_no"))
@@ -37,7 +37,9 @@ class VisitSessions(StreamingJob):
         return activity_spans(batch, ["user_id"], "ts", SESSION_GAP, *measures)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.matching(batch.select("user_id"))
+        # Sessions that ended long before the batch began cannot change, so their files are skipped.
+        earliest = batch.selectExpr("date(min(session_start)) - 1").first()[0]
+        stored = self.table.matching(batch.select("user_id"), near=F.col("end_date") >= earliest)
         spans = stored.withColumn("stored_start", F.col("session_start")).unionByName(
             batch, allowMissingColumns=True
         )
@@ -52,14 +54,20 @@ class VisitSessions(StreamingJob):
             F.expr("collect_list(nullif(stored_start, session)) AS absorbed"),
         ).where("has_news")
         rows = changed.selectExpr("*", "explode(array_append(absorbed, session)) AS session_start")
-        self.table.upsert(rows.selectExpr("*", "session_start != session AS is_removed"), batch_id)
+        flagged = rows.selectExpr(
+            "*", "date(session_end) AS end_date", "session_start != session AS is_removed"
+        )
+        self.table.upsert(flagged, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("end_date")
 
 
 class ClickToPurchase(StreamingJob):
     """Each purchase with its user's latest click in the hour before, if there is one.
 
-    Unmatched purchases are stored at once and revised if their click comes later. A stream-to-stream
-    outer join would have to wait for a watermark instead. Clicks are kept in a table of their own.
+    Unmatched purchases are stored at once and revised if their click comes later. An outer join of
+    two streams would have to wait for a watermark instead. Clicks are kept in a table of their own.
     """
 
     name = "click_to_purchase"

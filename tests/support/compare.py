@@ -24,6 +24,11 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; after ``collect``, as adaptive execution left it."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-7) -> None:
     """Floats must agree within the relative tolerance, and everything else exactly."""
     inexact = [data_type == "double" for _, data_type in actual.dtypes]

@@ -105,8 +105,8 @@ def odd_tables(seed: int, size: int = 400) -> dict[str, list[tuple]]:
     amounts = ["4.99", "0.00", "-4.99", "2.01", "2.00", "19.99", "-30.00"]
     counts = [200, 0, 1, 57, 201, 4000, -100]
     reals = [1.0, 0.0, 2.5, 2.501, 3.0, -1.5, 40.0, 1e9, math.nan, math.inf, -math.inf]
-    date_texts = [str(day) for day in days[8:70:3]]
-    date_texts += ["2021-02-30", "2021-3-1", " 2021-03-01", "2021-03-01\n", "0000-01-01", "Total", ""]
+    date_texts = [str(day) for day in days[8:70:3]] + ["Total", ""]
+    date_texts += ["2021-02-30", "2021-3-1", " 2021-03-01", "2021-03-01\n", "0000-01-01"]
     steps = ["view", "click", "click", "signup", "purchase", "purchase", "View", "scroll"]
     options = ["Python;Go", "Go", " python ;Go;Go;", "MicroPython", "ONLINE;Blogs", "\tGo", ";", ""]
 
@@ -173,7 +173,7 @@ def odd_tables(seed: int, size: int = 400) -> dict[str, list[tuple]]:
 def _export_records(tables: dict[str, list[tuple]], rng: random.Random) -> list[tuple]:
     """The file inputs as CSV records, some of them deliberately corrupted."""
     spoilers = ["NA", "#N/A N/A", "null", " NA", "1,5", "+7", "007", "1e3", ".5", "1.", " 1", "1d"]
-    spoilers += ["inf", "+inf", "Infinity", "2147483648", "9223372036854775808", "٣", "﻿1"]
+    spoilers += ["inf", "+inf", "Infinity", "2147483648", "9223372036854775808", "٣", "\ufeff1"]
     spoilers += ['say "hi"\r\nthen\rgo\n', "back\\", '"', "2021-03-14 02:30:00.1234567"]
     spoilers += ["2021-03-14T02:30:00", "2021-03-14 24:00:00", "2020-02-29 23:59:59.5"]
     datasets = {
@@ -184,7 +184,7 @@ def _export_records(tables: dict[str, list[tuple]], rng: random.Random) -> list[
     records = []
     for dataset, table in datasets.items():
         header = csv_record(list(TABLES[table]))
-        records += [(dataset, f"{dataset} 0.csv", 0, text) for text in (f"﻿{header}", header)]
+        records += [(dataset, f"{dataset} 0.csv", 0, text) for text in (f"\ufeff{header}", header)]
         records += [(dataset, f"{dataset} 1.csv", 1, ""), (dataset, f"{dataset} 2.csv", 0, header)]
         for number, row in enumerate(tables[table]):
             fields = [rng.choice(spoilers) if rng.random() < 0.1 else field for field in row]

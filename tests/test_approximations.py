@@ -90,7 +90,8 @@ def test_bootstrap_intervals_follow_the_binomial_distribution(spark, folder):
 
 
 def test_bootstrap_of_a_trillion_rows_needs_only_their_counts(spark):
-    counts = spark.createDataFrame([(0.0, 9 * 10**11), (1.0, 10**11)], "value double, frequency long")
+    outcomes = [(0.0, 9 * 10**11), (1.0, 10**11)]
+    counts = spark.createDataFrame(outcomes, "value double, frequency long")
     interval = bootstrap_mean_interval(counts).first()
     assert interval.ci_high - interval.ci_low == pytest.approx(2 * 1.96 * 0.3e-6, rel=0.1)
 
@@ -137,7 +138,7 @@ def test_the_scatter_sample_is_a_representative_subset(spark, folder):
     assert Counter(row[:4] for row in sample) <= Counter(population)
     for measure in (lambda row: row[0] or "", lambda row: row[2], lambda row: row[3]):
         everyone, drawn = (np.sort([measure(row) for row in rows]) for rows in (population, sample))
-        shares = [np.searchsorted(side, everyone, "right") / len(side) for side in (everyone, drawn)]
+        shares = [side.searchsorted(everyone, "right") / len(side) for side in (everyone, drawn)]
         assert np.abs(shares[0] - shares[1]).max() < 0.045
 
 

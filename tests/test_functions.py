@@ -18,7 +18,8 @@ def evaluate(request, spark):
     session.conf.set("spark.sql.ansi.enabled", request.param)
 
     def on_rows(expression, schema, rows):
-        return [row[0] for row in session.createDataFrame(rows, schema).select(expression).collect()]
+        results = session.createDataFrame(rows, schema).select(expression)
+        return [row[0] for row in results.collect()]
 
     return on_rows
 

@@ -56,7 +56,8 @@ def test_a_stopped_job_resumes_and_a_finished_one_rests(spark, odd_dir, tmp_path
 
 def test_a_payment_batch_applied_twice_counts_once(spark, odd_dir, tmp_path):
     table = payer_month_table(spark, str(tmp_path))
-    for batch, through in 2 * list(pending_loads(read_table(spark, odd_dir, "games_payments"), None, 2)):
+    payments = read_table(spark, odd_dir, "games_payments")
+    for batch, through in 2 * list(pending_loads(payments, None, 2)):
         merge_payments(table, batch, through)
     assert_matches_sql(table.read(), equivalent_sql(revenue_incremental_refresh), odd_dir)
 
@@ -68,7 +69,8 @@ def test_a_late_payment_rewrites_only_its_month_and_the_neighbours(spark, tmp_pa
         for month in (1, 2, 5, 6)
     ]
     output = f"{tmp_path}/out"
-    revenue_incremental_refresh(spark, write_tables(tmp_path / "a", games_payments=payments), output)
+    earlier = write_tables(tmp_path / "a", games_payments=payments)
+    revenue_incremental_refresh(spark, earlier, output)
     payments.append((1, "g", "2022-04-09", "7.00", "2022-08-02 03:00:00"))
     later = write_tables(tmp_path / "b", games_payments=payments)
     refreshed = revenue_incremental_refresh(spark, later, output)
@@ -83,7 +85,8 @@ def test_ad_batches_may_come_backwards_and_twice(spark, odd_dir, tmp_path):
     batches = [batch for batch, _ in pending_loads(read_table(spark, odd_dir, FACEBOOK), None, 3)]
     for batch in [*reversed(batches), batches[1]]:
         current.apply(batch)
-    sql = f"SELECT {', '.join(current.table.schema.names)} FROM ({equivalent_sql(JOBS['current_ads'])})"
+    columns = ", ".join(current.table.schema.names)
+    sql = f"SELECT {columns} FROM ({equivalent_sql(ads_restatement_upsert)})"
     assert_matches_sql(current.table.read(), sql, odd_dir)
     rows = read_rows(odd_dir, FACEBOOK)
     keyless = Counter(tuple(r.values()) for r in rows if None in (r["ad_date"], r["adset_id"]))

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 import re
 from collections import Counter
 from datetime import date, datetime
@@ -13,12 +14,12 @@ import pytest
 from growthledger.plans import ingest
 from growthledger.plans.ingest.exports import LAYOUTS
 from growthledger.plans.ingest.quality import AUDITED, FILE_INPUTS
-from growthledger.sources.csv_files import MISSING_TOKENS, read_csv_table
+from growthledger.sources.csv_files import MISSING_TOKENS, parse_records, read_csv_table
 from growthledger.sources.published import latest_commit, read_published
 from growthledger.sources.schemas import TABLES
 from growthledger.sources.tables import SchemaError
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import read_rows
+from tests.support.tables import csv_record, read_rows
 
 LOADS = {
     "ads": ingest.ads_csv_load,
@@ -37,7 +38,10 @@ def read_field(text: str, data_type: str):
     patterns = {
         "string": (".*", str),
         "date": (r"\d{4}-\d\d-\d\d", date.fromisoformat),
-        "timestamp_ntz": (r"\d{4}-\d\d-\d\d (?!24)\d\d:\d\d:\d\d(\.\d{1,6})?", datetime.fromisoformat),
+        "timestamp_ntz": (
+            r"\d{4}-\d\d-\d\d (?!24)\d\d:\d\d:\d\d(\.\d{1,6})?",
+            datetime.fromisoformat,
+        ),
         "double": (r"[-+\d.eE]+|-?inf", float),
     }
     pattern, convert = patterns.get(data_type, (r"[-+\d]+", int))
@@ -96,6 +100,18 @@ def test_files_load_like_records_and_a_rerun_adds_nothing(spark, odd_dir, tmp_pa
     assert_rows(bad, [(name, text, row[0]) for name, text, row in parsed if row[0] != "ok"])
 
 
+def test_any_text_survives_quoting_and_parsing(spark):
+    rng = random.Random(8)
+    columns = {"first": "string", "second": "string", "third": "string"}
+    rows = [
+        ["".join(rng.choices('"",,\n\r \t\\#\'aї\ufeff', k=rng.randint(1, 6))) for _ in columns]
+        for _ in range(20_000)
+    ]
+    texts = [(csv_record(row, rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])),) for row in rows]
+    parsed = parse_records(spark.createDataFrame(texts, "raw_text string"), columns)
+    assert rows_of(parsed) == [(*text, "ok", *row) for text, row in zip(texts, rows)]
+
+
 def test_a_strict_load_stops_before_publishing(spark, odd_dir, tmp_path):
     with pytest.raises(Exception, match="Unreadable date"):
         ingest.ads_csv_load(spark, odd_dir, tmp_path, strict=True)

@@ -45,7 +45,8 @@ def test_churn_is_ranked_and_calibrated_without_seeing_the_last_month(spark, sam
     assert frame.churn_probability.mean() == pytest.approx(frame.churned.mean(), abs=0.08)
     assert read_published(spark, f"{tmp_path}/churn_quality").first().auc == pytest.approx(auc)
 
-    blind = revenue.churn_prediction(spark, with_other_future(sample_dir, tmp_path, date(2022, 12, 1)))
+    other = with_other_future(sample_dir, tmp_path, date(2022, 12, 1))
+    blind = revenue.churn_prediction(spark, other)
     assert_rows(blind.drop("churned"), rows_of(scores.drop("churned")))
 
 
@@ -187,6 +188,38 @@ def test_adjusted_effects_match_a_dense_row_level_fit(spark, folder):
     assert_rows(experiments.adjusted_treatment_effect(spark, folder), expected)
 
 
+def test_variance_reduced_effects_match_a_regression_on_users(spark, folder):
+    columns, rows = run_sql(
+        """WITH users AS (
+               SELECT experiment_id, user_id, min(test_group) = 'b' AS changed,
+                      min(timestamp)::DATE AS seen
+               FROM ab_test_data
+               WHERE test_group IN ('a', 'b') AND user_id IS NOT NULL AND timestamp IS NOT NULL
+               GROUP BY ALL HAVING count(DISTINCT test_group) = 1)
+           SELECT experiment_id, changed,
+                  sum(revenue_amount_usd) FILTER (seen - payment_date BETWEEN 1 AND 30) AS earlier,
+                  sum(revenue_amount_usd) FILTER (payment_date - seen BETWEEN 0 AND 29) AS later
+           FROM users LEFT JOIN games_payments USING (user_id)
+           GROUP BY experiment_id, user_id, changed""",
+        folder,
+    )
+    found = experiments.variance_reduced_revenue_test(spark, folder).collect()
+    users = pd.DataFrame(rows, columns=columns).astype(float).fillna({"earlier": 0, "later": 0})
+    assert len(found) == (users.groupby("experiment_id").changed.nunique() == 2).sum()
+    for test in found:
+        group = users[users.experiment_id == test.experiment_id].assign(intercept=1)
+        varies = group.groupby("changed").earlier.nunique().max() > 1
+        design = group[["changed", "intercept", "earlier"][: 2 + varies]].to_numpy()
+        weights = np.linalg.lstsq(design, group.later)[0]
+        assert test.effect == pytest.approx(weights[0], abs=1e-9)
+        squares, dof = np.square(design @ weights - group.later).sum(), len(group) - 2 - varies
+        if squares < 1e-15:
+            assert test.standard_error is None and test.p_value is None
+        else:
+            variance = squares / dof * np.linalg.inv(design.T @ design)[0, 0]
+            assert test.standard_error == pytest.approx(variance**0.5)
+
+
 def chance_of_winning(moves: Counter, without: str | None) -> float:
     """Walk the chain step by step, with one source turned into a dead end."""
     leaving = Counter()

@@ -1,5 +1,6 @@
 """What the report jobs write, from Parquet and from CSV, alone and as a suite."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 
 from growthledger.catalog import equivalent_sql
 from growthledger.plans import ad_export, advertising, experiments, revenue, suite, surveys
+from growthledger.plans.advertising.reports import read_unified_ads
 from growthledger.sources import published
 from growthledger.sources.published import latest_commit, read_published
 from growthledger.sources.schemas import TABLES
@@ -73,7 +75,8 @@ def test_a_report_from_csv_publishes_all_its_tables(spark, both_formats, tmp_pat
 
 
 def test_the_exploration_takes_a_year_and_counts_unreadable_dates(spark, tmp_path):
-    rows = [("2020-05-01", "a", 1, 5, 9, 2, 0.5), ("Total", "a", 2, 5, 1, 4), (None, "a", 3, 5, 1, 6)]
+    rows = [("2020-05-01", "a", 1, 5, 9, 2, 0.5), ("Total", "a", 2, 5, 1, 4)]
+    rows.append((None, "a", 3, 5, 1, 6))
     folder = write_tables(tmp_path / "in", facebook_ads_data=rows)
     result = ad_export.ad_spend_exploration(spark, folder, tmp_path, year=2020)
     assert_rows(result, [("day", "2020-05-01", 1, 0.5), ("campaign", "a", 1, 0.5)])
@@ -120,6 +123,13 @@ def test_one_month_can_be_read_alone(spark, odd_dir, tmp_path, job, month):
     assert rows_of(march)
 
 
+def test_a_range_of_dates_is_read_from_the_unified_table(spark, odd_dir, tmp_path):
+    first, last = date(2021, 3, 20), date(2021, 4, 2)
+    rows = rows_of(advertising.unified_ads(spark, odd_dir, tmp_path))
+    expected = [row for row in rows if row[1] and first <= row[1] <= last]
+    assert_rows(read_unified_ads(spark, str(tmp_path), first, last), expected)
+
+
 def test_the_suite_checks_every_input_before_writing(spark, tmp_path):
     folder = write_tables(tmp_path / "in")
     pq.write_table(pa.table({"campaign_id": ["7"]}), f"{folder}/facebook_campaign.parquet")
@@ -133,14 +143,15 @@ def test_the_suite_redoes_only_what_is_unfinished_or_outdated(spark, tmp_path, m
     write_commit = published.write_commit
 
     def versions() -> dict[str, int]:
-        commits = {r.__name__: latest_commit(spark, f"{output}/{r.__name__}") for r in suite.REPORTS}
-        return {name: commit.version for name, commit in commits.items()}
+        names = [report.__name__ for report in suite.REPORTS]
+        return {name: latest_commit(spark, f"{output}/{name}").version for name in names}
 
     def redone_by_a_run() -> list[str]:
         before = versions()
         sizes = suite.report_suite_refresh(spark, folder, output)
         tables = {r.__name__: run_sql(equivalent_sql(r), folder) for r in suite.REPORTS}
-        assert_rows(sizes, [(name, len(rows), len(names)) for name, (names, rows) in tables.items()])
+        expected = [(name, len(rows), len(columns)) for name, (columns, rows) in tables.items()]
+        assert_rows(sizes, expected)
         return [name for name, version in versions().items() if version != before[name]]
 
     def fail_on_one_side_output(spark, location, commit):

@@ -21,7 +21,8 @@ TWO_BY_TWO = "a0 long, a1 long, b0 long, b1 long"
 @pytest.fixture(scope="module")
 def points(spark):
     missing = [(None, 1.0), (math.nan, 2.0), (math.inf, 3.0)]
-    return spark.createDataFrame([*zip(map(float, X), map(float, Y)), *missing], "x double, y double")
+    present = [(float(x), float(y)) for x, y in zip(X, Y)]
+    return spark.createDataFrame(present + missing, "x double, y double")
 
 
 def test_central_tendency_returns_every_mode(points):
@@ -96,7 +97,8 @@ def test_ranks_share_ties_and_put_nulls_last(spark):
         return [-math.inf if value is None else value for value in row]
 
     expected = [(*row, 1 + sum(merit(other) > merit(row) for other in rows)) for row in rows]
-    assert_rows(with_rank(spark.createDataFrame(rows, "a int, b int"), ["a", "b"], "rank"), expected)
+    ranked = with_rank(spark.createDataFrame(rows, "a int, b int"), ["a", "b"], "rank")
+    assert_rows(ranked, expected)
 
 
 def exact_fisher(a0: int, a1: int, b0: int, b1: int) -> float:
@@ -108,8 +110,8 @@ def exact_fisher(a0: int, a1: int, b0: int, b1: int) -> float:
 
 def test_fisher_matches_exact_arithmetic(spark):
     rng = random.Random(3)
-    tables = {(1, 0, 0, 0), (0, 0, 3, 4), (5, 0, 7, 0), (9, 3, 3, 9), (50, 0, 0, 50), (30, 30, 30, 30)}
-    tables |= {(1500, 400, 1400, 500), (1500, 400, 1320, 580), (2000, 1, 3, 2)}
+    tables = {(1, 0, 0, 0), (0, 0, 3, 4), (5, 0, 7, 0), (9, 3, 3, 9), (50, 0, 0, 50)}
+    tables |= {(30, 30, 30, 30), (1500, 400, 1400, 500), (1500, 400, 1320, 580), (2000, 1, 3, 2)}
     tables |= {tuple(rng.randint(1, size) for _ in range(4)) for size in (5, 40, 200) * 10}
     found = hypothesis.fisher_exact_test(spark.createDataFrame(list(tables), TWO_BY_TWO))
     expected = [(*table, exact_fisher(*table)) for table in tables]
@@ -126,7 +128,8 @@ def test_fisher_agrees_with_chi_square_on_a_hundred_billion_observations(spark):
 
 
 def test_chi_square_counts_the_cells_that_never_occur(spark):
-    diagonal = spark.createDataFrame([(i, i, 10**11) for i in range(3)], "r int, c int, observed long")
+    cells = [(i, i, 10**11) for i in range(3)]
+    diagonal = spark.createDataFrame(cells, "r int, c int, observed long")
     assert_rows(hypothesis.chi_square_test(diagonal, "r", "c"), [(3 * 10**11, 4, 6e11, 0.0)])
 
 

@@ -59,8 +59,9 @@ def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path, max_change_s
         table.upsert(batch.selectExpr("*", "amount <=> -1 AS is_removed"), number)
         assert table.has_applied(number)
         expected |= {row[:2]: row for row in rows}
-        assert_rows(read_published(spark, str(tmp_path)), [r for r in expected.values() if r[2] != -1])
-        assert len(latest_commit(spark, str(tmp_path)).folders) <= max_change_sets + 1
+        kept = [row for row in expected.values() if row[2] != -1]
+        assert_rows(read_published(spark, str(tmp_path)), kept)
+        assert len(latest_commit(spark, str(tmp_path)).writes()) <= max_change_sets + 1
 
 
 def test_amounts_are_added_to_those_of_the_same_key(spark, tmp_path):

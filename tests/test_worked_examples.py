@@ -25,7 +25,7 @@ def decimals(*texts):
 
 
 def test_the_report_compares_neighbouring_rows_and_churns_in_the_last(spark, tmp_path):
-    folder = write_tables(tmp_path, games_payments=PAYMENTS, games_paid_users=[(1, "uk", False, 30)])
+    folder = write_tables(tmp_path, games_payments=PAYMENTS, games_paid_users=[(1, "uk")])
     report = revenue.revenue_report(spark, folder).drop("age", "paid_users", "arppu")
     assert_rows(
         report,
