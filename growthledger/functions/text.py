@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from growthledger.functions.columns import ColumnOrName, as_column
 from growthledger.functions.numbers import rounded_ratio
 
-# A tag's value runs up to the next parameter, the fragment or a "$" placeholder.
-TAG_VALUE_PATTERN = "([^&#$]+)"
+# A link tag. Its value runs up to the next parameter, the fragment or a "$" placeholder.
+TAG_PATTERN = "{key}=([^&#$]+)"
 # What exporters write in place of a tag that was not set.
 UNSET_TAG = "nan"
 
@@ -19,7 +19,7 @@ def raw_tag(url_parameters: ColumnOrName, key: str = "utm_campaign") -> Column:
 
     The key is case-sensitive and may be the end of a longer one, such as ``old_utm_campaign``.
     """
-    pattern = f"{re.escape(key)}={TAG_VALUE_PATTERN}"
+    pattern = TAG_PATTERN.format(key=re.escape(key))
     return F.nullif(F.regexp_extract(url_parameters, pattern, 1), F.lit(""))
 
 

@@ -60,12 +60,17 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
 def correlation_extremes(
     df: DataFrame, target: str, candidates: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The candidates with the highest and the lowest signed correlation with ``target``.
+    """The candidates with the highest and the lowest signed correlation with ``target``."""
+    pairs = [(candidate, target) for candidate in candidates]
+    return extreme_correlates(correlations(df, pairs, by), by)
+
+
+def extreme_correlates(measured: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Among :func:`correlations`, the ``column_a`` with the highest and with the lowest ``r``.
 
     Correlations that agree to nine places are tied, and the tie goes to the first name in the
     alphabet. Candidates without a correlation are skipped.
     """
-    measured = correlations(df, [(candidate, target) for candidate in candidates], by)
     ends = extremes(measured.withColumn("compared", F.round("r", 9)), "column_a", "compared", by)
     return ends.select(
         *by,

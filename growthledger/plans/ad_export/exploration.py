@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.functions.dates import parse_date
-from growthledger.operators.correlation import correlation_extremes, correlation_matrix
+from growthledger.operators.correlation import correlation_matrix, extreme_correlates
 from growthledger.operators.distributions import box_summary, histogram
 from growthledger.operators.frequencies import finite_values
 from growthledger.operators.profiling import profile
@@ -12,14 +12,12 @@ from growthledger.operators.regression import linear_fit_band
 from growthledger.plans.ad_export.export import (
     MEASURES,
     REPORT_YEAR,
-    VALUE_CANDIDATES,
     campaign_romi_counts,
-    campaign_rows,
     read_export,
     rows_of_year,
     spend_and_romi,
 )
-from growthledger.sources.published import publish, publish_all
+from growthledger.sources.published import publish_all
 from growthledger.sources.scratch import output_or_scratch
 
 
@@ -37,27 +35,38 @@ def ad_spend_exploration(
     """
     export = read_export(spark, data_dir, input_format)
     output_dir = output_or_scratch(spark, output_dir)
-    days = spend_and_romi(rows_of_year(export, year), "ad_date")
     unreadable = F.col("ad_date").isNotNull() & parse_date("ad_date").isNull()
-    charts = {
+    from_rows = {
+        "ad_spend_exploration": lambda: by_day_and_campaign(rows_of_year(export, year)),
         "ad_export_profile": lambda: profile(export),
         "unreadable_dates": lambda: export.select(F.count_if(unreadable).alias("unreadable_dates")),
-        "daily_series": lambda: days.orderBy("ad_date"),
-        "campaign_totals": lambda: spend_and_romi(campaign_rows(export, year), "campaign_name"),
         "romi_boxes": lambda: box_summary(campaign_romi_counts(export, year)),
         "romi_histogram": lambda: histogram(finite_values(export, "romi")),
         "correlations": lambda: correlation_matrix(export, MEASURES),
-        "value_correlates": lambda: correlation_extremes(export, "total_value", VALUE_CANDIDATES),
         "spend_value_band": lambda: linear_fit_band(export, "total_spend", "total_value"),
     }
-    published = publish_all(spark, output_dir, charts)
-    by_day = published["daily_series"].selectExpr(
-        "'day' AS grain", "string(ad_date) AS label", "total_spend", "mean_romi"
-    )
-    by_campaign = published["campaign_totals"].selectExpr(
-        "'campaign' AS grain", "campaign_name AS label", "total_spend", "mean_romi"
+    published = publish_all(spark, output_dir, from_rows)
+    totals, matrix = published["ad_spend_exploration"], published["correlations"]
+    with_value = matrix.where("column_b = 'total_value' AND column_a != column_b")
+
+    def one_grain(grain: str, label: str) -> DataFrame:
+        return totals.where(F.col("grain") == grain).selectExpr(label, "total_spend", "mean_romi")
+
+    from_results = {
+        "daily_series": lambda: one_grain("day", "date(label) AS ad_date").orderBy("ad_date"),
+        "campaign_totals": lambda: one_grain("campaign", "label AS campaign_name"),
+        "value_correlates": lambda: extreme_correlates(with_value),
+    }
+    publish_all(spark, output_dir, from_results)
+    return totals
+
+
+def by_day_and_campaign(rows: DataFrame) -> DataFrame:
+    """Spend and mean ROMI of dated rows per ``grain`` and ``label``, both grains in one pass."""
+    labelled = rows.selectExpr(
+        "*", "stack(2, 'day', string(ad_date), 'campaign', campaign_name) AS (grain, label)"
     )
-    return publish(by_day.unionByName(by_campaign), f"{output_dir}/ad_spend_exploration")
+    return spend_and_romi(labelled.where("label IS NOT NULL"), "grain", "label")
 
 
 def export_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -35,9 +35,9 @@ def campaign_rows(export: DataFrame, year: int) -> DataFrame:
     return rows_of_year(export, year).where("campaign_name IS NOT NULL")
 
 
-def spend_and_romi(rows: DataFrame, by: str) -> DataFrame:
+def spend_and_romi(rows: DataFrame, *by: str) -> DataFrame:
     """``total_spend`` and ``mean_romi``, the unweighted mean of the exporter's finite ROMI."""
-    return rows.groupBy(by).agg(
+    return rows.groupBy(*by).agg(
         total("total_spend").alias("total_spend"), F.avg(finite("romi")).alias("mean_romi")
     )
 

@@ -10,7 +10,7 @@ from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.loads import pending_loads
 from growthledger.sources.schemas import TABLES, schema_ddl
 from growthledger.sources.scratch import output_or_scratch
-from growthledger.sources.tables import read_table
+from growthledger.sources.tables import check_tables, read_table
 
 KEYS = ("ad_date", "adset_id")
 _HAS_KEY = "ad_date IS NOT NULL AND adset_id IS NOT NULL"
@@ -56,6 +56,7 @@ def ads_restatement_upsert(
 
     The row loaded last replaces earlier ones whole, so its nulls are not filled from them.
     """
+    check_tables(spark, data_dir, [FACEBOOK])
     current = CurrentAds(spark, output_or_scratch(spark, output_dir))
     deliveries = read_table(spark, data_dir, FACEBOOK)
     for batch, loaded_through in pending_loads(deliveries, current.table.progress, batches):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from growthledger.operators.ordering import top_k
 from growthledger.sources.csv_files import parse_records, read_csv_records
-from growthledger.sources.published import publish_all
+from growthledger.sources.published import publish
 from growthledger.sources.schemas import TABLES
 from growthledger.sources.scratch import cached, output_or_scratch
 from growthledger.sources.tables import read_table
@@ -42,19 +42,18 @@ def load_records(
     Returns every record's id, status and values. Both tables are replaced, so a rerun adds no
     rows. If ``strict``, an unreadable date or time stops the load before anything is published.
     """
-    spark, columns = records.sparkSession, LAYOUTS[dataset]
-    quarantine = f"{dataset}_quarantine"
+    columns = LAYOUTS[dataset]
+    location = f"{output_or_scratch(records.sparkSession, output_dir)}/{dataset}"
     parsed = parse_records(records.select("record_id", "file_name", "raw_text"), columns, strict)
     parsed = parsed.withColumn("raw_text", F.expr("IF(status = 'ok', NULL, raw_text)"))
     with cached(parsed):
-        good = parsed.where("status = 'ok'").select("record_id", *columns)
         bad = parsed.where("status != 'ok'").selectExpr(
             "record_id", "file_name", "raw_text", "status AS reason"
         )
-        tables = {dataset: lambda: good, quarantine: lambda: bad}
-        stored = publish_all(spark, output_or_scratch(spark, output_dir), tables)
-    loaded = stored[dataset].select("record_id", F.lit("ok").alias("status"), *columns)
-    set_aside = stored[quarantine].selectExpr("record_id", "reason AS status")
+        quarantine = publish(bad, f"{location}_quarantine")
+        table = publish(parsed.where("status = 'ok'").select("record_id", *columns), location)
+    loaded = table.select("record_id", F.lit("ok").alias("status"), *columns)
+    set_aside = quarantine.selectExpr("record_id", "reason AS status")
     return loaded.unionByName(set_aside, allowMissingColumns=True)
 
 

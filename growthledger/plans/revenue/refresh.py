@@ -8,7 +8,7 @@ from growthledger.plans.revenue.payments import monthly_revenue, payer_history,
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.loads import pending_loads
 from growthledger.sources.scratch import cached, output_or_scratch
-from growthledger.sources.tables import read_table
+from growthledger.sources.tables import check_tables, read_table
 
 _SCHEMA = """user_id bigint, year_month date, mrr decimal(18,2), payments bigint,
     previous_month date, previous_mrr decimal(18,2), next_month date"""
@@ -67,6 +67,7 @@ def revenue_incremental_refresh(
 
     Each batch commits together with its last load time, so a stopped run carries on from there.
     """
+    check_tables(spark, data_dir, ["games_payments"])
     table = payer_month_table(spark, output_or_scratch(spark, output_dir))
     payments = read_table(spark, data_dir, "games_payments")
     for batch, loaded_through in pending_loads(payments, table.progress, batches):

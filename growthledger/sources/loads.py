@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthledger.sources.scratch import cached
+
 
 def pending_loads(
     rows: DataFrame, applied_through: str | None, batches: int
@@ -15,19 +17,22 @@ def pending_loads(
     batches only if there are fewer loads. A load must appear whole, and after all earlier ones.
 
     ``rows`` is a scan of files. Spark cannot skip Parquet data by a zoneless timestamp, so one pass
-    over that column also finds the oldest file with pending rows, and the batches skip older ones.
+    over that column notes when each load's files were written, and a batch opens only those.
     """
     if applied_through is not None:
         rows = rows.where(_loaded_after(applied_through))
     written_at = F.unix_micros(rows.metadataColumn("_metadata")["file_modification_time"])
-    loads = rows.groupBy("loaded_at").agg(F.min(written_at).alias("written_at"))
+    per_load = rows.groupBy("loaded_at").agg(
+        F.min(written_at).alias("first_file"), F.max(written_at).alias("last_file")
+    )
     shares = [number / batches for number in range(1, batches + 1)]
-    ends, oldest = loads.select(
-        F.percentile_approx("loaded_at", shares).cast("array<string>"), F.min("written_at")
-    ).first()
-    rows = rows.where(written_at >= oldest)
-    for end in sorted(set(ends or [])):
-        yield rows.where(~_loaded_after(end)), end
+    with cached(per_load) as loads:
+        cuts = loads.select(F.percentile_approx("loaded_at", shares)).scalar()
+        batch_end = F.expr("string(array_min(filter(cuts, cut -> cut >= loaded_at)))")
+        per_batch = loads.withColumn("cuts", cuts).groupBy(batch_end)
+        planned = per_batch.agg(F.min("first_file"), F.max("last_file")).collect()
+    for end, first_file, last_file in sorted(planned):
+        yield rows.where(~_loaded_after(end) & written_at.between(first_file, last_file)), end
         rows = rows.where(_loaded_after(end))
 
 

@@ -74,6 +74,16 @@ def read_published(spark: SparkSession, location: str) -> DataFrame:
     return read_version(spark, location, _required_commit(spark, location))
 
 
+def expose_as_view(spark: SparkSession, location: str, view: str) -> None:
+    """Point a catalog view at a table's current version, for dashboards that read through SQL."""
+    commit = _required_commit(spark, location)
+    if len(commit.folders) > 1:
+        raise ValueError(f"{location} has changes beside its base rows; compact it first")
+    columns = ", ".join(f"`{name}`" for name in StructType.fromJson(commit.schema).names)
+    files = f"parquet.`{location}/{commit.folders[0]}`"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {files}")
+
+
 def recorded_progress(spark: SparkSession, location: str) -> Progress:
     """The progress noted with the table's current version, if there is one."""
     commit = latest_commit(spark, location)

@@ -1,6 +1,8 @@
-"""Reading and checking the Parquet input tables.
+"""Reading and checking the input tables.
 
-A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files. In
+its place, ``catalog:<database>`` names the session's tables, and ``catalog:`` its temporary views.
+Jobs that follow the arrival of files need a real folder.
 """
 
 from collections.abc import Iterable
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 from growthledger.sources.schemas import TABLES, schema_ddl
 
+_CATALOG = "catalog:"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -18,19 +22,29 @@ class SchemaError(ValueError):
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
+    if str(data_dir).startswith(_CATALOG):
+        raise ValueError(f"This job follows files, so it needs a folder and not {data_dir}")
     return f"{data_dir}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema, which also saves the job that would infer one."""
+    if str(data_dir).startswith(_CATALOG):
+        name = f"{data_dir.removeprefix(_CATALOG)}.{table}".lstrip(".")
+        return as_declared(spark.table(name), table)
     return spark.read.schema(schema_ddl(table)).parquet(table_path(data_dir, table))
 
 
+def as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """Rows from any source, cast to a table's declared columns."""
+    return rows.select([F.col(name).cast(data_type) for name, data_type in TABLES[table].items()])
+
+
 def check_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> None:
     """Raise one :class:`SchemaError` listing every way the tables differ from their declaration.
 
-    A declared column that the files lack is read as all null, so a job that publishes calls this
-    first rather than publish a report of zeros. Extra columns are allowed.
+    A declared column that the files lack is read as all null, so jobs that run unattended call
+    this first rather than publish zeros. Extra columns are allowed.
     """
     problems = []
     for table in tables:

@@ -1,10 +1,9 @@
-"""What the streaming jobs share: file sources, a checkpoint and a result table.
+"""What the streaming jobs share: a checkpoint, a state store and a result table.
 
 No row is ever too late for these jobs, so none has a watermark. What they must remember is kept on
 disk, in RocksDB or in their tables, and does not have to fit in memory.
 """
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from threading import Lock
@@ -14,12 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from growthledger.session import task_count
-from growthledger.sources.filesystem import Folder
 from growthledger.sources.keyed import KeyedTable
-from growthledger.sources.published import Commit, latest_commit, new_folder_name, write_commit
-from growthledger.sources.schemas import schema_ddl
 from growthledger.sources.scratch import cached, output_or_scratch
-from growthledger.sources.tables import read_table, table_files, table_path
+from growthledger.sources.streams import stream_table
 
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -90,7 +86,8 @@ class StreamingJob(ABC):
 
     def catch_up(self, data_dir: str, batches: int = 3) -> DataFrame:
         """Process what a data folder holds that the job has not seen, and return the result."""
-        streams = [self._source(data_dir, table, batches) for table in self.inputs]
+        parts = f"{self.location}/_parts"
+        streams = [stream_table(self.spark, data_dir, name, parts, batches) for name in self.inputs]
         self.start(*streams).awaitTermination()
         return self.result()
 
@@ -101,28 +98,6 @@ class StreamingJob(ABC):
             if not self.table.has_applied(batch_id):
                 self.merge(rows, batch_id)
 
-    def _source(self, data_dir: str, table: str, batches: int) -> DataFrame:
-        """Stream a table's files. A table that is a single file is first cut into parts, once."""
-        if not Folder(self.spark, data_dir).holds_file(f"{table}.parquet"):
-            files = table_files(self.spark, data_dir, [table]).count()
-            per_batch = max(files // batches, 1)
-            return read_stream(self.spark, table_path(data_dir, table), table, per_batch)
-        location = f"{self.location}/_parts/{table}"
-        parts = latest_commit(self.spark, location)
-        if parts is None:
-            rows = read_table(self.spark, data_dir, table)
-            parts = Commit(1, [new_folder_name()], rows.schema.jsonValue())
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(table_path(f"{location}/{parts.folders[0]}", table))
-            write_commit(self.spark, location, parts)
-        return self._source(f"{location}/{parts.folders[0]}", table, batches)
-
-
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, with a table's declared schema."""
-    reader = spark.readStream.schema(schema_ddl(table))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
 
 def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate a stream by key, adding ``is_new``: whether no earlier batch has seen the key.

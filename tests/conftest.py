@@ -8,10 +8,11 @@ from tests.support.tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with clock changes exposes any cast of a zoneless timestamp to a zoned one.
         "spark.sql.session.timeZone": "America/New_York",
     }

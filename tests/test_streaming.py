@@ -9,7 +9,7 @@ from growthledger.catalog import equivalent_sql
 from growthledger.sources.published import recorded_progress
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.faults import stopping_at
-from tests.support.tables import write_table
+from tests.support.tables import write_table, write_tables
 
 STREAMS = {
     "daily_campaign_kpis": streaming.stream_daily_campaign_kpis,
@@ -51,6 +51,14 @@ def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(spark, odd_dir
     assert recorded_progress(spark, f"{tmp_path}/{table}") == 2
 
 
+def test_a_single_file_that_is_rewritten_is_not_silently_ignored(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", funnel_events=actions(("10:00", "view")))
+    streaming.stream_visit_sessions(spark, folder, tmp_path)
+    write_tables(tmp_path / "in", funnel_events=actions(("10:00", "view"), ("10:01", "click")))
+    with pytest.raises(ValueError, match="was rewritten"):
+        streaming.stream_visit_sessions(spark, folder, tmp_path)
+
+
 def test_a_late_action_joins_two_sessions_and_an_early_one_moves_the_start(deliver):
     stream, table = streaming.stream_visit_sessions, "funnel_events"
     apart = deliver(stream, table, actions(("10:00", "view"), ("11:00", "signup")))

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from growthledger.plans.revenue import older_device_users
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.published import (
+    expose_as_view,
     latest_commit,
     publish,
     read_published,
@@ -42,6 +44,20 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     assert_rows(read_published(spark, str(tmp_path)), [(0,)])
 
 
+def test_analyses_can_read_published_tables_through_the_catalog(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path}/shop'")
+    for language in ("en", "uk"):
+        users = spark.range(3).selectExpr(
+            "int(id) AS user_id",
+            f"'{language}' AS language",
+            "id = 0 AS has_older_device_model",
+            "9 AS age",
+        )
+        publish(users, f"{tmp_path}/users")
+        expose_as_view(spark, f"{tmp_path}/users", "shop.games_paid_users")
+        assert_rows(older_device_users(spark, "catalog:shop"), [(language, 3, 1)])
+
+
 @pytest.mark.parametrize("max_change_sets", [1, 32])
 def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path, max_change_sets):
     batches = [
