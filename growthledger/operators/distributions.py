@@ -11,6 +11,7 @@ from growthledger.functions.numbers import zero_if_below
 from growthledger.functions.probability import NEGLIGIBLE
 from growthledger.operators.frequencies import QUARTILES, group_columns, means, moments, quantiles
 from growthledger.operators.groups import attach, spread
+from growthledger.sources.scratch import materialize
 
 # A value must pass a fence by more than this, so that rounding cannot make it an outlier.
 FENCE_TOLERANCE = 1e-9
@@ -34,9 +35,8 @@ def auto_histogram(counts: DataFrame) -> DataFrame:
     It takes the larger of Sturges' and Freedman and Diaconis' counts. The latter is held to twice
     the square root of n, as it has no limit when the interquartile range is 0.
     """
-    shape = attach(
-        means(counts), quantiles(counts, {"q1": 0.25, "q3": 0.75}), group_columns(counts)
-    )
+    box = quantiles(counts, {"q1": 0.25, "q3": 0.75}).drop("n")
+    shape = attach(means(counts), box, group_columns(counts))
     by_spread = "try_divide((max_value - min_value) * cbrt(n), 2 * (q3 - q1))"
     wanted = f"ceil(greatest(log2(n) + 1, least(2 * sqrt(n), {by_spread})) - 1e-9)"
     bins = F.expr(f"IF(min_value = max_value, 1, int({wanted}))")
@@ -78,10 +78,14 @@ def density(counts: DataFrame, points: int = 200) -> DataFrame:
 
 
 def box_fences(counts: DataFrame) -> DataFrame:
-    """The quartiles of each group, and Tukey's fences 1.5 interquartile ranges outside them."""
-    return quantiles(counts, QUARTILES).selectExpr(
+    """Each group's ``n`` and quartiles, and Tukey's fences 1.5 interquartile ranges outside them.
+
+    The result is stored, so that Spark knows whether it can join it to rows without a shuffle.
+    """
+    fences = quantiles(counts, QUARTILES).selectExpr(
         "*", "q1 - 1.5D * (q3 - q1) AS fence_low", "q3 + 1.5D * (q3 - q1) AS fence_high"
     )
+    return materialize(fences)
 
 
 def beyond_fence(value: ColumnOrName) -> Column:
@@ -99,13 +103,11 @@ def box_summary(counts: DataFrame) -> DataFrame:
     fenced = attach(counts, box_fences(counts), by).withColumn(
         "outlying", beyond_fence("value") > FENCE_TOLERANCE
     )
-    boxes = fenced.groupBy(*by, *QUARTILES).agg(
-        F.expr("sum(frequency) AS n"),
+    return fenced.groupBy(*by, "n", *QUARTILES).agg(
         F.expr("least(min(value) FILTER (WHERE NOT outlying), q1) AS whisker_low"),
         F.expr("greatest(max(value) FILTER (WHERE NOT outlying), q3) AS whisker_high"),
         F.expr("sum(IF(outlying, frequency, 0)) AS outliers"),
     )
-    return boxes.select(*by, "n", *QUARTILES, "whisker_low", "whisker_high", "outliers")
 
 
 def _binned(counts: DataFrame, shape: DataFrame) -> DataFrame:

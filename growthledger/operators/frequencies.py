@@ -16,6 +16,7 @@ from growthledger.operators.groups import attach
 from growthledger.operators.ordering import SLICE, slice_totals, with_slice
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+_SLICE_MARKS = 2**20
 
 
 def finite_values(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
@@ -85,12 +86,13 @@ def modes(counts: DataFrame) -> DataFrame:
 
 
 def quantiles(counts: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
-    """Exact quantiles per group, one column for each entry of ``probabilities``.
+    """Each group's ``n`` and its exact quantiles, one column for each entry of ``probabilities``.
 
     Quantile p interpolates linearly at position ``p * (n - 1)`` of the sorted values. Spark's own
     ``percentile`` gathers all of a group's distinct values in one task's memory. Here the totals
-    of narrow value slices show which few slices hold the wanted positions, and only those are
-    sorted.
+    of narrow value slices show which few slices hold the wanted positions, and a second pass picks
+    out and sorts only those. Equal values need not be merged, so for a measure with many distinct
+    values, :func:`finite_values` is the cheaper input: it is scanned twice and hardly shuffled.
     """
     by = group_columns(counts)
     positions = {name: f"({p!r}D * (total_frequency - 1))" for name, p in probabilities.items()}
@@ -101,7 +103,11 @@ def quantiles(counts: DataFrame, probabilities: Mapping[str, float]) -> DataFram
     )
     wanted = slice_totals(sliced, ["frequency"], by).where(holds_a_position)
     so_far = F.sum("frequency").over(Window.partitionBy(*by, SLICE).orderBy("value"))
-    placed = attach(sliced, wanted, [*by, SLICE]).withColumn(
+    # The wanted slices grow with the groups, but their marks are bounded and can be broadcast.
+    mark = F.pmod(F.xxhash64(*by, SLICE), _SLICE_MARKS)
+    marks = F.broadcast(wanted.select(mark.alias("wanted_mark")).distinct())
+    candidates = sliced.join(marks, mark == F.col("wanted_mark"), "left_semi")
+    placed = attach(regroup(candidates, [*by, SLICE]), wanted, [*by, SLICE]).withColumn(
         "first_position", so_far + F.expr("frequency_before - frequency")
     )
 
@@ -111,13 +117,14 @@ def quantiles(counts: DataFrame, probabilities: Mapping[str, float]) -> DataFram
         return f"{below} + ({above} - {below}) * max({at} - floor{at})"
 
     return placed.groupBy(*by).agg(
-        *(F.expr(interpolated(at)).alias(name) for name, at in positions.items())
+        F.expr("nvl(max(total_frequency), 0) AS n"),
+        *(F.expr(interpolated(at)).alias(name) for name, at in positions.items()),
     )
 
 
 def medians(counts: DataFrame, name: str = "median") -> DataFrame:
     """The exact median per group, midway between the middle two values for an even count."""
-    return quantiles(counts, {name: 0.5})
+    return quantiles(counts, {name: 0.5}).drop("n")
 
 
 def percentile_interval(counts: DataFrame) -> DataFrame:
@@ -126,7 +133,7 @@ def percentile_interval(counts: DataFrame) -> DataFrame:
     This describes the values themselves. For the uncertainty of their mean, see
     :func:`mean_interval`.
     """
-    return quantiles(counts, {"percentile_low": 0.025, "percentile_high": 0.975})
+    return quantiles(counts, {"percentile_low": 0.025, "percentile_high": 0.975}).drop("n")
 
 
 def central_tendency(counts: DataFrame) -> DataFrame:
@@ -150,4 +157,4 @@ def describe(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
     )
-    return attach(figures, medians(value_counts(df, value, by)), by, "left")
+    return attach(figures, medians(finite_values(df, value, by)), by, "left")

@@ -49,6 +49,18 @@ def overall_and_each(df: DataFrame, column: str, scope: str) -> DataFrame:
     return levelled.where(f"scope = 'all' OR `{column}` IS NOT NULL")
 
 
+def count_distinct_ids(df: DataFrame, id_column: str, by: Sequence[str], name: str) -> DataFrame:
+    """The exact number of distinct integer ids per group, with 64 neighbouring ids to a word.
+
+    Ids that were handed out in sequence lie together, so far fewer rows are shuffled than by a
+    plain distinct count; scattered ids cost the same.
+    """
+    words = df.groupBy(*by, F.shiftright(id_column, 6)).agg(
+        F.expr(f"bit_or(shiftleft(1L, int(`{id_column}` & 63))) AS word")
+    )
+    return words.groupBy(*by).agg(F.expr("nvl(sum(bit_count(word)), 0)").alias(name))
+
+
 def with_required(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is costly to compute, and keep the rows where it is not null.
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import zero_if_below
-from growthledger.operators.frequencies import medians, regroup
+from growthledger.operators.frequencies import medians
 from growthledger.operators.groups import attach, spread
 from growthledger.operators.regression import finite_points, line_moments
-from growthledger.sources.scratch import materialize
+from growthledger.sources.scratch import cached, materialize
 
 # The loss has no curvature at outlying points. Lending them all the curvature that reweighted
 # least squares assumes gives a step that is slow but always downhill; lending them none gives
@@ -47,15 +47,12 @@ def huber_fit(
         F.expr("(y - mean_y) - slope * (x - mean_x) AS residual"),
         "frequency",
     )
-    points = spread(points, "part").persist()
-    try:
-        sizes = regroup(points.selectExpr("part.*", "abs(residual) AS value", "frequency"), by)
+    with cached(spread(points, "part")) as points:
+        sizes = points.selectExpr("part.*", "abs(residual) AS value", "frequency").drop("salt")
         starts = attach(lines, medians(sizes), by).select(
             *by, "parts", F.expr("greatest(2 * median, 1) AS delta")
         )
         fitted = _descend(points, starts, by)
-    finally:
-        points.unpersist()
     return attach(fitted, lines, by).select(
         *by,
         "n",

@@ -12,7 +12,7 @@ from growthledger.operators.regression import linear_fit_band
 from growthledger.plans.ad_export.export import (
     MEASURES,
     REPORT_YEAR,
-    campaign_romi_counts,
+    campaign_romi_values,
     read_export,
     rows_of_year,
     spend_and_romi,
@@ -40,7 +40,7 @@ def ad_spend_exploration(
         "ad_spend_exploration": lambda: by_day_and_campaign(rows_of_year(export, year)),
         "ad_export_profile": lambda: profile(export),
         "unreadable_dates": lambda: export.select(F.count_if(unreadable).alias("unreadable_dates")),
-        "romi_boxes": lambda: box_summary(campaign_romi_counts(export, year)),
+        "romi_boxes": lambda: box_summary(campaign_romi_values(export, year)),
         "romi_histogram": lambda: histogram(finite_values(export, "romi")),
         "correlations": lambda: correlation_matrix(export, MEASURES),
         "spend_value_band": lambda: linear_fit_band(export, "total_spend", "total_value"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.dates import parse_date
 from growthledger.functions.numbers import finite, total
-from growthledger.operators.frequencies import value_counts
+from growthledger.operators.frequencies import finite_values
 from growthledger.operators.groups import with_required
 from growthledger.sources.csv_files import read_input
 
@@ -42,6 +42,6 @@ def spend_and_romi(rows: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def campaign_romi_counts(export: DataFrame, year: int) -> DataFrame:
-    """The frequency table of each campaign's daily ROMI in the year."""
-    return value_counts(campaign_rows(export, year), "romi", ["campaign_name"])
+def campaign_romi_values(export: DataFrame, year: int) -> DataFrame:
+    """Each campaign's finite daily ROMI in the year. Few are equal, so they are not merged."""
+    return finite_values(campaign_rows(export, year), "romi", ["campaign_name"])

@@ -15,7 +15,7 @@ from growthledger.operators.frequencies import finite_values, percentile_interva
 from growthledger.operators.groups import attach
 from growthledger.plans.ad_export.export import (
     REPORT_YEAR,
-    campaign_romi_counts,
+    campaign_romi_values,
     campaign_rows,
     read_export,
     rows_of_year,
@@ -74,19 +74,19 @@ def romi_volatility(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
 
 def romi_usual_range(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The range that holds the middle 95% of each campaign's daily ROMI."""
-    return percentile_interval(campaign_romi_counts(read_export(spark, data_dir), year))
+    return percentile_interval(campaign_romi_values(read_export(spark, data_dir), year))
 
 
 def romi_box_summary(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The box plot of each campaign's daily ROMI: quartiles, whiskers and the outlier count."""
-    return box_summary(campaign_romi_counts(read_export(spark, data_dir), year))
+    return box_summary(campaign_romi_values(read_export(spark, data_dir), year))
 
 
 def romi_outlier_days(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The rows whose ROMI lies beyond a fence of their campaign's box plot, and by how much."""
     export = read_export(spark, data_dir)
     rows = campaign_rows(export, year).where(finite("romi").isNotNull())
-    fenced = attach(rows, box_fences(campaign_romi_counts(export, year)), ["campaign_name"])
+    fenced = attach(rows, box_fences(campaign_romi_values(export, year)), ["campaign_name"])
     return fenced.select(
         "campaign_name",
         "ad_date",

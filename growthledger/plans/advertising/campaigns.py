@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import dollars, quotient
-from growthledger.operators.frequencies import medians, value_counts
+from growthledger.operators.frequencies import finite_values, medians
 from growthledger.operators.groups import attach
 from growthledger.operators.ordering import top_k, with_rank
 from growthledger.plans.advertising.platforms import (
@@ -32,7 +32,7 @@ def campaign_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     campaigns = materialize(with_kpis(read_campaign_totals(spark, data_dir), ["romi", "ctr"]))
     measures = campaigns.unpivot([], ["total_spend", "romi"], "measure", "amount")
-    typical = medians(value_counts(measures, "amount", ["measure"])).selectExpr(
+    typical = medians(finite_values(measures, "amount", ["measure"])).selectExpr(
         "max(IF(measure = 'total_spend', median, NULL)) AS median_spend",
         "max(IF(measure = 'romi', median, NULL)) AS median_romi",
     )

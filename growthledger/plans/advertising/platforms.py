@@ -95,8 +95,10 @@ def with_current_campaign(
     """Name each row's ad set and that ad set's campaign. Rows where either is unknown drop out.
 
     The lookups are joined to each other first, so the rows go through one join, on the ad set.
+    Storing the combined lookup tells Spark its size, and so whether it may be broadcast.
     """
-    return facebook.drop("campaign_id").join(adsets.join(campaigns, "campaign_id"), "adset_id")
+    current = materialize(adsets.join(campaigns, "campaign_id"))
+    return facebook.drop("campaign_id").join(current, "adset_id")
 
 
 def campaign_totals(

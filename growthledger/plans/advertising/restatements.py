@@ -7,7 +7,7 @@ from growthledger.functions.dates import month_start
 from growthledger.functions.numbers import percent_change, total
 from growthledger.plans.advertising.platforms import FACEBOOK, MEASURES
 from growthledger.sources.keyed import KeyedTable
-from growthledger.sources.loads import pending_loads
+from growthledger.sources.loads import Batch, pending_loads
 from growthledger.sources.schemas import TABLES, schema_ddl
 from growthledger.sources.scratch import output_or_scratch
 from growthledger.sources.tables import check_tables, read_table
@@ -32,20 +32,21 @@ class CurrentAds:
             list(TABLES[FACEBOOK]),
         )
 
-    def apply(self, batch: DataFrame, loaded_through: str | None = None) -> None:
-        """Upsert the rows of whole loads. Batches may come in any order, and more than once.
+    def apply(self, batch: Batch) -> None:
+        """Upsert a batch. Batches may come in any order, and more than once.
 
         The progress is recorded last, so a stop in between repeats a batch and never skips one.
         """
-        keyless = batch.where(f"NOT ({_HAS_KEY})").groupBy(batch.columns)
+        keyless = batch.rows.where(f"NOT ({_HAS_KEY})").groupBy(batch.rows.columns)
         self.quarantine.upsert(keyless.agg(F.count("*").alias("copies")))
 
-        keyed, version = batch.where(_HAS_KEY), F.struct(*PRECEDENCE)
+        keyed, version = batch.rows.where(batch.dates).where(_HAS_KEY), F.struct(*PRECEDENCE)
         offered = keyed.groupBy(*KEYS).agg(F.max(version).alias("offered"))
-        stored = self.table.overlapping(keyed, "ad_date").select(*KEYS, version.alias("stored"))
+        stored = self.table.read().where(batch.dates).select(*KEYS, version.alias("stored"))
         winners = offered.join(stored, list(KEYS), "left").where("nvl(offered > stored, true)")
         self.table.upsert(
-            winners.selectExpr(*KEYS, "offered.*", "stored IS NULL AS is_new"), loaded_through
+            winners.selectExpr(*KEYS, "offered.*", "stored IS NULL AS is_new"),
+            max(batch.loaded_through, self.table.progress or ""),
         )
 
 
@@ -59,8 +60,8 @@ def ads_restatement_upsert(
     check_tables(spark, data_dir, [FACEBOOK])
     current = CurrentAds(spark, output_or_scratch(spark, output_dir))
     deliveries = read_table(spark, data_dir, FACEBOOK)
-    for batch, loaded_through in pending_loads(deliveries, current.table.progress, batches):
-        current.apply(batch, loaded_through)
+    for batch in pending_loads(deliveries, "ad_date", current.table.progress, batches):
+        current.apply(batch)
     return current.table.read().select(
         *KEYS, "campaign_id", *MEASURES, "url_parameters", "loaded_at"
     )

@@ -8,7 +8,7 @@ ads AS (
         SELECT 'google' AS platform, *, conversions AS leads FROM google_ads_basic_daily
     )
 )
-SELECT platform, quantile_cont(spend, 0.5) AS p50, quantile_cont(spend, 0.9) AS p90,
+SELECT platform, count(*) AS n, quantile_cont(spend, 0.5) AS p50, quantile_cont(spend, 0.9) AS p90,
        quantile_cont(spend, 0.99) AS p99
 FROM ads
 GROUP BY ALL

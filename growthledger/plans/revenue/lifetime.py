@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.dates import months_apart
 from growthledger.functions.numbers import money_total, ratio
-from growthledger.operators.frequencies import medians, regroup
+from growthledger.operators.frequencies import medians
 from growthledger.operators.groups import at_levels, attach
 from growthledger.operators.ordering import running_totals, top_k
 from growthledger.plans.revenue.payments import (
@@ -61,7 +61,7 @@ def lifetime_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("frequency"),
         F.sum("lifetime_months").alias("lifetime_months"),
         F.sum("paid_months").alias("paid_months"),
-        F.sum("ltv").alias("revenue"),
+        money_total("ltv").alias("revenue"),
     )
     levelled = at_levels(materialize(alike), "level", _SEGMENT_LEVELS)
     segment = ["level", "language", "age_band"]
@@ -72,7 +72,7 @@ def lifetime_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         ratio(revenue, users).alias("mean_ltv"),
         ratio(revenue, F.sum("paid_months")).alias("arppu"),
     )
-    values = regroup(levelled.withColumn("value", F.col("ltv").cast("double")), segment)
+    values = levelled.selectExpr(*segment, "double(ltv) AS value", "frequency")
     return attach(totals, medians(values, "median_ltv"), segment).select(
         *segment, "users", "mean_lifetime_months", "mean_ltv", "median_ltv", "arppu"
     )
@@ -89,7 +89,7 @@ def winback_candidates(spark: SparkSession, data_dir: str, per_language: int = 1
     history = monthly_revenue(payments, "user_id", "game_name").withColumn("gap", gap)
     # The rows are partitioned by user from here on, so neither grouping shuffles.
     games = history.groupBy("user_id", "game_name").agg(
-        F.sum("mrr").alias("spent"),
+        money_total("mrr").alias("spent"),
         F.max("year_month").alias("last_month"),
         F.expr("count_if(gap > 1) AS returns"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from growthledger.functions.numbers import money_total
 from growthledger.plans.revenue.payments import monthly_revenue, payer_history, usable_payments
 from growthledger.sources.keyed import KeyedTable
-from growthledger.sources.loads import pending_loads
+from growthledger.sources.loads import Batch, pending_loads
 from growthledger.sources.scratch import cached, output_or_scratch
 from growthledger.sources.tables import check_tables, read_table
 
@@ -31,15 +31,16 @@ def with_neighbours(payer_months: DataFrame) -> DataFrame:
     )
 
 
-def merge_payments(table: KeyedTable, batch: DataFrame, loaded_through: str) -> None:
+def merge_payments(table: KeyedTable, batch: Batch) -> None:
     """Merge a batch of payment rows into the table, unless the table already includes it.
 
     Only the batch's payers are read back. Of their rows, only the months that the batch touches
     and those next to them are written, as a late payment changes its neighbours' links too.
     """
-    if table.has_applied(loaded_through):
+    if table.has_applied(batch.loaded_through):
         return
-    with cached(monthly_revenue(usable_payments(batch), "user_id")) as arrived:
+    payments = usable_payments(batch.rows.where(batch.dates))
+    with cached(monthly_revenue(payments, "user_id")) as arrived:
         stored = table.matching(arrived.select("user_id")).select(arrived.columns)
         together = stored.withColumn("touched", F.lit(False)).unionByName(
             arrived.withColumn("touched", F.lit(True))
@@ -57,7 +58,7 @@ def merge_payments(table: KeyedTable, batch: DataFrame, loaded_through: str) ->
         )
         affected = F.max("touched").over(payer_history().rowsBetween(-1, 1))
         linked = with_neighbours(merged).withColumn("affected", affected)
-        table.upsert(linked.where("affected"), loaded_through)
+        table.upsert(linked.where("affected"), batch.loaded_through)
 
 
 def revenue_incremental_refresh(
@@ -70,6 +71,6 @@ def revenue_incremental_refresh(
     check_tables(spark, data_dir, ["games_payments"])
     table = payer_month_table(spark, output_or_scratch(spark, output_dir))
     payments = read_table(spark, data_dir, "games_payments")
-    for batch, loaded_through in pending_loads(payments, table.progress, batches):
-        merge_payments(table, batch, loaded_through)
+    for batch in pending_loads(payments, "payment_date", table.progress, batches):
+        merge_payments(table, batch)
     return table.read()

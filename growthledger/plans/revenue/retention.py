@@ -25,7 +25,9 @@ def new_paid_users(spark: SparkSession, data_dir: str) -> DataFrame:
     That is the game of the user's earliest payment; on one day, the first by name.
     """
     per_game = read_payments(spark, data_dir).groupBy("user_id", "year_month", "game_name")
-    spending = per_game.agg(F.min("payment_date").alias("since"), F.sum(AMOUNT).alias("spent"))
+    spending = per_game.agg(
+        F.min("payment_date").alias("since"), money_total(AMOUNT).alias("spent")
+    )
     arrival = Window.partitionBy("user_id").orderBy(
         "year_month", "since", F.asc_nulls_last("game_name")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import ratio
-from growthledger.operators.groups import attach
+from growthledger.operators.groups import attach, count_distinct_ids
 from growthledger.operators.hypothesis import (
     ALPHA,
     cell_counts,
@@ -31,7 +31,7 @@ _SINGLE_CHOICE = ("country", "ed_level", "remote_work")
 
 def respondent_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different people responded."""
-    return read_responses(spark, data_dir).agg(F.count_distinct("response_id").alias("respondents"))
+    return count_distinct_ids(read_responses(spark, data_dir), "response_id", [], "respondents")
 
 
 def complete_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +68,10 @@ def answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array("remote_work").alias("remote_work"),
         *(F.split(question, OPTION_SEPARATOR).alias(question) for question in _MULTIPLE_CHOICE),
     ).unpivot("response_id", None, "question", "options")
-    counts = (
-        options.withColumn("answer", F.explode("options"))
-        .withColumn("answer", F.trim("answer"))
-        .where("answer != ''")
-        .groupBy("question", "answer")
-        .agg(F.count_distinct("response_id").alias("respondents"))
-    )
-    everyone = identified.select(F.count_distinct("response_id")).scalar()
+    ticked = options.withColumn("option", F.explode("options"))
+    answers = ticked.withColumn("answer", F.trim("option")).where("answer != ''")
+    counts = count_distinct_ids(answers, "response_id", ["question", "answer"], "respondents")
+    everyone = count_distinct_ids(identified, "response_id", [], "respondents").scalar()
     return counts.withColumn("percent", ratio(100 * F.col("respondents"), everyone))
 
 

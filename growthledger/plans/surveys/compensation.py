@@ -9,16 +9,15 @@ from growthledger.operators.frequencies import (
     QUARTILES,
     describe,
     finite_values,
-    means,
     medians,
     quantiles,
-    regroup,
     value_counts,
 )
-from growthledger.operators.groups import attach, overall_and_each
+from growthledger.operators.groups import overall_and_each
 from growthledger.operators.ordering import top_k
 from growthledger.operators.profiling import all_present
 from growthledger.plans.surveys.responses import PAY, read_responses, uses_python, with_remoteness
+from growthledger.sources.scratch import materialize
 
 _PERMILLES = (25, 250, 500, 750, 975)
 # The sketch places each estimate within one part in this many of its rank.
@@ -75,21 +74,22 @@ def compensation_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     Countries differ in both schooling and pay. Dividing each pay by its country's median keeps
     that from passing for an effect of education.
     """
-    level = ["ed_level"]
-    counts = value_counts(read_responses(spark, data_dir), PAY, ["country", *level])
-    countries = medians(regroup(counts, ["country"]), "country_median")
-    educated = counts.where("ed_level IS NOT NULL")
-    relative = attach(educated, countries.where("country IS NOT NULL"), ["country"])
-    relative = relative.withColumn("value", ratio("value", "country_median"))
-    relative = regroup(relative.where("value IS NOT NULL"), level)
-    absolute = regroup(educated, level)
-    spread = attach(means(absolute).select(*level, "n"), quantiles(absolute, QUARTILES), level)
-    return attach(spread, medians(relative, "median_relative_pay"), level, "left")
+    pay = finite_values(read_responses(spark, data_dir), PAY, ["country", "ed_level"])
+    countries = materialize(medians(pay.drop("ed_level"), "country_median"))
+    educated = pay.where("ed_level IS NOT NULL").join(countries, "country", "left")
+    both = educated.withColumn("relative", ratio("value", "country_median")).selectExpr(
+        "ed_level", "stack(2, false, value, true, relative) AS (is_relative, amount)"
+    )
+    figures = quantiles(finite_values(both, "amount", ["ed_level", "is_relative"]), QUARTILES)
+    return figures.groupBy("ed_level").agg(
+        *(F.expr(f"max(IF(is_relative, NULL, {name})) AS {name}") for name in ["n", *QUARTILES]),
+        F.expr("max(IF(is_relative, median, NULL)) AS median_relative_pay"),
+    )
 
 
 def compensation_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of pay in each country, which also counts its implausible answers."""
-    return box_summary(value_counts(read_responses(spark, data_dir), PAY, ["country"]))
+    return box_summary(finite_values(read_responses(spark, data_dir), PAY, ["country"]))
 
 
 def compensation_density(spark: SparkSession, data_dir: str) -> DataFrame:

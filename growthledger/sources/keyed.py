@@ -65,13 +65,6 @@ class KeyedTable:
             return self.spark.range(1).select(nulls).limit(0)
         return read_version(self.spark, self.location, self._commit)
 
-    def overlapping(self, batch: DataFrame, key: str) -> DataFrame:
-        """The current rows whose ``key`` column is within the batch's range of it.
-
-        The range reaches the scan, so a batch of recent dates reads only files with recent dates.
-        """
-        return self.read().where(_spanned(batch, key)) if self._commit else self.read()
-
     def matching(self, wanted: DataFrame, near: Column | None = None) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, whose columns are among the keys.
 

@@ -1,6 +1,7 @@
 """Reading a table load by load, by the time at which each row was loaded."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,31 +9,46 @@ from pyspark.sql import functions as F
 from growthledger.sources.scratch import cached
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The ``rows`` of some whole loads.
+
+    ``loaded_through`` is their last ``loaded_at``, as text that sorts in time order. ``dates`` is
+    the range of dates they cover, as a filter that Parquet scans can skip data by.
+    """
+
+    rows: DataFrame
+    loaded_through: str
+    dates: Column
+
+
 def pending_loads(
-    rows: DataFrame, applied_through: str | None, batches: int
-) -> Iterator[tuple[DataFrame, str]]:
+    rows: DataFrame, date: str, applied_through: str | None, batches: int
+) -> Iterator[Batch]:
     """Cut the rows loaded after ``applied_through`` into batches of whole loads, oldest first.
 
-    Yields each batch with its last ``loaded_at``, as text that sorts in time order. There are fewer
-    batches only if there are fewer loads. A load must appear whole, and after all earlier ones.
+    There are fewer batches only if there are fewer loads. A load must appear whole, and after all
+    earlier ones.
 
     ``rows`` is a scan of files. Spark cannot skip Parquet data by a zoneless timestamp, so one pass
-    over that column notes when each load's files were written, and a batch opens only those.
+    over two columns notes each load's range of ``date`` and when its files were written. A batch
+    then opens only those files.
     """
     if applied_through is not None:
         rows = rows.where(_loaded_after(applied_through))
     written_at = F.unix_micros(rows.metadataColumn("_metadata")["file_modification_time"])
-    per_load = rows.groupBy("loaded_at").agg(
-        F.min(written_at).alias("first_file"), F.max(written_at).alias("last_file")
-    )
+    deliveries = rows.select("loaded_at", date, written_at.alias("written_at")).distinct()
     shares = [number / batches for number in range(1, batches + 1)]
-    with cached(per_load) as loads:
+    with cached(deliveries):
+        loads = deliveries.select("loaded_at").distinct()
         cuts = loads.select(F.percentile_approx("loaded_at", shares)).scalar()
         batch_end = F.expr("string(array_min(filter(cuts, cut -> cut >= loaded_at)))")
-        per_batch = loads.withColumn("cuts", cuts).groupBy(batch_end)
-        planned = per_batch.agg(F.min("first_file"), F.max("last_file")).collect()
-    for end, first_file, last_file in sorted(planned):
-        yield rows.where(~_loaded_after(end) & written_at.between(first_file, last_file)), end
+        per_batch = deliveries.withColumn("cuts", cuts).groupBy(batch_end)
+        ranges = (F.array(F.min(column), F.max(column)) for column in (date, "written_at"))
+        planned = per_batch.agg(*ranges).collect()
+    for end, dates, files in sorted(planned):
+        in_batch = ~_loaded_after(end) & written_at.between(*files)
+        yield Batch(rows.where(in_batch), end, F.col(date).between(*dates))
         rows = rows.where(_loaded_after(end))
 
 

@@ -23,12 +23,12 @@ JOBS = {"payer_months": revenue_incremental_refresh, "current_ads": ads_restatem
 
 def test_batches_hold_whole_loads_in_order_and_every_row_once(spark, odd_dir):
     rows = read_table(spark, odd_dir, "games_payments")
-    batches = list(pending_loads(rows, None, 3))
-    times = [sorted(row.loaded_at for row in batch.collect()) for batch, _ in batches]
-    assert [str(batch[-1]) for batch in times] == [end for _, end in batches]
+    batches = list(pending_loads(rows, "payment_date", None, 3))
+    times = [sorted(row.loaded_at for row in batch.rows.collect()) for batch in batches]
+    assert [str(batch[-1]) for batch in times] == [batch.loaded_through for batch in batches]
     assert len(times) == 3 and times[0][-1] < times[1][0] and times[1][-1] < times[2][0]
     assert sum(map(len, times)) == rows.count()
-    assert list(pending_loads(rows, batches[-1][1], 3)) == []
+    assert list(pending_loads(rows, "payment_date", batches[-1].loaded_through, 3)) == []
 
 
 def test_batches_do_not_open_the_files_of_applied_loads(spark, tmp_path):
@@ -37,9 +37,9 @@ def test_batches_do_not_open_the_files_of_applied_loads(spark, tmp_path):
     write_table(new, "games_payments", [{"user_id": 2, "loaded_at": "2022-01-02 03:00:00"}])
     os.utime(old, (0, 0))
     rows = read_table(spark, str(tmp_path), "games_payments")
-    [(batch, _)] = pending_loads(rows, "2022-01-01 03:00:00", 3)
+    [batch] = pending_loads(rows, "payment_date", "2022-01-01 03:00:00", 3)
     old.write_text("corrupted on purpose, so that reading it would fail")
-    assert_rows(batch.select("user_id"), [(2,)])
+    assert_rows(batch.rows.select("user_id"), [(2,)])
 
 
 @pytest.mark.parametrize("committed", [False, True])
@@ -57,8 +57,8 @@ def test_a_stopped_job_resumes_and_a_finished_one_rests(spark, odd_dir, tmp_path
 def test_a_payment_batch_applied_twice_counts_once(spark, odd_dir, tmp_path):
     table = payer_month_table(spark, str(tmp_path))
     payments = read_table(spark, odd_dir, "games_payments")
-    for batch, through in 2 * list(pending_loads(payments, None, 2)):
-        merge_payments(table, batch, through)
+    for batch in 2 * list(pending_loads(payments, "payment_date", None, 2)):
+        merge_payments(table, batch)
     assert_matches_sql(table.read(), equivalent_sql(revenue_incremental_refresh), odd_dir)
 
 
@@ -82,7 +82,7 @@ def test_a_late_payment_rewrites_only_its_month_and_the_neighbours(spark, tmp_pa
 
 def test_ad_batches_may_come_backwards_and_twice(spark, odd_dir, tmp_path):
     current = CurrentAds(spark, str(tmp_path))
-    batches = [batch for batch, _ in pending_loads(read_table(spark, odd_dir, FACEBOOK), None, 3)]
+    batches = list(pending_loads(read_table(spark, odd_dir, FACEBOOK), "ad_date", None, 3))
     for batch in [*reversed(batches), batches[1]]:
         current.apply(batch)
     columns = ", ".join(current.table.schema.names)

@@ -10,6 +10,7 @@ import pytest
 from growthledger.operators import correlation, distributions, frequencies, hypothesis, regression
 from growthledger.operators.evaluation import classification_quality, top_share
 from growthledger.operators.frequencies import value_counts
+from growthledger.operators.groups import count_distinct_ids
 from growthledger.operators.ordering import with_rank
 from tests.support.compare import assert_rows, rows_of
 
@@ -101,6 +102,12 @@ def test_ranks_share_ties_and_put_nulls_last(spark):
     assert_rows(ranked, expected)
 
 
+def test_distinct_ids_of_either_sign_and_at_word_edges(spark):
+    ids = [0, 0, 63, 64, -1, -1, -64, -65, 2**63 - 1, -(2**63), None]
+    rows = spark.createDataFrame([(value,) for value in ids], "id long")
+    assert rows_of(count_distinct_ids(rows, "id", [], "ids")) == [(8,)]
+
+
 def exact_fisher(a0: int, a1: int, b0: int, b1: int) -> float:
     a, b, zeros = a0 + a1, b0 + b1, a0 + b0
     ways = [math.comb(a, k) * math.comb(b, zeros - k) for k in range(min(a, zeros) + 1)]
