@@ -81,7 +81,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _parameter(text: str) -> tuple[str, object]:
-    name, value = text.split("=", 1)
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:

@@ -60,7 +60,8 @@ def test_quantiles_are_exact_whatever_the_scale_of_the_values(spark):
     rows = [(name, float(value)) for name, values in samples.items() for value in values]
     counts = value_counts(spark.createDataFrame(rows, "name string, x double"), "x", ["name"])
     shares = {"least": 0.0, "low": 0.025, "middle": 0.5, "high": 0.9, "greatest": 1.0}
-    expected = [(name, *np.quantile(x, list(shares.values()))) for name, x in samples.items()]
+    levels = list(shares.values())
+    expected = [(name, len(x), *np.quantile(x, levels)) for name, x in samples.items()]
     assert_rows(frequencies.quantiles(counts, shares), expected, tolerance=1e-13)
 
 
