@@ -1,18 +1,33 @@
-"""Removal effects in an absorbing Markov chain."""
+"""Markov chains: stepping a distribution forward, and the effect of removing a state."""
+
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import ratio, zero_if_below
 from growthledger.sources.scratch import materialize
 
-_FIGURES = "state string, touches bigint, returns double, win_chance double"
 _NEGLIGIBLE_CHANCE = 1e-15
 
 
-def removal_effects(transitions: DataFrame, max_dense_states: int = 2000) -> DataFrame:
+def advance(distribution: Column, chances: Column, steps: Column) -> Column:
+    """The amounts per state after one or more steps; ``chances[i][j]`` leads from i to j."""
+
+    def one_step(now: Column, _: Column) -> Column:
+        def arriving(_: Column, state: Column) -> Column:
+            flows = F.zip_with(now, chances, lambda amount, row: amount * row[state])
+            return F.aggregate(flows, F.lit(0.0), lambda so_far, flow: so_far + flow)
+
+        return F.transform(now, arriving)
+
+    return F.aggregate(F.sequence(F.lit(1), steps), distribution, one_step)
+
+
+def removal_effects(transitions: DataFrame, max_hubs: int = 1000) -> DataFrame:
     """Each ``state``'s ``touches``, ``removal_effect`` and proportional share of wins, ``credit``.
 
     ``transitions`` comes from ``path_transitions``. The removal effect is the share of the chance
@@ -21,13 +36,27 @@ def removal_effects(transitions: DataFrame, max_dense_states: int = 2000) -> Dat
     from being there gives the chance of ever entering, and the chance of winning from there
     completes the product. Both figures are null if no path is won.
 
-    A chain of up to ``max_dense_states`` is one small matrix inversion. A larger one is solved on
-    the cluster, with the same result.
+    The ``max_hubs`` busiest states are solved as one small matrix. Any others are folded into that
+    matrix, and then solved from it, by sparse joins; the result is the same.
     """
     moves = materialize(transitions.where("origin IS NOT NULL"))
-    is_small = moves.select("origin").distinct().count() <= max_dense_states
-    figures = _solve_dense(moves) if is_small else _solve_by_squaring(moves)
-    through = figures.withColumn("passing", F.expr("touches / returns * win_chance"))
+    states = moves.groupBy("origin").agg(F.sum("moves").alias("touches"))
+    # From here on a null destination is the win; lost paths simply leave the matrix.
+    chances = moves.join(states, "origin").selectExpr(
+        "origin", "destination", "nvl2(destination, moves, wins) / touches AS weight"
+    )
+    busiest = [row.origin for row in states.orderBy(F.desc("touches"), "origin").take(max_hubs + 1)]
+    if len(busiest) <= max_hubs:
+        visits = _visits_among_hubs(chances, busiest)
+    else:
+        visits = _visits_with_spokes(chances, busiest[:max_hubs])
+    figures = visits.groupBy("origin").agg(
+        F.expr("sum(IF(destination = origin, weight, 0)) AS returns"),
+        F.expr("sum(IF(destination IS NULL, weight, 0)) AS win_chance"),
+    )
+    through = figures.join(states, "origin").selectExpr(
+        "origin AS state", "touches", "touches / returns * win_chance AS passing"
+    )
     wins = moves.select(F.sum("wins")).scalar()
     all_passing = through.select(F.sum("passing")).scalar()
     return through.select(
@@ -38,49 +67,67 @@ def removal_effects(transitions: DataFrame, max_dense_states: int = 2000) -> Dat
     )
 
 
-def _solve_dense(moves: DataFrame) -> DataFrame:
-    """Per state: its visits to itself, the first included, and its chance of ending in a win."""
-    edges = moves.toArrow().to_pandas()
-    states = pd.Index(edges.origin.unique())
-    origin, destination = states.get_indexer(edges.origin), states.get_indexer(edges.destination)
-    touches = np.bincount(origin, edges.moves)
-    onward = destination >= 0
-    chances = np.zeros((len(states), len(states)))
-    chances[origin[onward], destination[onward]] = (edges.moves / touches[origin])[onward]
-    visits = np.linalg.inv(np.eye(len(states)) - chances)
-    win_chance = visits @ (np.bincount(origin, edges.wins) / touches)
-    rows = zip(states, touches.astype(int).tolist(), np.diag(visits).tolist(), win_chance.tolist())
-    return moves.sparkSession.createDataFrame(list(rows), _FIGURES)
-
-
-def _solve_by_squaring(moves: DataFrame) -> DataFrame:
-    """:func:`_solve_dense` with sparse joins; each product doubles the path length covered."""
-    states = moves.groupBy("origin").agg(
-        F.sum("moves").alias("touches"), F.expr("sum(wins) / sum(moves) AS wins_at_once")
+def _visits_among_hubs(chances: DataFrame, hubs: list[str]) -> DataFrame:
+    """From each hub, the expected visits to every hub and to the win, in a chain of hubs alone."""
+    edges, names = chances.toArrow().to_pandas(), [*hubs, None]
+    # The win is no hub, so its position is -1: the last.
+    position = pd.Index(hubs).get_indexer
+    step = np.zeros((len(names), len(names)))
+    step[position(edges.origin), position(edges.destination)] = edges.weight
+    visits = np.linalg.inv(np.eye(len(names)) - step)[:-1]
+    entries = {
+        "origin": pa.array([hub for hub in hubs for _ in names], pa.string()),
+        "destination": pa.array(names * len(hubs), pa.string()),
+        "weight": visits.ravel(),
+    }
+    return chances.sparkSession.createDataFrame(pa.table(entries))
+
+
+def _visits_with_spokes(chances: DataFrame, hubs: list[str]) -> DataFrame:
+    """Entries that add up to each state's expected visits to itself and to the win.
+
+    Without the hubs the other states, the spokes, are barely connected, so walks among them stay
+    sparse. Each such walk becomes one move between hubs; this is the Schur complement.
+    """
+    from_hub = F.col("origin").isin(hubs)
+    to_hub = F.col("destination").isNull() | F.col("destination").isin(hubs)
+    outward = chances.where(from_hub & ~to_hub)
+    spokes = chances.where(~from_hub).select("origin").distinct()
+    wandering = _walks(spokes, chances.where(~from_hub & ~to_hub))
+    leaving = materialize(_product(wandering, chances.where(~from_hub & to_hub)))
+    folded = _sum(chances.where(from_hub & to_hub), _product(outward, leaving))
+    among_hubs = _visits_among_hubs(folded, hubs)
+    # Of the walks from a spoke through the hubs, only those back to it or to the win are needed.
+    entering = _product(outward, wandering).selectExpr(
+        "destination AS spoke", "origin AS last_hub", "destination", "weight AS entry"
     )
-    onward = moves.where("destination IS NOT NULL").join(states, "origin")
-    power = onward.selectExpr("origin", "destination", "moves / touches AS weight")
-    visits = states.selectExpr("origin", "origin AS destination", "1D AS weight")
-    while not power.isEmpty():
-        visits = materialize(_summed(visits.unionByName(_chained(visits, power))))
-        power = materialize(_summed(_chained(power, power)).where(f"weight > {_NEGLIGIBLE_CHANCE}"))
-    winning = visits.join(states.selectExpr("origin AS destination", "wins_at_once"), "destination")
-    figures = winning.groupBy("origin").agg(
-        F.expr("sum(IF(origin = destination, weight, 0)) AS returns"),
-        F.expr("sum(weight * wins_at_once) AS win_chance"),
+    endings = entering.unionByName(
+        spokes.selectExpr("origin AS spoke", "1D AS entry"), allowMissingColumns=True
     )
-    return figures.join(states, "origin").selectExpr(
-        "origin AS state", "touches", "returns", "win_chance"
+    crossings = among_hubs.toDF("from_hub", "to_hub", "crossing")
+    trips = (
+        leaving.toDF("spoke", "first_hub", "exit")
+        .join(endings, "spoke")
+        .join(crossings, F.expr("from_hub = first_hub AND to_hub <=> last_hub"))
+        .selectExpr("spoke AS origin", "destination", "exit * crossing * entry AS weight")
     )
+    return materialize(_sum(among_hubs, wandering, leaving, trips))
 
 
-def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
-    leading = first.selectExpr("origin", "destination AS via", "weight AS first_weight")
-    trailing = second.selectExpr("origin AS via", "destination", "weight AS second_weight")
-    return leading.join(trailing, "via").selectExpr(
-        "origin", "destination", "first_weight * second_weight AS weight"
-    )
+def _walks(states: DataFrame, chances: DataFrame) -> DataFrame:
+    """The expected visits over walks of any length; each pass doubles the length covered."""
+    visits = states.selectExpr("origin", "origin AS destination", "1D AS weight")
+    while not chances.isEmpty():
+        visits = materialize(_sum(visits, _product(visits, chances)))
+        chances = materialize(_product(chances, chances).where(f"weight > {_NEGLIGIBLE_CHANCE}"))
+    return visits
+
+
+def _product(first: DataFrame, second: DataFrame) -> DataFrame:
+    legs = first.toDF("origin", "via", "a").join(second.toDF("via", "destination", "b"), "via")
+    return _sum(legs.selectExpr("origin", "destination", "a * b AS weight"))
 
 
-def _summed(entries: DataFrame) -> DataFrame:
+def _sum(*matrices: DataFrame) -> DataFrame:
+    entries = reduce(DataFrame.unionByName, matrices)
     return entries.groupBy("origin", "destination").agg(F.sum("weight").alias("weight"))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthledger.functions.dates import month_number, months_apart
-from growthledger.functions.numbers import money_total, ratio, rounded_ratio
+from growthledger.functions.numbers import money_total, ratio, rounded_ratio, total
+from growthledger.operators.markov import advance
 from growthledger.operators.series import fill_gaps, fill_months
 from growthledger.plans.revenue.payments import (
     AMOUNT,
@@ -138,7 +139,6 @@ def payer_state_projection(spark: SparkSession, data_dir: str, months: int = 12)
     from each state is the share observed in the language; a state never left holds its users.
     """
     payments = read_payments(spark, data_dir)
-    states = range(DORMANT + 1)
     next_month = F.lead("year_month").over(payer_history())
     # A paid month and the wait after it stand for all the moves up to the next payment or the end.
     waits = monthly_revenue(payments, "user_id").select(
@@ -146,33 +146,27 @@ def payer_state_projection(spark: SparkSession, data_dir: str, months: int = 12)
         next_month.isNotNull().alias("pays_again"),
         months_apart("year_month", F.coalesce(next_month, closing_month(payments))).alias("wait"),
     )
-
-    def observed(state: int) -> str:
-        moves = f"greatest(wait - {state}, 0)" if state == DORMANT else f"int(wait > {state})"
-        paid = f"count_if(pays_again AND least(wait - 1, {DORMANT}) = {state})"
-        return f"""struct(
-            double(count_if(NOT pays_again AND least(wait, {DORMANT}) = {state})) AS users,
-            nvl(try_divide({paid}, sum({moves})), 0) AS pay,
-            nvl(1 - try_divide({paid}, sum({moves})), 0) AS drift,
-            double(sum({moves}) = 0) AS stay)"""
-
-    def arriving(state: int) -> str:
-        paying = [f"now[{origin}] * chain[{origin}].pay" for origin in states]
-        drifting = [
-            f"now[{origin}] * chain[{origin}].drift"
-            for origin in states
-            if min(origin + 1, DORMANT) == state
-        ]
-        return " + ".join([f"now[{state}] * chain[{state}].stay", *(drifting or paying)])
-
-    chains = (
+    per_state = (
         waits.join(read_profiles(spark, data_dir), "user_id", "left")
-        .groupBy("language")
-        .agg(F.expr(f"array({', '.join(map(observed, states))}) AS chain"))
+        .groupBy("language", "pays_again", "wait")
+        .agg(F.count("*").alias("waits"))
+        .selectExpr("*", f"explode(sequence(0, {DORMANT})) AS state")
+        .groupBy("language", "state")
+    )
+    moves_per_wait = f"IF(state = {DORMANT}, greatest(wait - state, 0), int(wait > state))"
+    states = per_state.agg(
+        total("waits", F.expr(f"NOT pays_again AND least(wait, {DORMANT}) = state")).alias("users"),
+        total("waits", F.expr(f"pays_again AND least(wait - 1, {DORMANT}) = state")).alias("paid"),
+        F.expr(f"sum(waits * {moves_per_wait}) AS moves"),
     )
-    one_month = f"(now, month) -> array({', '.join(map(arriving, states))})"
-    return chains.selectExpr("*", f"explode(sequence(1, {months})) AS months_ahead").selectExpr(
-        "language",
-        "months_ahead",
-        f"aggregate(sequence(1, months_ahead), chain.users, {one_month})[0] AS expected_payers",
+    chances = f"""transform(sequence(0, {DORMANT}), target -> CASE
+        WHEN moves = 0 THEN double(target = state)
+        WHEN target = 0 THEN paid / moves
+        WHEN target = least(state + 1, {DORMANT}) THEN 1 - paid / moves
+        ELSE 0 END)"""
+    state_row = F.expr(f"struct(state, double(users) AS users, {chances} AS chances)")
+    chains = states.groupBy("language").agg(F.sort_array(F.collect_list(state_row)).alias("chain"))
+    expected = advance(F.col("chain.users"), F.col("chain.chances"), F.col("months_ahead"))
+    return chains.selectExpr("*", f"explode(sequence(1, {months})) AS months_ahead").select(
+        "language", "months_ahead", expected[0].alias("expected_payers")
     )

@@ -19,6 +19,7 @@ class DailyCampaignKpis(StreamingJob):
 
     The table itself is the state. Each batch is added up by campaign id before it is named, which
     a join ahead of a streaming aggregation could not do, and is then added to the stored totals.
+    The names are read from ``data_dir`` for every batch, so new campaigns are known at once.
     """
 
     name = "daily_campaign_kpis"
@@ -28,9 +29,9 @@ class DailyCampaignKpis(StreamingJob):
         total_spend bigint, total_impressions bigint, total_clicks bigint, total_value bigint,
         cpc decimal(18,2), cpm decimal(18,2), ctr decimal(18,2), romi decimal(18,2)"""
 
-    def __init__(self, spark: SparkSession, campaigns: DataFrame, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.campaigns = campaigns
+        self.data_dir = data_dir
 
     def transform(self, facebook: DataFrame, google: DataFrame) -> DataFrame:
         ads = stack_platforms(facebook, google)
@@ -38,7 +39,8 @@ class DailyCampaignKpis(StreamingJob):
 
     def condense(self, batch: DataFrame) -> DataFrame:
         facebook, google = batch.where("platform = 'facebook'"), batch.where("platform = 'google'")
-        return campaign_totals(facebook, self.campaigns, google, "ad_date")
+        campaigns = read_table(self.spark, self.data_dir, "facebook_campaign")
+        return campaign_totals(facebook, campaigns, google, "ad_date")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(with_kpis(self.table.plus(batch)), batch_id)
@@ -48,5 +50,4 @@ def stream_daily_campaign_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep daily campaign totals and KPIs current as both platforms' rows stream in."""
-    campaigns = read_table(spark, data_dir, "facebook_campaign")
-    return DailyCampaignKpis(spark, campaigns, output_dir).catch_up(data_dir)
+    return DailyCampaignKpis(spark, data_dir, output_dir).catch_up(data_dir)

@@ -5,7 +5,8 @@ disk, in RocksDB or in their tables, and does not have to fit in memory.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from growthledger.session import task_count
+from growthledger.sources.filesystem import Folder
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.scratch import cached, output_or_scratch
 from growthledger.sources.streams import stream_table
@@ -41,8 +43,7 @@ class StreamingJob(ABC):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
-        self.output_dir = output_or_scratch(spark, output_dir)
-        self.location = f"{self.output_dir}/{self.name}"
+        self.location = f"{output_or_scratch(spark, output_dir)}/{self.name}"
         self.table = KeyedTable(spark, self.location, self.schema, self.keys)
 
     @abstractmethod
@@ -63,26 +64,18 @@ class StreamingJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the query. It ends once it has caught up, unless ``every`` gives an interval."""
+        checkpoint = f"{self.location}/_checkpoint"
+        if self.table.has_applied(0) and not Folder(self.spark, checkpoint).names():
+            raise FileNotFoundError(f"{checkpoint} is gone; restore it or start a new table")
         writer = (
             self.transform(*streams)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.location}/_checkpoint")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(self._process)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        settings = self.spark.conf
-        # A query copies the session's settings as it starts, so the defaults need not stay set.
-        with _starting:
-            partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-            defaults = {**_STATE_STORE_DEFAULTS, **partitions}
-            unset = [key for key in defaults if settings.get(key, None) is None]
-            for key in unset:
-                settings.set(key, defaults[key])
-            try:
-                return writer.start()
-            finally:
-                for key in unset:
-                    settings.unset(key)
+        with _state_defaults(self.spark):
+            return writer.start()
 
     def catch_up(self, data_dir: str, batches: int = 3) -> DataFrame:
         """Process what a data folder holds that the job has not seen, and return the result."""
@@ -107,3 +100,18 @@ def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     """
     is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
     return stream.withColumn("batch_time", F.now()).groupBy(*keys).agg(is_new, *aggregates)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings the session leaves open, while a starting query copies them."""
+    with _starting:
+        defaults = {**_STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": task_count(spark)}
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

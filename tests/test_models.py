@@ -19,6 +19,8 @@ from growthledger.sources.published import read_published
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.tables import read_rows, write_tables
 
+CHAIN = "origin string, destination string, moves long, wins long"
+
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def folder(request):
@@ -257,14 +259,23 @@ def test_removal_effects_match_removing_each_source_in_turn(spark, folder):
     assert_rows(journeys.channel_removal_effect(spark, folder), expected)
 
 
-@pytest.mark.parametrize("max_dense_states", [0, 10])
-def test_both_chain_solvers_agree_with_a_worked_example(spark, max_dense_states):
+def test_folding_rare_states_into_the_hubs_changes_nothing(spark):
+    rng = np.random.default_rng(9)
+    names = [f"source {number}" for number in range(25)]
+    moves = [(a, b, int(rng.integers(1, 9)), 0) for a in names for b in names if rng.random() < 0.2]
+    moves += [(name, None, 3, int(rng.integers(3))) for name in names]
+    chain = spark.createDataFrame(moves, CHAIN)
+    assert_rows(removal_effects(chain, max_hubs=6), rows_of(removal_effects(chain)), 1e-12)
+
+
+@pytest.mark.parametrize("max_hubs", [0, 1, 10])
+def test_removal_effects_of_a_worked_example(spark, max_hubs):
     # The paths are a-a-b-won, b-lost and c-lost.
     moves = [(None, "a", 1, 0), (None, "b", 1, 0), (None, "c", 1, 0), ("a", "a", 1, 0)]
     moves += [("a", "b", 1, 0), ("b", None, 2, 1), ("c", None, 1, 0)]
-    chain = spark.createDataFrame(moves, "origin string, destination string, moves long, wins long")
+    chain = spark.createDataFrame(moves, CHAIN)
     expected = [("a", 2, 0.5, 1 / 3), ("b", 2, 1.0, 2 / 3), ("c", 1, 0.0, 0.0)]
-    assert_rows(removal_effects(chain, max_dense_states), expected)
+    assert_rows(removal_effects(chain, max_hubs), expected)
 
 
 def test_without_buyers_there_is_no_removal_effect(spark, tmp_path):

@@ -7,6 +7,8 @@ import pytest
 from growthledger import streaming
 from growthledger.catalog import equivalent_sql
 from growthledger.sources.published import recorded_progress
+from growthledger.sources.streams import read_stream
+from growthledger.streaming.revenue import MonthlyRevenue
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.faults import stopping_at
 from tests.support.tables import write_table, write_tables
@@ -59,6 +61,29 @@ def test_a_single_file_that_is_rewritten_is_not_silently_ignored(spark, tmp_path
         streaming.stream_visit_sessions(spark, folder, tmp_path)
 
 
+def test_a_table_without_its_checkpoint_is_not_written_to(spark, odd_dir, tmp_path):
+    job = MonthlyRevenue(spark, tmp_path)
+    job.table.upsert(job.table.read(), progress=7)
+    with pytest.raises(FileNotFoundError, match="_checkpoint is gone"):
+        job.catch_up(odd_dir)
+
+
+def test_a_running_stream_takes_files_as_they_arrive(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = MonthlyRevenue(spark, tmp_path)
+    query = job.start(read_stream(spark, str(landing), "games_payments", 10), every="1 second")
+    try:
+        for number, users in enumerate([(1, 2), (2, 3)]):
+            draft = tmp_path / f"{number}.parquet"
+            write_table(draft, "games_payments", [(u, "g", "2022-01-05", "1.50") for u in users])
+            draft.rename(landing / draft.name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result().drop("year_month"), [("g", 4, 6, 3, 2)])
+
+
 def test_a_late_action_joins_two_sessions_and_an_early_one_moves_the_start(deliver):
     stream, table = streaming.stream_visit_sessions, "funnel_events"
     apart = deliver(stream, table, actions(("10:00", "view"), ("11:00", "signup")))
