@@ -65,7 +65,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str, input_format: str
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, columns: Mapping[str, str], multiline: bool = True
+    spark: SparkSession, path: str, columns: Mapping[str, str], multiline: bool | None = None
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, as the declared ``columns``.
 
@@ -73,9 +73,11 @@ def read_csv_table(
     and further columns are ignored. Every record is kept: a missing-value token or an unreadable
     field becomes null. To set such records aside instead, use :func:`parse_records`.
 
-    A file whose fields may hold line breaks can only be read from its start. Turn ``multiline``
-    off for files that have none, so that a large one is split across tasks.
+    ``multiline`` says whether fields hold line breaks; see :func:`has_multiline_records`, which
+    finds that out if it is not given.
     """
+    if multiline is None:
+        multiline = has_multiline_records(spark, path)
     fields = spark.read.options(**_QUOTING).csv(
         path, header=True, multiLine=multiline, enforceSchema=False
     )
@@ -91,15 +93,26 @@ def read_csv_table(
     return fields.select(selected)
 
 
+def has_multiline_records(spark: SparkSession, path: str) -> bool:
+    """Whether any line of the files leaves a quote open, found by a parallel scan.
+
+    Files with such records can only be read from their start, one task each. Without any, even a
+    single huge file is split across all tasks.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed data records of CSV files: ``record_id``, ``file_name`` and ``raw_text``.
 
     A record that spans several lines stays whole.
     """
+    multiline = has_multiline_records(spark, path)
     # Spark hands over the raw text of records that do not fit the schema, so one field is declared.
     # The odd record that does have just one field is quoted again.
     records = spark.read.options(**_QUOTING, columnNameOfCorruptRecord="misfit").csv(
-        path, "lone_field string, misfit string", header=True, multiLine=True
+        path, "lone_field string, misfit string", header=True, multiLine=multiline
     )
     requoted = F.to_csv(F.struct("lone_field"), _QUOTING)
     return records.select(

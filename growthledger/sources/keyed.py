@@ -127,6 +127,8 @@ class KeyedTable:
 
 
 def _spanned(batch: DataFrame, key: str) -> Column:
-    low, high, has_null = batch.select(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
-    in_range = F.col(key).between(low, high)
+    # The ends travel as text. Python's datetimes would come back in this machine's time zone.
+    ends = (extreme(key).cast("string") for extreme in (F.min, F.max))
+    *texts, has_null = batch.select(*ends, F.bool_or(F.isnull(key))).first()
+    in_range = F.col(key).between(*(F.lit(text).cast(batch.schema[key].dataType) for text in texts))
     return in_range | F.isnull(key) if has_null else in_range

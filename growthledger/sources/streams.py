@@ -4,11 +4,17 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthledger.session import task_count
 from growthledger.sources.filesystem import Folder
 from growthledger.sources.published import Commit, latest_commit, new_folder_name, write_commit
 from growthledger.sources.schemas import schema_ddl
 from growthledger.sources.tables import fingerprint, read_table, table_files, table_path
 
+# A long backlog is worked off in batches of at most this many files, so that a stop loses little.
+_MAX_FILES_PER_BATCH = 10_000
+# A part with fewer rows than this is not worth a task of its own.
+_MIN_ROWS_PER_TASK = 100_000
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with a table's declared schema."""
@@ -27,11 +33,19 @@ def stream_table(
     if Folder(spark, str(data_dir)).holds_file(f"{table}.parquet"):
         data_dir = _cut_into_parts(spark, data_dir, table, f"{parts_dir}/{table}", batches)
     files = table_files(spark, data_dir, [table]).count()
-    return read_stream(spark, table_path(data_dir, table), table, max(files // batches, 1))
+    return read_stream(spark, table_path(data_dir, table), table, batch_size(files, batches))
+
+
+def batch_size(files: int, batches: int) -> int:
+    """Files per batch for as few batches as possible, but ``batches`` if there are enough files."""
+    even_share = math.ceil(files / batches)
+    if even_share * (batches - 1) >= files:
+        even_share -= 1
+    return min(max(even_share, 1), _MAX_FILES_PER_BATCH)
 
 
 def _cut_into_parts(
-    spark: SparkSession, data_dir: str, table: str, location: str, parts: int
+    spark: SparkSession, data_dir: str, table: str, location: str, batches: int
 ) -> str:
     """A data folder with the table's rows in several files. A resumed stream gets the same one."""
     source = fingerprint(spark, data_dir, [table])
@@ -39,7 +53,9 @@ def _cut_into_parts(
     if commit is None:
         rows = read_table(spark, data_dir, table)
         commit = Commit(1, [new_folder_name()], rows.schema.jsonValue(), progress=source)
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts))
+        per_batch = math.ceil(rows.count() / batches)
+        tasks = min(max(per_batch // _MIN_ROWS_PER_TASK, 1), task_count(spark))
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(per_batch / tasks))
         writer.parquet(table_path(f"{location}/{commit.folders[0]}", table))
         write_commit(spark, location, commit)
     if commit.progress != source:

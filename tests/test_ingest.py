@@ -14,7 +14,12 @@ import pytest
 from growthledger.plans import ingest
 from growthledger.plans.ingest.exports import LAYOUTS
 from growthledger.plans.ingest.quality import AUDITED, FILE_INPUTS
-from growthledger.sources.csv_files import MISSING_TOKENS, parse_records, read_csv_table
+from growthledger.sources.csv_files import (
+    MISSING_TOKENS,
+    parse_records,
+    read_csv_records,
+    read_csv_table,
+)
 from growthledger.sources.published import latest_commit, read_published
 from growthledger.sources.schemas import TABLES
 from growthledger.sources.tables import SchemaError
@@ -135,6 +140,17 @@ def test_csv_columns_are_found_by_name(spark, tmp_path: Path, multiline):
         read_csv_table(spark, str(path), TABLES["facebook_ads_data"], multiline)
 
 
+@pytest.mark.parametrize(("gap", "is_split"), [(" ", True), ("\n", False)])
+def test_a_large_file_is_split_unless_that_could_cut_a_record(spark, tmp_path, gap, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    texts = [f'{number},"say ""hi"",{gap}then go"' for number in range(200)] + ["lone", '"1,2"']
+    (tmp_path / "large.csv").write_bytes("\r\n".join(["\ufeffid,note", *texts]).encode())
+    records = read_csv_records(session, str(tmp_path))
+    assert_rows(records.select("raw_text"), [(text,) for text in texts])
+    assert (records.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+
+
 def test_profiles_count_neither_null_nor_nan(spark, folder):
     expected = []
     for table in FILE_INPUTS:

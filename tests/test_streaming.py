@@ -1,5 +1,6 @@
 """Streams survive stops, pick up new files, and revise what late rows make wrong."""
 
+import math
 from datetime import datetime
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from growthledger import streaming
 from growthledger.catalog import equivalent_sql
 from growthledger.sources.published import recorded_progress
-from growthledger.sources.streams import read_stream
+from growthledger.sources.streams import batch_size, read_stream
 from growthledger.streaming.revenue import MonthlyRevenue
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.faults import stopping_at
@@ -53,6 +54,12 @@ def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(spark, odd_dir
     assert recorded_progress(spark, f"{tmp_path}/{table}") == 2
 
 
+def test_a_backlog_takes_the_wanted_batches_and_no_huge_one():
+    batches = {files: math.ceil(files / batch_size(files, 3)) for files in (0, 2, 3, 4, 5, 8, 26)}
+    assert batches == {0: 0, 2: 2, 3: 3, 4: 4, 5: 3, 8: 3, 26: 3}
+    assert batch_size(7, 1) == 7 and batch_size(800_000, 3) == 10_000
+
+
 def test_a_single_file_that_is_rewritten_is_not_silently_ignored(spark, tmp_path):
     folder = write_tables(tmp_path / "in", funnel_events=actions(("10:00", "view")))
     streaming.stream_visit_sessions(spark, folder, tmp_path)

@@ -89,6 +89,13 @@ def test_amounts_are_added_to_those_of_the_same_key(spark, tmp_path):
     assert_rows(table.read(), [("a", 1, 21), (None, None, 42), ("a", 2, 60), ("c", 9, 3)])
 
 
+def test_rows_are_matched_by_a_time_key_in_any_session_zone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "seen timestamp_ntz, amount long", ["seen"])
+    rows = spark.sql("SELECT TIMESTAMP_NTZ '2021-03-14 02:30:00.000001' AS seen, 1L AS amount")
+    table.upsert(rows)
+    assert_rows(table.plus(rows).select("amount", "is_new"), [(2, False)])
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = keyed(spark, tmp_path), keyed(spark, tmp_path)
     first.upsert(spark.createDataFrame([("a", 1, 1)], SCHEMA))
