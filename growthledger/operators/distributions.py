@@ -10,7 +10,7 @@ from growthledger.functions.columns import ColumnOrName, as_column
 from growthledger.functions.numbers import zero_if_below
 from growthledger.functions.probability import NEGLIGIBLE
 from growthledger.operators.frequencies import QUARTILES, group_columns, means, moments, quantiles
-from growthledger.operators.groups import attach, spread
+from growthledger.operators.groups import attach, attach_evenly, spread
 from growthledger.sources.scratch import materialize
 
 # A value must pass a fence by more than this, so that rounding cannot make it an outlier.
@@ -100,7 +100,7 @@ def box_summary(counts: DataFrame) -> DataFrame:
     A whisker ends at the furthest value within its fence, and never inside the box.
     """
     by = group_columns(counts)
-    fenced = attach(counts, box_fences(counts), by).withColumn(
+    fenced = attach_evenly(counts, box_fences(counts), by, "n").withColumn(
         "outlying", beyond_fence("value") > FENCE_TOLERANCE
     )
     return fenced.groupBy(*by, "n", *QUARTILES).agg(

@@ -4,7 +4,7 @@ A frequency table has the columns ``value`` and ``frequency``; any other columns
 Building one merges equal values before the shuffle, and several statistics can then share it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,12 @@ from growthledger.functions.columns import ColumnOrName
 from growthledger.functions.numbers import finite
 from growthledger.functions.probability import Z_95
 from growthledger.operators.groups import attach
-from growthledger.operators.ordering import SLICE, slice_totals, with_slice
+from growthledger.operators.ordering import SLICE, running_totals, slice_totals, with_slice
+from growthledger.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _SLICE_MARKS = 2**20
+_MAX_ROWS_PER_SORT = 1_000_000
 
 
 def finite_values(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
@@ -85,39 +87,41 @@ def modes(counts: DataFrame) -> DataFrame:
     return at_peak.select(*by, F.col("value").alias("mode"), "mode_count")
 
 
-def quantiles(counts: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
+def quantiles(
+    counts: DataFrame, probabilities: Mapping[str, float], max_rows: int = _MAX_ROWS_PER_SORT
+) -> DataFrame:
     """Each group's ``n`` and its exact quantiles, one column for each entry of ``probabilities``.
 
     Quantile p interpolates linearly at position ``p * (n - 1)`` of the sorted values. Spark's own
-    ``percentile`` gathers all of a group's distinct values in one task's memory. Here the totals
-    of narrow value slices show which few slices hold the wanted positions, and a second pass picks
-    out and sorts only those. Equal values need not be merged, so for a measure with many distinct
-    values, :func:`finite_values` is the cheaper input: it is scanned twice and hardly shuffled.
+    ``percentile`` gathers all of a group's distinct values in one task's memory. Here a first pass,
+    which runs at once, finds the few narrow value slices that hold the wanted positions, and a
+    second picks out and sorts only those. A slice of over ``max_rows`` rows is cut up further.
+
+    Equal values need not be merged, so :func:`finite_values` is the cheapest input: it is scanned
+    twice and hardly shuffled. An input that is costly to compute should be stored first.
     """
     by = group_columns(counts)
-    positions = {name: f"({p!r}D * (total_frequency - 1))" for name, p in probabilities.items()}
+    positions = {name: f"({p!r}D * (n - 1))" for name, p in probabilities.items()}
     sliced = with_slice(counts, "value")
-    holds_a_position = " OR ".join(
-        f"(frequency_before <= ceil{at} AND floor{at} < frequency_before + frequency_inside)"
-        for at in positions.values()
-    )
-    wanted = slice_totals(sliced, ["frequency"], by).where(holds_a_position)
-    so_far = F.sum("frequency").over(Window.partitionBy(*by, SLICE).orderBy("value"))
-    # The wanted slices grow with the groups, but their marks are bounded and can be broadcast.
-    mark = F.pmod(F.xxhash64(*by, SLICE), _SLICE_MARKS)
-    marks = F.broadcast(wanted.select(mark.alias("wanted_mark")).distinct())
-    candidates = sliced.join(marks, mark == F.col("wanted_mark"), "left_semi")
-    placed = attach(regroup(candidates, [*by, SLICE]), wanted, [*by, SLICE]).withColumn(
-        "first_position", so_far + F.expr("frequency_before - frequency")
-    )
+    wanted = materialize(_slices_at(sliced, by, positions.values()))
+    values = _values_in(sliced, wanted, by).withColumnRenamed(SLICE, "_coarse")
+    if wanted.where(f"_low < _high AND _size > {max_rows}").isEmpty():
+        in_order = Window.partitionBy(*by, "_coarse").orderBy("value")
+        placed = values.withColumn("running_frequency", F.sum("frequency").over(in_order))
+    else:
+        # Values that are large and close, like ids or epoch times, share a slice. Their distances
+        # from its lowest value fall into many.
+        distances = materialize(values).withColumn("_distance", F.expr("value - _low"))
+        placed = running_totals(distances, ["_distance"], ["frequency"], [*by, "_coarse"])
 
     def interpolated(at: str) -> str:
-        below = f"max(IF(first_position <= floor{at}, value, NULL))"
-        above = f"max(IF(first_position <= ceil{at}, value, NULL))"
+        first_position = "_start + running_frequency - frequency"
+        below = f"max(IF({first_position} <= floor{at}, value, NULL))"
+        above = f"max(IF({first_position} <= ceil{at}, value, NULL))"
         return f"{below} + ({above} - {below}) * max({at} - floor{at})"
 
     return placed.groupBy(*by).agg(
-        F.expr("nvl(max(total_frequency), 0) AS n"),
+        F.expr("nvl(max(n), 0) AS n"),
         *(F.expr(interpolated(at)).alias(name) for name, at in positions.items()),
     )
 
@@ -138,7 +142,7 @@ def percentile_interval(counts: DataFrame) -> DataFrame:
 
 def central_tendency(counts: DataFrame) -> DataFrame:
     """One row per group and mode, with the group's ``n``, ``mean`` and ``median``."""
-    by = group_columns(counts)
+    by, counts = group_columns(counts), materialize(counts)
     with_mean = attach(modes(counts), means(counts).select(*by, "n", "mean"), by)
     return attach(with_mean, medians(counts), by)
 
@@ -158,3 +162,21 @@ def describe(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         F.max(number).alias("max_value"),
     )
     return attach(figures, medians(finite_values(df, value, by)), by, "left")
+
+
+def _slices_at(sliced: DataFrame, by: Sequence[str], positions: Iterable[str]) -> DataFrame:
+    """The slices that hold any of the positions, which are expressions of the group's ``n``."""
+    ends = [F.min("value").alias("_low"), F.max("value").alias("_high")]
+    names = {"frequency_before": "_start", "frequency_inside": "_size", "total_frequency": "n"}
+    slices = slice_totals(sliced, ["frequency"], by, also=ends).withColumnsRenamed(names)
+    holds = (f"(_start <= ceil{at} AND floor{at} < _start + _size)" for at in positions)
+    return slices.where(" OR ".join(holds))
+
+
+def _values_in(sliced: DataFrame, slices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The merged values that lie in the given slices, each with its slice's figures."""
+    # The slices grow with the groups, but their marks are bounded and can be broadcast.
+    mark = F.pmod(F.xxhash64(*by, SLICE), _SLICE_MARKS)
+    marks = F.broadcast(slices.select(mark.alias("wanted_mark")).distinct())
+    candidates = sliced.join(marks, mark == F.col("wanted_mark"), "left_semi")
+    return attach(regroup(candidates, [*by, SLICE]), slices, [*by, SLICE])

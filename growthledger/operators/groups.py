@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from growthledger.session import task_count
 
+_HOT_GROUPS = 1000
+
 
 def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the figures of its group. A null key is a group like any other.
@@ -27,6 +29,26 @@ def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str], how: str = "i
     return joined.drop(*renamed.values())
 
 
+def attach_evenly(rows: DataFrame, figures: DataFrame, by: Sequence[str], size: str) -> DataFrame:
+    """An inner :func:`attach` for raw rows that never gathers a hot group in one task.
+
+    ``figures`` is a stored table, whose column ``size`` counts each group's rows. The thousand
+    largest groups get their figures by broadcast. Their rows are then salted with the task they
+    are in, so they stay spread out in the join that serves all other groups. Unlike adaptive
+    splitting, this does not depend on the session's settings or on how well a hot key compresses.
+    """
+    payload = F.struct(*(column for column in figures.columns if column not in by))
+    largest = figures.orderBy(F.desc(size), *by).limit(_HOT_GROUPS)
+    hot = F.broadcast(largest.select(*by, payload.alias("_hot")))
+    salt = F.expr("nvl2(_hot, spark_partition_id() + 1L, 0L)")
+    # This salt is always 0. Spark would fold a literal one out of the join's keys.
+    others = figures.select(*by, F.least(size, F.lit(0)).alias("_salt"), payload.alias("_other"))
+    salted = attach(rows, hot, by, "left").withColumn("_salt", salt)
+    joined = attach(salted, others, [*by, "_salt"], "left")
+    found = joined.withColumn("_figures", F.coalesce("_hot", "_other"))
+    return found.where("_figures IS NOT NULL").select(*rows.columns, "_figures.*")
+
+
 def at_levels(df: DataFrame, label: str, levels: Mapping[str, Sequence[str]]) -> DataFrame:
     """Repeat each row for every level of detail, so that one grouping yields all the levels.
 

@@ -35,6 +35,12 @@ def is_significant(p_value: ColumnOrName, alpha: float = ALPHA, places: int = 12
     return F.round(p_value, places) < alpha
 
 
+def with_p_value(tested: DataFrame, tail: Column) -> DataFrame:
+    """Add a tail probability as ``p_value``, working it out once and reporting a tiny one as 0."""
+    exact = tested.withColumn("p_value", tail)
+    return exact.withColumn("p_value", zero_if_below("p_value", NEGLIGIBLE))
+
+
 def t_test(
     df: DataFrame, arm: str, value: str, arms: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -88,7 +94,7 @@ def covariate_adjusted_test(
         "IF(dof > 0 AND yy - slope * xy > 1e-12 * yy, (yy - slope * xy) / dof, NULL) AS noise",
         "sqrt(noise * (sparseness + nvl(try_divide(pow(signed_x, 2), xx), 0))) AS standard_error",
     )
-    tested = _with_p_value(fitted, student_t_tails(F.expr("effect / standard_error"), "dof"))
+    tested = with_p_value(fitted, student_t_tails(F.expr("effect / standard_error"), "dof"))
     return tested.selectExpr(
         *by,
         "size AS n",
@@ -224,6 +230,32 @@ def fisher_exact_test(tables: DataFrame) -> DataFrame:
     )
 
 
+def sequential_test(
+    tables: DataFrame, period: str, by: Sequence[str], typical_lift: float
+) -> DataFrame:
+    """From each period's :func:`two_by_two` counts, a ``p_value`` that may be acted on at any time.
+
+    This is the mixture sequential probability ratio test (Johari and others, 2017). It weighs "no
+    lift" against lifts spread normally by ``typical_lift``, on all rows so far. Also returns those
+    rows' ``n_a``, ``n_b`` and ``lift``, the rate of b less that of a. The p-value never rises.
+    """
+    so_far = Window.partitionBy(*by).orderBy(period)
+    totals = tables.withColumns({cell: F.sum(cell).over(so_far) for cell in CELLS})
+    prior = f"{typical_lift**2!r}D"
+    weighed = totals.selectExpr(
+        *by,
+        period,
+        "a0 + a1 AS n_a",
+        "b0 + b1 AS n_b",
+        "try_divide(b1, n_b) - try_divide(a1, n_a) AS lift",
+        "try_divide(double(a0 + b0) * (a1 + b1), double(n_a + n_b) * n_a * n_b) AS noise",
+        f"noise / (noise + {prior}) AS doubt",
+        "sqrt(try_divide(exp(-(1 - doubt) * try_divide(lift * lift, noise)), doubt)) AS odds",
+    )
+    tested = with_p_value(weighed, F.least(F.min("odds").over(so_far), F.lit(1.0)))
+    return tested.drop("noise", "doubt", "odds")
+
+
 def with_q_values(tests: DataFrame, family: Sequence[str]) -> DataFrame:
     """Add Benjamini and Hochberg's ``q_value``, which allows for a family's number of tests."""
     downwards = Window.partitionBy(*family).orderBy(F.desc("p_value"))
@@ -243,16 +275,11 @@ def _pooled_t(moments: DataFrame) -> DataFrame:
         f"IF(squares > 0, (mean_a - mean_b) / {error}, NULL) AS t",
         "IF(squares > 0, n_a + n_b - 2, NULL) AS dof",
     )
-    return _with_p_value(tested, student_t_tails("t", "dof"))
+    return with_p_value(tested, student_t_tails("t", "dof"))
 
 
 def _with_chi_square_p(tested: DataFrame) -> DataFrame:
-    return _with_p_value(tested, chi_square_tail("chi2", "dof"))
-
-
-def _with_p_value(tested: DataFrame, tail: Column) -> DataFrame:
-    exact = tested.withColumn("p_value", tail)
-    return exact.withColumn("p_value", zero_if_below("p_value", NEGLIGIBLE))
+    return with_p_value(tested, chi_square_tail("chi2", "dof"))
 
 
 def _yates(cell: str, r: str, c: str, n: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthledger.sources.scratch import cached, materialize
+from growthledger.sources.scratch import materialize
 
 # Keeps coefficients finite when features are collinear or separate the labels perfectly.
 _RIDGE = 1e-3
@@ -17,29 +17,42 @@ _FAMILIES = {"binomial": ("1 / (1 + exp(-({})))", 0.5), "poisson": ("exp(least({
 _KMEANS_ATTEMPTS = 20
 
 
-def fit_glm(training: DataFrame, features: Sequence[str], label: str, family: str) -> Column:
+def fit_glm(
+    training: DataFrame, features: Sequence[str], label: str, family: str, step: float = 0.5
+) -> Column:
     """The expected label under a ``binomial`` or ``poisson`` regression on the feature columns.
 
-    Reweighted least squares needs only a handful of passes over the rows. Constant features are
-    dropped; with none left, or with a constant label, the prediction is the mean label.
+    The model sees each feature rounded to a multiple of ``step``. Rows that are then alike merge
+    into one weighted cell with the same likelihood, so the rows are read once, and the iterations
+    run over cells, which stop growing with the data. Constant features are dropped; with none
+    left, or with the same mean label in every cell, the prediction is the mean label.
     """
     inverse_link, uninformed = _FAMILIES[family]
-    columns = [*features, label]
-    with cached(training.selectExpr(*(f"double({name}) AS {name}" for name in columns))) as rows:
-        ranges = (f"min({name}) < max({name}) AS {name}" for name in columns)
-        varies = rows.selectExpr(*ranges, f"nvl(avg({label}), {uninformed}) AS _mean").first()
-        useful = [name for name in features if varies[name]]
-        if not (useful and varies[label]):
-            return F.lit(varies["_mean"])
-        # MLlib starts a Poisson fit from the labels, raised to at least 0.1. Far below the mean,
-        # that makes its first step overshoot, so the label is rescaled to have 0.1 as its mean.
-        unit = varies["_mean"] / 0.1 if family == "poisson" else 1.0
-        regression = GeneralizedLinearRegression(
-            family=family, regParam=_RIDGE, tol=1e-3, maxIter=50
+    rounded = {name: f"rint({name} / {step!r}D) * {step!r}D" for name in features}
+    cells = materialize(
+        training.groupBy(*(F.expr(sql).alias(name) for name, sql in rounded.items())).agg(
+            F.expr(f"avg(double({label})) AS label"), F.count("*").alias("weight")
         )
-        model = regression.fit(rows.select(_vector(useful), (F.col(label) / unit).alias("label")))
+    )
+    varies = cells.selectExpr(
+        *(f"min({name}) < max({name}) AS {name}" for name in [*features, "label"]),
+        f"nvl(sum(label * weight) / sum(weight), {uninformed}) AS _mean",
+    ).first()
+    useful = [name for name in features if varies[name]]
+    if not (useful and varies["label"]):
+        return F.lit(varies["_mean"])
+
+    # MLlib starts a Poisson fit from the labels, raised to at least 0.1. Far below the mean, that
+    # makes its first step overshoot, so the label is rescaled to have 0.1 as its mean.
+    unit = varies["_mean"] / 0.1 if family == "poisson" else 1.0
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3, maxIter=50
+    )
+    model = regression.fit(
+        cells.select(_vector(useful), (F.col("label") / unit).alias("label"), "weight")
+    )
     # Further places depend on the order in which tasks finish, and would make reruns differ.
-    terms = [f"{weight:.7f}D * {name}" for name, weight in zip(useful, model.coefficients)]
+    terms = [f"{slope:.7f}D * {rounded[name]}" for name, slope in zip(useful, model.coefficients)]
     return unit * F.expr(inverse_link.format(" + ".join([f"{model.intercept:.7f}D", *terms])))
 
 

@@ -26,11 +26,16 @@ def with_slice(df: DataFrame, value: str) -> DataFrame:
 
 
 def slice_totals(
-    sliced: DataFrame, weights: Sequence[str], by: Sequence[str], descending: bool = False
+    sliced: DataFrame,
+    weights: Sequence[str],
+    by: Sequence[str],
+    descending: bool = False,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """For each slice and weight: ``<weight>_inside``, ``<weight>_before`` and ``total_<weight>``.
 
     These are the weight in the slice, in the group's earlier slices and in the whole group.
+    ``also`` holds any further aggregates of a slice's rows.
     """
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
     ordered = Window.partitionBy(*by).orderBy(direction(SLICE))
@@ -41,7 +46,7 @@ def slice_totals(
     for weight in weights:
         totals[f"{weight}_before"] = F.zeroifnull(F.sum(f"{weight}_inside").over(earlier))
         totals[f"total_{weight}"] = F.sum(f"{weight}_inside").over(whole)
-    return sliced.groupBy(*by, SLICE).agg(*sums).withColumns(totals)
+    return sliced.groupBy(*by, SLICE).agg(*sums, *also).withColumns(totals)
 
 
 def running_totals(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import zero_if_below
 from growthledger.operators.frequencies import medians
-from growthledger.operators.groups import attach, spread
+from growthledger.operators.groups import attach, attach_evenly, spread
 from growthledger.operators.regression import finite_points, line_moments
 from growthledger.sources.scratch import cached, materialize
 
@@ -41,7 +41,7 @@ def huber_fit(
     lines = line_moments(observed, by).where(f"n >= {min_rows} AND slope IS NOT NULL")
     lines = materialize(lines.withColumn("parts", F.expr(f"int(ceil(n / {rows_per_part}))")))
     counts = observed.groupBy(*by, "x", "y").agg(F.count("*").alias("frequency"))
-    points = attach(counts, lines, by).select(
+    points = attach_evenly(counts, lines, by, "n").select(
         F.struct(*by, F.expr("pmod(hash(x, y), parts) AS salt")).alias("part"),
         F.expr("(x - mean_x) / sqrt(var_x) AS u"),
         F.expr("(y - mean_y) - slope * (x - mean_x) AS residual"),

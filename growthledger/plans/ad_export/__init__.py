@@ -29,6 +29,7 @@ from growthledger.plans.ad_export.value import (
     spend_value_fit_band,
     spend_value_scatter_sample,
     value_correlation_extremes,
+    value_rank_correlations,
 )
 
 __all__ = [
@@ -56,4 +57,5 @@ __all__ = [
     "spend_value_fit_band",
     "spend_value_scatter_sample",
     "value_correlation_extremes",
+    "value_rank_correlations",
 ]

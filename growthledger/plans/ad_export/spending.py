@@ -12,7 +12,7 @@ from growthledger.operators.distributions import (
     histogram,
 )
 from growthledger.operators.frequencies import finite_values, percentile_interval
-from growthledger.operators.groups import attach
+from growthledger.operators.groups import attach_evenly
 from growthledger.plans.ad_export.export import (
     REPORT_YEAR,
     campaign_romi_values,
@@ -86,7 +86,8 @@ def romi_outlier_days(spark: SparkSession, data_dir: str, year: int = REPORT_YEA
     """The rows whose ROMI lies beyond a fence of their campaign's box plot, and by how much."""
     export = read_export(spark, data_dir)
     rows = campaign_rows(export, year).where(finite("romi").isNotNull())
-    fenced = attach(rows, box_fences(campaign_romi_values(export, year)), ["campaign_name"])
+    fences = box_fences(campaign_romi_values(export, year))
+    fenced = attach_evenly(rows, fences, ["campaign_name"], "n")
     return fenced.select(
         "campaign_name",
         "ad_date",

@@ -9,6 +9,7 @@ from growthledger.functions.dates import parse_date
 from growthledger.operators.correlation import correlation_extremes, correlation_matrix
 from growthledger.operators.evaluation import prediction_errors
 from growthledger.operators.groups import overall_and_each
+from growthledger.operators.ranks import rank_correlations
 from growthledger.operators.regression import least_squares, linear_fit, linear_fit_band
 from growthledger.operators.resampling import bootstrap_fit_band, uniform_sample
 from growthledger.operators.robust import huber_fit
@@ -35,6 +36,11 @@ def value_correlation_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_extremes(scoped, "total_value", VALUE_CANDIDATES, _SCOPE)
 
 
+def value_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How steadily value rises with each measure, by ranks, which a few huge days cannot sway."""
+    return rank_correlations(read_export(spark, data_dir), "total_value", VALUE_CANDIDATES)
+
+
 def spend_value_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line of value on spend, overall and for each campaign."""
     return linear_fit(_scoped(spark, data_dir), "total_spend", "total_value", _SCOPE)

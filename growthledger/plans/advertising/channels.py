@@ -7,7 +7,7 @@ from growthledger.functions.dates import month_start
 from growthledger.functions.numbers import percent_change, rounded_ratio
 from growthledger.functions.text import clean_tag
 from growthledger.operators.correlation import correlation_extremes, correlation_matrix
-from growthledger.operators.frequencies import quantiles, value_counts
+from growthledger.operators.frequencies import finite_values, quantiles
 from growthledger.operators.groups import at_levels
 from growthledger.operators.regression import linear_fit, linear_fit_band
 from growthledger.plans.advertising.platforms import (
@@ -65,7 +65,7 @@ def platform_spend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an ad set spends on a typical and a heavy day on each platform, to set budget caps."""
-    spends = value_counts(read_ads(spark, data_dir), "spend", ["platform"])
+    spends = finite_values(read_ads(spark, data_dir), "spend", ["platform"])
     return quantiles(spends, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from growthledger.functions.dates import month_start
 from growthledger.functions.numbers import percent_change
 from growthledger.functions.text import clean_tag, raw_tag
+from growthledger.operators.groups import attach_evenly
 from growthledger.plans.advertising.platforms import (
     GOOGLE,
     KPIS,
@@ -22,7 +23,7 @@ from growthledger.plans.advertising.platforms import (
     with_kpis,
 )
 from growthledger.sources.published import publish, read_published
-from growthledger.sources.scratch import output_or_scratch
+from growthledger.sources.scratch import materialize, output_or_scratch
 from growthledger.sources.tables import read_table
 
 _TRENDED_KPIS = ("cpm", "ctr", "romi")
@@ -100,14 +101,17 @@ def unified_ads(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Publish every row of both platforms as one table, under its booked campaign's name.
 
     The stored table is partitioned by an extra ``ad_month`` column and sorted by date within its
-    files, so :func:`read_unified_ads` can read a range of dates alone.
+    files, so :func:`read_unified_ads` can read a range of dates alone. The rows are not shuffled
+    for that: each task writes a file for every month that it holds.
     """
-    facebook = with_booked_campaign(*read_facebook_tables(spark, data_dir))
-    ads = stack_platforms(facebook, read_table(spark, data_dir, GOOGLE)).select(
-        *UNIFIED_COLUMNS, month_start("ad_date").alias("ad_month")
-    )
-    # Rebalancing splits large months and merges small ones, which evens out the file sizes.
-    arranged = ads.hint("rebalance", "ad_month").sortWithinPartitions("ad_month", "ad_date")
+    facebook, adsets, campaigns = read_facebook_tables(spark, data_dir)
+    # Naming the pairs of ids first leaves the wide rows one join instead of two.
+    ids = ["campaign_id", "adset_id"]
+    names = materialize(with_booked_campaign(facebook.groupBy(ids).count(), adsets, campaigns))
+    named = attach_evenly(facebook, names, ids, "count")
+    ads = stack_platforms(named, read_table(spark, data_dir, GOOGLE))
+    dated = ads.select(*UNIFIED_COLUMNS, month_start("ad_date").alias("ad_month"))
+    arranged = dated.sortWithinPartitions("ad_month", "ad_date")
     location = f"{output_or_scratch(spark, output_dir)}/unified_ads"
     return publish(arranged, location, partition_by=["ad_month"]).drop("ad_month")
 

@@ -11,17 +11,22 @@ from growthledger.plans.experiments.lift import (
     adjusted_treatment_effect,
     conversion_lift,
     conversion_lift_by_segment,
+    expected_rollout_lift,
     lift_over_time,
 )
 from growthledger.plans.experiments.report import experiment_report
+from growthledger.plans.experiments.revenue import (
+    experiment_revenue_rank_test,
+    experiment_revenue_t_test,
+    variance_reduced_revenue_test,
+)
 from growthledger.plans.experiments.significance import (
     conversion_chi_square,
     conversion_fisher_test,
     conversion_t_test,
-    experiment_revenue_t_test,
     experiment_sensitivity,
     segment_fisher_tests,
-    variance_reduced_revenue_test,
+    sequential_conversion_test,
     verdict_agreement,
 )
 from growthledger.plans.experiments.summaries import (
@@ -53,15 +58,18 @@ __all__ = [
     "conversion_lift",
     "conversion_lift_by_segment",
     "conversion_t_test",
+    "expected_rollout_lift",
     "experiment_calendar",
     "experiment_integrity_audit",
     "experiment_period",
     "experiment_report",
+    "experiment_revenue_rank_test",
     "experiment_revenue_t_test",
     "experiment_sensitivity",
     "lift_over_time",
     "segment_fisher_tests",
     "segment_rate_labels",
+    "sequential_conversion_test",
     "variance_reduced_revenue_test",
     "verdict_agreement",
 ]

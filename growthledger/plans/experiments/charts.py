@@ -20,6 +20,7 @@ from growthledger.plans.experiments.observations import (
     outcome_frequencies,
     read_observations,
 )
+from growthledger.sources.scratch import materialize
 
 
 def crosstab(cells: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def conversion_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the first says how well the rate is known. For yes-or-no outcomes the second is mostly
     0 to 1.
     """
-    return intervals(outcome_cells(read_observations(spark, data_dir)))
+    return intervals(materialize(outcome_cells(read_observations(spark, data_dir))))
 
 
 def conversion_bootstrap_interval(
@@ -60,7 +61,7 @@ def conversion_histogram(
     spark: SparkSession, data_dir: str, arms: Sequence[str] = ARMS
 ) -> DataFrame:
     """A histogram of each arm's outcomes, with the number of bins chosen from that arm's data."""
-    return auto_histogram(_arm_frequencies(spark, data_dir, arms))
+    return auto_histogram(materialize(_arm_frequencies(spark, data_dir, arms)))
 
 
 def conversion_density(spark: SparkSession, data_dir: str, arms: Sequence[str] = ARMS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from growthledger.functions.dates import WEEK, whole_periods
 from growthledger.functions.numbers import ratio, total
 from growthledger.operators.adjustment import adjusted_effect
-from growthledger.operators.groups import at_levels, attach
+from growthledger.operators.groups import at_levels, attach, attach_evenly
 from growthledger.operators.hypothesis import CELLS
 from growthledger.plans.experiments.observations import (
     ARMS,
@@ -53,10 +53,14 @@ def conversion_lift_by_segment(
 def lift_over_time(spark: SparkSession, data_dir: str, arms: Sequence[str] = ARMS) -> DataFrame:
     """Each experiment's lift in every week since it began and so far, to see if it wears off."""
     rows = comparable(read_observations(spark, data_dir), arms).where("timestamp IS NOT NULL")
-    # Storing the starts tells Spark their size; if that is small, the rows need no shuffle.
-    starts = materialize(rows.groupBy(EXPERIMENT).agg(F.min("timestamp").alias("started_at")))
+    starts = materialize(
+        rows.groupBy(EXPERIMENT).agg(
+            F.min("timestamp").alias("started_at"), F.count("*").alias("observations")
+        )
+    )
     week_no = (whole_periods("started_at", "timestamp", WEEK) + 1).cast("int")
-    numbered = attach(rows, starts, EXPERIMENT).withColumn("week_no", week_no)
+    started = attach_evenly(rows, starts, EXPERIMENT, "observations")
+    numbered = started.withColumn("week_no", week_no)
     weeks = outcome_tables(outcome_cells(numbered, "week_no"), arms, "week_no")
     so_far = Window.partitionBy(EXPERIMENT).orderBy("week_no")
     return weeks.select(
@@ -77,5 +81,38 @@ def adjusted_treatment_effect(
     return adjusted_effect(outcome_tables(cells, arms, "segment"), EXPERIMENT)
 
 
+def expected_rollout_lift(
+    spark: SparkSession, data_dir: str, arms: Sequence[str] = ARMS
+) -> DataFrame:
+    """The lift to expect from rolling each change out, given what all experiments have shown.
+
+    The changes that look best have partly been lucky. So each measured lift is drawn towards the
+    ``typical_lift_points`` of all, the more the noisier it is next to the true differences between
+    experiments (DerSimonian and Laird, 1986). An experiment needs both arms and both outcomes.
+    """
+    tables = outcome_tables(outcome_cells(read_observations(spark, data_dir)), arms)
+    measured = materialize(
+        tables.where("least(a0 + a1, b0 + b1, a0 + b0, a1 + b1) > 0").select(
+            *EXPERIMENT,
+            _lift_points(*map(F.col, CELLS)).alias("lift_points"),
+            F.expr("100 * (a1 + b1) / (a0 + a1 + b0 + b1) AS rate"),
+            F.expr("rate * (100 - rate) * (1 / (a0 + a1) + 1 / (b0 + b1)) AS noise"),
+        )
+    )
+    scatter = "sum(pow(lift_points, 2) / noise) - pow(sum(lift_points / noise), 2) / sum(1 / noise)"
+    precision = "sum(1 / noise) - sum(pow(noise, -2)) / sum(1 / noise)"
+    excess = f"({scatter} - (count(*) - 1)) / ({precision})"
+    variety = measured.selectExpr(f"IF(count(*) > 1, greatest({excess}, 0), 0) AS variety")
+    weighted = attach(measured, variety, by=[]).selectExpr("*", "1 / (noise + variety) AS weight")
+    typical = weighted.selectExpr("sum(weight * lift_points) / sum(weight) AS typical_lift_points")
+    return attach(weighted, typical, by=[]).selectExpr(
+        *EXPERIMENT,
+        "lift_points",
+        "sqrt(noise) AS standard_error",
+        "typical_lift_points",
+        "weight * (variety * lift_points + noise * typical_lift_points) AS expected_lift_points",
+    )
+
+
 def _lift_points(a0: Column, a1: Column, b0: Column, b1: Column) -> Column:
     return 100 * (ratio(b1, b0 + b1) - ratio(a1, a0 + a1))

@@ -1,6 +1,7 @@
 """Site visits: funnels, and credit for the campaigns and sources behind purchases."""
 
 from growthledger.plans.journeys.attribution import (
+    acquisition_by_source,
     campaign_payback,
     campaign_revenue_attribution,
     channel_removal_effect,
@@ -14,6 +15,7 @@ from growthledger.plans.journeys.visits import (
 )
 
 __all__ = [
+    "acquisition_by_source",
     "campaign_payback",
     "campaign_revenue_attribution",
     "channel_removal_effect",

@@ -1,17 +1,17 @@
 """Crediting revenue and buyers to the campaigns and sources that brought the visitors."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthledger.functions.dates import microseconds
-from growthledger.functions.numbers import dollars, money_total, rounded_ratio, total
+from growthledger.functions.numbers import dollars, money_total, ratio, rounded_ratio, total
 from growthledger.functions.text import clean_tag, raw_tag
 from growthledger.operators.groups import attach, with_required
 from growthledger.operators.markov import removal_effects
 from growthledger.operators.sequences import as_of_join, path_transitions
 from growthledger.plans.advertising.platforms import ad_totals, read_ads
 from growthledger.plans.journeys.visits import read_actions
-from growthledger.plans.revenue.payments import AMOUNT, read_payments
+from growthledger.plans.revenue.payments import AMOUNT, read_payments, read_profiles
 
 
 def campaign_revenue_attribution(
@@ -23,11 +23,7 @@ def campaign_revenue_attribution(
     without one go to the null tag, so revenue adds up. Both sides are first reduced to one row
     per user and day.
     """
-    tagged = _touches(spark, data_dir, "utm_campaign", clean_tag("url_parameters"))
-    latest_first = F.struct(-microseconds("ts"), "utm_campaign")
-    touches = tagged.groupBy("user_id", F.expr("unix_date(date(ts)) AS day")).agg(
-        F.min_by("utm_campaign", latest_first).alias("utm_campaign")
-    )
+    touches = _last_touch_of_day(spark, data_dir, "utm_campaign")
     payments = (
         read_payments(spark, data_dir)
         .groupBy("user_id", F.unix_date("payment_date").alias("day"))
@@ -61,6 +57,32 @@ def campaign_payback(spark: SparkSession, data_dir: str, window_days: int = 30)
     return totals.withColumn("revenue_per_ad_dollar", rounded_ratio("revenue", "ad_spend"))
 
 
+def acquisition_by_source(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
+    """Which traffic sources win the new payers of each language, and what those go on to pay.
+
+    A payer is credited to the source of their latest visit in the ``window_days`` up to their first
+    payment. Payers without one go to the null source, so that every payer is counted once.
+    """
+    per_user = read_payments(spark, data_dir).groupBy("user_id")
+    payers = per_user.agg(
+        F.unix_date(F.min("payment_date")).alias("day"), money_total(AMOUNT).alias("ltv")
+    )
+    touches = _last_touch_of_day(spark, data_dir, "utm_source")
+    won = (
+        as_of_join(payers, touches, ["user_id"], "day", window_days)
+        .join(read_profiles(spark, data_dir), "user_id", "left")
+        .groupBy("language", "utm_source")
+        .agg(F.count("*").alias("new_paid_users"), money_total("ltv").alias("revenue"))
+    )
+    in_language = F.sum("new_paid_users").over(Window.partitionBy("language"))
+    return won.withColumns(
+        {
+            "mean_ltv": ratio("revenue", "new_paid_users"),
+            "share_of_language": ratio("new_paid_users", in_language),
+        }
+    )
+
+
 def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of all conversion passes through each traffic source, and its share of the buyers.
 
@@ -83,3 +105,10 @@ def _touches(spark: SparkSession, data_dir: str, name: str, tag: Column) -> Data
     """The visitor, time and tag of every action whose link has the tag."""
     linked = read_actions(spark, data_dir).where("url_parameters IS NOT NULL")
     return with_required(linked, name, tag).select("user_id", "ts", name)
+
+
+def _last_touch_of_day(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    """Each visitor's last cleaned tag ``key`` of each ``day``; at equal times, the smallest."""
+    tagged = _touches(spark, data_dir, key, clean_tag("url_parameters", key))
+    per_day = tagged.groupBy("user_id", F.expr("unix_date(date(ts)) AS day"))
+    return per_day.agg(F.min_by(key, F.struct(-microseconds("ts"), key)).alias(key))

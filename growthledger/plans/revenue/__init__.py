@@ -18,6 +18,7 @@ from growthledger.plans.revenue.bridge import (
 )
 from growthledger.plans.revenue.forecast import mrr_forecast
 from growthledger.plans.revenue.lifetime import (
+    contraction_watchlist,
     customer_lifetime,
     customer_lifetime_value,
     lifetime_by_segment,
@@ -67,6 +68,7 @@ from growthledger.plans.revenue.trends import (
     game_revenue_index,
     game_revenue_swings,
     mrr_change_drivers,
+    mrr_change_factors,
     revenue_seasonality,
 )
 
@@ -78,6 +80,7 @@ __all__ = [
     "churn_prediction",
     "cohort_retention",
     "commonest_prices",
+    "contraction_watchlist",
     "customer_lifetime",
     "customer_lifetime_value",
     "future_value_prediction",
@@ -90,6 +93,7 @@ __all__ = [
     "lifetime_by_segment",
     "median_payment",
     "mrr_change_drivers",
+    "mrr_change_factors",
     "mrr_forecast",
     "net_revenue_retention",
     "new_paid_users",

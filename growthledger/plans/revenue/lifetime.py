@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.functions.dates import months_apart
-from growthledger.functions.numbers import money_total, ratio
+from growthledger.functions.numbers import money_total, percent_change, ratio
 from growthledger.operators.frequencies import medians
 from growthledger.operators.groups import at_levels, attach
 from growthledger.operators.ordering import running_totals, top_k
 from growthledger.plans.revenue.payments import (
+    AMOUNT,
     closing_month,
     monthly_revenue,
     payer_history,
@@ -104,3 +105,28 @@ def winback_candidates(spark: SparkSession, data_dir: str, per_language: int = 1
     return top_k(lapsed, per_language, [F.desc("ltv"), "user_id"], ["language"]).select(
         "language", "position", "user_id", "ltv", "months_away", "earlier_returns", "top_game"
     )
+
+
+def contraction_watchlist(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+    """Everyone who still pays but has at least halved their spending, to reach before they lapse.
+
+    The ``months`` that end with the closing month are compared with as many before them.
+    """
+    payments = read_payments(spark, data_dir)
+    aged = payments.withColumn("months_ago", months_apart("year_month", closing_month(payments)))
+    is_recent = F.col("months_ago") < months
+    per_user = aged.where(F.col("months_ago") < 2 * months).groupBy("user_id")
+    spending = per_user.agg(
+        F.min("months_ago").alias("months_away"),
+        money_total(AMOUNT, ~is_recent).alias("earlier_spend"),
+        money_total(AMOUNT, is_recent).alias("recent_spend"),
+    )
+    fading = spending.where("months_away = 0 AND earlier_spend >= greatest(2 * recent_spend, 0.01)")
+    return fading.join(read_profiles(spark, data_dir), "user_id", "left").select(
+        "user_id",
+        "language",
+        "age_band",
+        "earlier_spend",
+        "recent_spend",
+        percent_change("recent_spend", "earlier_spend").alias("change_percent"),
+    )

@@ -8,6 +8,7 @@ from growthledger.functions.numbers import money_total, rounded_ratio
 from growthledger.operators.distributions import histogram
 from growthledger.operators.frequencies import mean_interval, medians, modes, value_counts
 from growthledger.plans.revenue.payments import AMOUNT, read_payments
+from growthledger.sources.scratch import materialize
 from growthledger.sources.tables import read_table
 
 
@@ -64,7 +65,7 @@ def average_payment_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's exact median payment."""
-    return medians(_amounts(spark, data_dir))
+    return medians(materialize(_amounts(spark, data_dir)))
 
 
 def commonest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

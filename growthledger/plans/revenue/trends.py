@@ -1,6 +1,6 @@
 """Why MRR changes over time, and where it is heading."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import (
@@ -14,6 +14,7 @@ from growthledger.functions.numbers import (
 from growthledger.operators.ordering import extremes, top_k
 from growthledger.operators.series import decompose_seasons, fill_months
 from growthledger.plans.revenue.payments import (
+    AMOUNT,
     closing_month,
     monthly_revenue,
     opening_month,
@@ -21,6 +22,13 @@ from growthledger.plans.revenue.payments import (
     read_profiles,
 )
 
+# MRR is the product of these three.
+_MRR_FACTORS = {
+    "payers": "double(paid_users)",
+    "frequency": "payments / paid_users",
+    "price": "double(mrr) / payments",
+}
+
 
 def mrr_change_drivers(spark: SparkSession, data_dir: str, per_month: int = 5) -> DataFrame:
     """The combinations of game, language and age band that moved each month's MRR most."""
@@ -55,6 +63,31 @@ def mrr_change_drivers(spark: SparkSession, data_dir: str, per_month: int = 5) -
     )
 
 
+def mrr_change_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each game's change in MRR into more payers, more payments each, and larger payments.
+
+    A factor's effect is what its change adds, averaged over every order in which the three could
+    have changed, so the effects add up to ``mrr_change``. A month needs payments in the one before.
+    """
+    per_month = read_payments(spark, data_dir).groupBy("game_name", "year_month")
+    months = per_month.agg(
+        money_total(AMOUNT).alias("mrr"),
+        F.count("*").alias("payments"),
+        F.count_distinct("user_id").alias("paid_users"),
+    ).withColumns({name: F.expr(sql) for name, sql in _MRR_FACTORS.items()})
+    history = Window.partitionBy("game_name").orderBy("year_month")
+    before = F.lag(F.struct("year_month", "mrr", *_MRR_FACTORS)).over(history)
+    compared = months.withColumn("old", before).where("add_months(old.year_month, 1) = year_month")
+
+    def effect(factor: str) -> Column:
+        a, b = (other for other in _MRR_FACTORS if other != factor)
+        others = f"(old.{a} * old.{b} + {a} * {b}) / 3 + (old.{a} * {b} + {a} * old.{b}) / 6"
+        return F.expr(f"({factor} - old.{factor}) * ({others}) AS {factor}_effect")
+
+    change = money(F.expr("mrr - old.mrr")).alias("mrr_change")
+    return compared.select("game_name", "year_month", "mrr", change, *map(effect, _MRR_FACTORS))
+
+
 def game_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's MRR and number of payments in every month in which it has any."""
     return monthly_revenue(read_payments(spark, data_dir), "game_name")

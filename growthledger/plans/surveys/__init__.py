@@ -17,6 +17,7 @@ from growthledger.plans.surveys.compensation import (
     approx_compensation_quantiles,
     compensation_box_summary,
     compensation_by_education,
+    compensation_by_language,
     compensation_by_segment,
     compensation_density,
     pay_disclosure,
@@ -39,6 +40,7 @@ __all__ = [
     "approx_compensation_quantiles",
     "compensation_box_summary",
     "compensation_by_education",
+    "compensation_by_language",
     "compensation_by_segment",
     "compensation_density",
     "complete_responses",

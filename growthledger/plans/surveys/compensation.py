@@ -16,7 +16,13 @@ from growthledger.operators.frequencies import (
 from growthledger.operators.groups import overall_and_each
 from growthledger.operators.ordering import top_k
 from growthledger.operators.profiling import all_present
-from growthledger.plans.surveys.responses import PAY, read_responses, uses_python, with_remoteness
+from growthledger.plans.surveys.responses import (
+    OPTION_SEPARATOR,
+    PAY,
+    read_responses,
+    uses_python,
+    with_remoteness,
+)
 from growthledger.sources.scratch import materialize
 
 _PERMILLES = (25, 250, 500, 750, 975)
@@ -74,10 +80,8 @@ def compensation_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     Countries differ in both schooling and pay. Dividing each pay by its country's median keeps
     that from passing for an effect of education.
     """
-    pay = finite_values(read_responses(spark, data_dir), PAY, ["country", "ed_level"])
-    countries = materialize(medians(pay.drop("ed_level"), "country_median"))
-    educated = pay.where("ed_level IS NOT NULL").join(countries, "country", "left")
-    both = educated.withColumn("relative", ratio("value", "country_median")).selectExpr(
+    pay = _relative_pay(read_responses(spark, data_dir), "ed_level")
+    both = pay.where("ed_level IS NOT NULL").selectExpr(
         "ed_level", "stack(2, false, value, true, relative) AS (is_relative, amount)"
     )
     figures = quantiles(finite_values(both, "amount", ["ed_level", "is_relative"]), QUARTILES)
@@ -87,6 +91,19 @@ def compensation_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compensation_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of the pay of each programming language's users, relative to their country's.
+
+    A median of 1.1 says that they typically earn a tenth more than their compatriots. A response
+    counts once for each language that it ticks.
+    """
+    question = "language_have_worked_with"
+    pay = _relative_pay(read_responses(spark, data_dir), question)
+    ticked = F.array_distinct(F.split(F.trim(question), f" *{OPTION_SEPARATOR} *"))
+    users = pay.withColumn("language", F.explode(ticked)).where("language != ''")
+    return quantiles(finite_values(users, "relative", ["language"]), QUARTILES)
+
+
 def compensation_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of pay in each country, which also counts its implausible answers."""
     return box_summary(finite_values(read_responses(spark, data_dir), PAY, ["country"]))
@@ -113,6 +130,14 @@ def approx_compensation_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def _relative_pay(responses: DataFrame, *kept: str) -> DataFrame:
+    """Each finite pay as ``value`` and as ``relative``, a multiple of its country's median."""
+    pay = finite_values(responses, PAY, ["country", *kept])
+    countries = materialize(medians(pay.drop(*kept), "country_median"))
+    compared = pay.join(countries, "country", "left")
+    return compared.withColumn("relative", ratio("value", "country_median"))
+
+
 def _by_pay(responses: DataFrame) -> tuple[DataFrame, list[Column]]:
     """The columns that pay lists show, with NaN as null, and the order they are listed in."""
     rows = responses.select("response_id", F.nanvl(PAY, F.lit(None)).alias(PAY), "ed_level")

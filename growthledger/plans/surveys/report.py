@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthledger.functions.numbers import finite, ratio
-from growthledger.operators.frequencies import medians, modes, value_counts
+from growthledger.functions.numbers import finite, ratio, total
+from growthledger.operators.frequencies import medians, modes, regroup
+from growthledger.operators.groups import count_distinct_ids
 from growthledger.operators.ordering import running_totals
 from growthledger.operators.profiling import all_present, profile
 from growthledger.plans.surveys.compensation import best_paid, pay_by_segment
@@ -18,29 +19,40 @@ from growthledger.plans.surveys.responses import (
 )
 from growthledger.sources.csv_files import read_input
 from growthledger.sources.published import publish_all
-from growthledger.sources.scratch import output_or_scratch
+from growthledger.sources.scratch import materialize, output_or_scratch
 
 
 def headline_figures(responses: DataFrame, questions: DataFrame) -> DataFrame:
-    """One ``metric`` and ``value`` per row. Tied modes each get a row, numbered by ``position``."""
-    experience = value_counts(responses, "work_exp")
-    respondents = F.count_distinct("response_id")
-    figures = responses.agg(
-        respondents.alias("respondents"),
-        F.count_if(all_present(responses, responses.columns)).alias("complete_rows"),
-        F.avg(finite("work_exp")).alias("work_exp_mean"),
-        F.count_if(works_remotely()).alias("remote_rows"),
-        ratio(100 * F.count_if(uses_python()), respondents).alias("python_percent"),
-        F.count_if(learns_online()).alias("online_learners"),
-    ).withColumns(
-        {
-            "questions": questions.select(F.count("*")).scalar(),
-            "work_exp_median": medians(experience).scalar(),
-            # A second distinct count in the aggregate above would triple the rows it handles.
-            "remote_categories": responses.select(F.count_distinct("remote_work")).scalar(),
-        }
+    """One ``metric`` and ``value`` per row. Tied modes each get a row, numbered by ``position``.
+
+    The responses are counted once by workplace and experience. All figures but the number of
+    respondents follow from those counts.
+    """
+    cells = materialize(
+        responses.groupBy("remote_work", finite("work_exp").alias("value")).agg(
+            F.count("*").alias("frequency"),
+            F.count_if(all_present(responses, responses.columns)).alias("complete"),
+            F.count_if(uses_python()).alias("python"),
+            F.count_if(learns_online()).alias("online"),
+        )
+    )
+    experience = regroup(cells.where("value IS NOT NULL"), by=[])
+    totals = cells.agg(
+        total("complete").alias("complete_rows"),
+        F.expr("sum(value * frequency) / sum(nvl2(value, frequency, NULL)) AS work_exp_mean"),
+        F.count_distinct("remote_work").alias("remote_categories"),
+        total("frequency", works_remotely()).alias("remote_rows"),
+        total("python").alias("python"),
+        total("online").alias("online_learners"),
     )
-    singles = figures.withColumn("position", F.lit(1)).unpivot("position", None, "metric", "value")
+    figures = totals.select(
+        "*",
+        count_distinct_ids(responses, "response_id", [], "ids").scalar().alias("respondents"),
+        questions.select(F.count("*")).scalar().alias("questions"),
+        medians(experience).scalar().alias("work_exp_median"),
+        F.lit(1).alias("position"),
+    ).withColumn("python_percent", ratio(100 * F.col("python"), "respondents"))
+    singles = figures.drop("python").unpivot("position", None, "metric", "value")
     tied = running_totals(modes(experience).withColumn("place", F.lit(1)), ["mode"], ["place"])
     return singles.select("metric", "position", "value").unionByName(
         tied.selectExpr(

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from growthledger.operators.learning import fit_glm
 from growthledger.operators.markov import removal_effects
 from growthledger.operators.robust import huber_fit
 from growthledger.plans import ad_export, advertising, experiments, journeys, revenue
@@ -90,6 +91,17 @@ def test_predictions_exist_when_there_is_nothing_to_learn_from(spark, tmp_path):
     assert rows_of(revenue.future_value_prediction(spark, short)) == [(1, 2, 5, 0.0)]
 
 
+@pytest.mark.parametrize("family", ["binomial", "poisson"])
+def test_a_regression_on_merged_cells_is_the_best_fit_to_the_rows(spark, family):
+    rng = np.random.default_rng(3)
+    x = np.round(rng.exponential(size=4000) * 2) / 2
+    y = rng.random(len(x)) < 0.2 + x / 10 if family == "binomial" else rng.poisson(2 + 3 * x)
+    rows = spark.createDataFrame(pd.DataFrame({"x": x, "y": y}))
+    fitted = rows.select(fit_glm(rows, ["x"], "y", family)).toArrow()[0].to_numpy()
+    gradient = [(y - fitted).mean(), ((y - fitted) * x).mean()]
+    assert gradient == pytest.approx([0, 0], abs=0.002 * y.mean())
+
+
 def test_clusters_are_a_converged_k_means(spark, folder, tmp_path):
     payers = revenue.payer_clusters(spark, folder, tmp_path).toPandas()
     value = payers.ltv.astype(float).clip(lower=0)
@@ -190,7 +202,8 @@ def test_adjusted_effects_match_a_dense_row_level_fit(spark, folder):
     assert_rows(experiments.adjusted_treatment_effect(spark, folder), expected)
 
 
-def test_variance_reduced_effects_match_a_regression_on_users(spark, folder):
+def exposed_users(folder: str) -> pd.DataFrame:
+    """What each user of one arm paid in the 30 days before and from first seeing an experiment."""
     columns, rows = run_sql(
         """WITH users AS (
                SELECT experiment_id, user_id, min(test_group) = 'b' AS changed,
@@ -205,8 +218,29 @@ def test_variance_reduced_effects_match_a_regression_on_users(spark, folder):
            GROUP BY experiment_id, user_id, changed""",
         folder,
     )
+    return pd.DataFrame(rows, columns=columns).astype(float).fillna({"earlier": 0, "later": 0})
+
+
+def test_the_rank_test_matches_comparing_every_two_users(spark, folder):
+    expected = []
+    for experiment, users in exposed_users(folder).groupby("experiment_id"):
+        a, b = (users.later[users.changed == flag].to_numpy() for flag in (0, 1))
+        n, pairs, ties = len(users), len(a) * len(b), users.later.value_counts()
+        lead = np.sign(b[:, None] - a).sum() / 2
+        verdict = (None, None, None)
+        if pairs and len(ties) > 1:
+            variance = pairs / 12 * (n + 1 - (ties**3 - ties).sum() / (n * (n - 1)))
+            z = np.sign(lead) * (abs(lead) - 0.5) / math.sqrt(variance)
+            p = math.erfc(abs(z) / math.sqrt(2))
+            verdict = (z, p, p < 0.05)
+        superiority = 0.5 + lead / pairs if pairs else None
+        expected.append((int(experiment), len(a), len(b), superiority, *verdict))
+    assert_rows(experiments.experiment_revenue_rank_test(spark, folder), expected)
+
+
+def test_variance_reduced_effects_match_a_regression_on_users(spark, folder):
     found = experiments.variance_reduced_revenue_test(spark, folder).collect()
-    users = pd.DataFrame(rows, columns=columns).astype(float).fillna({"earlier": 0, "later": 0})
+    users = exposed_users(folder)
     assert len(found) == (users.groupby("experiment_id").changed.nunique() == 2).sum()
     for test in found:
         group = users[users.experiment_id == test.experiment_id].assign(intercept=1)

@@ -85,6 +85,14 @@ def test_the_exploration_takes_a_year_and_counts_unreadable_dates(spark, tmp_pat
     assert_rows(correlates, [("total_spend", 1.0, "total_clicks", -(0.75**0.5))])
 
 
+def test_agreement_counts_the_verdicts_of_the_report(spark, odd_dir):
+    votes = f"""SELECT experiment_id, count(significant) AS tests,
+                       count(*) FILTER (significant) AS significant_tests,
+                       count(DISTINCT significant) = 1 AS unanimous
+                FROM ({equivalent_sql(experiments.experiment_report)}) GROUP BY experiment_id"""
+    assert_matches_sql(experiments.verdict_agreement(spark, odd_dir), votes, odd_dir)
+
+
 def test_swapping_arms_keeps_every_p_value_and_alpha_sets_the_verdict(spark, odd_dir):
     _, rows = run_sql(equivalent_sql(experiments.experiment_report), odd_dir)
     swapped = experiments.experiment_report(spark, odd_dir, arms=("b", "a"), alpha=0.6)

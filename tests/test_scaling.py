@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.catalog import equivalent_sql
-from growthledger.operators.groups import attach
+from growthledger.operators.frequencies import finite_values, quantiles
+from growthledger.operators.groups import attach, attach_evenly
 from growthledger.plans import ad_export, advertising, ingest, journeys, revenue
 from growthledger.plans.advertising.platforms import with_booked_campaign
 from growthledger.sources.keyed import KeyedTable
-from tests.support.compare import assert_matches_sql, plan_of
+from growthledger.sources.scratch import materialize
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +45,26 @@ def test_a_hot_group_is_split_when_its_figures_are_attached(large):
     assert "skew=true" in plan_of(regrouped)
 
 
+def test_hot_groups_stay_spread_out_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = skewed_rows(session).selectExpr("nullif(campaign_id, 0) AS campaign_id")
+    sizes = rows.where("NOT campaign_id <=> 7").groupBy("campaign_id").agg(F.count("*").alias("n"))
+    attached = attach_evenly(rows, materialize(sizes), ["campaign_id"], "n")
+    expected = [(campaign, n, n) for campaign, n in rows_of(sizes)]
+    assert_rows(attached.groupBy("campaign_id", "n").count(), expected)
+    per_task = dict(rows_of(attached.groupBy(F.spark_partition_id()).count())).values()
+    assert len(per_task) == 8 and max(per_task) < sum(per_task) / 4
+
+
+def test_close_values_are_not_sorted_in_one_slice(large):
+    times = finite_values(large.range(50_001).selectExpr("1.7e9 + id / 100 AS seconds"), "seconds")
+    middle = quantiles(times, {"median": 0.5}, max_rows=1000)
+    assert "distance" in plan_of(middle)
+    assert rows_of(middle) == [(50_001, 1.7e9 + 250)]
+
+
 def test_a_hot_campaign_is_split_when_rows_are_named(large):
     campaigns = large.range(5000).selectExpr("id + 0 AS campaign_id", "string(id) AS campaign_name")
     adsets = large.range(100).selectExpr("id AS adset_id", "string(id) AS adset_name")
@@ -92,6 +114,7 @@ def test_a_few_updates_do_not_make_readers_shuffle_a_keyed_table(spark, tmp_path
     [
         advertising.daily_campaign_report,
         advertising.ads_restatement_upsert,
+        advertising.unified_ads,
         revenue.customer_lifetime_value,
         ad_export.romi_box_summary,
         journeys.marketing_funnel,

@@ -3,6 +3,7 @@
 import math
 import random
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -48,7 +49,8 @@ def test_line_and_correlation(points):
     assert_rows(correlation.correlations(points, [("x", "y")]), [("x", "y", 8, r)])
 
 
-def test_quantiles_are_exact_whatever_the_scale_of_the_values(spark):
+@pytest.mark.parametrize("max_rows", [20, 1000])
+def test_quantiles_are_exact_whatever_the_scale_of_the_values(spark, max_rows):
     rng = np.random.default_rng(0)
     samples = {
         "signed": np.r_[rng.normal(size=500), 0.0, -0.0],
@@ -62,7 +64,7 @@ def test_quantiles_are_exact_whatever_the_scale_of_the_values(spark):
     shares = {"least": 0.0, "low": 0.025, "middle": 0.5, "high": 0.9, "greatest": 1.0}
     levels = list(shares.values())
     expected = [(name, len(x), *np.quantile(x, levels)) for name, x in samples.items()]
-    assert_rows(frequencies.quantiles(counts, shares), expected, tolerance=1e-13)
+    assert_rows(frequencies.quantiles(counts, shares, max_rows), expected, tolerance=1e-13)
 
 
 def test_auto_histogram_and_density_match_numpy(spark):
@@ -141,6 +143,18 @@ def test_chi_square_counts_the_cells_that_never_occur(spark):
     assert_rows(hypothesis.chi_square_test(diagonal, "r", "c"), [(3 * 10**11, 4, 6e11, 0.0)])
 
 
+def test_daily_looks_rarely_stop_without_an_effect_and_mostly_do_with_one(spark):
+    rng = np.random.default_rng(4)
+    days = []
+    for effect, experiment, day in product([0.0, 0.03], range(200), range(40)):
+        a1, b1 = rng.binomial(200, [0.1, 0.1 + effect]).tolist()
+        days.append((effect, experiment, day, 200 - a1, a1, 200 - b1, b1))
+    tables = spark.createDataFrame(days, f"effect double, experiment int, day int, {TWO_BY_TWO}")
+    tests = hypothesis.sequential_test(tables, "day", ["effect", "experiment"], 0.03).toPandas()
+    stopped = tests.groupby(["effect", "experiment"]).p_value.min() < 0.05
+    assert stopped[0.0].mean() <= 0.05 and stopped[0.03].mean() >= 0.95
+
+
 def test_q_values_are_monotone_and_equal_for_ties(spark):
     p_values = [0.01, 0.02, 0.02, 0.021, 0.9]
     tests = spark.createDataFrame([(1, p) for p in p_values], "family int, p_value double")
