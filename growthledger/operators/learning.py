@@ -1,5 +1,6 @@
 """MLlib fits that come back as plain column expressions, so that scoring needs no UDF."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -14,24 +15,28 @@ from growthledger.sources.scratch import materialize
 _RIDGE = 1e-3
 # For each family: its inverse link, and what to predict when there is nothing to learn from.
 _FAMILIES = {"binomial": ("1 / (1 + exp(-({})))", 0.5), "poisson": ("exp(least({}, 700))", 0.0)}
+_GLM_ITERATIONS = 50
 _KMEANS_ATTEMPTS = 20
 
 
 def fit_glm(
-    training: DataFrame, features: Sequence[str], label: str, family: str, step: float = 0.5
+    training: DataFrame, features: Sequence[str], label: str, family: str, exposure: str = "1"
 ) -> Column:
     """The expected label under a ``binomial`` or ``poisson`` regression on the feature columns.
 
-    The model sees each feature rounded to a multiple of ``step``. Rows that are then alike merge
-    into one weighted cell with the same likelihood, so the rows are read once, and the iterations
-    run over cells, which stop growing with the data. Constant features are dropped; with none
-    left, or with the same mean label in every cell, the prediction is the mean label.
+    The model learns the label per unit of ``exposure``, a positive SQL expression. If that carries
+    a row's scale, one huge account is an ordinary row of great weight and not a far-off outlier.
+
+    Features are rounded to halves. Rows that are then alike merge into one weighted cell with the
+    same likelihood, so the rows are read once, and the iterations run over cells, which stop
+    growing with the data. With nothing that varies, the prediction is the mean rate.
     """
     inverse_link, uninformed = _FAMILIES[family]
-    rounded = {name: f"rint({name} / {step!r}D) * {step!r}D" for name in features}
+    rounded = {name: f"rint(2 * {name}) / 2" for name in features}
     cells = materialize(
         training.groupBy(*(F.expr(sql).alias(name) for name, sql in rounded.items())).agg(
-            F.expr(f"avg(double({label})) AS label"), F.count("*").alias("weight")
+            F.expr(f"sum(double({label})) / sum(double({exposure})) AS label"),
+            F.expr(f"sum(double({exposure})) AS weight"),
         )
     )
     varies = cells.selectExpr(
@@ -39,21 +44,26 @@ def fit_glm(
         f"nvl(sum(label * weight) / sum(weight), {uninformed}) AS _mean",
     ).first()
     useful = [name for name in features if varies[name]]
+    at_mean_rate = varies["_mean"] * F.expr(exposure)
     if not (useful and varies["label"]):
-        return F.lit(varies["_mean"])
+        return at_mean_rate
 
     # MLlib starts a Poisson fit from the labels, raised to at least 0.1. Far below the mean, that
     # makes its first step overshoot, so the label is rescaled to have 0.1 as its mean.
     unit = varies["_mean"] / 0.1 if family == "poisson" else 1.0
     regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3, maxIter=50
+        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3, maxIter=_GLM_ITERATIONS
     )
     model = regression.fit(
         cells.select(_vector(useful), (F.col("label") / unit).alias("label"), "weight")
     )
+    if model.summary.numIterations == _GLM_ITERATIONS:
+        warnings.warn(f"The regression of {label} did not converge, so its mean rate is predicted")
+        return at_mean_rate
     # Further places depend on the order in which tasks finish, and would make reruns differ.
     terms = [f"{slope:.7f}D * {rounded[name]}" for name, slope in zip(useful, model.coefficients)]
-    return unit * F.expr(inverse_link.format(" + ".join([f"{model.intercept:.7f}D", *terms])))
+    rate = F.expr(inverse_link.format(" + ".join([f"{model.intercept:.7f}D", *terms])))
+    return unit * rate * F.expr(exposure)
 
 
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -34,12 +34,16 @@ _CHURN_FEATURES = {
     "older_device": "double(has_older_device_model IS TRUE)",
     "decades_over_30": "IF(age BETWEEN 5 AND 100, age - 30, 0) / 10",
 }
+# Future value is learned as a multiple of what a payer spends in a month in which they pay.
+_USUAL_SPEND = "1 + greatest(double(past_value), 0) / paid_months"
+# Counts and amounts level off beyond what one person reaches, so that the multiple of a shared
+# account is not extrapolated.
 _VALUE_FEATURES = {
     "log_months_away": "ln(1 + months_away)",
-    "log_value": "ln(1 + greatest(past_value, 0))",
-    "log_recent_value": "ln(1 + greatest(recent_value, 0))",
-    "log_payments": "ln(1 + payments)",
-    "log_latest_payments": "ln(1 + latest_payments)",
+    "log_value": "ln(1 + least(greatest(past_value, 0), 20000))",
+    "log_recent_value": "ln(1 + least(greatest(recent_value, 0), 3000))",
+    "log_payments": "ln(1 + least(payments, 2000))",
+    "log_latest_payments": "ln(1 + least(latest_payments, 100))",
     "log_paid_months": "ln(1 + paid_months)",
     "log_tenure": "ln(1 + tenure)",
     "is_paying": "double(months_away = 0)",
@@ -112,12 +116,12 @@ def future_value_prediction(
         _value_snapshots(payments, cutoffs, horizon)
         .join(read_profiles(spark, data_dir), "user_id", "left")
         .withColumns(features)
-        .select("user_id", "cutoff", "past_value", "actual_value", *features)
+        .select("user_id", "cutoff", "paid_months", "past_value", "actual_value", *features)
     )
     training = examples.where(f"cutoff > {horizon}").withColumn(
         "target", F.expr("greatest(actual_value, 0)")
     )
-    prediction = fit_glm(training, list(features), "target", "poisson")
+    prediction = fit_glm(training, list(features), "target", "poisson", _USUAL_SPEND)
     scores = examples.where(f"cutoff = {horizon}").select(
         "user_id", "past_value", "actual_value", prediction.alias("predicted_value")
     )

@@ -68,6 +68,17 @@ def test_future_value_finds_the_best_payers_without_seeing_the_horizon(spark, sa
     assert_rows(blind.drop("actual_value"), rows_of(scores.drop("actual_value")))
 
 
+def test_a_huge_shared_account_does_not_derail_future_value(spark, sample_dir, tmp_path):
+    months = [date(year, month, 1) for year in (2020, 2021, 2022) for month in range(1, 13)]
+    payments = read_rows(sample_dir, "games_payments") + [(0, "g", m, "9000000.00") for m in months]
+    scores = revenue.future_value_prediction(spark, write_tables(tmp_path, games_payments=payments))
+    frame = scores.toPandas().astype(float).sort_values("predicted_value", ascending=False)
+    shared, others = frame[frame.user_id == 0], frame[frame.user_id != 0]
+    for users in (shared, others):
+        assert users.predicted_value.sum() == pytest.approx(users.actual_value.sum(), rel=0.25)
+    assert others.actual_value.head(len(others) // 5).sum() > 0.75 * others.actual_value.sum()
+
+
 def test_the_forecast_is_close_on_months_it_has_not_seen(spark, sample_root, tmp_path):
     large = str(sample_root / "sf0.1")
     forecast = revenue.mrr_forecast(spark, large, tmp_path)
