@@ -1,8 +1,9 @@
-"""The command line: list the analyses, run one over a data folder, or snapshot the database."""
+"""The command line: find and run analyses, query a data folder, or snapshot the database."""
 
 import argparse
 import inspect
 import json
+import shlex
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -12,15 +13,25 @@ from growthledger.catalog import Analysis, analyses
 from growthledger.session import build_session
 from growthledger.sources.database import Database, extract_snapshot
 from growthledger.sources.published import publish
+from growthledger.sources.tables import register_views
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the arguments and carry out ``list``, ``run`` or ``extract``."""
+    """Parse the arguments and carry out the command that they name."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
         for name, analysis in sorted(analyses().items()):
             print(f"{name:32}{inspect.getdoc(analysis).splitlines()[0]}")
+    elif options.command == "describe":
+        analysis = _find(parser, options.analysis)
+        print(inspect.getdoc(analysis))
+        for name, default in _parameters(analysis).items():
+            print(f"  --set {name}={shlex.quote(json.dumps(default))}")
+    elif options.command == "sql":
+        spark = build_session(options.master)
+        register_views(spark, options.input)
+        spark.sql(options.query).show(options.rows, truncate=False)
     elif options.command == "extract":
         properties = json.loads(options.properties.read_text()) if options.properties else {}
         database = Database(options.url, options.schema, properties)
@@ -29,12 +40,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _run_command(parser, options)
 
 
-def _run_command(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+def _find(parser: argparse.ArgumentParser, name: str) -> Analysis:
     known = analyses()
-    if options.analysis not in known:
-        parser.error(f"there is no analysis {options.analysis}; see the list command")
-    analysis, parameters = known[options.analysis], dict(options.set)
-    accepted = set(inspect.signature(analysis).parameters) - {"spark", "data_dir", "output_dir"}
+    if name not in known:
+        parser.error(f"there is no analysis {name}; see the list command")
+    return known[name]
+
+
+def _parameters(analysis: Analysis) -> dict[str, object]:
+    """The parameters that ``--set`` may change, with their defaults."""
+    return {
+        name: parameter.default
+        for name, parameter in inspect.signature(analysis).parameters.items()
+        if name not in ("spark", "data_dir", "output_dir")
+    }
+
+
+def _run_command(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    analysis, parameters = _find(parser, options.analysis), dict(options.set)
+    accepted = set(_parameters(analysis))
     if not accepted.issuperset(parameters):
         parser.error(f"{options.analysis} takes {', '.join(sorted(accepted)) or 'no parameters'}")
     spark = build_session(options.master)
@@ -57,11 +81,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="growthledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the analyses")
+    describer = commands.add_parser("describe", help="explain an analysis and its parameters")
+    describer.add_argument("analysis")
     runner = commands.add_parser("run", help="run an analysis")
     runner.add_argument("analysis")
-    runner.add_argument("--input", required=True, help="the folder that holds the input tables")
     runner.add_argument("--output", help="where to publish; without it the first rows are shown")
-    runner.add_argument("--rows", type=int, default=20, help="how many rows to show")
     runner.add_argument(
         "--set",
         type=_parameter,
@@ -70,12 +94,18 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the analysis, as JSON or plain text",
     )
+    querier = commands.add_parser("sql", help="show a Spark SQL query over the input tables")
+    querier.add_argument("query")
+
     extractor = commands.add_parser("extract", help="snapshot the database and print the folder")
     extractor.add_argument("--url", required=True, help="the JDBC URL")
     extractor.add_argument("--schema", help="the database schema that holds the tables")
     extractor.add_argument("--properties", type=Path, help="a JSON file with user and password")
     extractor.add_argument("--output", required=True, help="where snapshots are kept")
-    for command in (runner, extractor):
+    for command in (runner, querier):
+        command.add_argument("--input", required=True, help="the folder of input tables")
+        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    for command in (runner, querier, extractor):
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 

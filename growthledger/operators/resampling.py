@@ -28,6 +28,7 @@ _MIDDLE_95 = (0.025, 0.975)
 _ROWS_PER_STEP = 512
 # Frequencies up to this draw their weights from a lookup table, ten times faster than a generator.
 _TABULATED = 16
+_SAMPLE_BUCKETS = 2**16
 
 
 def bootstrap_mean_interval(
@@ -130,14 +131,16 @@ def uniform_sample(df: DataFrame, size: int, seed: int = 0) -> DataFrame:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.expr(copy), *df.columns), 12)
         return -F.ln((bits + 0.5) / 2.0**52) / F.expr(f"_copies - {copy}")
 
-    distinct = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    timed = distinct.withColumn("_time", gap("0L"))
-    # Twelve deviations more rows than are wanted are due by this time. Ruling out the later ones
-    # spares every task from sending its own ``size`` best to the one that picks the winners.
+    # Twelve deviations more rows than are wanted are due by the deadline.
     due_share = (size + 12 * math.sqrt(size) + 150) / max(df.count(), 1)
-    if due_share < 1:
-        timed = timed.where(F.col("_time") <= -math.log1p(-due_share))
-    contenders = timed.orderBy("_time", *df.columns).limit(size)
+    is_due = gap("0L") <= (-math.log1p(-due_share) if due_share < 1 else math.inf)
+    # A row has no more copies than its hash bucket has rows. Most rows would miss the deadline even
+    # with that many, and so are ruled out before the shuffle.
+    bucket = F.pmod(F.hash(*df.columns), _SAMPLE_BUCKETS).alias("_bucket")
+    bucket_sizes = df.groupBy(bucket).agg(F.count("*").alias("_copies"))
+    possible = df.select("*", bucket).join(F.broadcast(bucket_sizes), "_bucket").where(is_due)
+    due = possible.groupBy(*df.columns).agg(F.count("*").alias("_copies")).where(is_due)
+    contenders = due.withColumn("_time", gap("0L")).orderBy("_time", *df.columns).limit(size)
     copies = contenders.selectExpr(
         "*", f"explode(sequence(0L, least(_copies, {size}) - 1)) AS _copy"
     )

@@ -16,6 +16,7 @@ from growthledger.sources.tables import read_table
 
 FACEBOOK = "facebook_ads_basic_daily"
 GOOGLE = "google_ads_basic_daily"
+AD_TABLES = (FACEBOOK, "facebook_adset", "facebook_campaign", GOOGLE)
 MEASURES = ("spend", "impressions", "reach", "clicks", "leads", "value")
 KPI_MEASURES = ("spend", "impressions", "clicks", "value")
 TOTALS = tuple(f"total_{measure}" for measure in KPI_MEASURES)

@@ -10,6 +10,8 @@ from growthledger.functions.numbers import percent_change
 from growthledger.functions.text import clean_tag, raw_tag
 from growthledger.operators.groups import attach_evenly
 from growthledger.plans.advertising.platforms import (
+    AD_TABLES,
+    FACEBOOK,
     GOOGLE,
     KPIS,
     TOTALS,
@@ -24,7 +26,7 @@ from growthledger.plans.advertising.platforms import (
 )
 from growthledger.sources.published import publish, read_published
 from growthledger.sources.scratch import materialize, output_or_scratch
-from growthledger.sources.tables import read_table
+from growthledger.sources.tables import check_tables, read_table
 
 _TRENDED_KPIS = ("cpm", "ctr", "romi")
 
@@ -78,6 +80,7 @@ def daily_campaign_report(
 
     Facebook rows count under their ad set's current campaign and are left out if that is unknown.
     """
+    check_tables(spark, data_dir, AD_TABLES)
     report = build_daily_report(
         *read_facebook_tables(spark, data_dir), read_table(spark, data_dir, GOOGLE)
     )
@@ -93,6 +96,7 @@ def monthly_campaign_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the monthly KPIs per raw campaign tag, with the change of CPM, CTR and ROMI."""
+    check_tables(spark, data_dir, [FACEBOOK, GOOGLE])
     trend = build_monthly_trend(read_ads(spark, data_dir))
     return publish(trend, f"{output_or_scratch(spark, output_dir)}/monthly_campaign_trend")
 
@@ -104,6 +108,7 @@ def unified_ads(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     files, so :func:`read_unified_ads` can read a range of dates alone. The rows are not shuffled
     for that: each task writes a file for every month that it holds.
     """
+    check_tables(spark, data_dir, AD_TABLES)
     facebook, adsets, campaigns = read_facebook_tables(spark, data_dir)
     # Naming the pairs of ids first leaves the wide rows one join instead of two.
     ids = ["campaign_id", "adset_id"]

@@ -20,6 +20,7 @@ from growthledger.plans.revenue.payments import (
 )
 from growthledger.sources.published import publish
 from growthledger.sources.scratch import output_or_scratch
+from growthledger.sources.tables import check_tables
 
 # The ledger's additive totals: what each counts or sums, over which rows.
 _USER_COUNTS = {
@@ -165,6 +166,7 @@ def revenue_dashboard_extract(
 
     It holds no ratios, so a dashboard can filter on any of the three and add up what is left.
     """
+    check_tables(spark, data_dir, ["games_payments", "games_paid_users"])
     movements = user_mrr_movements(spark, data_dir)
     profiled = movements.join(read_profiles(spark, data_dir), "user_id", "left")
     extract = spread(movement_totals(profiled, "language", "age"), "year_month")

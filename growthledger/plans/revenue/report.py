@@ -12,7 +12,7 @@ from growthledger.functions.numbers import fall, money, percent_of_previous, ris
 from growthledger.plans.revenue.payments import AMOUNT
 from growthledger.sources.published import publish
 from growthledger.sources.scratch import output_or_scratch
-from growthledger.sources.tables import read_table
+from growthledger.sources.tables import check_tables, read_table
 
 GRAIN = ("user_id", "game_name", "year_month")
 
@@ -64,6 +64,7 @@ def build_revenue_report(payments: DataFrame, users: DataFrame) -> DataFrame:
 
 def revenue_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish MRR, ARPPU, churn, expansion and contraction per user, game and month."""
+    check_tables(spark, data_dir, ["games_payments", "games_paid_users"])
     report = build_revenue_report(
         read_table(spark, data_dir, "games_payments"),
         read_table(spark, data_dir, "games_paid_users"),

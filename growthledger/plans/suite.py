@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from growthledger.plans.ad_export import ad_spend_exploration
 from growthledger.plans.advertising import daily_campaign_report, monthly_campaign_trend
+from growthledger.plans.advertising.platforms import AD_TABLES, FACEBOOK, GOOGLE
 from growthledger.plans.experiments import experiment_report
 from growthledger.plans.revenue import revenue_report
 from growthledger.plans.surveys import survey_report
@@ -18,13 +19,8 @@ from growthledger.sources.tables import check_tables, fingerprint
 # Each report, which publishes its result under its own name, and the tables it reads.
 REPORTS = {
     revenue_report: ("games_payments", "games_paid_users"),
-    daily_campaign_report: (
-        "facebook_ads_basic_daily",
-        "facebook_adset",
-        "facebook_campaign",
-        "google_ads_basic_daily",
-    ),
-    monthly_campaign_trend: ("facebook_ads_basic_daily", "google_ads_basic_daily"),
+    daily_campaign_report: AD_TABLES,
+    monthly_campaign_trend: (FACEBOOK, GOOGLE),
     ad_spend_exploration: ("facebook_ads_data",),
     experiment_report: ("ab_test_data",),
     survey_report: ("survey_results_public", "survey_results_schema"),

@@ -23,6 +23,7 @@ from growthledger.plans.surveys.responses import (
     uses_python,
     with_remoteness,
 )
+from growthledger.session import task_count
 from growthledger.sources.scratch import materialize
 
 _PERMILLES = (25, 250, 500, 750, 975)
@@ -117,7 +118,9 @@ def compensation_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_compensation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay percentiles overall and per country, from one pass that shuffles only sketches."""
-    pay = finite_values(read_responses(spark, data_dir), PAY, ["country"])
+    # One task merges all of a group's sketches, so there is one per core rather than one per file.
+    responses = read_responses(spark, data_dir).coalesce(task_count(spark))
+    pay = finite_values(responses, PAY, ["country"])
     shares = [permille / 1000 for permille in _PERMILLES]
     per_scope = overall_and_each(pay, "country", "country").groupBy("scope", "country")
     sketched = per_scope.agg(

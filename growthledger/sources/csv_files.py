@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from growthledger.functions.dates import parse_date, parse_timestamp
 from growthledger.sources.schemas import TABLES
 from growthledger.sources.scratch import materialize
-from growthledger.sources.tables import SchemaError, read_table
+from growthledger.sources.tables import SchemaError, check_tables, read_table
 
 # The spellings of a missing value that spreadsheet and data-frame exports use.
 MISSING_TOKENS = (
@@ -53,11 +53,12 @@ _FAILURES = {
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str, input_format: str) -> DataFrame:
-    """Read a declared table from ``<table>.parquet`` or from ``<table>.csv``.
+    """Read a declared table from ``<table>.parquet`` or ``<table>.csv``, checking its columns.
 
     CSV is parsed once and kept in scratch space, as a report reads its input several times.
     """
     if input_format == "parquet":
+        check_tables(spark, data_dir, [table])
         return read_table(spark, data_dir, table)
     if input_format == "csv":
         return materialize(read_csv_table(spark, f"{data_dir}/{table}.csv", TABLES[table]))

@@ -19,6 +19,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The number of bytes in the folder and all its subfolders."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def holds_file(self, name: str) -> bool:
         """Whether the folder has a file, as opposed to a subfolder, of that name."""
         return self._files.isFile(self._new_path(self._path, name))

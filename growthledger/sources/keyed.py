@@ -1,6 +1,7 @@
 """Published tables that are kept current batch by batch."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class KeyedTable:
     """A table with one row per key, into which batches of inserts and updates are merged.
 
     A batch writes only the rows it changes, so its cost does not grow with the table. Once more
-    than ``max_change_sets`` have piled up, they are folded into the base rows. Null is a valid key.
+    than ``max_change_sets`` have piled up, the small ones are combined. Null is a valid key.
     An instance is the table's one writer and fails if anything else commits meanwhile.
     """
 
@@ -69,15 +70,16 @@ class KeyedTable:
         """The current rows that agree with a row of ``wanted``, whose columns are among the keys.
 
         The filter ``near`` narrows the scan; by default it is the range of the first such column.
+        If it holds for a row, it must also hold for that row's later versions.
         """
         if self._commit is None:
             return self.read()
         near = _spanned(wanted, wanted.columns[0]) if near is None else near
 
         def narrow(rows: DataFrame) -> DataFrame:
-            return attach(rows.where(near), wanted, wanted.columns, "left_semi")
+            return attach(rows, wanted, wanted.columns, "left_semi")
 
-        return read_version(self.spark, self.location, self._commit, narrow)
+        return read_version(self.spark, self.location, self._commit, near, narrow)
 
     def plus(self, amounts: DataFrame) -> DataFrame:
         """Add the stored amounts to rows that have one per key; ``is_new`` marks unstored keys."""
@@ -107,18 +109,39 @@ class KeyedTable:
             *columns,
             F.lit(next_version(self._commit)).cast("long").alias(VERSION),
             F.expr(f"IF({removed}, '{DELETE}', IF({new}, '{INSERT}', '{UPDATE}'))").alias(CHANGE),
-        ).sortWithinPartitions(CHANGE, self.keys[0])
-        folder = write_folder(changes, self.location, partition_by=[CHANGE])
-        written = Folder(self.spark, f"{self.location}/{folder}").names()
-        kinds = [f"{folder}/{name}" for name in written if name.startswith(CHANGE)]
-        self._advance([*self._commit.folders, *kinds], progress)
+        )
+        self._advance([*self._commit.folders, *self._write_changes(changes)], progress)
         if len(self._commit.writes()) > 1 + self.max_change_sets:
-            self.compact()
+            self._combine_small_writes()
 
     def compact(self) -> None:
         """Fold the changes into the base rows, which are then plain Parquet in key order."""
         self._advance([write_folder(self.read().orderBy(self.keys), self.location)], self.progress)
 
+    def _combine_small_writes(self) -> None:
+        """Rewrite everything from the first write that is no larger than all later ones together.
+
+        A row is thus rewritten about once for each doubling of the table, not every few batches.
+        """
+        writes = self._commit.writes()
+        sizes = [Folder(self.spark, f"{self.location}/{write}").size() for write in writes]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        first = next(outgrown, len(writes) - 2)
+        if first == 0:
+            self.compact()
+            return
+        kept = [name for name in self._commit.folders if name.startswith(tuple(writes[:first]))]
+        small = (self.spark.read.parquet(f"{self.location}/{write}") for write in writes[first:])
+        combined = reduce(DataFrame.unionByName, small).repartitionByRange(*self.keys)
+        self._advance([*kept, *self._write_changes(combined)], self.progress)
+
+    def _write_changes(self, changes: DataFrame) -> list[str]:
+        """Write changed rows, and return the subfolder of each kind of change that occurs."""
+        ordered = changes.sortWithinPartitions(CHANGE, self.keys[0])
+        folder = write_folder(ordered, self.location, partition_by=[CHANGE])
+        written = Folder(self.spark, f"{self.location}/{folder}").names()
+        return [f"{folder}/{name}" for name in written if name.startswith(CHANGE)]
+
     def _advance(self, folders: list[str], progress: Progress) -> None:
         version = next_version(self._commit)
         commit = Commit(version, folders, self.schema.jsonValue(), self.keys, progress)

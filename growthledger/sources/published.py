@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,9 +43,9 @@ class Commit:
     keys: Sequence[str] = ()
     progress: Progress = None
 
-    def writes(self) -> set[str]:
-        """The data folders that this version draws on; each came from one write."""
-        return {folder.partition("/")[0] for folder in self.folders}
+    def writes(self) -> list[str]:
+        """The data folders that this version draws on, oldest first; each came from one write."""
+        return list(dict.fromkeys(folder.partition("/")[0] for folder in self.folders))
 
 
 def publish(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -125,19 +125,23 @@ def read_version(
     spark: SparkSession,
     location: str,
     commit: Commit,
+    near: Column | str = "true",
     narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """The rows of one version. ``narrow`` may pick out keys before any changes are applied."""
+    """The rows of one version.
+
+    ``near`` filters every scan, and ``narrow`` may pick out keys before any changes are applied.
+    """
     schema = StructType.fromJson(commit.schema)
     versioned = StructType([*schema]).add(VERSION, "long")
 
     def scan(*endings: str) -> DataFrame:
         paths = [f"{location}/{folder}" for folder in commit.folders if folder.endswith(endings)]
-        return spark.read.schema(versioned).parquet(*paths)
+        return spark.read.schema(versioned).parquet(*paths).where(near)
 
     rows = narrow(scan(commit.folders[0], INSERT, UPDATE))
     if any(folder.endswith((UPDATE, DELETE)) for folder in commit.folders):
-        # These are few next to the rows. While their files are small, no row is shuffled.
+        # While the files of these are small, Spark broadcasts them and no row is shuffled.
         later = scan(UPDATE, DELETE).alias("later")
         same_key = " AND ".join(f"stored.`{key}` <=> later.`{key}`" for key in commit.keys)
         cancelled = F.expr(f"{same_key} AND nvl(stored.{VERSION}, 0) < later.{VERSION}")

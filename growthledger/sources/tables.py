@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthledger.sources.filesystem import Folder
 from growthledger.sources.schemas import TABLES, schema_ddl
 
 _CATALOG = "catalog:"
@@ -35,6 +36,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema_ddl(table)).parquet(table_path(data_dir, table))
 
 
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Make a temporary view of each table that a data folder holds, and return their names."""
+    present = set(Folder(spark, str(data_dir)).names())
+    tables = [table for table in TABLES if f"{table}.parquet" in present]
+    for table in tables:
+        read_table(spark, data_dir, table).createOrReplaceTempView(table)
+    return tables
+
+
 def as_declared(rows: DataFrame, table: str) -> DataFrame:
     """Rows from any source, cast to a table's declared columns."""
     return rows.select([F.col(name).cast(data_type) for name, data_type in TABLES[table].items()])
@@ -44,8 +54,11 @@ def check_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> N
     """Raise one :class:`SchemaError` listing every way the tables differ from their declaration.
 
     A declared column that the files lack is read as all null, so jobs that run unattended call
-    this first rather than publish zeros. Extra columns are allowed.
+    this first rather than publish zeros. Extra columns are allowed. Tables in a catalog need no
+    check, as reading them fails on a missing column.
     """
+    if str(data_dir).startswith(_CATALOG):
+        return
     problems = []
     for table in tables:
         try:

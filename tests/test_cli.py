@@ -11,6 +11,17 @@ def test_every_analysis_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == sorted(analyses())
 
 
+def test_an_analysis_is_described_with_its_defaults(capsys):
+    main(["describe", "winback_candidates"])
+    text = capsys.readouterr().out
+    assert text.startswith("The most valuable payers") and "--set per_language=100" in text
+
+
+def test_sql_sees_the_tables_of_a_folder(spark, odd_dir, capsys):
+    main(["sql", "SELECT count(*) AS n FROM facebook_campaign", "--input", odd_dir])
+    assert "|8  |" in capsys.readouterr().out
+
+
 def test_a_result_is_shown_without_an_output_folder(spark, odd_dir, capsys):
     main(["run", "platform_comparison", "--input", odd_dir])
     assert "|google" in capsys.readouterr().out

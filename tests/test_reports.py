@@ -138,6 +138,17 @@ def test_a_range_of_dates_is_read_from_the_unified_table(spark, odd_dir, tmp_pat
     assert_rows(read_unified_ads(spark, str(tmp_path), first, last), expected)
 
 
+@pytest.mark.parametrize("report", suite.REPORTS)
+def test_a_renamed_column_stops_a_report_instead_of_reading_as_null(spark, tmp_path, report):
+    folder = write_tables(tmp_path / "in")
+    path = f"{folder}/{suite.REPORTS[report][0]}.parquet"
+    table = pq.read_table(path)
+    pq.write_table(table.rename_columns({table.column_names[3]: "renamed"}), path)
+    with pytest.raises(SchemaError, match="but is missing"):
+        report(spark, folder, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_suite_checks_every_input_before_writing(spark, tmp_path):
     folder = write_tables(tmp_path / "in")
     pq.write_table(pa.table({"campaign_id": ["7"]}), f"{folder}/facebook_campaign.parquet")

@@ -80,6 +80,24 @@ def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path, max_change_s
         assert len(latest_commit(spark, str(tmp_path)).writes()) <= max_change_sets + 1
 
 
+def test_the_base_rows_are_rewritten_only_once_the_changes_outgrow_them(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, amount long", ["id"], max_change_sets=2)
+    table.upsert(spark.range(20_000).selectExpr("id", "xxhash64(id) AS amount"))
+    [base] = latest_commit(spark, str(tmp_path)).writes()
+    for number in range(6):
+        rows = spark.range(number, number + 3).selectExpr("id", f"{number} AS amount")
+        table.upsert(rows.selectExpr("*", "id = 1 AS is_removed"))
+    writes = latest_commit(spark, str(tmp_path)).writes()
+    assert writes[0] == base and len(writes) <= 3
+    expected = [(key, min(key, 5)) for key in range(8) if key != 1]
+    assert_rows(table.matching(spark.range(8)), expected)
+
+    for _ in range(2):
+        table.upsert(spark.range(30_000).selectExpr("id", "xxhash64(id, 1) AS amount"))
+    assert base not in latest_commit(spark, str(tmp_path)).writes()
+    assert table.read().where("amount = xxhash64(id, 1)").count() == table.read().count() == 30_000
+
+
 def test_amounts_are_added_to_those_of_the_same_key(spark, tmp_path):
     table = keyed(spark, tmp_path)
     table.upsert(spark.createDataFrame([("a", 1, 1), (None, None, 2), ("c", 9, 3)], SCHEMA))
