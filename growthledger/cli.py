@@ -5,6 +5,7 @@ import inspect
 import json
 import shlex
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "extract":
         properties = json.loads(options.properties.read_text()) if options.properties else {}
         database = Database(options.url, options.schema, properties)
-        print(extract_snapshot(build_session(options.master), database, options.output))
+        spark = build_session(options.master)
+        print(extract_snapshot(spark, database, options.output, loaded_after=options.loaded_after))
     else:
         _run_command(parser, options)
 
@@ -102,6 +104,9 @@ def _parser() -> argparse.ArgumentParser:
     extractor.add_argument("--schema", help="the database schema that holds the tables")
     extractor.add_argument("--properties", type=Path, help="a JSON file with user and password")
     extractor.add_argument("--output", required=True, help="where snapshots are kept")
+    extractor.add_argument(
+        "--loaded-after", type=datetime.fromisoformat, help="copy only the loads after this time"
+    )
     for command in (runner, querier):
         command.add_argument("--input", required=True, help="the folder of input tables")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")

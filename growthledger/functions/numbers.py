@@ -95,7 +95,7 @@ def fall(current: ColumnOrName, previous: ColumnOrName) -> Column:
 
 def band(value: ColumnOrName, width: int) -> Column:
     """The lower end of the value's band: with a width of 10, 37 gives 30 and -1 gives -10."""
-    return (F.floor(as_column(value) / width) * width).cast("int")
+    return (F.floor(as_column(value) / width) * width).try_cast("int")
 
 
 def _to_two_places(numerator: Column, denominator: Column, scale: int) -> Column:

@@ -32,10 +32,11 @@ def correlations(
         # Like any aggregate without groups, this has a result even if there are no rows.
         blanks = df.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair")
         paired = paired.unionByName(blanks, allowMissingColumns=True)
-    r = "covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y))"
+    scale = "stddev_pop(x) * stddev_pop(y)"
+    r = f"greatest(least(covar_pop(x, y) / ({scale}), 1), -1)"
     measured = paired.groupBy(*by, "pair").agg(
         F.expr("count(x) AS n"),
-        F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), greatest(least({r}, 1), -1), NULL) AS r"),
+        F.expr(f"IF(min(x) < max(x) AND min(y) < max(y) AND {scale} > 0, {r}, NULL) AS r"),
     )
     first_names, second_names = (F.lit(list(names)) for names in zip(*pairs))
     return measured.select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from growthledger.functions.dates import months_apart
 from growthledger.functions.numbers import money_total, percent_change, ratio
 from growthledger.operators.frequencies import medians
-from growthledger.operators.groups import at_levels, attach
+from growthledger.operators.groups import at_levels, attach, attach_evenly
 from growthledger.operators.ordering import running_totals, top_k
 from growthledger.plans.revenue.payments import (
     AMOUNT,
@@ -47,10 +47,11 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     ties = payers.groupBy("ltv").agg(F.count("*").alias("users"), F.sum("ltv").alias("revenue"))
     standings = running_totals(ties, ["ltv"], ["users", "revenue"], descending=True).select(
         "ltv",
+        "users",
         F.expr("running_users - users + 1 AS value_rank"),
         ratio("running_revenue", "total_revenue").alias("cumulative_share"),
     )
-    return attach(payers, standings, ["ltv"])
+    return attach_evenly(payers, materialize(standings), ["ltv"], "users").drop("users")
 
 
 def lifetime_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,7 @@ def test_finite_and_band(evaluate):
     values = [(math.nan,), (math.inf,), (-math.inf,), (1.5,)]
     assert evaluate(numbers.finite("x"), "x double", values) == [None, None, None, 1.5]
     assert evaluate(numbers.band("x", 10), "x int", [(-1,), (0,), (39,)]) == [-10, 0, 30]
+    assert evaluate(numbers.band("x", 10), "x int", [(-(2**31),)]) == [None]
 
 
 def test_only_real_dates_in_the_exact_format_are_read(evaluate):

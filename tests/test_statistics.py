@@ -49,6 +49,13 @@ def test_line_and_correlation(points):
     assert_rows(correlation.correlations(points, [("x", "y")]), [("x", "y", 8, r)])
 
 
+@pytest.mark.parametrize("unit", [1e-120, 1e120])
+def test_a_correlation_does_not_depend_on_the_unit(points, unit):
+    scaled = points.select((points.x * unit).alias("x"), (points.y * unit).alias("y"))
+    found = correlation.correlations(scaled, [("x", "y")])
+    assert_rows(found, [("x", "y", 8, np.corrcoef(X, Y)[0, 1])])
+
+
 @pytest.mark.parametrize("max_rows", [20, 1000])
 def test_quantiles_are_exact_whatever_the_scale_of_the_values(spark, max_rows):
     rng = np.random.default_rng(0)
