@@ -7,7 +7,7 @@ from growthledger.functions.numbers import money_total
 from growthledger.plans.revenue.payments import monthly_revenue, payer_history, usable_payments
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.loads import Batch, pending_loads
-from growthledger.sources.scratch import cached, output_or_scratch
+from growthledger.sources.scratch import materialize, output_or_scratch
 from growthledger.sources.tables import check_tables, read_table
 
 _SCHEMA = """user_id bigint, year_month date, mrr decimal(18,2), payments bigint,
@@ -40,25 +40,25 @@ def merge_payments(table: KeyedTable, batch: Batch) -> None:
     if table.has_applied(batch.loaded_through):
         return
     payments = usable_payments(batch.rows.where(batch.dates))
-    with cached(monthly_revenue(payments, "user_id")) as arrived:
-        stored = table.matching(arrived.select("user_id")).select(arrived.columns)
-        together = stored.withColumn("touched", F.lit(False)).unionByName(
-            arrived.withColumn("touched", F.lit(True))
-        )
-        # With two rows per month at most, a user's rows can share one shuffle for sum and window.
-        merged = (
-            together.repartition("user_id")
-            .groupBy("user_id", "year_month")
-            .agg(
-                money_total("mrr").alias("mrr"),
-                F.sum("payments").alias("payments"),
-                F.max("touched").alias("touched"),
-                F.min("touched").alias("is_new"),
-            )
+    arrived = materialize(monthly_revenue(payments, "user_id"))
+    stored = table.matching(arrived.select("user_id")).select(arrived.columns)
+    together = stored.withColumn("touched", F.lit(False)).unionByName(
+        arrived.withColumn("touched", F.lit(True))
+    )
+    # With two rows per month at most, a user's rows can share one shuffle for sum and window.
+    merged = (
+        together.repartition("user_id")
+        .groupBy("user_id", "year_month")
+        .agg(
+            money_total("mrr").alias("mrr"),
+            F.sum("payments").alias("payments"),
+            F.max("touched").alias("touched"),
+            F.min("touched").alias("is_new"),
         )
-        affected = F.max("touched").over(payer_history().rowsBetween(-1, 1))
-        linked = with_neighbours(merged).withColumn("affected", affected)
-        table.upsert(linked.where("affected"), batch.loaded_through)
+    )
+    affected = F.max("touched").over(payer_history().rowsBetween(-1, 1))
+    linked = with_neighbours(merged).withColumn("affected", affected)
+    table.upsert(linked.where("affected"), batch.loaded_through)
 
 
 def revenue_incremental_refresh(

@@ -1,7 +1,8 @@
 """Setting up a Spark session, and sharing it between jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,13 +38,29 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings during a block, and then leave them as they were."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where adaptive execution cannot choose for us.
 
     That is the configured number of shuffle partitions or, if none is configured, one per core.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(partitions or spark.sparkContext.defaultParallelism)
 
 
 def run_concurrently(

@@ -5,15 +5,14 @@ disk, in RocksDB or in their tables, and does not have to fit in memory.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from growthledger.session import task_count
+from growthledger.session import configured, task_count
 from growthledger.sources.filesystem import Folder
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.scratch import cached, output_or_scratch
@@ -27,6 +26,12 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stateful stream turns adaptive execution off, but merging its output is an ordinary batch job.
+# Without these, even a tiny batch would write a file for every shuffle partition.
+_MERGE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 _starting = Lock()
 
 
@@ -75,7 +80,8 @@ class StreamingJob(ABC):
             .foreachBatch(self._process)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _state_defaults(self.spark):
+        # A starting query copies the session's settings, so they are changed only for that moment.
+        with _starting, configured(self.spark, _unset_state_settings(self.spark)):
             return writer.start()
 
     def catch_up(self, data_dir: str, batches: int = 3) -> DataFrame:
@@ -87,7 +93,7 @@ class StreamingJob(ABC):
         return self.result()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.condense(batch)) as rows:
+        with configured(batch.sparkSession, _MERGE_SETTINGS), cached(self.condense(batch)) as rows:
             # Even a batch that the table has must be computed, as that is what updates the state.
             rows.count()
             if not self.table.has_applied(batch_id):
@@ -104,16 +110,7 @@ def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     return stream.withColumn("batch_time", F.now()).groupBy(*keys).agg(is_new, *aggregates)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings the session leaves open, while a starting query copies them."""
-    with _starting:
-        defaults = {**_STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": task_count(spark)}
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+def _unset_state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for the state settings that the session leaves open."""
+    defaults = {**_STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -99,8 +99,9 @@ class ClickToPurchase(StreamingJob):
         self.clicks.upsert(new_clicks)
         reopened = self.table.matching(_with_adjacent_slot(new_clicks, 1))
         purchases = (
-            reopened.selectExpr("slot", "user_id", "purchased_at AS ts")
-            .unionByName(batch.where("step = 'purchase'").drop("step"))
+            batch.where("step = 'purchase'")
+            .drop("step")
+            .unionByName(reopened.selectExpr("slot", "user_id", "purchased_at AS ts"))
             .distinct()
         )
         with cached(purchases):

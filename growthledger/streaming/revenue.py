@@ -74,6 +74,10 @@ class PayerStatus(StreamingJob):
             "size(filter(months, (month, back) -> add_months(month, back) = months[0])) run_months",
         )
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        # The batch comes in as many parts as the state has; its files should follow its size.
+        return batch.hint("rebalance", "user_id")
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)
 

@@ -1,9 +1,12 @@
 """Plan shapes that decide whether a job survives large, skewed data."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthledger import streaming
 from growthledger.catalog import equivalent_sql
 from growthledger.operators.frequencies import finite_values, quantiles
 from growthledger.operators.groups import attach, attach_evenly
@@ -101,6 +104,20 @@ def test_top_lists_are_trimmed_before_their_shuffle(large, sample_dir, analysis)
     assert any("WindowGroupLimit" in line and line.endswith("Partial") for line in lines)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        revenue.revenue_incremental_refresh,
+        streaming.stream_click_to_purchase,
+        streaming.stream_payer_status,
+    ],
+)
+def test_small_batches_do_not_write_a_file_per_shuffle_partition(large, odd_dir, tmp_path, job):
+    job(large, odd_dir, tmp_path)
+    files_per_folder = Counter(file.parent for file in tmp_path.rglob("part-*.parquet"))
+    assert max(files_per_folder.values()) <= 4
+
+
 def test_a_few_updates_do_not_make_readers_shuffle_a_keyed_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id long, amount long", ["id"])
     table.upsert(spark.range(1000).selectExpr("id", "1 AS amount"))
