@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,13 +14,19 @@ from growthledger import plans, streaming
 Analysis = Callable[..., DataFrame]
 
 
-def analyses() -> dict[str, Analysis]:
-    """Every analysis by name: what the packages under ``plans`` and ``streaming`` export."""
-    packages = [plans, streaming] + [
-        importlib.import_module(module.name)
-        for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+def subjects() -> dict[str, ModuleType]:
+    """The packages that export analyses, by subject."""
+    batch = {
+        module.name: importlib.import_module(f"{plans.__name__}.{module.name}")
+        for module in pkgutil.iter_modules(plans.__path__)
         if module.ispkg
-    ]
+    }
+    return {"suite": plans, "streaming": streaming, **batch}
+
+
+def analyses(subject: str | None = None) -> dict[str, Analysis]:
+    """Every analysis by name, or those of one of the :func:`subjects`."""
+    packages = [subjects()[subject]] if subject else subjects().values()
     return {name: getattr(package, name) for package in packages for name in package.__all__}
 
 

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import shlex
 from collections.abc import Sequence
 from datetime import datetime
@@ -10,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthledger.catalog import Analysis, analyses
+from growthledger.catalog import Analysis, analyses, subjects
 from growthledger.session import build_session
 from growthledger.sources.database import Database, extract_snapshot
 from growthledger.sources.published import publish
@@ -21,8 +22,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments and carry out the command that they name."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("growthledger").setLevel(logging.INFO)
     if options.command == "list":
-        for name, analysis in sorted(analyses().items()):
+        for name, analysis in sorted(analyses(options.subject).items()):
             print(f"{name:32}{inspect.getdoc(analysis).splitlines()[0]}")
     elif options.command == "describe":
         analysis = _find(parser, options.analysis)
@@ -82,7 +85,8 @@ def run(
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="growthledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the analyses")
+    lister = commands.add_parser("list", help="list the analyses, or those of one subject")
+    lister.add_argument("subject", nargs="?", choices=sorted(subjects()))
     describer = commands.add_parser("describe", help="explain an analysis and its parameters")
     describer.add_argument("analysis")
     runner = commands.add_parser("run", help="run an analysis")

@@ -27,6 +27,13 @@ _FISHER_TIE_TOLERANCE = 1e-7
 _FISHER_TABLES_PER_BLOCK = 10_000
 
 
+def sides(arms: Sequence[str]) -> dict[str, str]:
+    """The labels of the control and the change, under the names ``a`` and ``b``."""
+    if isinstance(arms, str) or len(arms) != 2 or arms[0] == arms[1]:
+        raise ValueError(f"arms must be two different labels, not {arms!r}")
+    return dict(zip("ab", arms))
+
+
 def is_significant(p_value: ColumnOrName, alpha: float = ALPHA, places: int = 12) -> Column:
     """Whether to reject the null hypothesis: strictly below ``alpha``; null without a p-value.
 
@@ -48,12 +55,13 @@ def t_test(
 
     Returns ``n_a``, ``n_b``, ``mean_a``, ``mean_b``, ``t``, ``dof`` and ``p_value`` per group.
     """
-    sides = [
-        F.when(F.col(arm) == label, finite(value)).alias(side) for side, label in zip("ab", arms)
+    values = [
+        F.when(F.col(arm) == label, finite(value)).alias(side)
+        for side, label in sides(arms).items()
     ]
     # Merging partial variances leaves a trace of rounding, so constant arms are told by range.
     squares = " + ".join(f"IF(min({s}) = max({s}), 0, var_pop({s}) * count({s}))" for s in "ab")
-    per_group = df.select(*by, *sides).groupBy(*by)
+    per_group = df.select(*by, *values).groupBy(*by)
     return _pooled_t(
         per_group.agg(
             *(F.count(side).alias(f"n_{side}") for side in "ab"),
@@ -164,7 +172,7 @@ def two_by_two(
     """
     counts = [
         total("observed", (F.col(arm) == label) & (F.col(outcome) == result)).alias(f"{s}{result}")
-        for s, label in zip("ab", arms)
+        for s, label in sides(arms).items()
         for result in (0, 1)
     ]
     compared = cells.where(F.col(arm).isin(*arms) & F.col(outcome).isin(0, 1))

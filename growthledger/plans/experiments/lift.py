@@ -9,7 +9,7 @@ from growthledger.functions.dates import WEEK, whole_periods
 from growthledger.functions.numbers import ratio, total
 from growthledger.operators.adjustment import adjusted_effect
 from growthledger.operators.groups import at_levels, attach, attach_evenly
-from growthledger.operators.hypothesis import CELLS
+from growthledger.operators.hypothesis import CELLS, sides
 from growthledger.plans.experiments.observations import (
     ARMS,
     EXPERIMENT,
@@ -26,13 +26,13 @@ from growthledger.sources.scratch import materialize
 def lift(observations: DataFrame, arms: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Both arms' users and rates per group, and the change's lift in points and in percent."""
     summary = conversion_summary(in_arms(observations, arms), [*by, "test_group"])
-    in_arm = {side: F.col("test_group") == label for side, label in zip("ab", arms)}
+    in_arm = {side: F.col("test_group") == label for side, label in sides(arms).items()}
     rate = F.col("conversion_rate")
-    sides = summary.groupBy(*by).agg(
+    both = summary.groupBy(*by).agg(
         *(total("users", rows).alias(f"users_{side}") for side, rows in in_arm.items()),
         *(F.max(F.when(rows, rate)).alias(f"rate_{side}") for side, rows in in_arm.items()),
     )
-    points = sides.selectExpr("*", "100 * (rate_b - rate_a) AS lift_points")
+    points = both.selectExpr("*", "100 * (rate_b - rate_a) AS lift_points")
     return points.withColumn("lift_percent", ratio("lift_points", "rate_a"))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthledger.operators.hypothesis import cell_counts, two_by_two
+from growthledger.operators.hypothesis import cell_counts, sides, two_by_two
 from growthledger.sources.tables import read_table
 
 TABLE = "ab_test_data"
@@ -31,7 +31,7 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_arms(rows: DataFrame, arms: Sequence[str] = ARMS) -> DataFrame:
     """The rows of the two arms that are being compared."""
-    return rows.where(F.col("test_group").isin(*arms))
+    return rows.where(F.col("test_group").isin(*sides(arms).values()))
 
 
 def comparable(rows: DataFrame, arms: Sequence[str] = ARMS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from growthledger.functions.dates import elapsed_days
 from growthledger.functions.numbers import ratio, total
 from growthledger.functions.text import percent_text
+from growthledger.operators.hypothesis import sides
 from growthledger.plans.experiments.observations import ARM, ARMS, EXPERIMENT, read_observations
 
 # The chi-square value that one degree of freedom exceeds with a probability of 0.05.
@@ -111,7 +112,7 @@ def experiment_integrity_audit(
         F.count_if(known & (first != last)).alias("crossover_users"),
         *(
             F.count_if(known & (first == label) & (last == label)).alias(f"users_{side}")
-            for side, label in zip("ab", arms)
+            for side, label in sides(arms).items()
         ),
     )
     return experiments.selectExpr(

@@ -1,6 +1,6 @@
 """Models of single payers: who will stop, what each will pay, and which are alike."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthledger.functions.dates import months_apart
@@ -62,74 +62,73 @@ _SNAPSHOT_LAGS = (0, 3, 6, 9)
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, backtest: bool = True
 ) -> DataFrame:
-    """The chance that each payer of the month before the closing month does not pay in it.
+    """The chance that each payer of a month does not pay in the next, to aim retention offers.
 
-    A logistic regression learns from all earlier payer-months whether a payment followed. It never
-    sees the closing month, so its quality there, published as ``churn_quality``, is held out.
+    A logistic regression learns from all earlier payer-months whether a payment followed. As a
+    ``backtest`` it never sees the closing month: it scores the payers of the month before, and
+    publishes how well it did as ``churn_quality``. Otherwise it scores the closing month's payers,
+    for whom ``churned`` is still null.
     """
-    payments, profiles = read_payments(spark, data_dir), read_profiles(spark, data_dir)
-    history = payer_history()
-    payer_months = with_run_length(monthly_revenue(payments, "user_id"), "year_month", ["user_id"])
-    next_paid = F.lead("year_month").over(history)
-    described = payer_months.withColumns(
-        {
-            "paid_months": F.row_number().over(history),
-            "payments_so_far": F.sum("payments").over(history),
-            "tenure": months_apart(F.first("year_month").over(history), "year_month"),
-            "churned": ~next_paid.eqNullSafe(F.add_months("year_month", 1)),
-            "months_left": months_apart("year_month", closing_month(payments)),
-        }
-    )
+    profiles = read_profiles(spark, data_dir)
     features = {name: F.expr(sql) for name, sql in _CHURN_FEATURES.items()}
     features |= _language_flags(profiles)
+    months_left, scored_month = F.col("months_left"), 1 if backtest else 0
     examples = materialize(
-        described.where("months_left > 0")
+        _described_payer_months(read_payments(spark, data_dir))
+        .where(months_left >= scored_month)
         .join(profiles, "user_id", "left")
-        .withColumns(features)
-        .select("user_id", "months_left", "churned", *features)
-    )
-    probability = fit_glm(examples.where("months_left > 1"), list(features), "churned", "binomial")
-    scores = examples.where("months_left = 1").select(
+    ).withColumns(features)
+
+    training = examples.where(months_left > scored_month)
+    probability = fit_glm(training, list(features), "churned", "binomial")
+    scores = examples.where(months_left == scored_month).select(
         "user_id", "churned", probability.alias("churn_probability")
     )
     output_dir = output_or_scratch(spark, output_dir)
     scores = publish(scores, f"{output_dir}/churn_prediction")
-    quality = classification_quality(scores, "churned", "churn_probability")
-    publish(quality, f"{output_dir}/churn_quality")
+    if backtest:
+        quality = classification_quality(scores, "churned", "churn_probability")
+        publish(quality, f"{output_dir}/churn_quality")
     return scores
 
 
 def future_value_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizon: int = 6,
+    backtest: bool = True,
 ) -> DataFrame:
-    """Predict what each earlier payer pays in the last ``horizon`` months of the data.
+    """Predict what each payer pays over ``horizon`` months, as a forward-looking lifetime value.
 
-    A Poisson regression learns from snapshots whose own horizons end before those months, so the
-    figures published as ``future_value_quality`` are held out.
+    A Poisson regression learns from snapshots whose own horizons end before those months. As a
+    ``backtest`` they are the last months of the data, and how well it did is published as
+    ``future_value_quality``. Otherwise they are the months to come, and ``actual_value`` is null.
     """
-    payments = read_payments(spark, data_dir)
-    cutoffs = [horizon, *(2 * horizon + lag for lag in _SNAPSHOT_LAGS)]
-    features = {name: F.expr(sql) for name, sql in _VALUE_FEATURES.items()}
-    examples = materialize(
-        _value_snapshots(payments, cutoffs, horizon)
-        .join(read_profiles(spark, data_dir), "user_id", "left")
-        .withColumns(features)
-        .select("user_id", "cutoff", "paid_months", "past_value", "actual_value", *features)
+    cutoff = horizon if backtest else 0
+    cutoffs = [cutoff, *(cutoff + horizon + lag for lag in _SNAPSHOT_LAGS)]
+    snapshots = _value_snapshots(read_payments(spark, data_dir), cutoffs, horizon)
+    profiled = materialize(snapshots.join(read_profiles(spark, data_dir), "user_id", "left"))
+    examples = profiled.withColumns({name: F.expr(sql) for name, sql in _VALUE_FEATURES.items()})
+
+    training = examples.where(f"cutoff > {cutoff}").withColumn(
+        "spend", F.expr("greatest(actual_value, 0)")
     )
-    training = examples.where(f"cutoff > {horizon}").withColumn(
-        "target", F.expr("greatest(actual_value, 0)")
-    )
-    prediction = fit_glm(training, list(features), "target", "poisson", _USUAL_SPEND)
-    scores = examples.where(f"cutoff = {horizon}").select(
-        "user_id", "past_value", "actual_value", prediction.alias("predicted_value")
+    prediction = fit_glm(training, list(_VALUE_FEATURES), "spend", "poisson", _USUAL_SPEND)
+    scores = examples.where(f"cutoff = {cutoff}").select(
+        "user_id",
+        "past_value",
+        F.expr("IF(cutoff > 0, actual_value, NULL) AS actual_value"),
+        prediction.alias("predicted_value"),
     )
     output_dir = output_or_scratch(spark, output_dir)
     scores = publish(scores, f"{output_dir}/future_value_prediction")
-    errors = prediction_errors(scores, "actual_value", "predicted_value")
-    top_fifth = top_share(scores, "actual_value", "predicted_value", 0.2)
-    publish(attach(errors, top_fifth, by=[]), f"{output_dir}/future_value_quality")
+    if backtest:
+        errors = prediction_errors(scores, "actual_value", "predicted_value")
+        top_fifth = top_share(scores, "actual_value", "predicted_value", 0.2)
+        publish(attach(errors, top_fifth, by=[]), f"{output_dir}/future_value_quality")
     return scores
 
 
@@ -162,7 +161,28 @@ def payer_clusters(
     return clustered.drop(*axes)
 
 
+def _described_payer_months(payments: DataFrame) -> DataFrame:
+    """Each payer's months, with their history up to then and whether they ``churned`` after it."""
+    history = payer_history()
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    months = with_run_length(monthly_revenue(payments, "user_id"), "year_month", ["user_id"])
+    described = months.withColumns(
+        {
+            "paid_months": F.row_number().over(history),
+            "payments_so_far": F.sum("payments").over(so_far),
+            "tenure": months_apart(F.first("year_month").over(so_far), "year_month"),
+            "next_month": F.lead("year_month").over(history),
+            "months_left": months_apart("year_month", closing_month(payments)),
+        }
+    )
+    return described.selectExpr(
+        "* EXCEPT (next_month)",
+        "IF(months_left > 0, NOT next_month <=> add_months(year_month, 1), NULL) AS churned",
+    )
+
+
 def _language_flags(profiles: DataFrame) -> dict[str, Column]:
+    """A 0/1 feature for each of the commonest languages, whatever its case and padding."""
     language = F.lower(F.trim("language"))
     counts = profiles.groupBy(language.alias("code")).count()
     commonest = counts.orderBy(F.desc("count"), "code").take(_OWN_COEFFICIENT_LANGUAGES)

@@ -1,5 +1,6 @@
 """Refreshing all six standing reports from one entry point."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ REPORTS = {
     survey_report: ("survey_results_public", "survey_results_schema"),
 }
 
+_log = logging.getLogger(__name__)
+
 
 def report_suite_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
@@ -45,6 +48,8 @@ def report_suite_refresh(
         if force or recorded_progress(spark, location) != inputs:
             report(spark, data_dir, output_dir)
             record_progress(spark, location, inputs)
+        else:
+            _log.info("Skipped %s, as its inputs have not changed", report.__name__)
         table = read_published(spark, location)
         return table.select(
             F.lit(report.__name__).alias("report"),

@@ -7,6 +7,7 @@ writer at a time. Nothing is deleted here; :func:`superseded_folders` says what
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
@@ -27,6 +28,8 @@ _DATA_PREFIX = "data-"
 
 Progress = int | str | None
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -158,6 +161,8 @@ def next_version(commit: Commit | None) -> int:
 def write_commit(spark: SparkSession, location: str, commit: Commit) -> None:
     """Make a version current. Fails if another writer has taken its number."""
     _commits(spark, location).create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
+    note = "" if commit.progress is None else f", through {commit.progress}"
+    _log.info("Published version %d of %s%s", commit.version, location, note)
 
 
 def latest_commit(spark: SparkSession, location: str) -> Commit | None:

@@ -8,7 +8,13 @@ from growthledger.session import task_count
 from growthledger.sources.filesystem import Folder
 from growthledger.sources.published import Commit, latest_commit, new_folder_name, write_commit
 from growthledger.sources.schemas import schema_ddl
-from growthledger.sources.tables import fingerprint, read_table, table_files, table_path
+from growthledger.sources.tables import (
+    check_tables,
+    fingerprint,
+    read_table,
+    table_files,
+    table_path,
+)
 
 # A long backlog is worked off in batches of at most this many files, so that a stop loses little.
 _MAX_FILES_PER_BATCH = 10_000
@@ -33,6 +39,8 @@ def stream_table(
     if Folder(spark, str(data_dir)).holds_file(f"{table}.parquet"):
         data_dir = _cut_into_parts(spark, data_dir, table, f"{parts_dir}/{table}", batches)
     files = table_files(spark, data_dir, [table]).count()
+    if files:
+        check_tables(spark, data_dir, [table])
     return read_stream(spark, table_path(data_dir, table), table, batch_size(files, batches))
 
 
@@ -51,6 +59,7 @@ def _cut_into_parts(
     source = fingerprint(spark, data_dir, [table])
     commit = latest_commit(spark, location)
     if commit is None:
+        check_tables(spark, data_dir, [table])
         rows = read_table(spark, data_dir, table)
         commit = Commit(1, [new_folder_name()], rows.schema.jsonValue(), progress=source)
         per_batch = math.ceil(rows.count() / batches)

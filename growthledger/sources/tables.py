@@ -6,11 +6,13 @@ Jobs that follow the arrival of files need a real folder.
 """
 
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthledger.session import run_concurrently
 from growthledger.sources.filesystem import Folder
 from growthledger.sources.schemas import TABLES, schema_ddl
 
@@ -54,24 +56,24 @@ def check_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> N
     """Raise one :class:`SchemaError` listing every way the tables differ from their declaration.
 
     A declared column that the files lack is read as all null, so jobs that run unattended call
-    this first rather than publish zeros. Extra columns are allowed. Tables in a catalog need no
-    check, as reading them fails on a missing column.
+    this first rather than publish zeros. It reads one file's footer per table, and allows extra
+    columns. Tables in a catalog need no check, as reading them fails on a missing column.
     """
-    if str(data_dir).startswith(_CATALOG):
-        return
-    problems = []
-    for table in tables:
+
+    def differences(table: str) -> list[str]:
         try:
             found = dict(spark.read.parquet(table_path(data_dir, table)).dtypes)
         except AnalysisException as error:
-            problems.append(f"{table} cannot be read ({error.getCondition()})")
-            continue
-        problems += [
+            return [f"{table} cannot be read ({error.getCondition()})"]
+        return [
             f"{table}.{column} should be {declared} but is {found.get(column, 'missing')}"
             for column, declared in TABLES[table].items()
             if found.get(column) != declared
         ]
-    if problems:
+
+    if str(data_dir).startswith(_CATALOG):
+        return
+    if problems := list(chain.from_iterable(run_concurrently(spark, differences, tables))):
         raise SchemaError("; ".join(problems))
 
 

@@ -17,7 +17,6 @@ from growthledger.sources.filesystem import Folder
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.scratch import cached, output_or_scratch
 from growthledger.sources.streams import stream_table
-from growthledger.sources.tables import check_tables
 
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -86,7 +85,6 @@ class StreamingJob(ABC):
 
     def catch_up(self, data_dir: str, batches: int = 3) -> DataFrame:
         """Process what a data folder holds that the job has not seen, and return the result."""
-        check_tables(self.spark, data_dir, self.inputs)
         parts = f"{self.location}/_parts"
         streams = [stream_table(self.spark, data_dir, name, parts, batches) for name in self.inputs]
         self.start(*streams).awaitTermination()

@@ -11,6 +11,12 @@ def test_every_analysis_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == sorted(analyses())
 
 
+def test_one_subject_can_be_listed(capsys):
+    main(["list", "streaming"])
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == 6 and all(line.startswith("stream_") for line in lines)
+
+
 def test_an_analysis_is_described_with_its_defaults(capsys):
     main(["describe", "winback_candidates"])
     text = capsys.readouterr().out
@@ -32,9 +38,10 @@ def test_a_result_is_published_with_its_parameters_applied(spark, odd_dir, tmp_p
     assert read_published(spark, f"{tmp_path}/top_earners").count() == 2
 
 
-def test_a_job_that_writes_gets_the_output_folder(spark, odd_dir, tmp_path):
+def test_a_job_that_writes_gets_the_output_folder(spark, odd_dir, tmp_path, caplog):
     main(["run", "revenue_report", "--input", odd_dir, "--output", str(tmp_path)])
     assert [entry.name for entry in tmp_path.iterdir()] == ["revenue_report"]
+    assert f"Published version 1 of {tmp_path}/revenue_report" in caplog.messages
 
 
 @pytest.mark.parametrize("arguments", [["no_such_thing"], ["top_earners", "--set", "year=1"]])

@@ -68,6 +68,25 @@ def test_future_value_finds_the_best_payers_without_seeing_the_horizon(spark, sa
     assert_rows(blind.drop("actual_value"), rows_of(scores.drop("actual_value")))
 
 
+@pytest.mark.parametrize(
+    ("model", "outcome", "since"),
+    [
+        (revenue.churn_prediction, "churned", date(2022, 12, 1)),
+        (revenue.future_value_prediction, "actual_value", date(2022, 7, 1)),
+    ],
+)
+def test_a_backtest_gives_the_scores_of_a_live_run_at_the_time(
+    spark, sample_dir, tmp_path, model, outcome, since
+):
+    payments = read_rows(sample_dir, "games_payments")
+    past = [row for row in payments if row["payment_date"] and row["payment_date"] < since]
+    users = read_rows(sample_dir, "games_paid_users")
+    back_then = write_tables(tmp_path, games_payments=past, games_paid_users=users)
+    live = model(spark, back_then, backtest=False)
+    assert_rows(live.select(outcome).distinct(), [(None,)])
+    assert_rows(live.drop(outcome), rows_of(model(spark, sample_dir).drop(outcome)))
+
+
 def test_a_huge_shared_account_does_not_derail_future_value(spark, sample_dir, tmp_path):
     months = [date(year, month, 1) for year in (2020, 2021, 2022) for month in range(1, 13)]
     payments = read_rows(sample_dir, "games_payments") + [(0, "g", m, "9000000.00") for m in months]

@@ -85,6 +85,13 @@ def test_the_exploration_takes_a_year_and_counts_unreadable_dates(spark, tmp_pat
     assert_rows(correlates, [("total_spend", 1.0, "total_clicks", -(0.75**0.5))])
 
 
+@pytest.mark.parametrize("arms", ["ab", ["a"], ["a", "a"], ["a", "b", "c"]])
+def test_anything_but_two_different_arms_is_refused(spark, odd_dir, tmp_path, arms):
+    with pytest.raises(ValueError, match="two different labels"):
+        experiments.experiment_report(spark, odd_dir, tmp_path / "out", arms=arms)
+    assert not (tmp_path / "out").exists()
+
+
 def test_agreement_counts_the_verdicts_of_the_report(spark, odd_dir):
     votes = f"""SELECT experiment_id, count(significant) AS tests,
                        count(*) FILTER (significant) AS significant_tests,

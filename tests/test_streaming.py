@@ -60,6 +60,11 @@ def test_a_backlog_takes_the_wanted_batches_and_no_huge_one():
     assert batch_size(7, 1) == 7 and batch_size(800_000, 3) == 10_000
 
 
+def test_a_folder_that_has_received_nothing_yet_gives_no_rows(spark, tmp_path):
+    (tmp_path / "games_payments.parquet").mkdir()
+    assert_rows(streaming.stream_monthly_revenue(spark, str(tmp_path)), [])
+
+
 def test_a_single_file_that_is_rewritten_is_not_silently_ignored(spark, tmp_path):
     folder = write_tables(tmp_path / "in", funnel_events=actions(("10:00", "view")))
     streaming.stream_visit_sessions(spark, folder, tmp_path)
