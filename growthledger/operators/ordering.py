@@ -84,6 +84,11 @@ def with_rank(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return attach(df, ranks, order)
 
 
+def sort_evenly(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows of which very many may be equal; ``orderBy`` would give all those to one task."""
+    return df.withColumn("_task", F.spark_partition_id()).orderBy(*order, "_task").drop("_task")
+
+
 def top_k(
     df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:

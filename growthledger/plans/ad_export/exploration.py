@@ -7,6 +7,7 @@ from growthledger.functions.dates import parse_date
 from growthledger.operators.correlation import correlation_matrix, extreme_correlates
 from growthledger.operators.distributions import box_summary, histogram
 from growthledger.operators.frequencies import finite_values
+from growthledger.operators.ordering import sort_evenly
 from growthledger.operators.profiling import profile
 from growthledger.operators.regression import linear_fit_band
 from growthledger.plans.ad_export.export import (
@@ -77,7 +78,7 @@ def export_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) ->
 def export_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows in order of date, then campaign; unreadable dates and missing names come last."""
     rows = read_export(spark, data_dir).withColumn("ad_date", parse_date("ad_date"))
-    return rows.orderBy(*map(F.asc_nulls_last, rows.columns))
+    return sort_evenly(rows, [F.asc_nulls_last(column) for column in rows.columns])
 
 
 def export_measures(spark: SparkSession, data_dir: str) -> DataFrame:

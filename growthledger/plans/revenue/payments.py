@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from growthledger.functions.dates import month_start, months_apart
+from growthledger.functions.dates import month_from_number, month_number, month_start
 from growthledger.functions.numbers import band, money_total
 from growthledger.sources.tables import read_table
 
@@ -65,13 +65,22 @@ def payer_history() -> WindowSpec:
 
 
 def payer_lifetimes(payments: DataFrame) -> DataFrame:
-    """Each payer's first and last month, the months spanned and paid in, and their ``ltv``."""
-    first, last = F.min("year_month"), F.max("year_month")
-    per_user = monthly_revenue(payments, "user_id").groupBy("user_id")
-    return per_user.agg(
-        first.alias("first_month"),
-        last.alias("last_month"),
-        (months_apart(first, last) + 1).alias("lifetime_months"),
-        F.count("*").cast("int").alias("paid_months"),
-        money_total("mrr").alias("ltv"),
+    """Each payer's first and last month, the months spanned and paid in, and their ``ltv``.
+
+    Paid months are gathered as bits, 64 to a word, so a payer is shuffled as one or two rows and
+    not as a row per month.
+    """
+    numbered = payments.withColumn("month", month_number("payment_date"))
+    words = numbered.groupBy("user_id", F.shiftright("month", 6)).agg(
+        F.min("month").alias("first"),
+        F.max("month").alias("last"),
+        F.expr("bit_count(bit_or(shiftleft(1L, month & 63))) AS paid_months"),
+        money_total(AMOUNT).alias("paid"),
+    )
+    return words.groupBy("user_id").agg(
+        month_from_number(F.min("first")).alias("first_month"),
+        month_from_number(F.max("last")).alias("last_month"),
+        (F.max("last") - F.min("first") + 1).alias("lifetime_months"),
+        F.sum("paid_months").cast("int").alias("paid_months"),
+        money_total("paid").alias("ltv"),
     )

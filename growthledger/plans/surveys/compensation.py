@@ -14,7 +14,7 @@ from growthledger.operators.frequencies import (
     value_counts,
 )
 from growthledger.operators.groups import overall_and_each
-from growthledger.operators.ordering import top_k
+from growthledger.operators.ordering import sort_evenly, top_k
 from growthledger.operators.profiling import all_present
 from growthledger.plans.surveys.responses import (
     OPTION_SEPARATOR,
@@ -64,7 +64,7 @@ def top_earners(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame
 def pay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response's pay and education from the best paid down, with unknown pay last."""
     rows, order = _by_pay(read_responses(spark, data_dir))
-    return rows.orderBy(order)
+    return sort_evenly(rows, order)
 
 
 def pay_disclosure(spark: SparkSession, data_dir: str) -> DataFrame:

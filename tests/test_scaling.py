@@ -10,6 +10,7 @@ from growthledger import streaming
 from growthledger.catalog import equivalent_sql
 from growthledger.operators.frequencies import finite_values, quantiles
 from growthledger.operators.groups import attach, attach_evenly
+from growthledger.operators.ordering import sort_evenly
 from growthledger.plans import ad_export, advertising, ingest, journeys, revenue
 from growthledger.plans.advertising.platforms import with_booked_campaign
 from growthledger.sources.keyed import KeyedTable
@@ -34,6 +35,15 @@ def large(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def unadaptive(spark):
+    """A session that neither broadcasts, merges nor splits anything of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def skewed_rows(session) -> DataFrame:
     return session.range(120_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 0, id % 5000) AS campaign_id", "id AS adset_id", "xxhash64(id) AS spend"
@@ -48,11 +58,8 @@ def test_a_hot_group_is_split_when_its_figures_are_attached(large):
     assert "skew=true" in plan_of(regrouped)
 
 
-def test_hot_groups_stay_spread_out_without_adaptive_execution(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    rows = skewed_rows(session).selectExpr("nullif(campaign_id, 0) AS campaign_id")
+def test_hot_groups_stay_spread_out_without_adaptive_execution(unadaptive):
+    rows = skewed_rows(unadaptive).selectExpr("nullif(campaign_id, 0) AS campaign_id")
     sizes = rows.where("NOT campaign_id <=> 7").groupBy("campaign_id").agg(F.count("*").alias("n"))
     attached = attach_evenly(rows, materialize(sizes), ["campaign_id"], "n")
     expected = [(campaign, n, n) for campaign, n in rows_of(sizes)]
@@ -61,6 +68,13 @@ def test_hot_groups_stay_spread_out_without_adaptive_execution(spark):
     assert len(per_task) == 8 and max(per_task) < sum(per_task) / 4
 
 
+def test_equal_rows_are_sorted_by_several_tasks(unadaptive):
+    ordered = sort_evenly(skewed_rows(unadaptive).select("campaign_id"), ["campaign_id"])
+    campaigns, tasks = zip(*rows_of(ordered.withColumn("task", F.spark_partition_id())))
+    assert list(campaigns) == sorted(campaigns)
+    assert len({task for campaign, task in zip(campaigns, tasks) if campaign == 0}) > 1
+
+
 def test_close_values_are_not_sorted_in_one_slice(large):
     times = finite_values(large.range(50_001).selectExpr("1.7e9 + id / 100 AS seconds"), "seconds")
     middle = quantiles(times, {"median": 0.5}, max_rows=1000)

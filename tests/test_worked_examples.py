@@ -62,6 +62,13 @@ def test_every_month_of_the_bridge_follows_from_the_one_before(spark, sample_dir
         previous = month.mrr
 
 
+def test_a_lifetime_counts_each_paid_month_once_over_many_years(spark, tmp_path):
+    days = [date(2010 + month // 12, month % 12 + 1, day) for month in range(150) for day in (1, 9)]
+    payments = [(1, "g", day, "1.00") for day in days if day.month != 3]
+    payers = revenue.customer_lifetime_value(spark, write_tables(tmp_path, games_payments=payments))
+    assert_rows(payers, [(1, date(2010, 1, 1), date(2022, 6, 1), 150, 137, 274, 1, 1.0)])
+
+
 def test_the_trend_rounds_halves_up_and_survives_zero_and_negative_bases(spark, tmp_path):
     columns = ("ad_date", "spend", "impressions", "clicks", "value")
     months = [
