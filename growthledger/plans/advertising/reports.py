@@ -104,9 +104,9 @@ def monthly_campaign_trend(
 def unified_ads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every row of both platforms as one table, under its booked campaign's name.
 
-    The stored table is partitioned by an extra ``ad_month`` column and sorted by date within its
-    files, so :func:`read_unified_ads` can read a range of dates alone. The rows are not shuffled
-    for that: each task writes a file for every month that it holds.
+    The stored table is partitioned by an extra ``ad_month`` column, so :func:`read_unified_ads` can
+    read a range of dates alone. The rows are not shuffled for that: each task writes a file for
+    every month that it holds.
     """
     check_tables(spark, data_dir, AD_TABLES)
     facebook, adsets, campaigns = read_facebook_tables(spark, data_dir)
@@ -116,9 +116,8 @@ def unified_ads(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     named = attach_evenly(facebook, names, ids, "count")
     ads = stack_platforms(named, read_table(spark, data_dir, GOOGLE))
     dated = ads.select(*UNIFIED_COLUMNS, month_start("ad_date").alias("ad_month"))
-    arranged = dated.sortWithinPartitions("ad_month", "ad_date")
     location = f"{output_or_scratch(spark, output_dir)}/unified_ads"
-    return publish(arranged, location, partition_by=["ad_month"]).drop("ad_month")
+    return publish(dated, location, partition_by=["ad_month"]).drop("ad_month")
 
 
 def read_unified_ads(spark: SparkSession, output_dir: str, first: date, last: date) -> DataFrame:
