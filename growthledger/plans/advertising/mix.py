@@ -6,6 +6,7 @@ are associations: spend that merely follows demand more closely than the season
 """
 
 import sys
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -31,6 +32,8 @@ _HALF_LIVES = [1, 3, 7, 14, 28]
 _HELD_OUT_SHARE = 0.2
 _YEARLY_WAVES = 3
 _DAYS_PER_YEAR = 365.25
+_FIT_SCHEMA = """outcome string, half_life_days int, day int, held_out_error double,
+    component string, contribution double, standard_error double"""
 
 
 def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,9 @@ def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A month's contributions add up to its actual figure, and their changes to its actual change.
     ``held_out_error`` is the model's absolute error on the last fifth of the days, as a share of
-    the actual figures, when it learns from the others only.
+    the actual figures, when it learns from the others only. A platform's contribution comes with a
+    ``standard_error``, which takes the days' noise as independent; within two of them, it may be
+    chance.
     """
     days = _daily_series(read_payments(spark, data_dir), read_ads(spark, data_dir))
     return explain_outcomes(days)
@@ -49,21 +54,15 @@ def explain_outcomes(days: DataFrame) -> DataFrame:
     candidates = days.unpivot(["day", *_PLATFORMS], _OUTCOMES, "outcome", "actual").withColumn(
         "half_life_days", F.explode(F.lit(_HALF_LIVES))
     )
-    model = ["outcome", "half_life_days", "held_out_error"]
-    schema = "outcome string, half_life_days int, held_out_error double, day int, " + ", ".join(
-        f"{component} double" for component in _COMPONENTS
-    )
-    fits = candidates.groupBy("outcome", "half_life_days").applyInPandas(_decompose, schema)
-    monthly = fits.groupBy(*model, month_start(F.date_from_unix_date("day")).alias("year_month"))
-    monthly = monthly.agg(*(F.sum(component).alias(component) for component in _COMPONENTS))
+    fits = candidates.groupBy("outcome", "half_life_days").applyInPandas(_decompose, _FIT_SCHEMA)
     by_error = Window.partitionBy("outcome").orderBy("held_out_error", "half_life_days")
-    best = monthly.withColumn("place", F.rank().over(by_error)).where("place = 1")
-    parts = best.unpivot([*model, "year_month"], _COMPONENTS, "component", "contribution")
-    by_month = Window.partitionBy("outcome", "component").orderBy("year_month")
-    change = F.col("contribution") - F.lag("contribution").over(by_month)
-    return parts.select(
-        "outcome", "year_month", "component", "contribution", change.alias("change"), *model[1:]
+    best = fits.withColumn("place", F.rank().over(by_error)).where("place = 1")
+    month = month_start(F.date_from_unix_date("day")).alias("year_month")
+    parts = best.groupBy("outcome", month, "component", "half_life_days", "held_out_error").agg(
+        *(F.sum(name).alias(name) for name in ("contribution", "standard_error"))
     )
+    by_month = Window.partitionBy("outcome", "component").orderBy("year_month")
+    return parts.withColumn("change", F.col("contribution") - F.lag("contribution").over(by_month))
 
 
 def _daily_series(payments: DataFrame, ads: DataFrame) -> DataFrame:
@@ -98,18 +97,21 @@ def _decompose(series: pd.DataFrame) -> pd.DataFrame:
     effects = terms * _coefficients(terms, actual, is_media)
     parts = {name: effects[:, owners == name].sum(axis=1) for name in _COMPONENTS}
     parts["unexplained"] = actual - effects.sum(axis=1)
-    return series[["outcome", "half_life_days", "day"]].assign(held_out_error=error, **parts)
+    margins = {name: _margins(terms, owners == name, parts["unexplained"]) for name in _PLATFORMS}
+    days = series[["outcome", "half_life_days", "day"]].assign(held_out_error=error)
+    return pd.concat(
+        days.assign(component=name, contribution=part, standard_error=margins.get(name, np.nan))
+        for name, part in parts.items()
+    )
 
 
 def _terms(series: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The regression's columns, and the component that each belongs to."""
     years = np.arange(len(series)) / _DAYS_PER_YEAR
     terms = [("growth", np.ones(len(series))), ("growth", years)]
-    # A season can be told from growth only once it has repeated. It swells as the business grows.
-    if years[-1] >= 2:
-        for cycles, shape in product(range(1, _YEARLY_WAVES + 1), (np.sin, np.cos)):
-            wave = shape(2 * np.pi * cycles * years)
-            terms += [("season", wave), ("season", wave * years)]
+    for pattern in _calendar_patterns(series["day"].to_numpy(), years):
+        # A season swells as the business grows.
+        terms += [("season", pattern), ("season", pattern * years)]
     for platform in _PLATFORMS:
         lingering = series[platform].clip(lower=0).ewm(halflife=series["half_life_days"][0]).mean()
         # The square root makes each further dollar do less than the one before.
@@ -118,6 +120,34 @@ def _terms(series: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(columns), np.array(owners)
 
 
+def _calendar_patterns(days: np.ndarray, years: np.ndarray) -> Iterator[np.ndarray]:
+    """The rhythms of the week, the month and the year, each averaging about 0.
+
+    Budgets follow the same calendar as demand, so ads would get the credit for any rhythm that is
+    missing here. One can be told from growth only once it has repeated.
+    """
+    dates = days.astype("datetime64[D]")
+    months = dates.astype("datetime64[M]")
+    if years[-1] >= 0.25:
+        yield from ((days % 7 == weekday) - 1 / 7 for weekday in range(6))
+        from_mid_month = (dates - months).astype(int) / 29.5 - 0.5
+        yield from (from_mid_month, from_mid_month**2 - 1 / 12)
+    if years[-1] >= 2:
+        yield from ((months.astype(int) % 12 == month) - 1 / 12 for month in range(11))
+        for cycles, shape in product(range(1, _YEARLY_WAVES + 1), (np.sin, np.cos)):
+            yield shape(2 * np.pi * cycles * years)
+
+
+def _margins(terms: np.ndarray, is_own: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """The standard error of one term's effect on each day; NaN if the others already explain it."""
+    own, others = terms[:, is_own].ravel(), terms[:, ~is_own]
+    weights, _, rank, _ = np.linalg.lstsq(others, own, rcond=None)
+    variation, dof = np.square(own - others @ weights).sum(), len(own) - rank - 1
+    if variation < 1e-12 or dof < 1:
+        return own * np.nan
+    return own * np.sqrt(np.square(residuals).sum() / dof / variation)
+
+
 def _coefficients(terms: np.ndarray, actual: np.ndarray, is_media: np.ndarray) -> np.ndarray:
     """Least squares in which ads cannot lower the outcome: the best over subsets of platforms."""
     feasible = []

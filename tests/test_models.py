@@ -365,6 +365,20 @@ def test_the_mix_model_recovers_a_planted_ad_effect(spark):
     assert parts.held_out_error.max() < 0.01
 
 
+def test_ads_that_only_follow_the_calendar_get_no_credit(spark):
+    rng = np.random.default_rng(6)
+    day = np.arange(1096)
+    dates = pd.to_datetime(day, unit="D")
+    season = rng.uniform(0.6, 1.6, 12)[dates.month - 1] + 0.3 * (dates.weekday >= 5)
+    demand = (500 + day) * season + rng.normal(0, 30, len(day))
+    spend = {name: 900 * season * rng.uniform(0.7, 1.3, 1096) for name in ("facebook", "google")}
+    series = pd.DataFrame({"day": day, "mrr": demand, "new_paid_users": demand, **spend})
+    parts = explain_outcomes(spark.createDataFrame(series)).where("outcome = 'mrr'").toPandas()
+    ads = parts.groupby("component")[["contribution", "standard_error"]].sum().loc[list(spend)]
+    assert (ads.contribution < 3 * ads.standard_error).all()
+    assert ads.contribution.sum() < 0.15 * demand.sum()
+
+
 def test_mix_components_add_up_to_each_month(spark, sample_dir):
     parts = advertising.marketing_mix_model(spark, sample_dir)
     monthly = parts.groupBy("year_month").pivot("outcome", ["mrr", "new_paid_users"])
