@@ -5,9 +5,12 @@ Each campaign's value is taken to grow as its spend to the power of its elastici
 the limit on its change allows.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthledger.functions.numbers import total
 from growthledger.plans.advertising.campaigns import read_campaign_totals
 from growthledger.sources.scratch import materialize
 
@@ -22,26 +25,33 @@ _GRID_STEPS = 32
 _PASSES = 3
 
 
-def budget_reallocation(spark: SparkSession, data_dir: str, max_change: float = 0.5) -> DataFrame:
+def budget_reallocation(
+    spark: SparkSession, data_dir: str, max_change: float = 0.5, since: str | None = None
+) -> DataFrame:
     """Propose each campaign's spend so that the same total budget brings the most value.
 
     No spend moves by more than the share ``max_change``, as response is only known near what has
     been spent. Campaigns without a positive spend stay as they are. Money is in cents.
+
+    With ``since``, a date written ``yyyy-MM-dd``, the budget is only what was spent from then on,
+    so none goes to campaigns that had ended. Their response is still learned from all days.
     """
-    return reallocate(response_curves(read_campaign_totals(spark, data_dir, "ad_date")), max_change)
+    days = read_campaign_totals(spark, data_dir, "ad_date")
+    in_budget = F.col("ad_date") >= date.fromisoformat(since) if since else None
+    return reallocate(response_curves(days, in_budget), max_change)
 
 
-def response_curves(days: DataFrame) -> DataFrame:
+def response_curves(days: DataFrame, in_budget: Column | None = None) -> DataFrame:
     """Each campaign's ``current_spend``, ``current_value`` and ``elasticity``, from daily totals.
 
     The elasticity is the slope of log value on log spend, drawn towards the slope of all campaigns
-    the less the campaign's own spend has varied.
+    the less the campaign's own spend has varied. ``in_budget`` picks the days that are current.
     """
     logs = "ln(total_value), ln(total_spend)"
     campaigns = materialize(
         days.groupBy("campaign_name").agg(
-            F.sum("total_spend").alias("current_spend"),
-            F.sum("total_value").alias("current_value"),
+            total("total_spend", in_budget).alias("current_spend"),
+            total("total_value", in_budget).alias("current_value"),
             F.expr(f"nvl(regr_sxx({logs}), 0) AS sxx"),
             F.expr(f"nvl(regr_sxy({logs}), 0) AS sxy"),
         )

@@ -397,6 +397,15 @@ def test_reallocation_keeps_the_budget_and_leaves_no_better_move(spark, folder):
     assert could_grow.max() <= could_shrink.min() * 1.01
 
 
+def test_a_campaign_that_has_ended_gets_none_of_a_recent_budget(spark, tmp_path):
+    days = [("2020-05-01", "ended", 900), ("2022-05-01", "weak", 50), ("2022-05-01", "good", 400)]
+    rows = [dict(ad_date=day, campaign_name=name, spend=100, value=v) for day, name, v in days]
+    folder = write_tables(tmp_path, google_ads_basic_daily=rows)
+    plan = advertising.budget_reallocation(spark, folder, since="2022-01-01")
+    expected = [("ended", 0), ("weak", 50), ("good", 150)]
+    assert_rows(plan.select("campaign_name", "proposed_spend"), expected)
+
+
 def test_square_root_returns_split_the_budget_by_squared_strength(spark):
     strengths = {"weak": 3, "strong": 4}
     rows = [(name, k * k, power * k) for name, power in strengths.items() for k in (10, 20, 30, 60)]
