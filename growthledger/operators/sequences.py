@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.dates import HOUR, microseconds
 from growthledger.functions.numbers import quotient, ratio
-from growthledger.operators.groups import attach
+from growthledger.operators.lookups import hot_keys, salted_join
 from growthledger.operators.series import fill_gaps
 
 
@@ -29,15 +29,18 @@ def funnel(
     Returns ``step_no``, ``step``, ``reached``, ``step_rate`` and ``overall_rate`` for each group;
     ``by`` names expressions over the keys. A step is reached at its earliest such event, so each
     step is a join to the previous step's times and a minimum, over that step's events only.
+    Events that lack a key or a time are left out.
     """
     by = by or {}
     groups = [expression.alias(name) for name, expression in by.items()]
-    timed = events.where(F.col(time).isNotNull())
+    timed = events.where(" AND ".join(f"`{column}` IS NOT NULL" for column in [*keys, time]))
+    hot = hot_keys(timed, keys)
     arrivals, counts = None, []
     for number, name in enumerate(steps, start=1):
         candidates = timed.where(F.col(step) == name).select(*keys, time)
         if arrivals is not None:
-            candidates = attach(candidates, arrivals, keys).where(f"`{time}` > reached_at")
+            candidates = salted_join(candidates, arrivals, keys, hot)
+            candidates = candidates.where(f"`{time}` > reached_at")
         arrivals = candidates.groupBy(*keys).agg(F.min(time).alias("reached_at"))
         per_group = arrivals.groupBy(*groups, F.lit(number).alias("step_no"))
         counts.append(per_group.agg(F.count("reached_at").alias("reached")))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import rounded_ratio
+from growthledger.operators.lookups import look_up
 from growthledger.sources.scratch import materialize
 from growthledger.sources.tables import read_table
 
@@ -97,10 +98,9 @@ def with_current_campaign(
     """Name each row's ad set and that ad set's campaign. Rows where either is unknown drop out.
 
     The lookups are joined to each other first, so the rows go through one join, on the ad set.
-    Storing the combined lookup tells Spark its size, and so whether it may be broadcast.
     """
     current = materialize(adsets.join(campaigns, "campaign_id"))
-    return facebook.drop("campaign_id").join(current, "adset_id")
+    return look_up(facebook.drop("campaign_id"), current, ["adset_id"])
 
 
 def campaign_totals(

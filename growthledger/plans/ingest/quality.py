@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import total
+from growthledger.operators.lookups import look_up
 from growthledger.operators.ordering import top_k
 from growthledger.operators.profiling import profile
 from growthledger.sources.published import publish_all
-from growthledger.sources.scratch import output_or_scratch
+from growthledger.sources.scratch import materialize, output_or_scratch
 from growthledger.sources.tables import check_tables, read_table
 
 FILE_INPUTS = (
@@ -40,7 +41,7 @@ class AuditedTable:
             "late": f"datediff(date(loaded_at), {self.date}) > 1",
         }
         if self.parent:
-            conditions["unmatched"] = "has_parent IS NULL"
+            conditions["unmatched"] = f"{self.key} IS NULL OR is_orphan"
         every_copy = {rule: f"IF({broken}, copies, 0)" for rule, broken in conditions.items()}
         return {**every_copy, "repeated": "copies - 1"}
 
@@ -94,12 +95,13 @@ def input_quality_audit(
 
 def _failing_rows(spark: SparkSession, data_dir: str, table: AuditedTable) -> DataFrame:
     rows = read_table(spark, data_dir, table.name)
-    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    flagged = rows
     if table.parent:
+        # The unmatched keys are far fewer than the matched ones, and can more often be broadcast.
         parents = read_table(spark, data_dir, table.parent)
-        distinct = distinct.join(
-            parents.selectExpr(table.key, "true AS has_parent"), table.key, "left"
-        )
+        orphans = materialize(rows.select(table.key).distinct().join(parents, table.key, "anti"))
+        flagged = look_up(rows, orphans.withColumn("is_orphan", F.lit(True)), [table.key], "left")
+    distinct = flagged.groupBy(flagged.columns).agg(F.count("*").alias("copies"))
     rules = table.rules()
     verdicts = ", ".join(f"'{rule}', {failing}" for rule, failing in rules.items())
     return distinct.selectExpr(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from growthledger.functions.dates import microseconds
 from growthledger.functions.numbers import dollars, money_total, ratio, rounded_ratio, total
 from growthledger.functions.text import clean_tag, raw_tag
-from growthledger.operators.groups import attach, with_required
+from growthledger.operators.groups import with_required
+from growthledger.operators.lookups import hot_keys, salted_join
 from growthledger.operators.markov import removal_effects
 from growthledger.operators.sequences import as_of_join, path_transitions
 from growthledger.plans.advertising.platforms import ad_totals, read_ads
@@ -89,13 +90,15 @@ def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     A visitor's path is the sources they arrived from up to their first purchase. The paths define
     a Markov chain, which credits sources that open or carry a journey and not only the last one.
     """
-    purchases = read_actions(spark, data_dir).where("step = 'purchase'")
+    actions = read_actions(spark, data_dir)
+    purchases = actions.where("step = 'purchase'")
     buyers = purchases.groupBy("user_id").agg(F.min("ts").alias("bought_at"))
     touches = _touches(spark, data_dir, "utm_source", raw_tag("url_parameters", "utm_source"))
     paths = (
-        attach(touches.distinct(), buyers, ["user_id"], "left")
+        salted_join(touches, buyers, ["user_id"], hot_keys(actions, ["user_id"]), "left")
         .where("bought_at IS NULL OR ts <= bought_at")
-        .withColumn("won", F.col("bought_at").isNotNull())
+        .selectExpr(*touches.columns, "bought_at IS NOT NULL AS won")
+        .distinct()
     )
     effects = removal_effects(path_transitions(paths, "user_id", "ts", "utm_source", "won"))
     return effects.withColumnsRenamed({"state": "utm_source", "credit": "credited_buyers"})

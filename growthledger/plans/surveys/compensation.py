@@ -14,6 +14,7 @@ from growthledger.operators.frequencies import (
     value_counts,
 )
 from growthledger.operators.groups import overall_and_each
+from growthledger.operators.lookups import look_up
 from growthledger.operators.ordering import sort_evenly, top_k
 from growthledger.operators.profiling import all_present
 from growthledger.plans.surveys.responses import (
@@ -137,7 +138,7 @@ def _relative_pay(responses: DataFrame, *kept: str) -> DataFrame:
     """Each finite pay as ``value`` and as ``relative``, a multiple of its country's median."""
     pay = finite_values(responses, PAY, ["country", *kept])
     countries = materialize(medians(pay.drop(*kept), "country_median"))
-    compared = pay.join(countries, "country", "left")
+    compared = look_up(pay, countries, ["country"], "left")
     return compared.withColumn("relative", ratio("value", "country_median"))
 
 

@@ -1,6 +1,7 @@
 """The input tables as streams of arriving files."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,19 +30,26 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, parts_dir: str, batches: int
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: Sequence[str],
+    parts_dir: str,
+    batches: int,
 ) -> DataFrame:
-    """Stream a data folder's table so that its present files take at least ``batches`` batches.
+    """Stream some columns of a table so that its present files take at least ``batches`` batches.
 
     A folder of files is read where it lies, and may receive more. A single file could only be one
-    batch, so it is first cut into parts under ``parts_dir``.
+    batch, so those columns are first cut into parts under ``parts_dir``.
     """
-    if Folder(spark, str(data_dir)).holds_file(f"{table}.parquet"):
-        data_dir = _cut_into_parts(spark, data_dir, table, f"{parts_dir}/{table}", batches)
+    is_one_file = Folder(spark, str(data_dir)).holds_file(f"{table}.parquet")
+    if is_one_file:
+        data_dir = _cut_into_parts(spark, data_dir, table, columns, f"{parts_dir}/{table}", batches)
     files = table_files(spark, data_dir, [table]).count()
-    if files:
+    if files and not is_one_file:
         check_tables(spark, data_dir, [table])
-    return read_stream(spark, table_path(data_dir, table), table, batch_size(files, batches))
+    stream = read_stream(spark, table_path(data_dir, table), table, batch_size(files, batches))
+    return stream.select(*columns)
 
 
 def batch_size(files: int, batches: int) -> int:
@@ -53,14 +61,19 @@ def batch_size(files: int, batches: int) -> int:
 
 
 def _cut_into_parts(
-    spark: SparkSession, data_dir: str, table: str, location: str, batches: int
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: Sequence[str],
+    location: str,
+    batches: int,
 ) -> str:
     """A data folder with the table's rows in several files. A resumed stream gets the same one."""
     source = fingerprint(spark, data_dir, [table])
     commit = latest_commit(spark, location)
     if commit is None:
         check_tables(spark, data_dir, [table])
-        rows = read_table(spark, data_dir, table)
+        rows = read_table(spark, data_dir, table).select(*columns)
         commit = Commit(1, [new_folder_name()], rows.schema.jsonValue(), progress=source)
         per_batch = math.ceil(rows.count() / batches)
         tasks = min(max(per_batch // _MIN_ROWS_PER_TASK, 1), task_count(spark))

@@ -1,13 +1,14 @@
 """Campaign KPIs that follow the ad platforms' deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from growthledger.operators.lookups import look_up
 from growthledger.plans.advertising.platforms import (
     FACEBOOK,
     GOOGLE,
     KPI_MEASURES,
-    campaign_totals,
-    stack_platforms,
+    ad_totals,
     with_kpis,
 )
 from growthledger.sources.tables import read_table
@@ -17,13 +18,16 @@ from growthledger.streaming.job import StreamingJob
 class DailyCampaignKpis(StreamingJob):
     """Totals and KPIs per day and booked campaign name.
 
-    The table itself is the state. Each batch is added up by campaign id before it is named, which
-    a join ahead of a streaming aggregation could not do, and is then added to the stored totals.
-    The names are read from ``data_dir`` for every batch, so new campaigns are known at once.
+    The table itself is the state: each batch is named, summed and added to the stored totals.
+    Naming it there, and not on the stream, lets the join spread out an always-on campaign. The
+    names are read from ``data_dir`` for every batch, so new campaigns are known at once.
     """
 
     name = "daily_campaign_kpis"
-    inputs = (FACEBOOK, GOOGLE)
+    inputs = {
+        FACEBOOK: ("ad_date", "campaign_id", *KPI_MEASURES),
+        GOOGLE: ("ad_date", "campaign_name", *KPI_MEASURES),
+    }
     keys = ("ad_date", "campaign_name")
     schema = """ad_date date, campaign_name string,
         total_spend bigint, total_impressions bigint, total_clicks bigint, total_value bigint,
@@ -34,13 +38,14 @@ class DailyCampaignKpis(StreamingJob):
         self.data_dir = data_dir
 
     def transform(self, facebook: DataFrame, google: DataFrame) -> DataFrame:
-        ads = stack_platforms(facebook, google)
-        return ads.select("platform", "campaign_id", *self.keys, *KPI_MEASURES)
+        own_names = google.withColumnRenamed("campaign_name", "own_name")
+        return facebook.unionByName(own_names, allowMissingColumns=True)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        facebook, google = batch.where("platform = 'facebook'"), batch.where("platform = 'google'")
         campaigns = read_table(self.spark, self.data_dir, "facebook_campaign")
-        return campaign_totals(facebook, campaigns, google, "ad_date")
+        named = look_up(batch, campaigns, ["campaign_id"], "left")
+        name = F.coalesce("campaign_name", "own_name").alias("campaign_name")
+        return ad_totals(named, "ad_date", name)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(with_kpis(self.table.plus(batch)), batch_id)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import ratio
 from growthledger.plans.experiments.observations import ARM, TABLE, in_experiments
+from growthledger.sources.schemas import TABLES
 from growthledger.streaming.job import StreamingJob, sightings
 
 
@@ -12,7 +13,7 @@ class ExperimentMonitor(StreamingJob):
     """Each arm's daily observations and conversions. A row delivered again counts only once."""
 
     name = "experiment_monitor"
-    inputs = (TABLE,)
+    inputs = {TABLE: tuple(TABLES[TABLE])}
     keys = ("test_date", *ARM)
     schema = """experiment_id bigint, test_group string, test_date date,
         observations bigint, conversions bigint"""

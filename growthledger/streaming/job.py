@@ -5,14 +5,14 @@ disk, in RocksDB or in their tables, and does not have to fit in memory.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from growthledger.session import configured, task_count
+from growthledger.session import configured, run_concurrently, task_count
 from growthledger.sources.filesystem import Folder
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.scratch import cached, output_or_scratch
@@ -39,10 +39,12 @@ class StreamingJob(ABC):
 
     A batch's rows and its number are committed together. After a stop, Spark offers the last batch
     again and the table knows whether it already has it, so no row is lost or counted twice.
+
+    ``inputs`` names the tables that the job follows, each with the columns that it uses.
     """
 
     name: str
-    inputs: tuple[str, ...]
+    inputs: Mapping[str, Sequence[str]]
     schema: str
     keys: tuple[str, ...]
 
@@ -86,7 +88,11 @@ class StreamingJob(ABC):
     def catch_up(self, data_dir: str, batches: int = 3) -> DataFrame:
         """Process what a data folder holds that the job has not seen, and return the result."""
         parts = f"{self.location}/_parts"
-        streams = [stream_table(self.spark, data_dir, name, parts, batches) for name in self.inputs]
+
+        def stream(table: str) -> DataFrame:
+            return stream_table(self.spark, data_dir, table, self.inputs[table], parts, batches)
+
+        streams = run_concurrently(self.spark, stream, self.inputs)
         self.start(*streams).awaitTermination()
         return self.result()
 

@@ -13,6 +13,7 @@ from growthledger.streaming.job import StreamingJob
 
 SESSION_GAP = 30 * MINUTE
 CLICK_WINDOW = HOUR
+_ACTIONS = {"funnel_events": ("user_id", "ts", "step")}
 
 
 class VisitSessions(StreamingJob):
@@ -24,7 +25,7 @@ class VisitSessions(StreamingJob):
     """
 
     name = "visit_sessions"
-    inputs = ("funnel_events",)
+    inputs = _ACTIONS
     keys = ("session_start", "user_id")
     schema = """user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
         actions bigint, deepest_step int, end_date date"""
@@ -71,7 +72,7 @@ class ClickToPurchase(StreamingJob):
     """
 
     name = "click_to_purchase"
-    inputs = ("funnel_events",)
+    inputs = _ACTIONS
     keys = ("slot", "user_id", "purchased_at")
     schema = """slot bigint, user_id bigint, purchased_at timestamp_ntz,
         clicked_at timestamp_ntz, seconds_to_purchase bigint"""

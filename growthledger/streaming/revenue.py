@@ -17,7 +17,7 @@ class MonthlyRevenue(StreamingJob):
     """
 
     name = "monthly_revenue"
-    inputs = ("games_payments",)
+    inputs = {"games_payments": ("user_id", "game_name", "payment_date", AMOUNT)}
     keys = ("year_month", "game_name")
     schema = """year_month date, game_name string,
         payments bigint, mrr decimal(18,2), paid_users bigint, arppu decimal(18,2)"""
@@ -54,7 +54,7 @@ class PayerStatus(StreamingJob):
     """
 
     name = "payer_status"
-    inputs = ("games_payments",)
+    inputs = {"games_payments": ("user_id", "payment_date", AMOUNT)}
     keys = ("user_id",)
     schema = "user_id bigint, first_month date, last_month date, ltv decimal(18,2), run_months int"
 

@@ -10,6 +10,7 @@ from growthledger import streaming
 from growthledger.catalog import equivalent_sql
 from growthledger.operators.frequencies import finite_values, quantiles
 from growthledger.operators.groups import attach, attach_evenly
+from growthledger.operators.lookups import fits_broadcast, hot_keys, look_up
 from growthledger.operators.ordering import sort_evenly
 from growthledger.plans import ad_export, advertising, ingest, journeys, revenue
 from growthledger.plans.advertising.platforms import with_booked_campaign
@@ -68,6 +69,30 @@ def test_hot_groups_stay_spread_out_without_adaptive_execution(unadaptive):
     assert len(per_task) == 8 and max(per_task) < sum(per_task) / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("hot_key", ["0", "NULL", "-1"])
+def test_a_large_lookup_keeps_a_hot_key_spread_out(unadaptive, how, hot_key):
+    key = F.expr(f"IF(campaign_id = 0, {hot_key}, campaign_id)")
+    rows = skewed_rows(unadaptive).withColumn("campaign_id", key)
+    names = unadaptive.range(4500).selectExpr("int(id) AS campaign_id", "string(id) AS name")
+    named, plain = look_up(rows, names, ["campaign_id"], how), rows.join(names, "campaign_id", how)
+    assert named.columns == plain.columns
+    assert Counter(rows_of(named)) == Counter(rows_of(plain))
+    per_task = dict(rows_of(named.groupBy(F.spark_partition_id()).count())).values()
+    assert max(per_task) < 0.3 * sum(per_task)
+
+
+def test_only_a_lookup_that_is_measured_as_small_is_broadcast(spark, unadaptive):
+    assert fits_broadcast(spark.range(1000).selectExpr("id", "repeat('x', 100) AS name"))
+    assert not fits_broadcast(spark.range(1000).selectExpr("id", "repeat('x', 100000) AS name"))
+    assert not fits_broadcast(unadaptive.range(1))
+
+
+def test_even_or_absent_keys_are_not_salted(spark):
+    assert hot_keys(spark.range(1000), ["id"]) is None
+    assert hot_keys(spark.range(0), ["id"]) is None
+
+
 def test_equal_rows_are_sorted_by_several_tasks(unadaptive):
     ordered = sort_evenly(skewed_rows(unadaptive).select("campaign_id"), ["campaign_id"])
     campaigns, tasks = zip(*rows_of(ordered.withColumn("task", F.spark_partition_id())))
@@ -149,7 +174,14 @@ def test_a_few_updates_do_not_make_readers_shuffle_a_keyed_table(spark, tmp_path
         revenue.customer_lifetime_value,
         ad_export.romi_box_summary,
         journeys.marketing_funnel,
+        journeys.visitor_funnel,
+        streaming.stream_daily_campaign_kpis,
     ],
 )
 def test_results_are_the_same_without_broadcasts(large, sample_dir, analysis):
     assert_matches_sql(analysis(large, sample_dir), equivalent_sql(analysis), sample_dir)
+
+
+@pytest.mark.parametrize("analysis", [ingest.input_quality_audit, journeys.channel_removal_effect])
+def test_salting_hot_keys_changes_no_result(spark, large, odd_dir, analysis):
+    assert_rows(analysis(large, odd_dir), rows_of(analysis(spark, odd_dir)))
