@@ -94,6 +94,46 @@ def as_of_join(
     )
 
 
+def share_among_touches(
+    outcomes: DataFrame, touches: DataFrame, key: str, at: str, max_gap: int, half_life: float
+) -> DataFrame:
+    """Divide each outcome's amounts among its key's touches of up to ``max_gap`` before.
+
+    ``at`` is a coarse integer time, such as a day. ``outcomes`` has one row per key and time, and
+    its other columns are the amounts. A touch's weight halves with every ``half_life`` of its age.
+    Returns the touches that earn a share, with their amounts; an outcome without any touch keeps
+    its amounts, in a row whose other touch columns are null.
+
+    Outcomes are not paired with touches. On a timeline with one row per key and time, a look back
+    finds what a unit of weight earns from each outcome, and a look ahead what each touch earns.
+    """
+    amounts = [column for column in outcomes.columns if column not in (key, at)]
+    per_time = touches.groupBy(key, at).agg(F.count("*").alias("_touches"))
+    timeline = outcomes.join(per_time, [key, at], "full")
+    in_order = Window.partitionBy(key).orderBy(at)
+
+    def faded_sum(value: Column, first: int, last: int) -> Column:
+        entry = F.when(value.isNotNull(), F.struct(F.col(at).alias("at"), value.alias("value")))
+        nearby = F.collect_list(entry).over(in_order.rangeBetween(first, last))
+
+        def add(so_far: Column, other: Column) -> Column:
+            fading = F.pow(0.5, F.abs(other["at"] - F.col(at)) / half_life)
+            return F.zeroifnull(so_far) + other["value"] * fading
+
+        return F.aggregate(nearby, F.lit(None).cast("double"), add)
+
+    weighed = timeline.withColumn("_weight", faded_sum(F.col("_touches"), -max_gap, 0))
+    is_touched = F.col("_touches").isNotNull()
+    earned = {
+        name: F.when(is_touched, faded_sum(ratio(name, "_weight"), 0, max_gap)).when(
+            F.col("_weight").isNull(), F.col(name)
+        )
+        for name in amounts
+    }
+    credited = weighed.withColumns(earned).dropna("all", subset=amounts)
+    return credited.join(touches, [key, at], "left").select(*touches.columns, *amounts)
+
+
 def activity_spans(
     events: DataFrame, keys: Sequence[str], time: str, gap: int, *measures: Column
 ) -> DataFrame:

@@ -43,7 +43,11 @@ from growthledger.plans.advertising.reports import (
     unified_ads,
 )
 from growthledger.plans.advertising.restatements import ads_restatement_upsert, restatement_impact
-from growthledger.plans.advertising.returns import peak_month_campaigns, revenue_vs_ad_spend
+from growthledger.plans.advertising.returns import (
+    cohort_payback,
+    peak_month_campaigns,
+    revenue_vs_ad_spend,
+)
 
 __all__ = [
     "ad_fatigue",
@@ -63,6 +67,7 @@ __all__ = [
     "campaign_ranking",
     "campaign_romi",
     "campaign_spend_spikes",
+    "cohort_payback",
     "cost_per_lead",
     "costliest_campaigns",
     "daily_ad_totals",

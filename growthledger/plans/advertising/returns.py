@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.functions.dates import month_start
-from growthledger.functions.numbers import dollars, money_total, rounded_ratio, total
+from growthledger.functions.numbers import dollars, money_total, ratio, rounded_ratio, total
 from growthledger.operators.ordering import top_k
 from growthledger.operators.series import fill_months
 from growthledger.plans.advertising.platforms import (
@@ -14,6 +14,7 @@ from growthledger.plans.advertising.platforms import (
     campaign_totals,
     read_ads,
 )
+from growthledger.plans.revenue.outlook import cohort_earnings
 from growthledger.plans.revenue.payments import monthly_revenue, payer_history, read_payments
 from growthledger.sources.tables import read_table
 
@@ -30,8 +31,7 @@ def revenue_vs_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
             total("mrr", F.col("is_new")).alias("new_mrr"),
         )
     )
-    ads = read_ads(spark, data_dir).where("ad_date IS NOT NULL")
-    spend = ad_totals(ads, month_start("ad_date").alias("year_month"), measures=["spend"])
+    spend = _monthly_spend(spark, data_dir, "year_month")
     months = (
         revenue.unionByName(spend, allowMissingColumns=True)
         .groupBy("year_month")
@@ -50,6 +50,24 @@ def revenue_vs_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months each month's new payers take to earn back that month's ad spend.
+
+    The month in which they joined is the first. ``payback_months`` is null while they have not yet
+    earned it back, and if nothing was spent.
+    """
+    spend = _monthly_spend(spark, data_dir, "cohort_month")
+    cells = cohort_earnings(spark, data_dir).join(spend, "cohort_month", "left")
+    costed = cells.withColumn("ad_spend_usd", dollars(F.zeroifnull("total_spend")))
+    is_repaid = "ad_spend_usd > 0 AND earned >= ad_spend_usd"
+    cohorts = costed.groupBy("cohort_month", "cohort_size", "ad_spend_usd").agg(
+        F.count("*").cast("int").alias("months_observed"),
+        money_total("revenue").alias("revenue"),
+        F.expr(f"min(months_since + 1) FILTER (WHERE {is_repaid}) AS payback_months"),
+    )
+    return cohorts.withColumn("recovered_share", ratio("revenue", "ad_spend_usd"))
+
+
 def peak_month_campaigns(
     spark: SparkSession, data_dir: str, months: int = 3, per_month: int = 10
 ) -> DataFrame:
@@ -70,3 +88,8 @@ def peak_month_campaigns(
     return top_k(named, per_month, [F.desc("net_value"), "campaign_name"], ["year_month"]).select(
         "year_month", "position", "mrr", "campaign_name", "total_spend", "total_value", "net_value"
     )
+
+
+def _monthly_spend(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
+    ads = read_ads(spark, data_dir).where("ad_date IS NOT NULL")
+    return ad_totals(ads, month_start("ad_date").alias(month), measures=["spend"])

@@ -9,6 +9,7 @@ from growthledger.plans.experiments.charts import (
 )
 from growthledger.plans.experiments.lift import (
     adjusted_treatment_effect,
+    audience_difference_test,
     conversion_lift,
     conversion_lift_by_segment,
     expected_rollout_lift,
@@ -47,6 +48,7 @@ __all__ = [
     "arm_conversions",
     "arm_summary",
     "arm_users",
+    "audience_difference_test",
     "control_baseline",
     "conversion_bootstrap_interval",
     "conversion_chi_square",

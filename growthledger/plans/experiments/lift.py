@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.dates import WEEK, whole_periods
 from growthledger.functions.numbers import ratio, total
+from growthledger.functions.probability import chi_square_tail
 from growthledger.operators.adjustment import adjusted_effect
 from growthledger.operators.groups import at_levels, attach, attach_evenly
-from growthledger.operators.hypothesis import CELLS, sides
+from growthledger.operators.hypothesis import ALPHA, CELLS, is_significant, sides, with_p_value
 from growthledger.plans.experiments.observations import (
     ARMS,
     EXPERIMENT,
@@ -22,6 +23,9 @@ from growthledger.plans.experiments.observations import (
 from growthledger.plans.experiments.summaries import conversion_summary
 from growthledger.sources.scratch import materialize
 
+# Cochran's Q: how far measured lifts scatter about their common mean, in units of their noise.
+_SCATTER = "sum(pow(lift_points, 2) / noise) - pow(sum(lift_points / noise), 2) / sum(1 / noise)"
+
 
 def lift(observations: DataFrame, arms: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Both arms' users and rates per group, and the change's lift in points and in percent."""
@@ -50,6 +54,26 @@ def conversion_lift_by_segment(
     return lift(scoped, arms, [*EXPERIMENT, "scope", "segment"])
 
 
+def audience_difference_test(
+    spark: SparkSession, data_dir: str, arms: Sequence[str] = ARMS, alpha: float = ALPHA
+) -> DataFrame:
+    """Test whether each change works better for some audiences than others, before targeting any.
+
+    A lift that is significant in one audience and not in another does not show that. This is
+    Cochran's test on the lifts, in points, of the audiences that have both arms and both outcomes.
+    ``common_lift_points`` is the best single figure for all of them.
+    """
+    rows = read_observations(spark, data_dir).where("segment IS NOT NULL")
+    audiences = _measured_lifts(outcome_tables(outcome_cells(rows, "segment"), arms, "segment"))
+    compared = audiences.groupBy(EXPERIMENT).agg(
+        F.count("*").alias("audiences"),
+        F.expr("sum(lift_points / noise) / sum(1 / noise) AS common_lift_points"),
+        F.expr(f"IF(count(*) > 1, greatest({_SCATTER}, 0), 0) AS chi2"),
+    )
+    tested = with_p_value(compared, chi_square_tail("chi2", F.col("audiences") - 1))
+    return tested.withColumn("significant", is_significant("p_value", alpha))
+
+
 def lift_over_time(spark: SparkSession, data_dir: str, arms: Sequence[str] = ARMS) -> DataFrame:
     """Each experiment's lift in every week since it began and so far, to see if it wears off."""
     rows = comparable(read_observations(spark, data_dir), arms).where("timestamp IS NOT NULL")
@@ -91,17 +115,9 @@ def expected_rollout_lift(
     experiments (DerSimonian and Laird, 1986). An experiment needs both arms and both outcomes.
     """
     tables = outcome_tables(outcome_cells(read_observations(spark, data_dir)), arms)
-    measured = materialize(
-        tables.where("least(a0 + a1, b0 + b1, a0 + b0, a1 + b1) > 0").select(
-            *EXPERIMENT,
-            _lift_points(*map(F.col, CELLS)).alias("lift_points"),
-            F.expr("100 * (a1 + b1) / (a0 + a1 + b0 + b1) AS rate"),
-            F.expr("rate * (100 - rate) * (1 / (a0 + a1) + 1 / (b0 + b1)) AS noise"),
-        )
-    )
-    scatter = "sum(pow(lift_points, 2) / noise) - pow(sum(lift_points / noise), 2) / sum(1 / noise)"
+    measured = materialize(_measured_lifts(tables))
     precision = "sum(1 / noise) - sum(pow(noise, -2)) / sum(1 / noise)"
-    excess = f"({scatter} - (count(*) - 1)) / ({precision})"
+    excess = f"({_SCATTER} - (count(*) - 1)) / ({precision})"
     variety = measured.selectExpr(f"IF(count(*) > 1, greatest({excess}, 0), 0) AS variety")
     weighted = attach(measured, variety, by=[]).selectExpr("*", "1 / (noise + variety) AS weight")
     typical = weighted.selectExpr("sum(weight * lift_points) / sum(weight) AS typical_lift_points")
@@ -114,5 +130,15 @@ def expected_rollout_lift(
     )
 
 
+def _measured_lifts(tables: DataFrame) -> DataFrame:
+    """``lift_points`` and its variance, ``noise``, of the tables with both arms and outcomes."""
+    return tables.where("least(a0 + a1, b0 + b1, a0 + b0, a1 + b1) > 0").select(
+        *EXPERIMENT,
+        _lift_points(*map(F.col, CELLS)).alias("lift_points"),
+        F.expr("100 * (a1 + b1) / (a0 + a1 + b0 + b1) AS rate"),
+        F.expr("rate * (100 - rate) * (1 / (a0 + a1) + 1 / (b0 + b1)) AS noise"),
+    )
+
+
 def _lift_points(a0: Column, a1: Column, b0: Column, b1: Column) -> Column:
     return 100 * (ratio(b1, b0 + b1) - ratio(a1, a0 + a1))

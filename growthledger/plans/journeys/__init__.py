@@ -5,6 +5,7 @@ from growthledger.plans.journeys.attribution import (
     campaign_payback,
     campaign_revenue_attribution,
     channel_removal_effect,
+    multi_touch_attribution,
 )
 from growthledger.plans.journeys.visits import (
     landings_by_campaign,
@@ -22,6 +23,7 @@ __all__ = [
     "landings_by_campaign",
     "landings_by_source",
     "marketing_funnel",
+    "multi_touch_attribution",
     "visitor_funnel",
     "visitor_tenure",
 ]

@@ -9,7 +9,7 @@ from growthledger.functions.text import clean_tag, raw_tag
 from growthledger.operators.groups import with_required
 from growthledger.operators.lookups import hot_keys, salted_join
 from growthledger.operators.markov import removal_effects
-from growthledger.operators.sequences import as_of_join, path_transitions
+from growthledger.operators.sequences import as_of_join, path_transitions, share_among_touches
 from growthledger.plans.advertising.platforms import ad_totals, read_ads
 from growthledger.plans.journeys.visits import read_actions
 from growthledger.plans.revenue.payments import AMOUNT, read_payments, read_profiles
@@ -25,11 +25,7 @@ def campaign_revenue_attribution(
     per user and day.
     """
     touches = _last_touch_of_day(spark, data_dir, "utm_campaign")
-    payments = (
-        read_payments(spark, data_dir)
-        .groupBy("user_id", F.unix_date("payment_date").alias("day"))
-        .agg(F.count("*").alias("payments"), money_total(AMOUNT).alias("revenue"))
-    )
+    payments = _daily_payments(spark, data_dir)
     credited = as_of_join(payments, touches, ["user_id"], "day", window_days)
     return credited.groupBy("utm_campaign").agg(
         F.sum("payments").alias("payments"),
@@ -38,6 +34,27 @@ def campaign_revenue_attribution(
     )
 
 
+def multi_touch_attribution(
+    spark: SparkSession, data_dir: str, window_days: int = 30, half_life_days: float = 7
+) -> DataFrame:
+    """Share each payment among all the campaigns that brought its payer, not only the last one.
+
+    A campaign counts once for each day on which it brought them in the ``window_days`` up to the
+    payment, and half as much for every ``half_life_days`` since. Payments without any such visit go
+    to the null tag, so ``payments`` and ``revenue`` add up. A payer counts under all their tags.
+    """
+    tagged = _touches(spark, data_dir, "utm_campaign", clean_tag("url_parameters"))
+    touches = tagged.selectExpr("user_id", "unix_date(date(ts)) AS day", "utm_campaign").distinct()
+    credited = share_among_touches(
+        _daily_payments(spark, data_dir), touches, "user_id", "day", window_days, half_life_days
+    )
+    return credited.groupBy("utm_campaign").agg(
+        F.count_distinct("user_id").alias("paid_users"),
+        F.sum("payments").alias("payments"),
+        F.round(F.sum("revenue"), 6).alias("revenue"),
+    )
+
+
 def campaign_payback(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
     """Each campaign tag's ad spend against the payments it is credited with, all in dollars.
 
@@ -104,6 +121,14 @@ def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.withColumnsRenamed({"state": "utm_source", "credit": "credited_buyers"})
 
 
+def _daily_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's number of ``payments`` and ``revenue`` per ``day``."""
+    dated = read_payments(spark, data_dir).withColumn("day", F.unix_date("payment_date"))
+    return dated.groupBy("user_id", "day").agg(
+        F.count("*").alias("payments"), money_total(AMOUNT).alias("revenue")
+    )
+
+
 def _touches(spark: SparkSession, data_dir: str, name: str, tag: Column) -> DataFrame:
     """The visitor, time and tag of every action whose link has the tag."""
     linked = read_actions(spark, data_dir).where("url_parameters IS NOT NULL")

@@ -17,6 +17,7 @@ from growthledger.plans.revenue.bridge import (
     user_mrr_movements,
 )
 from growthledger.plans.revenue.forecast import mrr_forecast
+from growthledger.plans.revenue.games import game_cross_sell, payment_volume_anomalies
 from growthledger.plans.revenue.lifetime import (
     contraction_watchlist,
     customer_lifetime,
@@ -24,6 +25,7 @@ from growthledger.plans.revenue.lifetime import (
     lifetime_by_segment,
     winback_candidates,
 )
+from growthledger.plans.revenue.outlook import cohort_value_projection, expected_payer_lifetime
 from growthledger.plans.revenue.predictions import (
     churn_prediction,
     future_value_prediction,
@@ -79,12 +81,15 @@ __all__ = [
     "best_and_worst_months",
     "churn_prediction",
     "cohort_retention",
+    "cohort_value_projection",
     "commonest_prices",
     "contraction_watchlist",
     "customer_lifetime",
     "customer_lifetime_value",
+    "expected_payer_lifetime",
     "future_value_prediction",
     "game_arppu",
+    "game_cross_sell",
     "game_payers",
     "game_revenue",
     "game_revenue_index",
@@ -116,6 +121,7 @@ __all__ = [
     "payment_histogram",
     "payment_kinds",
     "payment_log",
+    "payment_volume_anomalies",
     "previous_payer_months",
     "profiled_payer_months",
     "refunded_users",
