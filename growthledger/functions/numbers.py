@@ -16,9 +16,14 @@ def money(amount: ColumnOrName) -> Column:
     return as_column(amount).cast(MONEY)
 
 
-def dollars(cents: ColumnOrName) -> Column:
+def cents(amount: ColumnOrName) -> Column:
+    """Money as a whole number of cents."""
+    return (as_column(amount) * 100).cast("long")
+
+
+def dollars(whole_cents: ColumnOrName) -> Column:
     """A whole number of cents as money."""
-    return money(as_column(cents) * F.expr("0.01BD"))
+    return money(as_column(whole_cents) * F.expr("0.01BD"))
 
 
 def total(amount: ColumnOrName, where: Column | None = None) -> Column:
@@ -31,7 +36,7 @@ def money_total(amount: ColumnOrName, where: Column | None = None) -> Column:
 
     It is added up in cents, as Spark widens a decimal sum beyond what a machine word holds.
     """
-    return dollars(total((as_column(amount) * 100).cast("long"), where))
+    return dollars(total(cents(amount), where))
 
 
 def finite(value: ColumnOrName) -> Column:

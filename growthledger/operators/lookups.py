@@ -4,9 +4,10 @@ Adaptive execution splits a hot key only if its shuffled bytes stand out, and a
 to compress well. These joins go by row counts instead. As in any join, a null key matches nothing.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.operators.sketches import frequent_values
@@ -15,6 +16,8 @@ from growthledger.session import task_count
 MAX_BROADCAST_BYTES = 64 * 2**20
 # Finding rarer keys would take large sketches, so those are left to adaptive execution.
 _RAREST_HOT_SHARE = 0.0005
+# Salts land on tasks at random, so each holds only a part of a task's rows.
+_SALTS_PER_TASK = 4
 
 
 def look_up(
@@ -42,25 +45,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.select(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that would each fill half a task, for :func:`salted_join`; None if there are none.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys that would each fill half a task, with the salts that each needs.
 
-    One pass over the key columns sketches their hashes, and yields at most 4,000 of them. They are
-    fetched, so that both sides of a join, and any task that is run again, see the same ones.
+    One pass sketches the key columns. It finds at most 4,000 keys, and gives the busiest first.
     """
     tasks = task_count(rows.sparkSession)
     share = max(0.5 / tasks, _RAREST_HOT_SHARE)
-    frequent = frequent_values(rows.select(_mark(keys)), "_mark", share, share / 2)
-    salts = f"int(ceil(4 * {tasks} * estimated_rows / counted_rows)) AS _salts"
-    found = frequent.selectExpr("_mark", salts).toArrow()
-    return rows.sparkSession.createDataFrame(found) if found.num_rows else None
+    marks = rows.select(F.xxhash64(*keys).alias("mark"))
+    found = frequent_values(marks, "mark", share, share / 2).collect()
+    return {mark: math.ceil(_SALTS_PER_TASK * tasks * own / whole) for mark, own, whole in found}
 
 
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    hot: DataFrame | None,
+    hot: Mapping[int, int],
     how: str = "inner",
 ) -> DataFrame:
     """Join with the rows of :func:`hot_keys` dealt out over as many tasks as their share needs.
@@ -68,19 +69,14 @@ def salted_join(
     A row is salted by the task it is in, which also parts exact copies. The table's row for a hot
     key is repeated for each salt.
     """
-    if hot is None:
+    if not hot:
         return rows.join(table, list(keys), how)
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.select("*", _mark(keys)).join(F.broadcast(hot), "_mark", "left")
-        return marked.fillna(1, "_salts").select(*side.columns, F.expr(salt).alias("_salt"))
-
+    mark = F.xxhash64(*keys)
+    entries = ", ".join(f"{hashed}L, {salts}" for hashed, salts in hot.items())
+    # Looking in a map takes longer the larger it is, so the other rows are ruled out by a set.
+    salts = F.when(mark.isin(*hot), F.expr(f"map({entries})")[mark]).otherwise(1)
     # Equal numbers of different types hash differently.
     alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    dealt = salted(rows, "spark_partition_id() % _salts")
-    repeated = salted(alike, "explode(sequence(0, _salts - 1))")
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _mark(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys).alias("_mark")

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthledger.functions.numbers import finite, zero_if_below
+from growthledger.functions.numbers import finite, total, zero_if_below
 from growthledger.functions.probability import Z_95
 
 # Coefficients smaller than this are rounding error and are reported as 0.
@@ -112,10 +113,46 @@ def least_squares(df: DataFrame, features: Sequence[str], target: str) -> Linear
     if not all(moments.varies):
         return None
     covariances = np.reshape(moments.covariances, (len(features), len(columns)))
-    scale = np.sqrt(np.diag(covariances))
-    correlation = covariances[:, :-1] / np.outer(scale, scale)
-    if np.linalg.eigvalsh(correlation).min() < _COLLINEAR:
+    inverse = _inverse(covariances[:, :-1])
+    if inverse is None:
         return None
-    weights = np.linalg.solve(correlation, covariances[:, -1] / scale) / scale
+    weights = inverse @ covariances[:, -1]
     intercept = moments.means[-1] - weights @ moments.means[:-1]
     return LinearModel(float(intercept), dict(zip(features, weights.tolist())))
+
+
+def within_strata_fit(
+    df: DataFrame, features: Sequence[str], target: str, strata: Sequence[str]
+) -> DataFrame:
+    """Least squares with an intercept for every stratum, so that only like is compared with like.
+
+    Returns each ``feature`` with ``n``, its ``coefficient`` and its ``standard_error``, which are
+    null if the fit is not unique. The columns must be filled. The intercepts are never formed: the
+    strata's centred moments are added up, so there may be any number of strata.
+    """
+    columns = [*features, target]
+    varies = {name: F.min(name) < F.max(name) for name in columns}
+    products = [F.when(varies[a] & varies[b], F.regr_sxy(a, b)) for a in columns for b in columns]
+    centred = df.groupBy(*strata).agg(F.count("*").alias("n"), F.array(*products).alias("sums"))
+    n, intercepts, *sums = centred.agg(
+        total("n"), F.count("*"), *(total(F.col("sums")[at]) for at in range(len(products)))
+    ).first()
+    scatter = np.reshape(sums, (len(columns), len(columns)))
+    inverse, dof = _inverse(scatter[:-1, :-1]), n - intercepts - len(features)
+    weights = errors = pa.nulls(len(features), pa.float64())
+    if inverse is not None:
+        weights = inverse @ scatter[:-1, -1]
+        if dof > 0:
+            noise = max(scatter[-1, -1] - weights @ scatter[:-1, -1], 0) / dof
+            errors = np.sqrt(noise * np.diag(inverse))
+    fitted = {"n": [n] * len(features), "coefficient": weights, "standard_error": errors}
+    return df.sparkSession.createDataFrame(pa.table({"feature": list(features), **fitted}))
+
+
+def _inverse(covariances: np.ndarray) -> np.ndarray | None:
+    """The inverse of the features' covariance matrix; None if any is constant or collinear."""
+    deviations = np.sqrt(np.diag(covariances))
+    scale = np.outer(deviations, deviations)
+    if not deviations.all() or np.linalg.eigvalsh(covariances / scale).min() < _COLLINEAR:
+        return None
+    return np.linalg.inv(covariances / scale) / scale

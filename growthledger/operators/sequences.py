@@ -4,7 +4,7 @@ One key, such as a shared guest account, may own most events. So nothing here or
 events in one task: they are aggregated first, or cut into stretches of time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,37 +16,35 @@ from growthledger.operators.lookups import hot_keys, salted_join
 from growthledger.operators.series import fill_gaps
 
 
-def funnel(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    step: str,
-    steps: Sequence[str],
-    by: Mapping[str, Column] | None = None,
+def funnel_arrivals(
+    events: DataFrame, keys: Sequence[str], time: str, step: str, steps: Sequence[str]
 ) -> DataFrame:
-    """How many keys reach each of the ``steps``, each strictly later than the one before.
+    """A row for each key and each of the ``steps`` it gets to, with ``step_no`` and ``reached_at``.
 
-    Returns ``step_no``, ``step``, ``reached``, ``step_rate`` and ``overall_rate`` for each group;
-    ``by`` names expressions over the keys. A step is reached at its earliest such event, so each
-    step is a join to the previous step's times and a minimum, over that step's events only.
-    Events that lack a key or a time are left out.
+    A step is reached at its earliest event that is strictly later than the step before was. So each
+    step is a join to the previous step's times and a minimum, over that step's events only. Events
+    that lack a key or a time are left out.
     """
-    by = by or {}
-    groups = [expression.alias(name) for name, expression in by.items()]
     timed = events.where(" AND ".join(f"`{column}` IS NOT NULL" for column in [*keys, time]))
     hot = hot_keys(timed, keys)
-    arrivals, counts = None, []
+    arrivals, numbered = None, []
     for number, name in enumerate(steps, start=1):
         candidates = timed.where(F.col(step) == name).select(*keys, time)
         if arrivals is not None:
             candidates = salted_join(candidates, arrivals, keys, hot)
             candidates = candidates.where(f"`{time}` > reached_at")
         arrivals = candidates.groupBy(*keys).agg(F.min(time).alias("reached_at"))
-        per_group = arrivals.groupBy(*groups, F.lit(number).alias("step_no"))
-        counts.append(per_group.agg(F.count("reached_at").alias("reached")))
-    reached = fill_gaps(
-        reduce(DataFrame.unionByName, counts), "step_no", list(by), last=F.lit(len(steps))
-    )
+        numbered.append(arrivals.withColumn("step_no", F.lit(number)))
+    return reduce(DataFrame.unionByName, numbered)
+
+
+def funnel_rates(arrivals: DataFrame, steps: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Count :func:`funnel_arrivals` per group, with a row also for the steps that nobody gets to.
+
+    Returns ``step_no``, ``step``, ``reached``, ``step_rate`` and ``overall_rate``.
+    """
+    counts = arrivals.groupBy(*by, "step_no").agg(F.count("reached_at").alias("reached"))
+    reached = fill_gaps(counts, "step_no", by, last=F.lit(len(steps)))
     in_order = Window.partitionBy(*by).orderBy("step_no")
     return reached.select(
         *by,

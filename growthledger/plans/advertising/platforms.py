@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import rounded_ratio
 from growthledger.operators.lookups import look_up
-from growthledger.sources.scratch import materialize
 from growthledger.sources.tables import read_table
 
 FACEBOOK = "facebook_ads_basic_daily"
@@ -99,7 +98,7 @@ def with_current_campaign(
 
     The lookups are joined to each other first, so the rows go through one join, on the ad set.
     """
-    current = materialize(adsets.join(campaigns, "campaign_id"))
+    current = adsets.join(campaigns, "campaign_id")
     return look_up(facebook.drop("campaign_id"), current, ["adset_id"])
 
 

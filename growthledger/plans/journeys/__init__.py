@@ -8,6 +8,7 @@ from growthledger.plans.journeys.attribution import (
     multi_touch_attribution,
 )
 from growthledger.plans.journeys.visits import (
+    funnel_by_source,
     landings_by_campaign,
     landings_by_source,
     marketing_funnel,
@@ -20,6 +21,7 @@ __all__ = [
     "campaign_payback",
     "campaign_revenue_attribution",
     "channel_removal_effect",
+    "funnel_by_source",
     "landings_by_campaign",
     "landings_by_source",
     "marketing_funnel",

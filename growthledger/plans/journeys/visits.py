@@ -1,14 +1,18 @@
 """What visitors do on the site, and where they come from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.functions.dates import elapsed_days, month_start
 from growthledger.functions.text import clean_tag, raw_tag
-from growthledger.operators.sequences import funnel
+from growthledger.operators.groups import with_required
+from growthledger.operators.sequences import funnel_arrivals, funnel_rates
 from growthledger.sources.tables import read_table
 
 STEPS = ("view", "click", "signup", "purchase")
+VISIT = ("user_id", "visit_date")
 
 
 def usable_actions(events: DataFrame) -> DataFrame:
@@ -31,15 +35,27 @@ def marketing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A visit is one user's actions under one ``visit_date``, even if they run past midnight.
     """
-    actions = read_actions(spark, data_dir).where("visit_date IS NOT NULL")
-    by_month = {"visit_month": month_start("visit_date")}
-    steps = funnel(actions, ["user_id", "visit_date"], "ts", "step", STEPS, by_month)
-    return steps.withColumnRenamed("reached", "visits")
+    dated = _arrivals(spark, data_dir, VISIT).withColumn("visit_month", month_start("visit_date"))
+    return funnel_rates(dated, STEPS, ["visit_month"]).withColumnRenamed("reached", "visits")
+
+
+def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel of each traffic source's visits, to see at which step a source loses its visitors.
+
+    A visit's source is the first cleaned one among its links; at equal times, the smallest. Direct
+    visits have the null source.
+    """
+    source = clean_tag("url_parameters", "utm_source")
+    sourced = with_required(read_actions(spark, data_dir), "utm_source", source)
+    first_source = F.min(F.struct("ts", "utm_source"))["utm_source"]
+    sources = sourced.groupBy(*VISIT).agg(first_source.alias("utm_source"))
+    arrivals = _arrivals(spark, data_dir, VISIT).join(sources, list(VISIT), "left")
+    return funnel_rates(arrivals, STEPS, ["utm_source"]).withColumnRenamed("reached", "visits")
 
 
 def visitor_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visitors ever get through the funnel, even if it takes them several visits."""
-    steps = funnel(read_actions(spark, data_dir), ["user_id"], "ts", "step", STEPS)
+    steps = funnel_rates(_arrivals(spark, data_dir, ["user_id"]), STEPS)
     return steps.withColumnRenamed("reached", "visitors")
 
 
@@ -61,6 +77,10 @@ def landings_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landings(spark, data_dir, clean_tag("url_parameters").alias("utm_campaign"))
 
 
+def _arrivals(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
+    return funnel_arrivals(read_actions(spark, data_dir), keys, "ts", "step", STEPS)
+
+
 def _landings(spark: SparkSession, data_dir: str, *tags: Column) -> DataFrame:
     linked = read_actions(spark, data_dir).where("url_parameters IS NOT NULL")
     return linked.groupBy(*tags).agg(F.count("*").alias("landings"))

@@ -11,6 +11,7 @@ from growthledger.plans.revenue.audience import (
     profiled_payer_months,
 )
 from growthledger.plans.revenue.bridge import (
+    payer_tier_migration,
     revenue_bridge,
     revenue_by_segment,
     revenue_dashboard_extract,
@@ -118,6 +119,7 @@ __all__ = [
     "payer_revenue_churn_rate",
     "payer_state_projection",
     "payer_survival_curve",
+    "payer_tier_migration",
     "payment_histogram",
     "payment_kinds",
     "payment_log",

@@ -4,11 +4,13 @@ Everything here adds up one ledger, :func:`mrr_movements`. For any set of users
 ``mrr = previous mrr + new + reactivated + expansion - contraction - churned``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthledger.functions.dates import in_year
-from growthledger.functions.numbers import MONEY, rounded_ratio
+from growthledger.functions.numbers import MONEY, money_total, ratio, rounded_ratio
 from growthledger.operators.groups import at_levels, spread
 from growthledger.operators.series import fill_months
 from growthledger.plans.revenue.payments import (
@@ -159,6 +161,29 @@ def revenue_by_segment(spark: SparkSession, data_dir: str, year: int = 2022) ->
     )
 
 
+def payer_tier_migration(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (10, 50, 200)
+) -> DataFrame:
+    """How payers move between spending tiers from month to month, to design a loyalty scheme.
+
+    Tier 0 is a month without a payment and tier 1 one with any; each of the ``thresholds``, in
+    dollars, that a month reaches adds a tier. ``share`` is among the month's moves from that tier.
+    """
+
+    def tier(amount: str, *unpaid: str) -> Column:
+        reached = sum(((F.col(amount) >= step).cast("int") for step in thresholds), F.lit(1))
+        return F.when(F.col("movement").isin(*unpaid), 0).otherwise(reached)
+
+    per_move = user_mrr_movements(spark, data_dir).groupBy(
+        "year_month",
+        tier("previous_mrr", "new", "reactivated").alias("previous_tier"),
+        tier("mrr", "churned").alias("tier"),
+    )
+    moves = per_move.agg(F.count("*").alias("users"), money_total("mrr_change").alias("mrr_change"))
+    from_tier = F.sum("users").over(Window.partitionBy("year_month", "previous_tier"))
+    return moves.withColumn("share", ratio("users", from_tier))
+
+
 def revenue_dashboard_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

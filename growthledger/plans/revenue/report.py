@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthledger.functions.dates import month_start
-from growthledger.functions.numbers import fall, money, percent_of_previous, rise
+from growthledger.functions.numbers import cents, dollars, fall, percent_of_previous, rise
 from growthledger.plans.revenue.payments import AMOUNT
 from growthledger.sources.published import publish
 from growthledger.sources.scratch import output_or_scratch
@@ -17,23 +17,27 @@ from growthledger.sources.tables import check_tables, read_table
 GRAIN = ("user_id", "game_name", "year_month")
 
 
-def payer_game_metrics(payments: DataFrame) -> DataFrame:
-    """The report's metrics from raw payment rows. Null users, games and dates form groups."""
+def payer_game_months(payments: DataFrame) -> DataFrame:
+    """The report's rows, each with its place in its user's history. Null keys form groups."""
     monthly = payments.groupBy(
         "user_id", "game_name", month_start("payment_date").alias("year_month")
-    ).agg(money(F.sum(AMOUNT)).alias("mrr"))
+    ).agg(dollars(F.sum(cents(AMOUNT))).alias("mrr"))
     # The game breaks ties within a month, so that "previous" is the same row on every run.
     history = Window.partitionBy("user_id").orderBy(
         F.asc_nulls_last("year_month"), F.asc_nulls_last("game_name")
     )
-    neighbours = monthly.select(
+    return monthly.select(
         "*",
         F.lag("mrr").over(history).alias("previous_mrr"),
         (F.row_number().over(history) == 1).alias("is_first"),
         F.lead("year_month").over(history).isNull().alias("is_last"),
     )
-    counted = neighbours.selectExpr(
-        *GRAIN,
+
+
+def report_metrics(months: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns of :func:`payer_game_months`, followed by the report's metrics."""
+    counted = months.selectExpr(
+        *kept,
         "previous_mrr",
         "nvl2(user_id, 1L, 0L) AS paid_users",
         "mrr",
@@ -52,14 +56,11 @@ def payer_game_metrics(payments: DataFrame) -> DataFrame:
 
 
 def build_revenue_report(payments: DataFrame, users: DataFrame) -> DataFrame:
-    """:func:`payer_game_metrics` with each user's language and age, in month order."""
-    metrics = payer_game_metrics(payments)
-    figures = [column for column in metrics.columns if column not in GRAIN]
-    return (
-        metrics.join(users, "user_id", "left")
-        .select("user_id", "game_name", "language", "age", "year_month", *figures)
-        .orderBy(*map(F.asc_nulls_last, ["year_month", "user_id", "game_name"]))
-    )
+    """:func:`report_metrics` of raw payment rows with each user's profile, in month order."""
+    profiled = payer_game_months(payments).join(users, "user_id", "left")
+    # Sorting reads its input twice and shuffles it, so the metrics are added only after it.
+    ordered = profiled.orderBy(*map(F.asc_nulls_last, ["year_month", "user_id", "game_name"]))
+    return report_metrics(ordered, "user_id", "game_name", "language", "age", "year_month")
 
 
 def revenue_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -124,4 +125,5 @@ def payer_contraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _one_metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     """One chart's metric, without the report's join and sort, or any window it does not need."""
-    return payer_game_metrics(read_table(spark, data_dir, "games_payments")).select(*GRAIN, metric)
+    months = payer_game_months(read_table(spark, data_dir, "games_payments"))
+    return report_metrics(months, *GRAIN).select(*GRAIN, metric)

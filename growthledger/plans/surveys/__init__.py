@@ -21,6 +21,7 @@ from growthledger.plans.surveys.compensation import (
     compensation_by_segment,
     compensation_density,
     pay_disclosure,
+    pay_premiums,
     pay_ranking,
     top_earners,
 )
@@ -52,6 +53,7 @@ __all__ = [
     "online_learner_counts",
     "online_learning_answers",
     "pay_disclosure",
+    "pay_premiums",
     "pay_ranking",
     "python_share",
     "remote_work_by_education",

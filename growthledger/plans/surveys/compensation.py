@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthledger.functions.numbers import ratio
+from growthledger.functions.numbers import finite, ratio
+from growthledger.functions.probability import Z_95
 from growthledger.operators.distributions import box_summary, density
 from growthledger.operators.frequencies import (
     QUARTILES,
@@ -17,12 +18,15 @@ from growthledger.operators.groups import overall_and_each
 from growthledger.operators.lookups import look_up
 from growthledger.operators.ordering import sort_evenly, top_k
 from growthledger.operators.profiling import all_present
+from growthledger.operators.regression import within_strata_fit
 from growthledger.plans.surveys.responses import (
     OPTION_SEPARATOR,
     PAY,
+    learns_online,
     read_responses,
     uses_python,
     with_remoteness,
+    works_remotely,
 )
 from growthledger.session import task_count
 from growthledger.sources.scratch import materialize
@@ -106,6 +110,34 @@ def compensation_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles(finite_values(users, "relative", ["language"]), QUARTILES)
 
 
+def pay_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What Python, remote work, online learning and experience go with in pay, all else equal.
+
+    The logarithm of pay is fitted to all four at once, among responses of the same country and
+    education that answer them all. ``premium_percent`` comes with its 95% interval; for experience
+    it is per doubling of the years plus one. These are associations and need not be causes.
+    """
+    factors = {
+        "python": uses_python(),
+        "remote_work": works_remotely(),
+        "online_learning": learns_online(),
+        "experience": F.log2(1 + finite("work_exp")),
+    }
+    strata = ["country", "ed_level"]
+    described = read_responses(spark, data_dir).select(
+        *strata,
+        *(factor.cast("double").alias(name) for name, factor in factors.items()),
+        F.ln(finite(PAY)).alias("log_pay"),
+    )
+    return within_strata_fit(described.dropna(), list(factors), "log_pay", strata).selectExpr(
+        "feature AS factor",
+        "n",
+        "100 * expm1(coefficient) AS premium_percent",
+        f"100 * expm1(coefficient - {Z_95}D * standard_error) AS premium_low",
+        f"100 * expm1(coefficient + {Z_95}D * standard_error) AS premium_high",
+    )
+
+
 def compensation_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of pay in each country, which also counts its implausible answers."""
     return box_summary(finite_values(read_responses(spark, data_dir), PAY, ["country"]))

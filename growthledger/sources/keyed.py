@@ -92,6 +92,13 @@ class KeyedTable:
             "stored IS NULL AS is_new",
         )
 
+    def insert_missing(self, rows: DataFrame, progress: Progress = None) -> None:
+        """Insert the rows, one per key, whose key is not stored yet, and leave the others out."""
+        if self._commit is not None:
+            stored = self.read().where(_spanned(rows, self.keys[0])).select(self.keys)
+            rows = attach(rows, stored, self.keys, "left_anti")
+        self.upsert(rows.withColumn("is_new", F.lit(True)), progress)
+
     def upsert(self, rows: DataFrame, progress: Progress = None) -> None:
         """Insert or replace the rows, one per key, and record ``progress`` in the same commit.
 

@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import ratio
 from growthledger.plans.experiments.observations import ARM, TABLE, in_experiments
-from growthledger.sources.schemas import TABLES
-from growthledger.streaming.job import StreamingJob, sightings
+from growthledger.sources.keyed import KeyedTable
+from growthledger.sources.schemas import TABLES, schema_ddl
+from growthledger.sources.scratch import cached
+from growthledger.streaming.job import StreamingJob
 
 
 class ExperimentMonitor(StreamingJob):
-    """Each arm's daily observations and conversions. A row delivered again counts only once."""
+    """Each arm's daily observations and conversions. A row delivered again counts only once.
+
+    A copy may come at any time, so every observation has to be remembered. A state store would hold
+    the whole input on the executors. They are kept in a table instead, with the batch that first
+    brought them, and a batch is compared only with those of its own range of dates.
+    """
 
     name = "experiment_monitor"
     inputs = {TABLE: tuple(TABLES[TABLE])}
@@ -18,20 +25,32 @@ class ExperimentMonitor(StreamingJob):
     schema = """experiment_id bigint, test_group string, test_date date,
         observations bigint, conversions bigint"""
 
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        self.seen = KeyedTable(
+            spark,
+            f"{self.location}/_seen",
+            f"test_date date, {schema_ddl(TABLE)}, batch_id bigint",
+            ["test_date", *TABLES[TABLE]],
+        )
+
     def transform(self, observations: DataFrame) -> DataFrame:
         usable = in_experiments(observations).where(
             "test_group IS NOT NULL AND timestamp IS NOT NULL AND conversion IN (0, 1)"
         )
-        return sightings(usable, usable.columns)
+        return usable.withColumn("test_date", F.col("timestamp").cast("date"))
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        per_day = batch.where("is_new").groupBy(*ARM, F.expr("date(timestamp) AS test_date"))
-        return per_day.agg(
-            F.count("*").alias("observations"), F.sum("conversion").alias("conversions")
-        )
+        return batch.distinct()
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self.table.plus(batch), batch_id)
+        if not self.seen.has_applied(batch_id):
+            self.seen.insert_missing(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        # Reading the new rows back gives the same counts after a stop between the two commits.
+        per_day = self.seen.read().where(F.col("batch_id") == batch_id).groupBy(*self.keys)
+        counts = F.count("*").alias("observations"), F.sum("conversion").alias("conversions")
+        with cached(per_day.agg(*counts)) as arrived:
+            self.table.upsert(self.table.plus(arrived), batch_id)
 
     def result(self) -> DataFrame:
         so_far = Window.partitionBy(ARM).orderBy("test_date")

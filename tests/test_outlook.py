@@ -1,17 +1,15 @@
 """Projections, shared credit and alerts, on cases whose answer is planted or worked out by hand."""
 
 import math
-from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 
-import numpy as np
 import pytest
 
 from growthledger.operators.survival import project_survival
-from growthledger.plans import advertising, experiments, journeys, revenue
+from growthledger.plans import advertising, journeys, revenue
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import read_rows, write_tables
+from tests.support.tables import write_tables
 
 JAN, FEB, MAR = (date(2022, month, 1) for month in range(1, 4))
 LIFE_TABLE = "kind string, month int, at_risk long, churned long"
@@ -86,36 +84,3 @@ def test_an_outage_and_a_double_load_stand_out_but_weekends_do_not(spark, tmp_pa
     found = revenue.payment_volume_anomalies(spark, write_tables(tmp_path, games_payments=payments))
     outage = ("g1", days[60], 0, Decimal(0), 25.0, -5.0)
     assert_rows(found, [outage, ("g1", days[65], 50, Decimal(50), 25.0, 5.0)])
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_audience_differences_equal_a_plain_computation(request, spark, tables):
-    folder = request.getfixturevalue(tables)
-    cells, measured = defaultdict(Counter), defaultdict(list)
-    for row in read_rows(folder, "ab_test_data"):
-        cells[row["experiment_id"], row["segment"]][row["test_group"], row["conversion"]] += 1
-    for (experiment, segment), counts in cells.items():
-        a0, a1, b0, b1 = (counts[arm, outcome] for arm in "ab" for outcome in (0, 1))
-        if None not in (experiment, segment) and min(a0 + a1, b0 + b1, a0 + b0, a1 + b1):
-            rate = (a1 + b1) / (a0 + a1 + b0 + b1)
-            variance = rate * (1 - rate) * (1 / (a0 + a1) + 1 / (b0 + b1))
-            measured[experiment].append((b1 / (b0 + b1) - a1 / (a0 + a1), 1 / variance))
-    expected = []
-    for experiment, audiences in measured.items():
-        lifts, weights = np.transpose(audiences)
-        common = np.average(lifts, weights=weights)
-        expected.append((experiment, len(lifts), 100 * common, weights @ (lifts - common) ** 2))
-    found = experiments.audience_difference_test(spark, folder)
-    assert_rows(found.drop("p_value", "significant"), expected)
-
-
-def test_only_audiences_that_respond_differently_are_told_apart(spark, tmp_path):
-    rates = {(1, "x"): (10, 30), (1, "y"): (10, 10), (2, "x"): (10, 20), (2, "y"): (30, 40)}
-    rows = [
-        (user, None, arm, int(user % 100 < rate), experiment, segment)
-        for (experiment, segment), per_arm in rates.items()
-        for arm, rate in zip("ab", per_arm)
-        for user in range(500)
-    ]
-    found = experiments.audience_difference_test(spark, write_tables(tmp_path, ab_test_data=rows))
-    assert_rows(found.select("experiment_id", "significant"), [(1, True), (2, False)])

@@ -89,8 +89,8 @@ def test_only_a_lookup_that_is_measured_as_small_is_broadcast(spark, unadaptive)
 
 
 def test_even_or_absent_keys_are_not_salted(spark):
-    assert hot_keys(spark.range(1000), ["id"]) is None
-    assert hot_keys(spark.range(0), ["id"]) is None
+    assert hot_keys(spark.range(1000), ["id"]) == {}
+    assert hot_keys(spark.range(0), ["id"]) == {}
 
 
 def test_equal_rows_are_sorted_by_several_tasks(unadaptive):
