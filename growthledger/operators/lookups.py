@@ -7,7 +7,7 @@ to compress well. These joins go by row counts instead. As in any join, a null k
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.operators.sketches import frequent_values
@@ -67,16 +67,22 @@ def salted_join(
     """Join with the rows of :func:`hot_keys` dealt out over as many tasks as their share needs.
 
     A row is salted by the task it is in, which also parts exact copies. The table's row for a hot
-    key is repeated for each salt.
+    key is repeated for each salt. Even without hot keys, joining on the salt has both sides
+    shuffled afresh, which adaptive execution needs in order to split a rarer key.
     """
-    if not hot:
-        return rows.join(table, list(keys), how)
-    mark = F.xxhash64(*keys)
-    entries = ", ".join(f"{hashed}L, {salts}" for hashed, salts in hot.items())
-    # Looking in a map takes longer the larger it is, so the other rows are ruled out by a set.
-    salts = F.when(mark.isin(*hot), F.expr(f"map({entries})")[mark]).otherwise(1)
+    salts = _salts(keys, hot)
     # Equal numbers of different types hash differently.
     alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """The number of salts of a row's key."""
+    if not hot:
+        return F.lit(1)
+    mark = F.xxhash64(*keys)
+    entries = ", ".join(f"{hashed}L, {salts}" for hashed, salts in hot.items())
+    # Looking in a map takes longer the larger it is, so the other rows are ruled out by a set.
+    return F.when(mark.isin(*hot), F.expr(f"map({entries})")[mark]).otherwise(1)

@@ -132,7 +132,9 @@ def within_strata_fit(
     """
     columns = [*features, target]
     varies = {name: F.min(name) < F.max(name) for name in columns}
-    products = [F.when(varies[a] & varies[b], F.regr_sxy(a, b)) for a in columns for b in columns]
+    # Naming each pair in one order lets Spark work out the mirrored half of the matrix only once.
+    pairs = [sorted((a, b)) for a in columns for b in columns]
+    products = [F.when(varies[a] & varies[b], F.regr_sxy(a, b)) for a, b in pairs]
     centred = df.groupBy(*strata).agg(F.count("*").alias("n"), F.array(*products).alias("sums"))
     n, intercepts, *sums = centred.agg(
         total("n"), F.count("*"), *(total(F.col("sums")[at]) for at in range(len(products)))

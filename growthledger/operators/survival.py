@@ -59,4 +59,5 @@ def _most_likely(
         likelihood = np.log(risk) @ churned + np.log1p(-risk) @ (at_risk - churned)
         row, column = np.unravel_index(likelihood.argmax(), likelihood.shape)
         best = np.array([firsts[row], shares[column]])
-    return best[0], best[1] / (1 - best[1])
+    # Rounding takes a parameter that has run up against an end of the grid to exactly 0 or 1.
+    return round(best[0], 8), round(best[1] / (1 - best[1]), 8)

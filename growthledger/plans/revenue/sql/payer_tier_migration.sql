@@ -7,7 +7,8 @@ payments AS (
 ),
 tiered AS (
     SELECT user_id, year_month, sum(amount) AS mrr,
-           CASE WHEN mrr >= 200 THEN 4 WHEN mrr >= 50 THEN 3 WHEN mrr >= 10 THEN 2 ELSE 1 END AS step
+           CASE WHEN mrr >= 200 THEN 4 WHEN mrr >= 50 THEN 3 WHEN mrr >= 10 THEN 2 ELSE 1 END
+               AS step
     FROM payments
     GROUP BY user_id, year_month
 ),
