@@ -33,15 +33,17 @@ def look_up(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of plain columns is small in memory, and the session allows broadcasts.
+    """Whether a table is small in memory, and the session allows broadcasts.
 
     Spark would go by the size of its files, in which repeated long texts take almost no room.
+    Columns may be plain values, or arrays of numbers or of short records of numbers.
     """
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
-    fixed = F.lit(16 * len(table.columns)).cast("long")
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    arrays = [name for name, data_type in table.dtypes if data_type.startswith("array")]
+    sizes = [*map(F.octet_length, texts), *(48 * F.array_size(name) for name in arrays)]
+    row_bytes = sum(map(F.zeroifnull, sizes), F.lit(16 * len(table.columns)).cast("long"))
     return table.select(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
 
 
