@@ -1,12 +1,16 @@
 """Reading a corpus, and column expressions over its texts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.sources.filesystem import Folder
 from growthledger.sources.tables import table_path
 
+SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+NO_ID = 2**63 - 1
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -49,6 +53,11 @@ def identity() -> dict[str, Column]:
     They sort by id with null last. Rows that agree in id and text are one document.
     """
     return {
-        "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)),
+        "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
         "_mark": F.xxhash64(F.col("doc_id").cast("long"), whole_text()),
     }
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, not again for each element of a lambda."""
+    return F.transform(F.array(value), body)[0]

@@ -3,12 +3,10 @@
 Everything here is DataFrame functions. Only hashes of lines are shuffled to count them.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthledger.llm.corpus import WORD, identity, read_corpus, whole_text, words
+from growthledger.llm.corpus import WORD, identity, let, read_corpus, whole_text, words
 from growthledger.llm.shuffles import store
 from growthledger.operators.lookups import look_up
 
@@ -27,12 +25,12 @@ def text_statistics(
     """
     text = whole_text()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counted = docs.withColumn("_counts", _let(words(text), _word_counts)).withColumns(
+    counted = docs.withColumn("_counts", let(words(text), _word_counts)).withColumns(
         {
             "n_words": F.col("_counts.words").cast("long"),
             "word_chars": F.col("_counts.chars").cast("long"),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-            "n_dup_lines": _let(lines, _surplus).cast("long"),
+            "n_dup_lines": let(lines, _surplus).cast("long"),
             "n_repeat_words": F.col("_counts.repeated").cast("long"),
         }
     )
@@ -83,7 +81,7 @@ def remove_frequent_lines(
     )
     places = F.coalesce("_removed", F.array().cast("array<int>"))
     verdicts = {
-        "clean_text": _let(F.split(whole_text(), "\n"), lambda found: _without(found, places)),
+        "clean_text": let(F.split(whole_text(), "\n"), lambda found: _without(found, places)),
         "n_removed_lines": F.size(places).cast("long"),
         "depleted": F.coalesce("_depleted", F.lit(False)),
     }
@@ -139,7 +137,7 @@ def _word_counts(found: Column) -> Column:
         F.sequence(F.lit(0), F.size(found) - _WINDOW),
         lambda start: F.xxhash64(*[found[start + step] for step in range(_WINDOW)]),
     )
-    repeated = F.when(F.size(found) > _WINDOW, _let(windows, _words_in_repeats)).otherwise(0)
+    repeated = F.when(F.size(found) > _WINDOW, let(windows, _words_in_repeats)).otherwise(0)
     return F.struct(
         F.size(found).alias("words"),
         F.length(F.concat_ws("", found)).alias("chars"),
@@ -162,14 +160,9 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
     placed = F.transform(windows, lambda x, at: F.struct(x.alias("mark"), at.alias("start")))
-    starts = _let(F.sort_array(placed), repeated_starts)
-    return F.when(_surplus(windows) > 0, _let(starts, covered)).otherwise(0)
+    starts = let(F.sort_array(placed), repeated_starts)
+    return F.when(_surplus(windows) > 0, let(starts, covered)).otherwise(0)
 
 
 def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, not again for each element of a lambda."""
-    return F.transform(F.array(value), body)[0]
