@@ -25,7 +25,6 @@ from growthledger.llm.shuffles import store
 SUBTREE_DEPTH = 2
 _BIT_PLACES = np.arange(8)
 _NODE_FIELDS = "node long, zeros double, ones double, weighted double"
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
 def byte_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
@@ -87,11 +86,12 @@ def _weigh_level(counts: np.ndarray, children: np.ndarray) -> tuple[np.ndarray,
     Returns each node's log weighted probability, what it adds to the chance of either bit, and
     the weight that it leaves to the prediction from below.
     """
-    values, which = np.unique(np.vstack([counts + 0.5, counts.sum(axis=0) + 1]), return_inverse=True)
-    zeros, ones, both = _log_gamma(values)[which].reshape(3, -1)
+    smoothed = np.vstack([counts + 0.5, counts.sum(axis=0) + 1])
+    values, which = np.unique(smoothed, return_inverse=True)
+    zeros, ones, both = np.fromiter(map(math.lgamma, values.tolist()), float)[which].reshape(3, -1)
     estimated = zeros + ones - both - math.log(math.pi)
     total = np.logaddexp(estimated, children)
-    next_bit = (counts + 0.5) / (counts.sum(axis=0) + 1)
+    next_bit = smoothed[:2] / smoothed[2]
     return total - math.log(2), np.exp(estimated - total) * next_bit, np.exp(children - total)
 
 

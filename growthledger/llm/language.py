@@ -27,8 +27,7 @@ from growthledger.llm.blocks import (
     seeds,
 )
 from growthledger.llm.corpus import in_fold, read_corpus, whole_text
-from growthledger.llm.shuffles import store
-from growthledger.operators.lookups import look_up
+from growthledger.llm.shuffles import attach, store
 
 UNDETERMINED = "und"
 # Sorted hashes, and a value in bits for each.
@@ -188,7 +187,7 @@ def _sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**53)) / 2**53
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return store(
-        look_up(rows.select("lang", "text", draw.alias("draw")), store(shares), ["lang"])
+        attach(rows.select("lang", "text", draw.alias("draw")), store(shares), ["lang"])
         .where((F.col("draw") < F.col("_share")) & F.col("text").isNotNull())
         .withColumn("place", place)
         .where(F.col("place") <= max_rows)

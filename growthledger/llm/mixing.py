@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from growthledger.llm.corpus import WORD, read_corpus, whole_text, word_count
 from growthledger.llm.prefix_sums import prefix_sums
-from growthledger.llm.shuffles import store
-from growthledger.operators.lookups import look_up
+from growthledger.llm.shuffles import attach, store
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float] = (3, 1, 2)) -> DataFrame:
@@ -49,7 +48,7 @@ def allot(
     )
     sizes = store(keyed.groupBy("_source", "_key").agg(F.sum("size").alias("size")))
     cuts = _cuts(sizes, _targets(sizes, weights, share, max_epochs))
-    planned = look_up(keyed.drop("source_size", "target"), cuts, ["_source"])
+    planned = attach(keyed, cuts, ["_source"])
 
     size, at_cut = F.col("size"), F.col("_key").eqNullSafe(F.col("_cut_key"))
     ahead = F.coalesce(F.col("_key") < F.col("_cut_key"), F.lit(False))
@@ -145,7 +144,7 @@ def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     rests = targets.select("_source", (budget % epoch).alias("rest"))
     placed = prefix_sums(sizes, {"start": F.col("size")}, ["_key"], ["_source"])
     ends = (
-        look_up(placed, rests, ["_source"])
+        attach(placed, rests, ["_source"])
         .withColumn("_cut_size", F.col("rest") - F.col("start"))
         .where(F.col("_cut_size").between(1, F.col("size")))
         .select("_source", F.col("_key").alias("_cut_key"), "_cut_size")

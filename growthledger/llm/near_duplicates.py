@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from growthledger.llm import blocks
 from growthledger.llm.components import LINKS, connected_components, stars
-from growthledger.llm.corpus import read_corpus, whole_text
-from growthledger.llm.shuffles import join_counted, join_skewed, store
+from growthledger.llm.corpus import identity, read_corpus, whole_text
+from growthledger.llm.shuffles import attach, join_counted, join_skewed, store
 from growthledger.llm.sketching import band_keys, bands_needed, sketch_sets
-from growthledger.operators.lookups import look_up
 
 _BAND_ROWS = 5
 _MISS_RATE = 1e-6
@@ -57,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     That is the row with the smallest id, null last; then the smallest digest; then any one.
     """
     classes = store(_classes(docs, threshold, width, _BLOCK_SHINGLES).where("grouped"))
-    keys = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))}
+    keys = {"_id": identity()["_id"]}
     members = store(
         classes.withColumns({**keys, "_md5": F.col("text_md5")})
         .groupBy("root", "_id", "_md5")
@@ -72,11 +71,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     )
     keyed = docs.withColumns({**keys, "_md5": _digest()})
     repeated = F.col("_rows") > 1
-    singles = look_up(keyed, fates.where(~F.col("_wins") | repeated), ["_id", "_md5"], "left")
+    singles = attach(keyed, fates.where(~F.col("_wins") | repeated), ["_id", "_md5"], "left")
     kept = singles.where(F.col("_wins").isNull())
     repeated_winners = fates.where(F.col("_wins") & repeated)
     if not repeated_winners.isEmpty():
-        repeats = look_up(keyed, repeated_winners, ["_id", "_md5"])
+        repeats = attach(keyed, repeated_winners, ["_id", "_md5"])
         kept = kept.unionByName(repeats.dropDuplicates(["_id", "_md5"]))
     return kept.drop("_id", "_md5", "_rows", "_wins")
 
@@ -170,7 +169,7 @@ def _link(
     large = pools.where(F.col("blocks") > 1).select("pool")
     if large.isEmpty():
         return roots
-    rest = _remaining_tiles(look_up(shared, large, ["pool"]), roots)
+    rest = _remaining_tiles(attach(shared, large, ["pool"]), roots)
     return connected_components(_confirm(rest, sets, threshold).unionByName(roots).repartition("node"))
 
 
@@ -233,7 +232,7 @@ def _fetch_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFram
     def pack(block: pa.Array) -> pa.Array:
         return blocks.packed(*_shingle_sets(block, width))
 
-    wanted = look_up(texts.drop("doc_id"), store(candidates.select("text_md5", "node")), ["text_md5"])
+    wanted = attach(texts.drop("doc_id"), store(candidates.select("text_md5", "node")), ["text_md5"])
     packed = blocks.blockwise(texts.sparkSession, lambda x: map(pack, x), F.col("text"), "binary")
     return wanted.dropDuplicates(["node"]).select("node", packed.alias("shingles"))
 

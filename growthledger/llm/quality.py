@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.llm.corpus import WORD, identity, let, read_corpus, whole_text, words
-from growthledger.llm.shuffles import store
-from growthledger.operators.lookups import look_up
+from growthledger.llm.shuffles import attach, store
 
 SYMBOLS = "[#*$%&|<>]"
 _WINDOW = 5
@@ -70,7 +69,7 @@ def remove_frequent_lines(
     lines = hashed.withColumn("all_chars", all_chars).select(
         *keys, "all_chars", F.posexplode("lines").alias("place", "entry")
     )
-    removed = look_up(lines.select("*", "entry.*").drop("entry"), frequent, ["_host", "line"])
+    removed = attach(lines.select("*", "entry.*").drop("entry"), frequent, ["_host", "line"])
     losses = (
         removed.distinct()
         .groupBy(*keys)
@@ -85,7 +84,7 @@ def remove_frequent_lines(
         "n_removed_lines": F.size(places).cast("long"),
         "depleted": F.coalesce("_depleted", F.lit(False)),
     }
-    judged = look_up(keyed, store(losses), keys, "left").withColumns(verdicts)
+    judged = attach(keyed, store(losses), keys, "left").withColumns(verdicts)
     return judged.drop(*keys, "_removed", "_depleted")
 
 
@@ -121,7 +120,7 @@ def _frequent_lines(hashed: DataFrame, max_documents: int, max_share: float) ->
         .where(F.col("documents") > max_documents)
     )
     return (
-        look_up(repeated, store(limits), ["_host"])
+        attach(repeated, store(limits), ["_host"])
         .where(F.col("documents") > F.col("limit"))
         .select("_host", "line")
     )

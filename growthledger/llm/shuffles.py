@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthledger.operators.lookups import hot_keys, salted_join
+from growthledger.operators.lookups import hot_keys, look_up, salted_join
 from growthledger.session import configured, task_count
 from growthledger.sources.scratch import materialize
 
@@ -24,6 +24,14 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add the columns of a table with one row per key, replacing any of the same name.
+
+    The table is broadcast if it measures small; otherwise the rows' hot keys are salted.
+    """
+    return look_up(rows.drop(*set(table.columns).difference(keys)), table, keys, how)
+
+
 def join_skewed(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
