@@ -6,6 +6,7 @@ import numpy as np
 
 _BINS = 16
 _RIDGE = 1.0
+_SETTLED = 1e-3
 
 
 class Forest(NamedTuple):
@@ -19,8 +20,8 @@ class Forest(NamedTuple):
 def fit_forest(
     features: np.ndarray,
     labels: np.ndarray,
-    trees: int = 80,
-    depth: int = 5,
+    trees: int = 120,
+    depth: int = 6,
     rate: float = 0.25,
     feature_share: float = 0.3,
 ) -> Forest:
@@ -37,9 +38,11 @@ def fit_forest(
         chance = (1 + np.tanh(margin / 2)) / 2
         slopes = np.array([labels - chance, chance * (1 - chance)])
         offered = random.permutation(len(features))[: max(int(feature_share * len(features)), 1)]
-        node = np.ones(len(labels), int)
+        # Examples that are already fitted have no say in the splits, which saves most of the time.
+        unsure = np.flatnonzero(np.abs(slopes[0]) > _SETTLED)
+        bins, node = binned[offered].take(unsure, axis=1), np.ones(len(labels), int)
         for width in 2 ** np.arange(depth):
-            feature, cut = _best_splits(binned[offered], node - width, width, slopes)
+            feature, cut = _best_splits(bins, node[unsure] - width, width, slopes.take(unsure, 1))
             tested[width : 2 * width] = offered[feature]
             thresholds[width : 2 * width] = cuts[offered[feature], cut]
             node = 2 * node + (features[tested[node], examples] > thresholds[node])

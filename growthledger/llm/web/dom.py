@@ -28,6 +28,8 @@ _ENDS_OPEN = {
 }
 _NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop", "aria-label"])
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits, and no character has such a number.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 TEXT = "#text"
 
 
@@ -65,11 +67,9 @@ class Tree:
         builder.close()
 
 
-# Python refuses to convert thousands of digits, and no character has such a number.
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-
-
 class _Builder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
+
     def __init__(self, tree: Tree):
         super().__init__()
         self._tree = tree
@@ -104,6 +104,8 @@ class _Builder(HTMLParser):
             depth = self._depth_of[tag]
             while depth and self._depth_of[tag] == depth:
                 self._pop()
+        elif tag == "br":
+            self.handle_data(" ")
         elif self._depth_of[tag]:
             self._end_inline(tag)
 
@@ -113,15 +115,21 @@ class _Builder(HTMLParser):
             if self._depth_of["a"]:
                 self._linked += len(data)
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![...>`` like a comment, as browsers do; the base class may raise instead."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
-        super().close()
+        # What is left unread from a "<" on is a tag or comment that the page's end cut off.
+        if not self.rawdata.startswith("<"):
+            super().close()
         while self._open:
             self._pop()
 
     def _end_implied(self, tag: str) -> None:
         """End the paragraph, item, cell or row that a new block cannot lie in."""
-        _, block, shown = self._open[-1]
-        if self._depth_of["p"] and (shown or self._open[-1][0] == "p"):
+        innermost, _, shown = self._open[-1]
+        if self._depth_of["p"] and (shown or innermost == "p"):
             self.handle_endtag("p")
         ended, fences = _ENDS_OPEN.get(tag, ((), ()))
         if any(self._depth_of[name] for name in ended):

@@ -1,6 +1,7 @@
 """The main text of web pages: boosted trees score each node, and the tree is decoded as a whole."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -16,13 +17,16 @@ from growthledger.llm.web.features import node_features
 from growthledger.llm.web.layouts import labelled_pages
 
 
-def fit_extractor(labelled: Iterable[tuple[str, str]] | None = None, max_pages: int = 800) -> Forest:
-    """Learn which nodes hold main text from the first ``max_pages`` pairs of HTML and that text.
+@cache
+def default_extractor(pages: int = 2_000) -> Forest:
+    """The extractor that is learned from the composed pages of :mod:`.layouts`."""
+    return fit_extractor(labelled_pages(pages), pages)
 
-    By default the pages are the composed ones of :mod:`~growthledger.llm.web.layouts`.
-    """
+
+def fit_extractor(labelled: Iterable[tuple[str, str]], max_pages: int = 2_000) -> Forest:
+    """Learn which nodes hold main text from the first ``max_pages`` pairs of HTML and that text."""
     tree, is_main = Tree(), []
-    for html, main_text in islice(labelled or labelled_pages(max_pages), max_pages):
+    for html, main_text in islice(labelled, max_pages):
         tree.add_page(html or "")
         wanted = f" {' '.join((main_text or '').split())} "
         is_main += [bool(run) and f" {run} " in wanted for run in tree.texts[len(is_main) :]]
@@ -49,7 +53,7 @@ def extract_main_text(pages: DataFrame, extractor: Forest) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
-    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"), fit_extractor())
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"), default_extractor())
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

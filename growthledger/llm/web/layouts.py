@@ -35,10 +35,15 @@ class _Page:
         style = chance.choices(["semantic", "mixed", "named", "bare"], [4, 3, 3, 2])[0]
         self._semantic = {"semantic": 1.0, "mixed": 0.5}.get(style, 0.0)
         self._named = style != "bare"
+        # The share of the furniture round the article whose names tell nothing.
+        self._disguised = chance.choice([0, 0, 0, 0.4, 1]) if self._named else 1
+        self._inside = False
 
     def compose(self) -> tuple[str, str]:
         """The page's HTML and its main text."""
-        column = self._article() if self._maybe(0.95) else ""
+        self._inside = True
+        column = self._article() if self._disguised or self._maybe(0.9) else ""
+        self._inside = False
         column = self._some(menu=0.15, advert=0.15, notice=0.05) + column
         column += self._some(extras=0.15, advert=0.15, sidebar=0.2, comments=0.5, form=0.15)
         middle = [self._wrap(column), self._some(sidebar=0.5, advert=0.1)]
@@ -52,13 +57,16 @@ class _Page:
 
     def _article(self) -> str:
         tag = self._chance.choice(["article"] * 4 + ["main"]) if self._is_semantic() else "div"
-        heading = "h1" if self._maybe(0.85) else "h2"
+        name = self._name("content" if self._maybe(0.75 if tag == "div" else 0.3) else "")
+        # An article that no markup gives away must stand out by its title or its length.
+        obvious = tag == "article" or not self._disguised
+        heading = "h1" if self._maybe(0.8) else "h2"
         title = self._tag(heading, self._prose(1, 12)) if self._maybe(0.85) else ""
-        if title and self._named and self._maybe(0.2):
+        if title and self._named and self._maybe(0.25):
             title += self._some(extras=0.5)
             named = self._tag("div", title, f"{self._word('content')}-header")
             title = self._tag("header", title) if self._is_semantic() else named
-        counts = [1, 1, 2, 3, 4, 6, 9, 14] if self._named else [2, 3, 4, 6, 9, 14]
+        counts = [1, 1, 2, 3, 4, 6, 9, 14][0 if obvious else 1 if "<h1" in title else 3 :]
         parts = [self._paragraph()]
         for _ in range(self._chance.choice(counts) - 1):
             if self._named:
@@ -69,7 +77,6 @@ class _Page:
             body = self._tag("div", body, self._name("content" if self._maybe(0.7) else ""))
         if self._named:
             body += self._some(extras=0.2, comments=0.15, footer=0.1, menu=0.05, sidebar=0.08)
-        name = self._name("content" if self._maybe(0.75 if tag == "div" else 0.3) else "")
         if title.startswith(f"<{heading}") and self._maybe(0.12):
             return title + self._tag(tag, body, name)
         return self._tag(tag, title + body, name)
@@ -78,8 +85,9 @@ class _Page:
         least, most = self._chance.choice([(1, 8), (8, 40), (20, 90), (20, 90), (60, 300)])
         text = self._prose(least, most) if self._named else self._prose(max(least, 6), most + 20)
         if self._maybe(0.25):
-            text += f" <a>{self._prose(1, 6)}</a> {self._prose(1, 20)}"
-        return self._chance.choices([f"<p>{text}</p>", f"<div>{text}</div>", f"{text}<br>"], [12, 1, 1])[0]
+            text += f" <a>{self._prose(1, 12)}</a> {self._prose(1, 20)}"
+        forms = [f"<p>{text}</p>", f"<div>{text}</div>", f"{text}<br>"]
+        return self._chance.choices(forms, [12, 1, 1])[0]
 
     def _inset(self) -> str:
         """A part of the article other than a paragraph."""
@@ -87,7 +95,8 @@ class _Page:
         if kind < 2:
             return self._tag("h2", self._prose(1, 9)) + self._paragraph()
         if kind == 2:
-            return self._tag("ul", "".join(self._tag("li", self._prose(1, 18)) for _ in items))
+            form = "<li><a>{}</a>" if self._named and self._maybe(0.2) else "<li>{}"
+            return self._tag("ul", "".join(form.format(self._prose(1, 18)) for _ in items))
         if kind == 3:
             rows = (f"<tr><td>{self._prose(1, 5)}<td>{self._prose(1, 9)}" for _ in items)
             return self._tag("table", "".join(rows))
@@ -105,14 +114,15 @@ class _Page:
         return "".join(map(self._furniture, kinds))
 
     def _furniture(self, kind: str) -> str:
+        telling = kind if self._inside or not self._maybe(self._disguised) else ""
         if kind == "comments":
-            inner = self._comments()
+            inner = self._comments(telling)
         elif kind == "menu":
             inner = self._links()
         elif kind == "form":
             inner = self._blurb() + "<input><button>Send</button>"
         else:
-            heading = self._chance.choice(["h1", "div"]) if kind == "header" else "h3"
+            heading = self._chance.choice(["h1", "div"] if telling == "header" else ["h3", "div"])
             linked = kind in ("header", "footer", "sidebar", "extras")
             inner = self._tag(heading, self._filler(1, 4)) * self._maybe(0.5 if linked else 0.1)
             parts = [self._links() * self._maybe(0.7 if linked else 0.1)]
@@ -123,15 +133,15 @@ class _Page:
             inner += "<button>OK</button>" * (kind == "notice" and self._maybe(0.5))
         if kind in _SEMANTIC_TAGS and self._is_semantic():
             return self._tag(_SEMANTIC_TAGS[kind], inner, self._name(kind) * self._maybe(0.3))
-        return self._tag(self._chance.choice(["div", "div", "section"]), inner, self._name(kind))
+        return self._tag(self._chance.choice(["div", "div", "section"]), inner, self._name(telling))
 
-    def _comments(self) -> str:
-        tag = self._chance.choice(["div", "div", "li", "article" if self._semantic else "div"])
-        name = self._name("comments" if self._maybe(0.6) else "")
-        signed, boxed = self._maybe(0.6) or not self._named, self._maybe(0.3)
+    def _comments(self, telling: str) -> str:
+        tag = self._chance.choice(["div", "div", "li", "article" if telling else "div"])
+        name = self._name(telling if self._maybe(0.6) else "")
+        signed, boxed = self._maybe(0.6), telling and self._maybe(0.3)
         comments = [self._tag("h3", self._filler(1, 3)) * self._maybe(0.6)]
         for _ in range(self._chance.randint(1, 5)):
-            text = self._tag("p", self._filler(3, 150 if self._named else 30))
+            text = self._tag("p", self._filler(3, self._chance.choice([20, 60, 150 if telling else 60])))
             if boxed:
                 text = self._tag("div", text, self._name("content"))
             author = f"<div><a>{self._filler(1, 2)}</a></div>" * signed

@@ -12,8 +12,8 @@ from growthledger.llm.web.boosting import fit_forest, log_odds
 from growthledger.llm.web.dom import Tree
 from growthledger.llm.web.extraction import (
     decode_tree,
+    default_extractor,
     extract_main_text,
-    fit_extractor,
     main_texts,
     page_texts,
 )
@@ -47,7 +47,7 @@ LAYOUTS = {
 
 @pytest.fixture(scope="module")
 def extractor():
-    return fit_extractor()
+    return default_extractor()
 
 
 @pytest.mark.parametrize(
