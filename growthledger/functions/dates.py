@@ -49,6 +49,12 @@ def in_year(day: ColumnOrName, year: int) -> Column:
     return as_column(day).between(date(year, 1, 1).isoformat(), date(year, 12, 31).isoformat())
 
 
+def in_months(month: ColumnOrName, first: str | None, last: str | None) -> Column:
+    """Whether a month's first day is in a range written ``yyyy-MM``; a missing end is open."""
+    ends = ((first or "0001-01")[:7], (last or "9999-12")[:7])
+    return as_column(month).between(*(F.lit(f"{end}-01").cast("date") for end in ends))
+
+
 def microseconds(timestamp: ColumnOrName) -> Column:
     """The timestamp as a count of microseconds that is never negative."""
     elapsed = as_column(timestamp) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")

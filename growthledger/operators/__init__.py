@@ -3,3 +3,7 @@
 Each takes its grouping columns as an argument and assumes that one group may hold most of the
 rows: work is aggregated before it is shuffled, and no group's raw rows meet in one task.
 """
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit was still changing when it reached its limit, so it has no result."""

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthledger.functions.dates import microseconds
 from growthledger.functions.numbers import finite
 from growthledger.operators.ordering import extremes
 
@@ -16,10 +17,12 @@ def correlations(
     """``n`` and ``r`` for each group and pair (``column_a``, ``column_b``), in one pass.
 
     A pair uses the rows where both its values are finite. ``r`` is null if either is constant
-    there; that is judged by range, because merged variances keep a trace of rounding.
+    there; that is judged by range, because merged variances keep a trace of rounding. Dates and
+    times count as their distance from the epoch. Each row is repeated for each pair within its task,
+    so the generated code stays small however many columns there are.
     """
     measures = dict.fromkeys(column for pair in pairs for column in pair)
-    cleaned = df.select(*by, *(finite(column).alias(column) for column in measures))
+    cleaned = df.select(*by, *(_as_number(df, column).alias(column) for column in measures))
     points = ", ".join(f"struct(`{a}` AS x, `{b}` AS y)" for a, b in pairs)
     paired = cleaned.select(*by, F.posexplode(F.expr(f"array({points})")).alias("pair", "point"))
     paired = paired.select(
@@ -32,12 +35,7 @@ def correlations(
         # Like any aggregate without groups, this has a result even if there are no rows.
         blanks = df.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair")
         paired = paired.unionByName(blanks, allowMissingColumns=True)
-    scale = "stddev_pop(x) * stddev_pop(y)"
-    r = f"greatest(least(covar_pop(x, y) / ({scale}), 1), -1)"
-    measured = paired.groupBy(*by, "pair").agg(
-        F.expr("count(x) AS n"),
-        F.expr(f"IF(min(x) < max(x) AND min(y) < max(y) AND {scale} > 0, {r}, NULL) AS r"),
-    )
+    measured = paired.groupBy(*by, "pair").agg(*_pearson(F.col("x"), F.col("y")))
     first_names, second_names = (F.lit(list(names)) for names in zip(*pairs))
     return measured.select(
         *by,
@@ -50,7 +48,21 @@ def correlations(
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """:func:`correlations` for every ordered pair of columns; one triangle is mirrored."""
-    triangle = correlations(df, list(combinations_with_replacement(columns, 2)), by)
+    return mirrored(correlations(df, list(combinations_with_replacement(columns, 2)), by), by)
+
+
+def triangle_entries(df: DataFrame, columns: Sequence[str]) -> Column:
+    """The :func:`correlations` of a few columns as one aggregate, which can share a pass."""
+    entries = []
+    for a, b in combinations_with_replacement(columns, 2):
+        x, y = _as_number(df, a), _as_number(df, b)
+        figures = _pearson(F.when(y.isNotNull(), x), F.when(x.isNotNull(), y))
+        entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), *figures))
+    return F.array(*entries)
+
+
+def mirrored(triangle: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One triangle of :func:`correlations` as the whole matrix."""
     both_ways = F.expr(
         """array_distinct(array(
             struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b)))"""
@@ -80,3 +92,16 @@ def extreme_correlates(measured: DataFrame, by: Sequence[str] = ()) -> DataFrame
         F.col("lowest.column_a").alias("lowest_column"),
         F.col("lowest.r").alias("lowest_r"),
     )
+
+
+def _as_number(df: DataFrame, column: str) -> Column:
+    convert = {"date": F.unix_date, "timestamp": F.unix_micros, "timestamp_ntz": microseconds}
+    return finite(convert.get(df.schema[column].dataType.typeName(), F.col)(column))
+
+
+def _pearson(x: Column, y: Column) -> tuple[Column, Column]:
+    """The aggregates ``n`` and ``r`` of two measures that are null in the same rows."""
+    scale = F.stddev_pop(x) * F.stddev_pop(y)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y)) & (scale > 0)
+    r = F.greatest(F.least(F.covar_pop(x, y) / scale, F.lit(1)), F.lit(-1))
+    return F.count(x).alias("n"), F.when(varies, r).alias("r")

@@ -3,6 +3,8 @@
 Every operator takes a frequency table; see :mod:`growthledger.operators.frequencies`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,16 @@ FENCE_TOLERANCE = 1e-9
 _KERNEL_REACH = 12
 
 
-def histogram(counts: DataFrame, bins: int = 20) -> DataFrame:
+def histogram(counts: DataFrame, bins: int = 20, ranges: DataFrame | None = None) -> DataFrame:
     """Count each group's values in ``bins`` equal bins between its smallest and largest.
 
     Returns ``bin``, ``bin_low``, ``bin_high`` and ``n``, empty bins included. The last bin is
     closed on both sides, and a constant group is centred in a range of width 1. Equal values need
     not be merged, so the rows of ``finite_values`` can be binned without shuffling them.
+    ``ranges`` saves a pass if each group's ``min_value`` and ``max_value`` are already known.
     """
-    return _binned(counts, means(counts).withColumn("bins", F.lit(bins)))
+    ranges = means(counts) if ranges is None else ranges
+    return _binned(counts, ranges.withColumn("bins", F.lit(bins)))
 
 
 def auto_histogram(counts: DataFrame) -> DataFrame:
@@ -77,6 +81,12 @@ def density(counts: DataFrame, points: int = 200) -> DataFrame:
     )
 
 
+def on_histogram_scale(curves: DataFrame, bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``height`` to :func:`density` curves: the count per bin that the density stands for."""
+    areas = bins.groupBy(*by).agg(F.expr("sum(n * (bin_high - bin_low)) AS area"))
+    return attach(curves, areas, by).withColumn("height", F.expr("density * area")).drop("area")
+
+
 def box_fences(counts: DataFrame) -> DataFrame:
     """Each group's ``n`` and quartiles, and Tukey's fences 1.5 interquartile ranges outside them.
 

@@ -6,19 +6,18 @@ Building one merges equal values before the shuffle, and several statistics can
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthledger.functions.columns import ColumnOrName
 from growthledger.functions.numbers import finite
 from growthledger.functions.probability import Z_95
 from growthledger.operators.groups import attach
-from growthledger.operators.ordering import SLICE, running_totals, slice_totals, with_slice
+from growthledger.operators.ordering import MAX_ROWS_PER_SORT, SLICE, running_totals, with_slice
 from growthledger.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _SLICE_MARKS = 2**20
-_MAX_ROWS_PER_SORT = 1_000_000
 
 
 def finite_values(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
@@ -88,7 +87,7 @@ def modes(counts: DataFrame) -> DataFrame:
 
 
 def quantiles(
-    counts: DataFrame, probabilities: Mapping[str, float], max_rows: int = _MAX_ROWS_PER_SORT
+    counts: DataFrame, probabilities: Mapping[str, float], max_rows: int = MAX_ROWS_PER_SORT
 ) -> DataFrame:
     """Each group's ``n`` and its exact quantiles, one column for each entry of ``probabilities``.
 
@@ -100,10 +99,19 @@ def quantiles(
     Equal values need not be merged, so :func:`finite_values` is the cheapest input: it is scanned
     twice and hardly shuffled. An input that is costly to compute should be stored first.
     """
-    by = group_columns(counts)
+    by, sliced = group_columns(counts), with_slice(counts, "value")
+    return _quantiles_by_slices(sliced, _slice_sizes(sliced, by), by, probabilities, max_rows)
+
+
+def _quantiles_by_slices(
+    sliced: DataFrame,
+    slices: DataFrame,
+    by: Sequence[str],
+    probabilities: Mapping[str, float],
+    max_rows: int = MAX_ROWS_PER_SORT,
+) -> DataFrame:
     positions = {name: f"({p!r}D * (n - 1))" for name, p in probabilities.items()}
-    sliced = with_slice(counts, "value")
-    wanted = materialize(_slices_at(sliced, by, positions.values()))
+    wanted = materialize(_slices_at(slices, by, positions.values()))
     values = _values_in(sliced, wanted, by).withColumnRenamed(SLICE, "_coarse")
     if wanted.where(f"_low < _high AND _size > {max_rows}").isEmpty():
         in_order = Window.partitionBy(*by, "_coarse").orderBy("value")
@@ -150,27 +158,44 @@ def central_tendency(counts: DataFrame) -> DataFrame:
 def describe(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Each group's ``row_count``, and its finite values' count, mean, deviation, range and median.
 
-    This takes rows rather than a frequency table, so a group without any value keeps its row.
+    This takes rows rather than a frequency table, so a group without any value keeps its row. The
+    pass that finds the median's slice also gathers the moments, so there are two in all.
     """
-    number = finite(value)
-    figures = df.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.count(number).alias("n"),
-        F.avg(number).alias("mean"),
-        F.stddev_samp(number).alias("std"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
+    rows = df.select(*by, finite(value).alias("value"), F.expr("1L AS frequency"))
+    sliced = with_slice(rows, "value")
+    local = F.avg("value").alias("_mean"), F.var_pop("value").alias("_variance")
+    slices = materialize(_slice_sizes(sliced, by, *local))
+    weight, group = F.expr("nvl2(_mean, _size, NULL)"), Window.partitionBy(*by)
+    mean = F.sum(weight * F.col("_mean")).over(group) / F.sum(weight).over(group)
+    squares = F.expr("IF(min(_low) < max(_high), sum(_size * (_variance + pow(_mean - mean, 2))), 0)")
+    figures = slices.withColumn("mean", mean).groupBy(*by).agg(
+        F.zeroifnull(F.sum("_size")).alias("row_count"),
+        F.zeroifnull(F.sum(weight)).alias("n"),
+        F.max("mean").alias("mean"),
+        F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("std"),
+        F.min("_low").alias("min_value"),
+        F.max("_high").alias("max_value"),
     )
-    return attach(figures, medians(finite_values(df, value, by)), by, "left")
+    middle = _quantiles_by_slices(
+        sliced.dropna(subset="value"), slices.dropna(subset=SLICE), by, {"median": 0.5}
+    )
+    return attach(figures, middle.drop("n"), by, "left")
+
 
+def _slice_sizes(sliced: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+    ends = F.min("value").alias("_low"), F.max("value").alias("_high")
+    return sliced.groupBy(*by, SLICE).agg(F.sum("frequency").alias("_size"), *ends, *also)
 
-def _slices_at(sliced: DataFrame, by: Sequence[str], positions: Iterable[str]) -> DataFrame:
+
+def _slices_at(slices: DataFrame, by: Sequence[str], positions: Iterable[str]) -> DataFrame:
     """The slices that hold any of the positions, which are expressions of the group's ``n``."""
-    ends = [F.min("value").alias("_low"), F.max("value").alias("_high")]
-    names = {"frequency_before": "_start", "frequency_inside": "_size", "total_frequency": "n"}
-    slices = slice_totals(sliced, ["frequency"], by, also=ends).withColumnsRenamed(names)
+    in_order = Window.partitionBy(*by).orderBy(SLICE)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = slices.withColumns(
+        {"_start": F.sum("_size").over(in_order) - F.col("_size"), "n": F.sum("_size").over(whole)}
+    )
     holds = (f"(_start <= ceil{at} AND floor{at} < _start + _size)" for at in positions)
-    return slices.where(" OR ".join(holds))
+    return placed.where(" OR ".join(holds))
 
 
 def _values_in(sliced: DataFrame, slices: DataFrame, by: Sequence[str]) -> DataFrame:

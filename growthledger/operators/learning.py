@@ -1,6 +1,5 @@
 """MLlib fits that come back as plain column expressions, so that scoring needs no UDF."""
 
-import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -9,59 +8,64 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthledger.sources.scratch import materialize
+from growthledger.operators import ConvergenceError
+from growthledger.sources.scratch import cached, materialize
 
 # Keeps coefficients finite when features are collinear or separate the labels perfectly.
 _RIDGE = 1e-3
 # For each family: its inverse link, and what to predict when there is nothing to learn from.
 _FAMILIES = {"binomial": ("1 / (1 + exp(-({})))", 0.5), "poisson": ("exp(least({}, 700))", 0.0)}
-_GLM_ITERATIONS = 50
+MAX_ITERATIONS = 100
 _KMEANS_ATTEMPTS = 20
 
 
 def fit_glm(
-    training: DataFrame, features: Sequence[str], label: str, family: str, exposure: str = "1"
+    training: DataFrame,
+    features: Sequence[str],
+    label: str,
+    family: str,
+    exposure: str = "1",
+    weight: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> Column:
     """The expected label under a ``binomial`` or ``poisson`` regression on the feature columns.
 
     The model learns the label per unit of ``exposure``, a positive SQL expression. If that carries
-    a row's scale, one huge account is an ordinary row of great weight and not a far-off outlier.
+    a row's scale, one huge account is an ordinary row and not a far-off outlier. A row's say in
+    the fit is its exposure too, unless the expression ``weight`` gives another.
 
-    Features are rounded to halves. Rows that are then alike merge into one weighted cell with the
-    same likelihood, so the rows are read once, and the iterations run over cells, which stop
-    growing with the data. With nothing that varies, the prediction is the mean rate.
+    Every iteration is one aggregating pass over all rows. If no feature or the label does not
+    vary, the mean rate is the exact fit. A fit that does not settle raises an error.
     """
     inverse_link, uninformed = _FAMILIES[family]
-    rounded = {name: f"rint(2 * {name}) / 2" for name in features}
-    cells = materialize(
-        training.groupBy(*(F.expr(sql).alias(name) for name, sql in rounded.items())).agg(
-            F.expr(f"sum(double({label})) / sum(double({exposure})) AS label"),
-            F.expr(f"sum(double({exposure})) AS weight"),
-        )
-    )
-    varies = cells.selectExpr(
-        *(f"min({name}) < max({name}) AS {name}" for name in [*features, "label"]),
-        f"nvl(sum(label * weight) / sum(weight), {uninformed}) AS _mean",
-    ).first()
-    useful = [name for name in features if varies[name]]
-    at_mean_rate = varies["_mean"] * F.expr(exposure)
-    if not (useful and varies["label"]):
-        return at_mean_rate
-
-    # MLlib starts a Poisson fit from the labels, raised to at least 0.1. Far below the mean, that
-    # makes its first step overshoot, so the label is rescaled to have 0.1 as its mean.
-    unit = varies["_mean"] / 0.1 if family == "poisson" else 1.0
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3, maxIter=_GLM_ITERATIONS
+    examples = training.selectExpr(
+        *(f"double({name}) AS {name}" for name in features),
+        f"double({label}) / double({exposure}) AS label",
+        f"double({weight or exposure}) AS weight",
     )
-    model = regression.fit(
-        cells.select(_vector(useful), (F.col("label") / unit).alias("label"), "weight")
-    )
-    if model.summary.numIterations == _GLM_ITERATIONS:
-        warnings.warn(f"The regression of {label} did not converge, so its mean rate is predicted")
-        return at_mean_rate
+    with cached(examples):
+        varies = examples.selectExpr(
+            *(f"min({name}) < max({name}) AS {name}" for name in [*features, "label"]),
+            f"nvl(sum(label * weight) / sum(weight), {uninformed}) AS _mean",
+        ).first()
+        useful = [name for name in features if varies[name]]
+        if not (useful and varies["label"]):
+            return varies["_mean"] * F.expr(exposure)
+
+        # MLlib starts a Poisson fit from the labels, raised to at least 0.1. Far below the mean,
+        # that makes its first step overshoot, so the label is rescaled to have 0.1 as its mean.
+        unit = varies["_mean"] / 0.1 if family == "poisson" else 1.0
+        # One spare iteration tells a fit that settles on its last from one that was cut off.
+        regression = GeneralizedLinearRegression(
+            family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3, maxIter=max_iterations + 1
+        )
+        model = regression.fit(
+            examples.select(_vector(useful), (F.col("label") / unit).alias("label"), "weight")
+        )
+    if model.summary.numIterations > max_iterations:
+        raise ConvergenceError(f"The fit of {label} did not settle in {max_iterations} iterations")
     # Further places depend on the order in which tasks finish, and would make reruns differ.
-    terms = [f"{slope:.7f}D * {rounded[name]}" for name, slope in zip(useful, model.coefficients)]
+    terms = [f"{slope:.7f}D * {name}" for name, slope in zip(useful, model.coefficients)]
     rate = F.expr(inverse_link.format(" + ".join([f"{model.intercept:.7f}D", *terms])))
     return unit * rate * F.expr(exposure)
 

@@ -1,17 +1,28 @@
 """Markov chains: stepping a distribution forward, and the effect of removing a state."""
 
-from functools import reduce
+import math
+import sys
+from collections import deque
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import ratio, zero_if_below
+from growthledger.operators.groups import spread
+from growthledger.session import task_count
 from growthledger.sources.scratch import materialize
 
+# The task code below travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NEGLIGIBLE_CHANCE = 1e-15
+_STATES_PER_BLOCK = 16
+_KEPT_DIRECTIONS = 6
 
 
 def advance(distribution: Column, chances: Column, steps: Column) -> Column:
@@ -27,35 +38,27 @@ def advance(distribution: Column, chances: Column, steps: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), steps), distribution, one_step)
 
 
-def removal_effects(transitions: DataFrame, max_hubs: int = 1000) -> DataFrame:
+def removal_effects(transitions: DataFrame) -> DataFrame:
     """Each ``state``'s ``touches``, ``removal_effect`` and proportional share of wins, ``credit``.
 
     ``transitions`` comes from ``path_transitions``. The removal effect is the share of the chance
-    of winning that passes through the state. No chain has to be solved per removed state: the
-    expected visits to a state are its touches per path, dividing them by the visits that follow
-    from being there gives the chance of ever entering, and the chance of winning from there
-    completes the product. Both figures are null if no path is won.
-
-    The ``max_hubs`` busiest states are solved as one small matrix. Any others are folded into that
-    matrix, and then solved from it, by sparse joins; the result is the same.
+    of winning that passes through the state: the expected visits to a state are its touches per
+    path, dividing them by the visits that follow from being there gives the chance of ever
+    entering, and the chance of winning from there completes the product. Both figures are null if
+    no path is won.
+
+    The states are shared out among tasks. Each task gets the counted moves, which grow with the
+    links between states and not with the paths, and iterates over them for a block of its states
+    at a time. Nothing ever holds a figure for every pair of states.
     """
     moves = materialize(transitions.where("origin IS NOT NULL"))
-    states = moves.groupBy("origin").agg(F.sum("moves").alias("touches"))
-    # From here on a null destination is the win; lost paths simply leave the matrix.
-    chances = moves.join(states, "origin").selectExpr(
-        "origin", "destination", "nvl2(destination, moves, wins) / touches AS weight"
-    )
-    busiest = [row.origin for row in states.orderBy(F.desc("touches"), "origin").take(max_hubs + 1)]
-    if len(busiest) <= max_hubs:
-        visits = _visits_among_hubs(chances, busiest)
-    else:
-        visits = _visits_with_spokes(chances, busiest[:max_hubs])
-    figures = visits.groupBy("origin").agg(
-        F.expr("sum(IF(destination = origin, weight, 0)) AS returns"),
-        F.expr("sum(IF(destination IS NULL, weight, 0)) AS win_chance"),
-    )
-    through = figures.join(states, "origin").selectExpr(
-        "origin AS state", "touches", "touches / returns * win_chance AS passing"
+    states = moves.select(F.count_distinct("origin")).first()[0]
+    tasks = min(math.ceil(states / _STATES_PER_BLOCK) or 1, task_count(moves.sparkSession))
+    copies = moves.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    through = materialize(
+        spread(copies, "task")
+        .groupBy("task")
+        .applyInArrow(lambda own: _passing(own, tasks), "state string, touches long, passing double")
     )
     wins = moves.select(F.sum("wins")).scalar()
     all_passing = through.select(F.sum("passing")).scalar()
@@ -67,67 +70,51 @@ def removal_effects(transitions: DataFrame, max_hubs: int = 1000) -> DataFrame:
     )
 
 
-def _visits_among_hubs(chances: DataFrame, hubs: list[str]) -> DataFrame:
-    """From each hub, the expected visits to every hub and to the win, in a chain of hubs alone."""
-    edges, names = chances.toArrow().to_pandas(), [*hubs, None]
-    # The win is no hub, so its position is -1: the last.
-    position = pd.Index(hubs).get_indexer
-    step = np.zeros((len(names), len(names)))
-    step[position(edges.origin), position(edges.destination)] = edges.weight
-    visits = np.linalg.inv(np.eye(len(names)) - step)[:-1]
-    entries = {
-        "origin": pa.array([hub for hub in hubs for _ in names], pa.string()),
-        "destination": pa.array(names * len(hubs), pa.string()),
-        "weight": visits.ravel(),
-    }
-    return chances.sparkSession.createDataFrame(pa.table(entries))
-
-
-def _visits_with_spokes(chances: DataFrame, hubs: list[str]) -> DataFrame:
-    """Entries that add up to each state's expected visits to itself and to the win.
-
-    Without the hubs the other states, the spokes, are barely connected, so walks among them stay
-    sparse. Each such walk becomes one move between hubs; this is the Schur complement.
+def _passing(moves: pa.Table, tasks: int) -> pa.Table:
+    """The expected number of won paths through each of one task's states."""
+    moves = moves.sort_by([("origin", "ascending"), ("destination", "ascending")])
+    states = moves["origin"].unique()
+    firsts = pc.index_in(states, moves["origin"]).to_numpy()
+    counts, wins = moves["moves"].to_numpy(), moves["wins"].to_numpy()
+    touches = np.add.reduceat(counts, firsts)
+    destination = pc.index_in(moves["destination"], states)
+    onward = (counts * destination.is_valid().to_numpy())[:, None]
+    destination = destination.fill_null(0).to_numpy()
+
+    def step(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(onward * values.take(destination, axis=0), firsts) / touches[:, None]
+
+    own = np.arange(moves["task"][0].as_py(), len(states), tasks)
+    win_at_once = np.add.reduceat(wins, firsts) / touches
+    passing = touches * _expected_totals(step, win_at_once[:, None], touches)[:, 0]
+    for block in np.array_split(own, math.ceil(len(own) / _STATES_PER_BLOCK)):
+        visit = (np.arange(len(states))[:, None] == block).astype(float)
+        passing[block] /= _expected_totals(step, visit, touches)[block].diagonal()
+    return pa.table({"state": states, "touches": touches, "passing": passing}).take(own)
+
+
+def _expected_totals(
+    step: Callable[[np.ndarray], np.ndarray], rewards: np.ndarray, touches: np.ndarray
+) -> np.ndarray:
+    """What a path from each state collects of each column of rewards: x = rewards + step(x).
+
+    Plain iteration would take as many steps as the longest loop is walked. This takes steps of
+    least residual instead (Orthomin), which always converges under the weights ``touches``, since
+    no state is entered more often than it is left.
     """
-    from_hub = F.col("origin").isin(hubs)
-    to_hub = F.col("destination").isNull() | F.col("destination").isin(hubs)
-    outward = chances.where(from_hub & ~to_hub)
-    spokes = chances.where(~from_hub).select("origin").distinct()
-    wandering = _walks(spokes, chances.where(~from_hub & ~to_hub))
-    leaving = materialize(_product(wandering, chances.where(~from_hub & to_hub)))
-    folded = _sum(chances.where(from_hub & to_hub), _product(outward, leaving))
-    among_hubs = _visits_among_hubs(folded, hubs)
-    # Of the walks from a spoke through the hubs, only those back to it or to the win are needed.
-    entering = _product(outward, wandering).selectExpr(
-        "destination AS spoke", "origin AS last_hub", "destination", "weight AS entry"
-    )
-    endings = entering.unionByName(
-        spokes.selectExpr("origin AS spoke", "1D AS entry"), allowMissingColumns=True
-    )
-    crossings = among_hubs.toDF("from_hub", "to_hub", "crossing")
-    trips = (
-        leaving.toDF("spoke", "first_hub", "exit")
-        .join(endings, "spoke")
-        .join(crossings, F.expr("from_hub = first_hub AND to_hub <=> last_hub"))
-        .selectExpr("spoke AS origin", "destination", "exit * crossing * entry AS weight")
-    )
-    return materialize(_sum(among_hubs, wandering, leaving, trips))
-
-
-def _walks(states: DataFrame, chances: DataFrame) -> DataFrame:
-    """The expected visits over walks of any length; each pass doubles the length covered."""
-    visits = states.selectExpr("origin", "origin AS destination", "1D AS weight")
-    while not chances.isEmpty():
-        visits = materialize(_sum(visits, _product(visits, chances)))
-        chances = materialize(_product(chances, chances).where(f"weight > {_NEGLIGIBLE_CHANCE}"))
-    return visits
-
-
-def _product(first: DataFrame, second: DataFrame) -> DataFrame:
-    legs = first.toDF("origin", "via", "a").join(second.toDF("via", "destination", "b"), "via")
-    return _sum(legs.selectExpr("origin", "destination", "a * b AS weight"))
-
-
-def _sum(*matrices: DataFrame) -> DataFrame:
-    entries = reduce(DataFrame.unionByName, matrices)
-    return entries.groupBy("origin", "destination").agg(F.sum("weight").alias("weight"))
+    totals, residual = np.zeros_like(rewards), rewards.copy()
+    directions, weights = deque(maxlen=_KEPT_DIRECTIONS), touches / touches.sum()
+    while (unsettled := np.abs(residual).max(axis=0) > _NEGLIGIBLE_CHANCE * rewards.max(axis=0)).any():
+        move = residual * unsettled
+        image = move - step(move)
+        for earlier_move, earlier_image in directions:
+            overlap = weights @ (image * earlier_image)
+            move -= overlap * earlier_move
+            image -= overlap * earlier_image
+        length = np.sqrt(weights @ np.square(image))
+        length[length == 0] = np.inf
+        directions.append((move := move / length, image := image / length))
+        distance = weights @ (residual * image)
+        totals += distance * move
+        residual -= distance * image
+    return totals

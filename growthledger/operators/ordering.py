@@ -9,10 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from growthledger.operators.groups import attach
 
 SLICE = "_slice"
+MAX_ROWS_PER_SORT = 1_000_000
 _SLICES_PER_LOG_UNIT = 1024
 # Lifts the logarithm of the smallest double above 0, so that the sign orders the two half-lines.
 _LOG_OFFSET = 750
@@ -25,55 +27,51 @@ def with_slice(df: DataFrame, value: str) -> DataFrame:
     return df.withColumn(SLICE, F.expr(f"floor({position})"))
 
 
-def slice_totals(
-    sliced: DataFrame,
-    weights: Sequence[str],
-    by: Sequence[str],
-    descending: bool = False,
-    also: Sequence[Column] = (),
-) -> DataFrame:
-    """For each slice and weight: ``<weight>_inside``, ``<weight>_before`` and ``total_<weight>``.
-
-    These are the weight in the slice, in the group's earlier slices and in the whole group.
-    ``also`` holds any further aggregates of a slice's rows.
-    """
-    direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    ordered = Window.partitionBy(*by).orderBy(direction(SLICE))
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = [F.sum(weight).alias(f"{weight}_inside") for weight in weights]
-    totals = {}
-    for weight in weights:
-        totals[f"{weight}_before"] = F.zeroifnull(F.sum(f"{weight}_inside").over(earlier))
-        totals[f"total_{weight}"] = F.sum(f"{weight}_inside").over(whole)
-    return sliced.groupBy(*by, SLICE).agg(*sums, *also).withColumns(totals)
-
-
 def running_totals(
     df: DataFrame,
     order: Sequence[str],
     weights: Sequence[str],
     by: Sequence[str] = (),
     descending: bool = False,
+    max_rows: int = MAX_ROWS_PER_SORT,
 ) -> DataFrame:
     """Add ``running_<weight>``, up to and including each row, and the group's ``total_<weight>``.
 
     ``df`` has one row per distinct ``by`` and ``order``, so ties are already merged. The first
-    column of ``order`` is numeric. Nulls come last in either direction.
+    column of ``order`` is numeric. Nulls come last in either direction. A slice is cut into equal
+    parts, one for every ``max_rows`` of its rows, so the number of sorts grows with the data.
     """
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    sliced = with_slice(df, order[0])
-    placed = attach(sliced, slice_totals(sliced, weights, by, descending), [*by, SLICE])
-    so_far = (
-        Window.partitionBy(*by, SLICE)
-        .orderBy(*map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sliced, in_slice, value = with_slice(df, order[0]), [*by, SLICE], F.col(order[0]).cast("double")
+    sums = [F.sum(weight).alias(weight) for weight in weights]
+
+    def summed(window: WindowSpec, last: int) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, last)
+        return F.struct(*(F.sum(weight).over(frame).alias(weight) for weight in weights))
+
+    in_group = Window.partitionBy(*by).orderBy(direction(SLICE))
+    slices = sliced.groupBy(*in_slice).agg(
+        *sums,
+        F.min(value).alias("_from"),
+        F.try_divide(F.floor(F.count("*") / max_rows), F.max(value) - F.min(value)).alias("_rate"),
+    )
+    slices = slices.withColumns(
+        {"_before": summed(in_group, -1), "_total": summed(in_group, Window.unboundedFollowing)}
+    ).drop(*weights)
+    part = F.floor((value - F.col("_from")) * F.col("_rate"))
+    crowded = attach(sliced, slices.where("_rate > 0"), in_slice).withColumn("_part", part)
+    parts = crowded.groupBy(*in_slice, "_part").agg(*sums)
+    earlier_parts = summed(Window.partitionBy(*in_slice).orderBy(direction("_part")), -1)
+    parts = parts.withColumn("_within", earlier_parts).drop(*weights)
+
+    in_part = [*in_slice, "_part"]
+    placed = attach(attach(sliced, slices, in_slice).withColumn("_part", part), parts, in_part, "left")
+    own = summed(Window.partitionBy(*in_part).orderBy(*map(direction, order)), Window.currentRow)
+    return placed.withColumn("_own", own).selectExpr(
+        *(f"`{column}`" for column in df.columns),
+        *(f"nvl(_before.{w}, 0) + nvl(_within.{w}, 0) + _own.{w} AS running_{w}" for w in weights),
+        *(f"_total.{weight} AS total_{weight}" for weight in weights),
     )
-    running = [
-        (F.col(f"{weight}_before") + F.sum(weight).over(so_far)).alias(f"running_{weight}")
-        for weight in weights
-    ]
-    return placed.select(*df.columns, *running, *(f"total_{weight}" for weight in weights))
 
 
 def with_rank(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:

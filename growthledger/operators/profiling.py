@@ -14,6 +14,11 @@ def all_present(df: DataFrame, columns: Iterable[str]) -> Column:
 
 def profile(df: DataFrame) -> DataFrame:
     """Each column's name, position, type and count of values, beside the row count; one pass."""
+    return df.agg(profile_entries(df).alias("entries")).select(F.inline("entries"))
+
+
+def profile_entries(df: DataFrame) -> Column:
+    """The rows of a :func:`profile` as one aggregate, which can share a pass with others."""
     entries = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -24,7 +29,7 @@ def profile(df: DataFrame) -> DataFrame:
         )
         for position, (name, data_type) in enumerate(df.dtypes, start=1)
     ]
-    return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return F.array(*entries)
 
 
 def _present(name: str, data_type: str) -> str:

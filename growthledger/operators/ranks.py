@@ -6,10 +6,10 @@ see :mod:`growthledger.operators.ordering`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthledger.functions.numbers import finite
+from growthledger.functions.numbers import finite, zero_if_below
 from growthledger.functions.probability import normal_tails
 from growthledger.operators.frequencies import finite_values
 from growthledger.operators.groups import attach_evenly
@@ -17,6 +17,9 @@ from growthledger.operators.hypothesis import with_p_value
 from growthledger.operators.ordering import running_totals
 from growthledger.sources.scratch import materialize
 
+# Log-rank figures smaller than this are reported as 0.
+_NOISE = 1e-9
+
 
 def with_centred_ranks(counts: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Add each distinct value's ``rank``, less the mean of all ranks in its group.
@@ -56,6 +59,40 @@ def rank_sum_test(df: DataFrame, changed: str, value: str, by: Sequence[str] = (
     return with_p_value(scored, normal_tails("z"))
 
 
+def log_rank_test(
+    df: DataFrame, changed: str, periods: str, ended: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """The log-rank test of whether the flag ``changed`` goes with spells that end sooner.
+
+    A spell lasts a whole number of ``periods``. One that has not ``ended`` is at risk only before
+    its last period, as nobody knows whether it outlives that. Returns ``n_a``, ``n_b``,
+    ``ended_a``, ``ended_b``, ``z`` and ``p_value``; the last two are null without any variance.
+    """
+    lengths = df.groupBy(*by, periods).agg(
+        F.count("*").alias("spells"),
+        F.count_if(changed).alias("spells_b"),
+        F.count_if(ended).alias("ends"),
+        F.count_if(F.col(ended) & F.col(changed)).alias("ends_b"),
+    )
+    longer = Window.partitionBy(*by).orderBy(F.desc(periods))
+    longer = longer.rowsBetween(Window.unboundedPreceding, -1)
+    at_risk = {
+        f"risk{side}": F.zeroifnull(F.sum(f"spells{side}").over(longer)) + F.col(f"ends{side}")
+        for side in ("", "_b")
+    }
+    shares = lengths.withColumns(at_risk).selectExpr("*", "try_divide(risk_b, risk) AS share")
+    variance = "sum(try_divide(ends * share * (1 - share) * (risk - ends), risk - 1))"
+    scored = shares.groupBy(*by).agg(
+        F.expr("sum(spells - spells_b) AS n_a"),
+        F.expr("sum(spells_b) AS n_b"),
+        F.expr("sum(ends - ends_b) AS ended_a"),
+        F.expr("sum(ends_b) AS ended_b"),
+        F.expr(f"try_divide(sum(ends_b - ends * share), sqrt({variance})) AS z"),
+    )
+    tested = with_p_value(scored, normal_tails("z"))
+    return tested.withColumns({name: zero_if_below(name, _NOISE) for name in ("z", "p_value")})
+
+
 def rank_correlations(
     df: DataFrame, target: str, candidates: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -25,17 +25,27 @@ def finite_points(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Data
 
 def line_moments(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's line through :func:`finite_points`, with the moments it rests on."""
-    moments = points.groupBy(*by).agg(
-        F.expr("count(*) AS n"),
-        F.expr("min(x) AS min_x"),
-        F.expr("max(x) AS max_x"),
-        F.expr("avg(x) AS mean_x"),
-        F.expr("avg(y) AS mean_y"),
-        # Merged variances keep a trace of rounding, so constants are told by their range.
-        F.expr("IF(min(x) < max(x), var_pop(x), 0) AS var_x"),
-        F.expr("IF(min(y) < max(y), var_pop(y), 0) AS var_y"),
-        F.expr("IF(min(y) < max(y), covar_pop(x, y), 0) AS covariance"),
-    )
+    return with_line(points.groupBy(*by).agg(*point_moments(F.col("x"), F.col("y"))))
+
+
+def point_moments(x: Column, y: Column) -> list[Column]:
+    """The aggregates that a line rests on, for two measures that are null in the same rows."""
+    # Merged variances keep a trace of rounding, so constants are told by their range.
+    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
+    return [
+        F.count(x).alias("n"),
+        F.min(x).alias("min_x"),
+        F.max(x).alias("max_x"),
+        F.avg(x).alias("mean_x"),
+        F.avg(y).alias("mean_y"),
+        F.when(x_varies, F.var_pop(x)).otherwise(0).alias("var_x"),
+        F.when(y_varies, F.var_pop(y)).otherwise(0).alias("var_y"),
+        F.when(y_varies, F.covar_pop(x, y)).otherwise(0).alias("covariance"),
+    ]
+
+
+def with_line(moments: DataFrame) -> DataFrame:
+    """Add ``slope`` and ``intercept`` to :func:`point_moments`."""
     return moments.selectExpr(
         "*", "try_divide(covariance, var_x) AS slope", "mean_y - slope * mean_x AS intercept"
     )
@@ -71,11 +81,17 @@ def linear_fit_band(
     Returns ``point``, ``x``, ``fit``, ``band_low`` and ``band_high``. A group needs three rows and
     two distinct x. The band assumes that the scatter is equally wide at every x.
     """
-    lines = line_moments(finite_points(df, x, y, by), by).where("n >= 3")
+    return confidence_band(line_moments(finite_points(df, x, y, by), by), by, points, z)
+
+
+def confidence_band(
+    lines: DataFrame, by: Sequence[str] = (), points: int = 100, z: float = Z_95
+) -> DataFrame:
+    """The :func:`linear_fit_band` of :func:`line_moments`."""
     error = F.expr(
         "sqrt(greatest(var_y - slope * covariance, 0) / (n - 2) * (1 + pow(x - mean_x, 2) / var_x))"
     )
-    return along_line(lines, points).select(
+    return along_line(lines.where("n >= 3"), points).select(
         *by,
         "point",
         "x",

@@ -8,6 +8,7 @@ import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from growthledger.operators.frequencies import group_columns, means
 from growthledger.operators.groups import attach, spread
 from growthledger.operators.regression import along_line, finite_points, line_moments
+from growthledger.sources.scratch import materialize
 
 # The task code below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -118,27 +120,40 @@ def resampled_sums(
     return parts.groupBy(*by, "replicate").agg(*(F.sum(f"sums.{t}").alias(t) for t in terms))
 
 
-def uniform_sample(df: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """Exactly ``size`` rows without replacement, or all of them if there are no more.
+def uniform_sample(
+    df: DataFrame, size: int, seed: int = 0, max_shuffled: int = 1_000_000
+) -> DataFrame:
+    """Exactly ``size`` rows without replacement, or all if there are no more, with ``population``.
 
     Each row gets an exponential waiting time and the earliest are kept. Copies of a row must not
     share a time, yet nothing tells them apart. So they are counted, and the earliest few times of
     that many copies are drawn directly: the gap to the next is exponential at the rate of the
     copies still waiting. A row with billions of copies thus costs no more than one with ``size``.
+
+    The rows are scanned twice, and sifted until about ``max_shuffled`` are left to count.
     """
 
     def gap(copy: str) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.expr(copy), *df.columns), 12)
         return -F.ln((bits + 0.5) / 2.0**52) / F.expr(f"_copies - {copy}")
 
+    def in_buckets(rows: DataFrame, sieve: int) -> tuple[DataFrame, DataFrame, int]:
+        bucket = F.pmod(F.hash(F.lit(sieve), *df.columns), _SAMPLE_BUCKETS).alias("_bucket")
+        sizes = materialize(rows.groupBy(bucket).agg(F.count("*").alias("_copies")))
+        return rows.select("*", bucket), sizes, sizes.select(F.sum("_copies")).first()[0] or 0
+
+    possible, sizes, population = in_buckets(df, 0)
     # Twelve deviations more rows than are wanted are due by the deadline.
-    due_share = (size + 12 * math.sqrt(size) + 150) / max(df.count(), 1)
+    due_share = (size + 12 * math.sqrt(size) + 150) / max(population, 1)
     is_due = gap("0L") <= (-math.log1p(-due_share) if due_share < 1 else math.inf)
     # A row has no more copies than its hash bucket has rows. Most rows would miss the deadline even
-    # with that many, and so are ruled out before the shuffle.
-    bucket = F.pmod(F.hash(*df.columns), _SAMPLE_BUCKETS).alias("_bucket")
-    bucket_sizes = df.groupBy(bucket).agg(F.count("*").alias("_copies"))
-    possible = df.select("*", bucket).join(F.broadcast(bucket_sizes), "_bucket").where(is_due)
+    # with that many, and so are ruled out. Copies stay together, so the rest can be sifted again.
+    passing = min(due_share * population / _SAMPLE_BUCKETS, 1)
+    for sieve in count(1):
+        possible = possible.join(F.broadcast(sizes), "_bucket").where(is_due).select(*df.columns)
+        if passing > 0.5 or population * passing**sieve <= max_shuffled:
+            break
+        possible, sizes, _ = in_buckets(materialize(possible), sieve)
     due = possible.groupBy(*df.columns).agg(F.count("*").alias("_copies")).where(is_due)
     contenders = due.withColumn("_time", gap("0L")).orderBy("_time", *df.columns).limit(size)
     copies = contenders.selectExpr(
@@ -146,7 +161,8 @@ def uniform_sample(df: DataFrame, size: int, seed: int = 0) -> DataFrame:
     )
     in_turn = Window.partitionBy(*df.columns).orderBy("_copy")
     arrivals = copies.withColumn("_time", F.sum(gap("_copy")).over(in_turn))
-    return arrivals.orderBy("_time", *df.columns).limit(size).select(*df.columns)
+    earliest = arrivals.orderBy("_time", *df.columns).limit(size)
+    return earliest.select(*df.columns, F.lit(population).cast("long").alias("population"))
 
 
 def _weighted_sums(

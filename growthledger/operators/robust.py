@@ -1,6 +1,5 @@
 """Huber regression: one line per group that a few extreme points cannot decide."""
 
-import warnings
 from collections.abc import Sequence
 from functools import reduce
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import zero_if_below
+from growthledger.operators import ConvergenceError
 from growthledger.operators.frequencies import medians
 from growthledger.operators.groups import attach, attach_evenly, spread
 from growthledger.operators.regression import finite_points, line_moments
@@ -17,7 +17,6 @@ from growthledger.sources.scratch import cached, materialize
 # least squares assumes gives a step that is slow but always downhill; lending them none gives
 # Newton's step, which is exact once the outliers are known. Each pass tries these shares at once.
 _DAMPINGS = (1.0, 0.2, 0.03, 1e-3, 1e-9)
-_MAX_PASSES = 100
 _NEGLIGIBLE_LOSS = 1e-6
 
 
@@ -28,6 +27,7 @@ def huber_fit(
     by: Sequence[str],
     min_rows: int = 30,
     rows_per_part: int = 4096,
+    max_passes: int = 200,
 ) -> DataFrame:
     """``n``, ``delta``, the least Huber ``loss`` and its ``slope`` and ``intercept``, per group.
 
@@ -36,6 +36,7 @@ def huber_fit(
 
     All groups are fitted together, in a few aggregating passes. The points are partitioned once,
     large groups in parts of ``rows_per_part``, and after that only the trial lines are shuffled.
+    It is an error if any line is still improving after ``max_passes``.
     """
     observed = finite_points(df, x, y, by)
     lines = line_moments(observed, by).where(f"n >= {min_rows} AND slope IS NOT NULL")
@@ -52,7 +53,7 @@ def huber_fit(
         starts = attach(lines, medians(sizes), by).select(
             *by, "parts", F.expr("greatest(2 * median, 1) AS delta")
         )
-        fitted = _descend(points, starts, by)
+        fitted = _descend(points, starts, by, max_passes)
     return attach(fitted, lines, by).select(
         *by,
         "n",
@@ -63,11 +64,11 @@ def huber_fit(
     )
 
 
-def _descend(points: DataFrame, starts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _descend(points: DataFrame, starts: DataFrame, by: Sequence[str], max_passes: int) -> DataFrame:
     """The ``lift`` and ``tilt`` that take each least-squares line to its least ``loss``."""
     trials = starts.withColumn("tried", F.expr("array(struct(0D AS lift, 0D AS tilt))"))
     finished = []
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         progress = Observation()
         best = _best_trials(points, trials, by)
         best = materialize(best.observe(progress, F.expr("count_if(NOT settled) AS unsettled")))
@@ -82,8 +83,7 @@ def _descend(points: DataFrame, starts: DataFrame, by: Sequence[str]) -> DataFra
             *starts.columns, F.expr(f"array({steps}) AS tried")
         )
     else:
-        warnings.warn(f"Some Huber fits were still improving after {_MAX_PASSES} passes")
-        finished.append(best.where("NOT settled"))
+        raise ConvergenceError(f"Some Huber fits were still improving after {max_passes} passes")
     return reduce(DataFrame.unionByName, finished).select(*by, "delta", "loss", "lift", "tilt")
 
 

@@ -23,7 +23,7 @@ def funnel_arrivals(
 
     A step is reached at its earliest event that is strictly later than the step before was. So each
     step is a join to the previous step's times and a minimum, over that step's events only. Events
-    that lack a key or a time are left out.
+    that lack a key or a time are left out. It is cheapest on a table that is partitioned by step.
     """
     timed = events.where(" AND ".join(f"`{column}` IS NOT NULL" for column in [*keys, time]))
     hot = hot_keys(timed, keys)

@@ -1,11 +1,31 @@
 """Approximate answers from summaries of bounded size."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MERGE_FAN_IN = 256
+# A KLL sketch of this size places 99 of 100 estimates within 0.04% of their rank.
+_QUANTILE_SKETCH_SIZE = 8192
+
+
+def approximate_quantiles(
+    df: DataFrame, column: str, shares: Sequence[float], by: Sequence[str]
+) -> DataFrame:
+    """Each group's exact ``n`` and ``estimates`` of the quantiles of a filled column of doubles.
+
+    Every task sketches its own rows, and the sketches are merged in two steps.
+    """
+    sharded = df.withColumn("shard", F.spark_partition_id() % _MERGE_FAN_IN)
+    shards = sharded.groupBy(*by, "shard").agg(
+        F.count("*").alias("n"),
+        F.kll_sketch_agg_double(column, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(shares)))
+    return shards.groupBy(*by).agg(F.sum("n").alias("n"), estimates.alias("estimates"))
 
 
 def frequent_values(df: DataFrame, column: str, share: float, tolerance: float) -> DataFrame:

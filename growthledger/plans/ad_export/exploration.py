@@ -1,25 +1,30 @@
 """The whole ad-spend analysis, and the views that show what the export holds."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from growthledger.functions.dates import parse_date
-from growthledger.operators.correlation import correlation_matrix, extreme_correlates
+from growthledger.functions.numbers import finite
+from growthledger.operators.correlation import extreme_correlates, mirrored, triangle_entries
 from growthledger.operators.distributions import box_summary, histogram
 from growthledger.operators.frequencies import finite_values
 from growthledger.operators.ordering import sort_evenly
-from growthledger.operators.profiling import profile
-from growthledger.operators.regression import linear_fit_band
+from growthledger.operators.profiling import profile_entries
+from growthledger.operators.regression import confidence_band, point_moments, with_line
 from growthledger.plans.ad_export.export import (
-    MEASURES,
     REPORT_YEAR,
-    campaign_romi_values,
+    TABLE,
     read_export,
     rows_of_year,
     spend_and_romi,
 )
+from growthledger.session import run_concurrently
+from growthledger.sources.csv_files import read_input
 from growthledger.sources.published import publish_all
-from growthledger.sources.scratch import output_or_scratch
+from growthledger.sources.scratch import materialize, output_or_scratch
 
 
 def ad_spend_exploration(
@@ -28,25 +33,31 @@ def ad_spend_exploration(
     output_dir: str | None = None,
     year: int = REPORT_YEAR,
     input_format: str = "parquet",
+    csv_options: Mapping | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish the data behind every ad-spend chart; return spend and ROMI by day and by campaign.
 
     The series, totals and box plots cover ``year``. The histogram, correlations and regression
-    cover all rows, whether or not their date can be read.
+    cover all rows, whether or not their date can be read. The export is scanned three times: for
+    one summary of all rows, for the rows of the year, and to fill the histogram.
     """
-    export = read_export(spark, data_dir, input_format)
+    export = read_input(spark, data_dir, TABLE, input_format, csv_options)
     output_dir = output_or_scratch(spark, output_dir)
-    unreadable = F.col("ad_date").isNotNull() & parse_date("ad_date").isNull()
+    dated = rows_of_year(export, year).select("ad_date", "campaign_name", "total_spend", "romi")
+    summary, dated = run_concurrently(spark, materialize, [_summary(export), dated])
+    campaign_romi = finite_values(dated.where("campaign_name IS NOT NULL"), "romi", ["campaign_name"])
+    romi, romi_range = finite_values(export, "romi"), summary.select("min_value", "max_value")
     from_rows = {
-        "ad_spend_exploration": lambda: by_day_and_campaign(rows_of_year(export, year)),
-        "ad_export_profile": lambda: profile(export),
-        "unreadable_dates": lambda: export.select(F.count_if(unreadable).alias("unreadable_dates")),
-        "romi_boxes": lambda: box_summary(campaign_romi_values(export, year)),
-        "romi_histogram": lambda: histogram(finite_values(export, "romi")),
-        "correlations": lambda: correlation_matrix(export, MEASURES),
-        "spend_value_band": lambda: linear_fit_band(export, "total_spend", "total_value"),
+        "ad_spend_exploration": lambda: by_day_and_campaign(dated),
+        "romi_boxes": lambda: box_summary(campaign_romi),
+        "romi_histogram": lambda: histogram(romi, ranges=romi_range),
+        "ad_export_profile": lambda: summary.select(F.inline("profile")),
+        "unreadable_dates": lambda: summary.select("unreadable_dates"),
+        "correlations": lambda: mirrored(summary.select(F.inline("correlations"))),
+        "spend_value_band": lambda: confidence_band(with_line(summary.select("line.*"))),
     }
-    published = publish_all(spark, output_dir, from_rows)
+    published = publish_all(spark, output_dir, from_rows, database)
     totals, matrix = published["ad_spend_exploration"], published["correlations"]
     with_value = matrix.where("column_b = 'total_value' AND column_a != column_b")
 
@@ -58,7 +69,7 @@ def ad_spend_exploration(
         "campaign_totals": lambda: one_grain("campaign", "label AS campaign_name"),
         "value_correlates": lambda: extreme_correlates(with_value),
     }
-    publish_all(spark, output_dir, from_results)
+    publish_all(spark, output_dir, from_results, database)
     return totals
 
 
@@ -96,3 +107,18 @@ def export_date_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     per_text = read_export(spark, data_dir).groupBy(F.col("ad_date").alias("date_text"))
     counted = per_text.agg(F.count("*").alias("export_rows"))
     return counted.withColumn("ad_date", parse_date("date_text"))
+
+
+def _summary(export: DataFrame) -> DataFrame:
+    """One row with all that the report needs to know about the export as a whole."""
+    measures = [field.name for field in export.schema if isinstance(field.dataType, NumericType)]
+    spend, value = finite("total_spend"), finite("total_value")
+    is_point = spend.isNotNull() & value.isNotNull()
+    return export.agg(
+        profile_entries(export).alias("profile"),
+        (F.count("ad_date") - F.count(parse_date("ad_date"))).alias("unreadable_dates"),
+        F.min(finite("romi")).alias("min_value"),
+        F.max(finite("romi")).alias("max_value"),
+        triangle_entries(export, measures).alias("correlations"),
+        F.struct(*point_moments(F.when(is_point, spend), F.when(is_point, value))).alias("line"),
+    )

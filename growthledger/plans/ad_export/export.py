@@ -16,9 +16,9 @@ VALUE_CANDIDATES = tuple(measure for measure in MEASURES if measure != "total_va
 REPORT_YEAR = 2021
 
 
-def read_export(spark: SparkSession, data_dir: str, input_format: str = "parquet") -> DataFrame:
+def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of a data folder's export."""
-    return read_input(spark, data_dir, TABLE, input_format)
+    return read_input(spark, data_dir, TABLE, "parquet")
 
 
 def rows_of_year(export: DataFrame, year: int) -> DataFrame:

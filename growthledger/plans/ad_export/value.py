@@ -67,8 +67,7 @@ def spend_value_scatter_sample(
         "ad_date", "campaign_name", "total_spend", "total_value"
     )
     points = points.where("total_spend IS NOT NULL AND total_value IS NOT NULL")
-    population = points.select(F.count("*")).scalar()
-    return uniform_sample(points, size, seed).withColumn("population", population)
+    return uniform_sample(points, size, seed)
 
 
 def robust_spend_value_fit(spark: SparkSession, data_dir: str, min_rows: int = 30) -> DataFrame:

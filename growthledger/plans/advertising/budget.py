@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import total
 from growthledger.plans.advertising.campaigns import read_campaign_totals
-from growthledger.sources.scratch import materialize
+from growthledger.sources.scratch import cached, materialize
 
 _MIN_ELASTICITY, _MAX_ELASTICITY = 0.1, 0.9
-# Used when no campaign's spend has varied at all.
+# Where estimates start, and stay if no campaign's spend has varied at all.
 _DEFAULT_ELASTICITY = 0.5
 # How much variation of log spend a campaign needs before its own slope outweighs the pooled one.
 _PRIOR_STRENGTH = 5.0
@@ -26,38 +26,69 @@ _PASSES = 3
 
 
 def budget_reallocation(
-    spark: SparkSession, data_dir: str, max_change: float = 0.5, since: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    max_change: float = 0.5,
+    since: str | None = None,
+    budget_days: int = 28,
+    idle_days: int = 7,
 ) -> DataFrame:
-    """Propose each campaign's spend so that the same total budget brings the most value.
+    """Propose each running campaign's spend so that the same total budget brings the most value.
 
-    No spend moves by more than the share ``max_change``, as response is only known near what has
-    been spent. Campaigns without a positive spend stay as they are. Money is in cents.
+    The budget is what they spent in the last ``budget_days`` of the data, or from ``since``, a date
+    written ``yyyy-MM-dd``. A campaign without spend in the last ``idle_days`` has ended and gets
+    nothing. Response is learned from all days.
 
-    With ``since``, a date written ``yyyy-MM-dd``, the budget is only what was spent from then on,
-    so none goes to campaigns that had ended. Their response is still learned from all days.
+    No spend moves by more than the share ``max_change``, as response is only known near what has
+    been spent. Money is in cents.
     """
-    days = read_campaign_totals(spark, data_dir, "ad_date")
-    in_budget = F.col("ad_date") >= date.fromisoformat(since) if since else None
-    return reallocate(response_curves(days, in_budget), max_change)
+    with cached(read_campaign_totals(spark, data_dir, "ad_date")) as days:
+        day, last_day = F.col("ad_date"), F.lit(_last_day_of_spending(days)).cast("date")
+
+        def latest(count: int) -> Column:
+            return day.between(F.date_sub(last_day, count - 1), last_day)
 
+        in_budget = day >= date.fromisoformat(since) if since else latest(budget_days)
+        curves = response_curves(days, in_budget, latest(idle_days) & (F.col("total_spend") > 0))
+    return reallocate(curves, max_change)
 
-def response_curves(days: DataFrame, in_budget: Column | None = None) -> DataFrame:
+
+def response_curves(
+    days: DataFrame, in_budget: Column | None = None, shows_life: Column | None = None
+) -> DataFrame:
     """Each campaign's ``current_spend``, ``current_value`` and ``elasticity``, from daily totals.
 
-    The elasticity is the slope of log value on log spend, drawn towards the slope of all campaigns
-    the less the campaign's own spend has varied. ``in_budget`` picks the days that are current.
+    ``in_budget`` picks the days that are current; a campaign has none unless a day ``shows_life``.
+
+    The elasticity is one scoring step of a Poisson regression of value on log spend, starting from
+    square-root returns. Unlike a line through logarithms, that counts the days which brought no
+    value. It is drawn towards that of all campaigns the less the campaign's own spend has varied.
     """
-    logs = "ln(total_value), ln(total_spend)"
+
+    def mean(of: str, weight: str) -> str:
+        return f"try_divide(sum({weight} * {of}), sum(nvl2({of}, {weight}, NULL)))"
+
+    running = F.lit(True) if shows_life is None else F.bool_or(shows_life)
+    log_spend, expected = "ln(total_spend)", f"pow(greatest(total_spend, 0), {_DEFAULT_ELASTICITY})"
+    moments = days.groupBy("campaign_name").agg(
+        F.when(running, total("total_spend", in_budget)).otherwise(0).alias("current_spend"),
+        F.when(running, total("total_value", in_budget)).otherwise(0).alias("current_value"),
+        F.expr(f"count({log_spend}) AS n"),
+        F.expr(f"{mean(log_spend, 'greatest(total_value, 0)')} AS earned_at"),
+        F.expr(f"{mean(log_spend, expected)} AS expected_at"),
+        F.expr(f"{mean(f'pow({log_spend}, 2)', expected)} AS expected_square"),
+    )
     campaigns = materialize(
-        days.groupBy("campaign_name").agg(
-            total("total_spend", in_budget).alias("current_spend"),
-            total("total_value", in_budget).alias("current_value"),
-            F.expr(f"nvl(regr_sxx({logs}), 0) AS sxx"),
-            F.expr(f"nvl(regr_sxy({logs}), 0) AS sxy"),
+        moments.selectExpr(
+            "campaign_name",
+            "current_spend",
+            "current_value",
+            "nvl2(earned_at, n * greatest(expected_square - pow(expected_at, 2), 0), 0) AS sxx",
+            f"{_DEFAULT_ELASTICITY} * sxx + nvl(n * (earned_at - expected_at), 0) AS sxy",
         )
     )
     pooled = campaigns.selectExpr(
-        f"IF(sum(sxx) > 1e-9, sum(sxy) / sum(sxx), {_DEFAULT_ELASTICITY})"
+        f"IF(sum(sxx) > 1e-6, sum(sxy) / sum(sxx), {_DEFAULT_ELASTICITY})"
     ).first()[0]
     shrunk = f"(sxy + {_PRIOR_STRENGTH} * {pooled!r}D) / (sxx + {_PRIOR_STRENGTH})"
     return campaigns.selectExpr(
@@ -99,3 +130,11 @@ def reallocate(curves: DataFrame, max_change: float) -> DataFrame:
         "IF(current_spend > 0, elasticity * expected_value / proposed_spend, NULL)"
         " AS marginal_return",
     )
+
+
+def _last_day_of_spending(days: DataFrame) -> date | None:
+    """The last day with a tenth of the median day's spend, which a stray date hardly has."""
+    spends = days.where("ad_date IS NOT NULL AND total_spend > 0").groupBy("ad_date")
+    daily = spends.agg(F.sum("total_spend").alias("spend"))
+    usual = daily.select(F.median("spend")).scalar()
+    return daily.where(10 * F.col("spend") >= usual).select(F.max("ad_date")).first()[0]

@@ -65,29 +65,34 @@ def platform_spend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an ad set spends on a typical and a heavy day on each platform, to set budget caps."""
-    spends = finite_values(read_ads(spark, data_dir), "spend", ["platform"])
+    spends = finite_values(_reported(spark, data_dir), "spend", ["platform"])
     return quantiles(spends, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 def platform_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How spend, impressions, clicks and value move together on each platform."""
-    return correlation_matrix(read_ads(spark, data_dir), KPI_MEASURES, ["platform"])
+    return correlation_matrix(_reported(spark, data_dir), KPI_MEASURES, ["platform"])
 
 
 def platform_value_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures that track conversion value best and worst on each platform."""
     candidates = [measure for measure in MEASURES if measure != "value"]
-    return correlation_extremes(read_ads(spark, data_dir), "value", candidates, ["platform"])
+    return correlation_extremes(_reported(spark, data_dir), "value", candidates, ["platform"])
 
 
 def platform_value_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each platform's line of value on spend; its slope is what one more cent brings."""
-    return linear_fit(read_ads(spark, data_dir), "spend", "value", ["platform"])
+    return linear_fit(_reported(spark, data_dir), "spend", "value", ["platform"])
 
 
 def platform_value_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each platform's line of value on spend with its 95% band, to see where they differ."""
-    return linear_fit_band(read_ads(spark, data_dir), "spend", "value", ["platform"])
+    return linear_fit_band(_reported(spark, data_dir), "spend", "value", ["platform"])
+
+
+def _reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad rows with missing measures left null, so that statistics skip them."""
+    return read_ads(spark, data_dir, zero_fill=False)
 
 
 def _platform_months(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:

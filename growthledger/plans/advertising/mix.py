@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.dates import month_start
 from growthledger.functions.numbers import total
-from growthledger.operators.series import fill_gaps
 from growthledger.plans.advertising.platforms import read_ads
 from growthledger.plans.revenue.payments import AMOUNT, read_payments
 
@@ -31,9 +30,11 @@ _COMPONENTS = ["growth", "season", *_PLATFORMS, "unexplained"]
 _HALF_LIVES = [1, 3, 7, 14, 28]
 _HELD_OUT_SHARE = 0.2
 _YEARLY_WAVES = 3
+# A longer pause in revenue, in days, ends a period of trading.
+_MAX_PAUSE = 31
 _DAYS_PER_YEAR = 365.25
 _FIT_SCHEMA = """outcome string, half_life_days int, day int, held_out_error double,
-    component string, contribution double, standard_error double"""
+    baseline_error double, component string, contribution double, standard_error double"""
 
 
 def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,23 +44,31 @@ def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ``held_out_error`` is the model's absolute error on the last fifth of the days, as a share of
     the actual figures, when it learns from the others only. A platform's contribution comes with a
     ``standard_error``, which takes the days' noise as independent; within two of them, it may be
-    chance.
+    chance. ``baseline_error`` is the same error for growth and season alone, and ``ads_help`` says
+    whether the model beats it; if not, its split should not guide a budget.
+
+    The model learns from the observed days of the longest period of trading. Anything outside it,
+    such as a row with a stray date, is left unexplained.
     """
     days = _daily_series(read_payments(spark, data_dir), read_ads(spark, data_dir))
     return explain_outcomes(days)
 
 
 def explain_outcomes(days: DataFrame) -> DataFrame:
-    """The mix model of a gapless series of ``day``, both outcomes and both platforms' spend."""
-    candidates = days.unpivot(["day", *_PLATFORMS], _OUTCOMES, "outcome", "actual").withColumn(
-        "half_life_days", F.explode(F.lit(_HALF_LIVES))
+    """The mix model of a row for each observed ``day``: both outcomes and both platforms' spend."""
+    candidates = (
+        days.withColumn("trading", F.col("mrr") != 0)
+        .unpivot(["day", "trading", *_PLATFORMS], _OUTCOMES, "outcome", "actual")
+        .withColumn("half_life_days", F.explode(F.lit(_HALF_LIVES)))
     )
     fits = candidates.groupBy("outcome", "half_life_days").applyInPandas(_decompose, _FIT_SCHEMA)
     by_error = Window.partitionBy("outcome").orderBy("held_out_error", "half_life_days")
     best = fits.withColumn("place", F.rank().over(by_error)).where("place = 1")
     month = month_start(F.date_from_unix_date("day")).alias("year_month")
-    parts = best.groupBy("outcome", month, "component", "half_life_days", "held_out_error").agg(
-        *(F.sum(name).alias(name) for name in ("contribution", "standard_error"))
+    fit = ["half_life_days", "held_out_error", "baseline_error"]
+    parts = best.groupBy("outcome", month, "component", *fit).agg(
+        F.expr("nvl(held_out_error < baseline_error - 1e-9, false) AS ads_help"),
+        *(F.sum(name).alias(name) for name in ("contribution", "standard_error")),
     )
     by_month = Window.partitionBy("outcome", "component").orderBy("year_month")
     return parts.withColumn("change", F.col("contribution") - F.lag("contribution").over(by_month))
@@ -76,44 +85,67 @@ def _daily_series(payments: DataFrame, ads: DataFrame) -> DataFrame:
     everything = revenue.unionByName(arrivals, allowMissingColumns=True).unionByName(
         spend, allowMissingColumns=True
     )
-    days = everything.groupBy(F.unix_date("date").alias("day")).agg(
+    return everything.groupBy(F.unix_date("date").alias("day")).agg(
         *(total(name).cast("double").alias(name) for name in _OUTCOMES + _PLATFORMS)
     )
-    return fill_gaps(days, "day")
 
 
 def _decompose(series: pd.DataFrame) -> pd.DataFrame:
     """Fit one outcome at one half-life, and split each day into its components."""
     series = series.sort_values("day", ignore_index=True)
-    actual = series["actual"].to_numpy()
-    terms, owners = _terms(series)
+    period = _main_period(series)
+    actual = period["actual"].to_numpy()
+    terms, owners = _terms(period)
     is_media = np.isin(owners, _PLATFORMS)
 
-    known = len(series) - int(len(series) * _HELD_OUT_SHARE)
-    forecast = terms[known:] @ _coefficients(terms[:known], actual[:known], is_media)
-    held_out = np.abs(actual[known:]).sum()
-    error = np.abs(forecast - actual[known:]).sum() / held_out if held_out else np.nan
-
-    effects = terms * _coefficients(terms, actual, is_media)
+    effects = np.zeros((len(series), len(owners)))
+    effects[period.index] = terms * _coefficients(terms, actual, is_media)
     parts = {name: effects[:, owners == name].sum(axis=1) for name in _COMPONENTS}
-    parts["unexplained"] = actual - effects.sum(axis=1)
-    margins = {name: _margins(terms, owners == name, parts["unexplained"]) for name in _PLATFORMS}
-    days = series[["outcome", "half_life_days", "day"]].assign(held_out_error=error)
+    parts["unexplained"] = series["actual"].to_numpy() - effects.sum(axis=1)
+    residuals = parts["unexplained"][period.index]
+    margins = {
+        name: pd.Series(_margins(terms, owners == name, residuals), period.index)
+        for name in _PLATFORMS
+    }
+    days = series[["outcome", "half_life_days", "day"]].assign(
+        held_out_error=_held_out_error(terms, actual, is_media),
+        baseline_error=_held_out_error(terms[:, ~is_media], actual, is_media[~is_media]),
+    )
     return pd.concat(
         days.assign(component=name, contribution=part, standard_error=margins.get(name, np.nan))
         for name, part in parts.items()
     )
 
 
+def _main_period(series: pd.DataFrame) -> pd.DataFrame:
+    """The days of the period that has most days of trading; all days if there is none."""
+    trading = series["day"][series["trading"]]
+    if trading.empty:
+        return series
+    periods = (trading.diff() > _MAX_PAUSE).cumsum()
+    longest = trading[periods == periods.mode().max()]
+    return series[series["day"].between(longest.min(), longest.max())]
+
+
+def _held_out_error(terms: np.ndarray, actual: np.ndarray, is_media: np.ndarray) -> float:
+    known = len(actual) - int(len(actual) * _HELD_OUT_SHARE)
+    forecast = terms[known:] @ _coefficients(terms[:known], actual[:known], is_media)
+    held_out = np.abs(actual[known:]).sum()
+    return np.abs(forecast - actual[known:]).sum() / held_out if held_out else np.nan
+
+
 def _terms(series: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The regression's columns, and the component that each belongs to."""
-    years = np.arange(len(series)) / _DAYS_PER_YEAR
+    days = series["day"].to_numpy()
+    years = (days - days[0]) / _DAYS_PER_YEAR
+    calendar = series.set_index("day")[_PLATFORMS].reindex(range(days[0], days[-1] + 1)).fillna(0)
+    carried = calendar.clip(lower=0).ewm(halflife=series["half_life_days"].iloc[0]).mean()
     terms = [("growth", np.ones(len(series))), ("growth", years)]
-    for pattern in _calendar_patterns(series["day"].to_numpy(), years):
+    for pattern in _calendar_patterns(days, years):
         # A season swells as the business grows.
         terms += [("season", pattern), ("season", pattern * years)]
     for platform in _PLATFORMS:
-        lingering = series[platform].clip(lower=0).ewm(halflife=series["half_life_days"][0]).mean()
+        lingering = carried[platform].loc[days]
         # The square root makes each further dollar do less than the one before.
         terms.append((platform, np.sqrt(lingering.to_numpy() / (lingering.max() or 1))))
     owners, columns = zip(*terms)

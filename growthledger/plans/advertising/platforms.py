@@ -62,22 +62,23 @@ def roll_up(totals: DataFrame, *by: str | Column, also: Sequence[Column] = ()) -
     return totals.groupBy(*by).agg(*also, *(F.expr(f"sum({name}) AS {name}") for name in names))
 
 
-def stack_platforms(facebook: DataFrame, google: DataFrame) -> DataFrame:
-    """All rows of both platforms, marked with their ``platform`` and with missing measures as 0.
+def stack_platforms(facebook: DataFrame, google: DataFrame, zero_fill: bool = True) -> DataFrame:
+    """All rows of both platforms, marked with their ``platform``.
 
     Google's conversions are Facebook's leads. A column that a platform lacks is null in its rows.
+    ``zero_fill`` turns missing measures into 0, which suits totals but would bias statistics.
     """
     stacked = facebook.withColumn("platform", F.lit("facebook")).unionByName(
         google.withColumnRenamed("conversions", "leads").withColumn("platform", F.lit("google")),
         allowMissingColumns=True,
     )
-    return stacked.fillna(0, MEASURES)
+    return stacked.fillna(0, MEASURES) if zero_fill else stacked
 
 
-def read_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_ads(spark: SparkSession, data_dir: str, zero_fill: bool = True) -> DataFrame:
     """:func:`stack_platforms` over a data folder, for reports that need no Facebook names."""
     return stack_platforms(
-        read_table(spark, data_dir, FACEBOOK), read_table(spark, data_dir, GOOGLE)
+        read_table(spark, data_dir, FACEBOOK), read_table(spark, data_dir, GOOGLE), zero_fill
     )
 
 

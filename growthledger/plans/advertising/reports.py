@@ -24,7 +24,7 @@ from growthledger.plans.advertising.platforms import (
     with_current_campaign,
     with_kpis,
 )
-from growthledger.sources.published import publish, read_published
+from growthledger.sources.published import publish, publish_by_month, read_published
 from growthledger.sources.scratch import materialize, output_or_scratch
 from growthledger.sources.tables import check_tables, read_table
 
@@ -74,7 +74,7 @@ def build_monthly_trend(ads: DataFrame) -> DataFrame:
 
 
 def daily_campaign_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish both platforms' totals, CPC, CPM, CTR and ROMI per day, campaign and cleaned tag.
 
@@ -84,7 +84,8 @@ def daily_campaign_report(
     report = build_daily_report(
         *read_facebook_tables(spark, data_dir), read_table(spark, data_dir, GOOGLE)
     )
-    return publish(report, f"{output_or_scratch(spark, output_dir)}/daily_campaign_report")
+    location = f"{output_or_scratch(spark, output_dir)}/daily_campaign_report"
+    return publish(report, location, database=database)
 
 
 def monthly_campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,20 +94,22 @@ def monthly_campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_campaign_trend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish the monthly KPIs per raw campaign tag, with the change of CPM, CTR and ROMI."""
     check_tables(spark, data_dir, [FACEBOOK, GOOGLE])
     trend = build_monthly_trend(read_ads(spark, data_dir))
-    return publish(trend, f"{output_or_scratch(spark, output_dir)}/monthly_campaign_trend")
+    location = f"{output_or_scratch(spark, output_dir)}/monthly_campaign_trend"
+    return publish(trend, location, database=database)
 
 
-def unified_ads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def unified_ads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Publish every row of both platforms as one table, under its booked campaign's name.
 
     The stored table is partitioned by an extra ``ad_month`` column, so :func:`read_unified_ads` can
-    read a range of dates alone. The rows are not shuffled for that: each task writes a file for
-    every month that it holds.
+    read a range of dates alone.
     """
     check_tables(spark, data_dir, AD_TABLES)
     facebook, adsets, campaigns = read_facebook_tables(spark, data_dir)
@@ -115,9 +118,8 @@ def unified_ads(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     names = materialize(with_booked_campaign(facebook.groupBy(ids).count(), adsets, campaigns))
     named = attach_evenly(facebook, names, ids, "count")
     ads = stack_platforms(named, read_table(spark, data_dir, GOOGLE))
-    dated = ads.select(*UNIFIED_COLUMNS, month_start("ad_date").alias("ad_month"))
     location = f"{output_or_scratch(spark, output_dir)}/unified_ads"
-    return publish(dated, location, partition_by=["ad_month"]).drop("ad_month")
+    return publish_by_month(ads.select(*UNIFIED_COLUMNS), location, "ad_date", "ad_month", database)
 
 
 def read_unified_ads(spark: SparkSession, output_dir: str, first: date, last: date) -> DataFrame:

@@ -28,8 +28,8 @@ class CurrentAds:
         self.quarantine = KeyedTable(
             spark,
             f"{output_dir}/current_ads_quarantine",
-            f"{schema}, copies bigint",
-            list(TABLES[FACEBOOK]),
+            f"{schema}, file_name string, copies bigint",
+            [*TABLES[FACEBOOK], "file_name"],
         )
 
     def apply(self, batch: Batch) -> None:
@@ -46,7 +46,7 @@ class CurrentAds:
         winners = offered.join(stored, list(KEYS), "left").where("nvl(offered > stored, true)")
         self.table.upsert(
             winners.selectExpr(*KEYS, "offered.*", "stored IS NULL AS is_new"),
-            max(batch.loaded_through, self.table.progress or ""),
+            None if batch.is_in(self.table) else batch.progress,
         )
 
 
@@ -59,8 +59,7 @@ def ads_restatement_upsert(
     """
     check_tables(spark, data_dir, [FACEBOOK])
     current = CurrentAds(spark, output_or_scratch(spark, output_dir))
-    deliveries = read_table(spark, data_dir, FACEBOOK)
-    for batch in pending_loads(deliveries, "ad_date", current.table.progress, batches):
+    for batch in pending_loads(current.table, data_dir, FACEBOOK, "ad_date", batches):
         current.apply(batch)
     return current.table.read().select(
         *KEYS, "campaign_id", *MEASURES, "url_parameters", "loaded_at"

@@ -1,22 +1,19 @@
 WITH
 ads AS (
-    SELECT platform, ad_date, url_parameters,
-           coalesce(COLUMNS(['spend', 'impressions', 'reach', 'clicks', 'leads', 'value']), 0)
-    FROM (
-        SELECT 'facebook' AS platform, * FROM facebook_ads_basic_daily
-        UNION ALL BY NAME
-        SELECT 'google' AS platform, *, conversions AS leads FROM google_ads_basic_daily
-    )
+    SELECT 'facebook' AS platform, * FROM facebook_ads_basic_daily
+    UNION ALL BY NAME
+    SELECT 'google' AS platform, *, conversions AS leads FROM google_ads_basic_daily
 ),
 measures AS (
-    UNPIVOT (SELECT row_number() OVER () AS row_id, * FROM ads)
-    ON spend, impressions, clicks, "value" INTO NAME measure VALUE amount
+    FROM (SELECT row_number() OVER () AS row_id, * FROM ads)
+    UNPIVOT INCLUDE NULLS (amount FOR measure IN (spend, impressions, clicks, "value"))
 ),
 pairs AS (
-    SELECT a.platform, a.measure AS column_a, b.measure AS column_b, a.amount AS x, b.amount AS y
+    SELECT a.platform, a.measure AS column_a, b.measure AS column_b,
+           IF(b.amount IS NULL, NULL, a.amount) AS x, IF(a.amount IS NULL, NULL, b.amount) AS y
     FROM measures AS a JOIN measures AS b USING (row_id)
 )
-SELECT platform, column_a, column_b, count(*) AS n,
+SELECT platform, column_a, column_b, count(x) AS n,
        IF(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS r
 FROM pairs
 GROUP BY ALL

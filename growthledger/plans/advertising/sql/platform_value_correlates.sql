@@ -1,12 +1,8 @@
 WITH
 ads AS (
-    SELECT platform, ad_date, url_parameters,
-           coalesce(COLUMNS(['spend', 'impressions', 'reach', 'clicks', 'leads', 'value']), 0)
-    FROM (
-        SELECT 'facebook' AS platform, * FROM facebook_ads_basic_daily
-        UNION ALL BY NAME
-        SELECT 'google' AS platform, *, conversions AS leads FROM google_ads_basic_daily
-    )
+    SELECT 'facebook' AS platform, * FROM facebook_ads_basic_daily
+    UNION ALL BY NAME
+    SELECT 'google' AS platform, *, conversions AS leads FROM google_ads_basic_daily
 ),
 pairs AS (
     UNPIVOT (SELECT *, value AS y FROM ads)
@@ -15,6 +11,7 @@ pairs AS (
 measured AS (
     SELECT platform, candidate, IF(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS r
     FROM pairs
+    WHERE y IS NOT NULL
     GROUP BY ALL
 )
 SELECT platform,

@@ -16,6 +16,7 @@ from growthledger.plans.experiments.lift import (
     lift_over_time,
 )
 from growthledger.plans.experiments.report import experiment_report
+from growthledger.plans.experiments.retention import experiment_retention_test
 from growthledger.plans.experiments.revenue import (
     experiment_revenue_rank_test,
     experiment_revenue_t_test,
@@ -65,6 +66,7 @@ __all__ = [
     "experiment_integrity_audit",
     "experiment_period",
     "experiment_report",
+    "experiment_retention_test",
     "experiment_revenue_rank_test",
     "experiment_revenue_t_test",
     "experiment_sensitivity",

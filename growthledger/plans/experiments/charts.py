@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthledger.operators.distributions import auto_histogram, density
+from growthledger.operators.distributions import auto_histogram, density, on_histogram_scale
 from growthledger.operators.frequencies import mean_interval, percentile_interval
 from growthledger.operators.groups import attach
 from growthledger.operators.hypothesis import contingency_table
@@ -64,9 +64,16 @@ def conversion_histogram(
     return auto_histogram(materialize(_arm_frequencies(spark, data_dir, arms)))
 
 
-def conversion_density(spark: SparkSession, data_dir: str, arms: Sequence[str] = ARMS) -> DataFrame:
-    """The smooth curve that is drawn over each arm's histogram."""
-    return density(_arm_frequencies(spark, data_dir, arms))
+def conversion_density(
+    spark: SparkSession, data_dir: str, arms: Sequence[str] = ARMS, histogram_scale: bool = False
+) -> DataFrame:
+    """The smooth curve that is drawn over each arm's histogram.
+
+    With ``histogram_scale`` it also has a ``height`` on the same axis as the histogram's counts.
+    """
+    counts = _arm_frequencies(spark, data_dir, arms)
+    curves = density(counts)
+    return on_histogram_scale(curves, auto_histogram(counts), ARM) if histogram_scale else curves
 
 
 def _arm_frequencies(spark: SparkSession, data_dir: str, arms: Sequence[str]) -> DataFrame:

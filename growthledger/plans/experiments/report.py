@@ -1,6 +1,6 @@
 """The whole A/B analysis, for every experiment at once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,13 +30,15 @@ def experiment_report(
     arms: Sequence[str] = ARMS,
     alpha: float = ALPHA,
     input_format: str = "parquet",
+    csv_options: Mapping | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish each experiment's summaries, tests and chart data; return the three tests.
 
     ``arms`` are the labels of the control and the change. The observations are counted by arm and
     outcome once, and the tests and all charts are derived from those counts.
     """
-    rows = read_input(spark, data_dir, TABLE, input_format)
+    rows = read_input(spark, data_dir, TABLE, input_format, csv_options)
     observations = in_experiments(rows)
     cells = materialize(outcome_cells(observations))
     compared = outcome_frequencies(in_arms(cells, arms))
@@ -50,4 +52,5 @@ def experiment_report(
         "experiment_periods": lambda: periods(observations),
         "observation_profile": lambda: profile(rows),
     }
-    return publish_all(spark, output_or_scratch(spark, output_dir), tables)["experiment_report"]
+    published = publish_all(spark, output_or_scratch(spark, output_dir), tables, database)
+    return published["experiment_report"]

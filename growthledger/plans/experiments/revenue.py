@@ -12,6 +12,17 @@ from growthledger.plans.experiments.observations import ARMS, EXPERIMENT, in_arm
 from growthledger.plans.revenue.payments import AMOUNT, read_payments
 
 
+def first_exposures(observations: DataFrame, arms: Sequence[str]) -> DataFrame:
+    """The ``day`` on which each user of just one arm first saw an experiment, and if ``changed``."""
+    changed = F.col("test_group") == arms[1]
+    timed = in_arms(observations, arms).where("user_id IS NOT NULL AND timestamp IS NOT NULL")
+    exposures = timed.groupBy(*EXPERIMENT, "user_id").agg(
+        F.expr("unix_date(date(min(timestamp))) AS day"),
+        F.when(F.min(changed) == F.max(changed), F.max(changed)).alias("changed"),
+    )
+    return exposures.where("changed IS NOT NULL")
+
+
 def exposed_user_revenue(
     observations: DataFrame, payments: DataFrame, arms: Sequence[str], days: int
 ) -> DataFrame:
@@ -21,16 +32,10 @@ def exposed_user_revenue(
     arms are left out. Exposures and daily payments are merged into one timeline per user, so a
     user in many experiments is not paired with each of their payments.
     """
-    changed = F.col("test_group") == arms[1]
-    timed = in_arms(observations, arms).where("user_id IS NOT NULL AND timestamp IS NOT NULL")
-    exposures = timed.groupBy(*EXPERIMENT, "user_id").agg(
-        F.expr("unix_date(date(min(timestamp))) AS day"),
-        F.when(F.min(changed) == F.max(changed), F.max(changed)).alias("changed"),
-    )
     daily = payments.groupBy("user_id", F.unix_date("payment_date").alias("day")).agg(
         money_total(AMOUNT).alias("paid")
     )
-    timeline = exposures.where("changed IS NOT NULL").unionByName(daily, allowMissingColumns=True)
+    timeline = first_exposures(observations, arms).unionByName(daily, allowMissingColumns=True)
     by_day = Window.partitionBy("user_id").orderBy("day")
     return timeline.select(
         *EXPERIMENT,

@@ -1,4 +1,5 @@
-SELECT segment, count(*) AS observations, count(DISTINCT user_id) AS users,
+SELECT segment, count(*) AS observations,
+       count(DISTINCT (experiment_id, user_id)) FILTER (user_id IS NOT NULL) AS users,
        coalesce(sum(conversion), 0) AS conversions,
        conversions / nullif(users, 0) AS conversion_rate,
        round(100000 * conversions // nullif(users, 0) * 0.001, 2) || '%' AS rate_text

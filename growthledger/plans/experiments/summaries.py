@@ -18,11 +18,13 @@ _UNEVEN_SPLIT = 3.841459
 def conversion_summary(observations: DataFrame, by: Sequence[str]) -> DataFrame:
     """Observations, distinct users, conversions and their rate per group, the rate also as text.
 
-    The rate divides all conversions by distinct users, so repeated users can take it above 1.
+    The rate divides all conversions by distinct users, so repeated users can take it above 1. A
+    user counts once in each experiment that they are in, as each is a chance to convert.
     """
+    participant = [column for column in (*EXPERIMENT, "user_id") if column not in by]
     counts = observations.groupBy(*by).agg(
         F.count("*").alias("observations"),
-        F.count_distinct("user_id").alias("users"),
+        F.count_distinct(*participant).alias("users"),
         total("conversion").alias("conversions"),
     )
     return counts.withColumns(

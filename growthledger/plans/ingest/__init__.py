@@ -6,6 +6,7 @@ from growthledger.plans.ingest.exports import (
     export_preview,
     survey_csv_load,
 )
+from growthledger.plans.ingest.inferred import inferred_csv_load
 from growthledger.plans.ingest.quality import (
     input_quality_audit,
     observation_preview,
@@ -16,6 +17,7 @@ __all__ = [
     "ads_csv_load",
     "experiment_csv_load",
     "export_preview",
+    "inferred_csv_load",
     "input_quality_audit",
     "observation_preview",
     "profile_columns",

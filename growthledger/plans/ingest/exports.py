@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.operators.ordering import top_k
-from growthledger.sources.csv_files import parse_records, read_csv_records
+from growthledger.sources.csv_fields import parse_records
+from growthledger.sources.csv_files import (
+    RECORD,
+    bad_records,
+    file_headers,
+    read_csv_records,
+    with_declared_layout,
+    without_good_texts,
+)
 from growthledger.sources.published import publish
 from growthledger.sources.schemas import TABLES
 from growthledger.sources.scratch import cached, output_or_scratch
@@ -20,37 +28,45 @@ LAYOUTS: Mapping[str, Mapping[str, str]] = {
 }
 
 
-def read_records(spark: SparkSession, data_dir: str, dataset: str, input_format: str) -> DataFrame:
-    """A dataset's unparsed data records.
+def read_records(
+    spark: SparkSession, data_dir: str, input_format: str, dataset: str, multiline: bool | None
+) -> DataFrame:
+    """Unparsed records, headers included.
 
-    With ``parquet`` they come from the folder's ``export_records`` table. With ``csv``,
-    ``data_dir`` is itself a folder of the dataset's files, each with a header.
+    With ``parquet`` they are the folder's ``export_records`` table. With ``csv``, ``data_dir`` is
+    itself a folder of files, which all belong to ``dataset``.
     """
     if input_format == "csv":
-        return read_csv_records(spark, data_dir)
+        return read_csv_records(spark, str(data_dir), multiline).withColumn("dataset", F.lit(dataset))
     if input_format != "parquet":
         raise ValueError(f"input_format must be 'parquet' or 'csv', not {input_format!r}")
-    records = read_table(spark, data_dir, "export_records")
-    return records.where((F.col("dataset") == dataset) & (F.col("record_no") > 0))
+    return read_table(spark, data_dir, "export_records")
 
 
-def load_records(
-    records: DataFrame, dataset: str, output_dir: str | None, strict: bool = False
+def load_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str,
+    output_dir: str | None,
+    input_format: str,
+    multiline: bool | None,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish the good records as ``<dataset>`` and the others as ``<dataset>_quarantine``.
 
     Returns every record's id, status and values. Both tables are replaced, so a rerun adds no
-    rows. If ``strict``, an unreadable date or time stops the load before anything is published.
+    rows. The columns of files are found by their headers. A header that lacks one stops the load
+    before anything is published, and so does an unreadable date or time if ``strict``.
     """
     columns = LAYOUTS[dataset]
-    location = f"{output_or_scratch(records.sparkSession, output_dir)}/{dataset}"
-    parsed = parse_records(records.select("record_id", "file_name", "raw_text"), columns, strict)
-    parsed = parsed.withColumn("raw_text", F.expr("IF(status = 'ok', NULL, raw_text)"))
-    with cached(parsed):
-        bad = parsed.where("status != 'ok'").selectExpr(
-            "record_id", "file_name", "raw_text", "status AS reason"
-        )
-        quarantine = publish(bad, f"{location}_quarantine")
+    records = read_records(spark, data_dir, input_format, dataset, multiline)
+    records = records.where(F.col("dataset") == dataset).select(*RECORD)
+    if input_format == "csv":
+        records = with_declared_layout(records, file_headers(records, ["file_name"]), list(columns))
+    location = f"{output_or_scratch(spark, output_dir)}/{dataset}"
+    parsed = parse_records(records.where("record_no > 0"), columns, strict)
+    with cached(without_good_texts(parsed)) as parsed:
+        quarantine = publish(bad_records(parsed), f"{location}_quarantine")
         table = publish(parsed.where("status = 'ok'").select("record_id", *columns), location)
     loaded = table.select("record_id", F.lit("ok").alias("status"), *columns)
     set_aside = quarantine.selectExpr("record_id", "reason AS status")
@@ -63,10 +79,10 @@ def ads_csv_load(
     output_dir: str | None = None,
     input_format: str = "parquet",
     strict: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Load the ad export's records, with real dates and missing-value tokens as null."""
-    records = read_records(spark, data_dir, "ads", input_format)
-    return load_records(records, "ads", output_dir, strict)
+    return load_dataset(spark, data_dir, "ads", output_dir, input_format, multiline, strict)
 
 
 def experiment_csv_load(
@@ -75,18 +91,21 @@ def experiment_csv_load(
     output_dir: str | None = None,
     input_format: str = "parquet",
     strict: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Load the experiment export's records, with timestamps that no time zone shifts."""
-    records = read_records(spark, data_dir, "experiment", input_format)
-    return load_records(records, "experiment", output_dir, strict)
+    return load_dataset(spark, data_dir, "experiment", output_dir, input_format, multiline, strict)
 
 
 def survey_csv_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, input_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_format: str = "parquet",
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Load exported responses, whose write-ins hold commas, quotes and line breaks."""
-    records = read_records(spark, data_dir, "survey", input_format)
-    return load_records(records, "survey", output_dir)
+    return load_dataset(spark, data_dir, "survey", output_dir, input_format, multiline)
 
 
 def export_preview(spark: SparkSession, data_dir: str, per_file: int = 5) -> DataFrame:

@@ -7,6 +7,7 @@ from growthledger.plans.journeys.attribution import (
     channel_removal_effect,
     multi_touch_attribution,
 )
+from growthledger.plans.journeys.dashboard import marketing_dashboard_extract
 from growthledger.plans.journeys.visits import (
     funnel_by_source,
     landings_by_campaign,
@@ -24,6 +25,7 @@ __all__ = [
     "funnel_by_source",
     "landings_by_campaign",
     "landings_by_source",
+    "marketing_dashboard_extract",
     "marketing_funnel",
     "multi_touch_attribution",
     "visitor_funnel",

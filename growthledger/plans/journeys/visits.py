@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.dates import elapsed_days, month_start
 from growthledger.functions.text import clean_tag, raw_tag
-from growthledger.operators.groups import with_required
 from growthledger.operators.sequences import funnel_arrivals, funnel_rates
+from growthledger.sources.scratch import materialize
 from growthledger.sources.tables import read_table
 
 STEPS = ("view", "click", "signup", "purchase")
@@ -35,7 +35,8 @@ def marketing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A visit is one user's actions under one ``visit_date``, even if they run past midnight.
     """
-    dated = _arrivals(spark, data_dir, VISIT).withColumn("visit_month", month_start("visit_date"))
+    arrivals = _arrivals(_stored_by_step(read_actions(spark, data_dir), VISIT), VISIT)
+    dated = arrivals.withColumn("visit_month", month_start("visit_date"))
     return funnel_rates(dated, STEPS, ["visit_month"]).withColumnRenamed("reached", "visits")
 
 
@@ -46,16 +47,19 @@ def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     visits have the null source.
     """
     source = clean_tag("url_parameters", "utm_source")
-    sourced = with_required(read_actions(spark, data_dir), "utm_source", source)
+    actions = read_actions(spark, data_dir).withColumn("utm_source", source)
+    actions = _stored_by_step(actions, [*VISIT, "utm_source"], also="url_parameters IS NOT NULL")
+    sourced = actions.where("utm_source IS NOT NULL")
     first_source = F.min(F.struct("ts", "utm_source"))["utm_source"]
     sources = sourced.groupBy(*VISIT).agg(first_source.alias("utm_source"))
-    arrivals = _arrivals(spark, data_dir, VISIT).join(sources, list(VISIT), "left")
+    arrivals = _arrivals(actions, VISIT).join(sources, list(VISIT), "left")
     return funnel_rates(arrivals, STEPS, ["utm_source"]).withColumnRenamed("reached", "visits")
 
 
 def visitor_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visitors ever get through the funnel, even if it takes them several visits."""
-    steps = funnel_rates(_arrivals(spark, data_dir, ["user_id"]), STEPS)
+    actions = _stored_by_step(read_actions(spark, data_dir), ["user_id"])
+    steps = funnel_rates(_arrivals(actions, ["user_id"]), STEPS)
     return steps.withColumnRenamed("reached", "visitors")
 
 
@@ -77,8 +81,15 @@ def landings_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landings(spark, data_dir, clean_tag("url_parameters").alias("utm_campaign"))
 
 
-def _arrivals(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
-    return funnel_arrivals(read_actions(spark, data_dir), keys, "ts", "step", STEPS)
+def _stored_by_step(actions: DataFrame, columns: Sequence[str], also: str = "false") -> DataFrame:
+    """Some columns of the funnel's actions, from one scan, stored so that a step is read alone."""
+    step = F.when(F.col("step").isin(*STEPS), F.col("step"))
+    wanted = actions.where(step.isNotNull() | F.expr(also))
+    return materialize(wanted.select(*columns, "ts", step.alias("step")), partition_by=["step"])
+
+
+def _arrivals(actions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return funnel_arrivals(actions, keys, "ts", "step", STEPS)
 
 
 def _landings(spark: SparkSession, data_dir: str, *tags: Column) -> DataFrame:

@@ -65,6 +65,7 @@ from growthledger.plans.revenue.retention import (
     payer_state_projection,
     payer_survival_curve,
 )
+from growthledger.plans.revenue.segments import payer_change_drivers
 from growthledger.plans.revenue.trends import (
     best_and_worst_months,
     game_revenue,
@@ -106,6 +107,7 @@ __all__ = [
     "next_payer_months",
     "older_device_users",
     "payer_arppu",
+    "payer_change_drivers",
     "payer_churn",
     "payer_churn_rate",
     "payer_churned_revenue",

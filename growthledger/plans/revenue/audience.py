@@ -9,8 +9,8 @@ from growthledger.plans.revenue.payments import (
     monthly_revenue,
     read_payments,
     read_profiles,
+    with_neighbours,
 )
-from growthledger.plans.revenue.refresh import with_neighbours
 from growthledger.sources.published import publish
 from growthledger.sources.scratch import output_or_scratch
 

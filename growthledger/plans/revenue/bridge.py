@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthledger.functions.dates import in_year
+from growthledger.functions.dates import in_months
 from growthledger.functions.numbers import MONEY, money_total, ratio, rounded_ratio
 from growthledger.operators.groups import at_levels, spread
 from growthledger.operators.series import fill_months
@@ -133,16 +133,25 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def revenue_by_segment(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
-    """One year's revenue bridge per language and per age band.
+def revenue_by_segment(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2022,
+    by: Sequence[str] = ("language", "age_band"),
+    first_month: str | None = None,
+    last_month: str | None = None,
+) -> DataFrame:
+    """One year's revenue bridge for each of the profile columns ``by``, taken one at a time.
 
-    The year is picked out after the movements are known; before, old users would look new.
+    ``first_month`` and ``last_month``, written ``yyyy-MM``, replace the ends of the year. The
+    months are picked out after the movements are known; before, old users would look new.
     """
-    movements = user_mrr_movements(spark, data_dir).where(in_year("year_month", year))
+    wanted = in_months("year_month", first_month or f"{year}-01", last_month or f"{year}-12")
+    movements = user_mrr_movements(spark, data_dir).where(wanted)
     profiled = movements.join(read_profiles(spark, data_dir), "user_id", "left")
-    segmented = at_levels(
-        profiled, "dimension", {"language": ["language"], "age_band": ["age_band"]}
-    ).withColumn("segment", F.expr("coalesce(language, string(age_band))"))
+    segmented = at_levels(profiled, "dimension", {name: [name] for name in by}).withColumn(
+        "segment", F.coalesce(*(F.col(name).cast("string") for name in by))
+    )
     return with_rates(movement_totals(segmented, "dimension", "segment")).select(
         "dimension",
         "segment",
@@ -185,7 +194,7 @@ def payer_tier_migration(
 
 
 def revenue_dashboard_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish movement totals per month, language and age, partitioned by month.
 
@@ -196,4 +205,4 @@ def revenue_dashboard_extract(
     profiled = movements.join(read_profiles(spark, data_dir), "user_id", "left")
     extract = spread(movement_totals(profiled, "language", "age"), "year_month")
     location = f"{output_or_scratch(spark, output_dir)}/revenue_dashboard_extract"
-    return publish(extract, location, partition_by=["year_month"])
+    return publish(extract, location, ["year_month"], database)

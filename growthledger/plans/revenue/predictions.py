@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from growthledger.functions.dates import months_apart
 from growthledger.functions.numbers import MONEY, money_total
 from growthledger.operators.evaluation import classification_quality, prediction_errors, top_share
+from growthledger.operators.frequencies import finite_values, quantiles
 from growthledger.operators.groups import attach
-from growthledger.operators.learning import fit_glm, fit_kmeans, standardize
+from growthledger.operators.learning import MAX_ITERATIONS, fit_glm, fit_kmeans, standardize
 from growthledger.operators.series import with_run_length
 from growthledger.plans.revenue.payments import (
     AMOUNT,
@@ -36,14 +37,15 @@ _CHURN_FEATURES = {
 }
 # Future value is learned as a multiple of what a payer spends in a month in which they pay.
 _USUAL_SPEND = "1 + greatest(double(past_value), 0) / paid_months"
-# Counts and amounts level off beyond what one person reaches, so that the multiple of a shared
-# account is not extrapolated.
+_VOLUME_FEATURES = {
+    "log_value": "ln(1 + greatest(past_value, 0))",
+    "log_recent_value": "ln(1 + greatest(recent_value, 0))",
+    "log_payments": "ln(1 + payments)",
+    "log_latest_payments": "ln(1 + latest_payments)",
+}
 _VALUE_FEATURES = {
+    **_VOLUME_FEATURES,
     "log_months_away": "ln(1 + months_away)",
-    "log_value": "ln(1 + least(greatest(past_value, 0), 20000))",
-    "log_recent_value": "ln(1 + least(greatest(recent_value, 0), 3000))",
-    "log_payments": "ln(1 + least(payments, 2000))",
-    "log_latest_payments": "ln(1 + least(latest_payments, 100))",
     "log_paid_months": "ln(1 + paid_months)",
     "log_tenure": "ln(1 + tenure)",
     "is_paying": "double(months_away = 0)",
@@ -54,35 +56,41 @@ _CLUSTER_COORDINATES = {
     "frequency": "ln(1 + payments)",
     "value": "ln(1 + greatest(ltv, 0))",
 }
-# The commonest languages get a coefficient each, and the others share the intercept.
-_OWN_COEFFICIENT_LANGUAGES = 8
+# A language's churn rate is drawn towards the overall one by this many imagined payer-months.
+_LANGUAGE_PRIOR = 200
 # How many months before the latest possible one each training snapshot lies. One per quarter of a
 # year keeps any one season from setting the level.
 _SNAPSHOT_LAGS = (0, 3, 6, 9)
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, backtest: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    backtest: bool = True,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The chance that each payer of a month does not pay in the next, to aim retention offers.
 
     A logistic regression learns from all earlier payer-months whether a payment followed. As a
     ``backtest`` it never sees the closing month: it scores the payers of the month before, and
     publishes how well it did as ``churn_quality``. Otherwise it scores the closing month's payers,
-    for whom ``churned`` is still null.
+    for whom ``churned`` is still null. Nothing is published if the fit does not converge.
     """
-    profiles = read_profiles(spark, data_dir)
-    features = {name: F.expr(sql) for name, sql in _CHURN_FEATURES.items()}
-    features |= _language_flags(profiles)
     months_left, scored_month = F.col("months_left"), 1 if backtest else 0
     examples = materialize(
         _described_payer_months(read_payments(spark, data_dir))
         .where(months_left >= scored_month)
-        .join(profiles, "user_id", "left")
-    ).withColumns(features)
-
-    training = examples.where(months_left > scored_month)
-    probability = fit_glm(training, list(features), "churned", "binomial")
+        .join(read_profiles(spark, data_dir), "user_id", "left")
+        .withColumn("language", F.lower(F.trim("language")))
+    ).withColumns({name: F.expr(sql) for name, sql in _CHURN_FEATURES.items()})
+    is_training = months_left > scored_month
+    examples = _with_language_churn(examples, examples.where(is_training))
+
+    features = [*_CHURN_FEATURES, "language_churn"]
+    probability = fit_glm(
+        examples.where(is_training), features, "churned", "binomial", max_iterations=max_iterations
+    )
     scores = examples.where(months_left == scored_month).select(
         "user_id", "churned", probability.alias("churn_probability")
     )
@@ -100,23 +108,30 @@ def future_value_prediction(
     output_dir: str | None = None,
     horizon: int = 6,
     backtest: bool = True,
+    level_off_at: float = 0.995,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Predict what each payer pays over ``horizon`` months, as a forward-looking lifetime value.
 
     A Poisson regression learns from snapshots whose own horizons end before those months. As a
     ``backtest`` they are the last months of the data, and how well it did is published as
     ``future_value_quality``. Otherwise they are the months to come, and ``actual_value`` is null.
+
+    The prediction is a multiple of the payer's usual spend. The counts and amounts that set the
+    multiple, and a payer's say in the fit, level off at their ``level_off_at`` quantile in training,
+    so a huge shared account counts as one keen payer. A fit that does not converge is an error.
     """
     cutoff = horizon if backtest else 0
     cutoffs = [cutoff, *(cutoff + horizon + lag for lag in _SNAPSHOT_LAGS)]
     snapshots = _value_snapshots(read_payments(spark, data_dir), cutoffs, horizon)
     profiled = materialize(snapshots.join(read_profiles(spark, data_dir), "user_id", "left"))
     examples = profiled.withColumns({name: F.expr(sql) for name, sql in _VALUE_FEATURES.items()})
+    is_training = F.col("cutoff") > cutoff
+    examples = _levelled_off(examples.withColumn("say", F.expr(_USUAL_SPEND)), is_training, level_off_at)
 
-    training = examples.where(f"cutoff > {cutoff}").withColumn(
-        "spend", F.expr("greatest(actual_value, 0)")
-    )
-    prediction = fit_glm(training, list(_VALUE_FEATURES), "spend", "poisson", _USUAL_SPEND)
+    training = examples.where(is_training).withColumn("spend", F.expr("greatest(actual_value, 0)"))
+    features = list(_VALUE_FEATURES)
+    prediction = fit_glm(training, features, "spend", "poisson", _USUAL_SPEND, "say", max_iterations)
     scores = examples.where(f"cutoff = {cutoff}").select(
         "user_id",
         "past_value",
@@ -181,15 +196,28 @@ def _described_payer_months(payments: DataFrame) -> DataFrame:
     )
 
 
-def _language_flags(profiles: DataFrame) -> dict[str, Column]:
-    """A 0/1 feature for each of the commonest languages, whatever its case and padding."""
-    language = F.lower(F.trim("language"))
-    counts = profiles.groupBy(language.alias("code")).count()
-    commonest = counts.orderBy(F.desc("count"), "code").take(_OWN_COEFFICIENT_LANGUAGES)
-    return {
-        f"language_{rank}": language.eqNullSafe(row.code).cast("double")
-        for rank, row in enumerate(commonest)
-    }
+def _with_language_churn(examples: DataFrame, training: DataFrame) -> DataFrame:
+    """Add how much more often than all payers those of the language churned; 0 for a new one.
+
+    One such feature tells any number of languages apart.
+    """
+    churned = F.col("churned").cast("double")
+    counts = materialize(
+        training.groupBy("language").agg(F.count("*").alias("n"), F.sum(churned).alias("lost"))
+    )
+    overall = counts.select(F.sum("lost") / F.sum("n")).scalar()
+    excess = (F.col("lost") - overall * F.col("n")) / (F.col("n") + _LANGUAGE_PRIOR)
+    languages = counts.select("language", excess.alias("language_churn"))
+    return attach(examples, languages, ["language"], "left").fillna(0, ["language_churn"])
+
+
+def _levelled_off(examples: DataFrame, is_training: Column, share: float) -> DataFrame:
+    """Hold each count and amount to the value that ``share`` of the training rows stay within."""
+    stacked = examples.where(is_training).unpivot([], [*_VOLUME_FEATURES, "say"], "feature", "amount")
+    ceilings = quantiles(finite_values(stacked, "amount", ["feature"]), {"ceiling": share})
+    return examples.withColumns(
+        {row.feature: F.least(row.feature, F.lit(row.ceiling)) for row in ceilings.collect()}
+    )
 
 
 def _value_snapshots(payments: DataFrame, cutoffs: list[int], horizon: int) -> DataFrame:

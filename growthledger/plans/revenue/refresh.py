@@ -1,13 +1,13 @@
 """Keeping the table of each payer's months current from nightly loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.functions.numbers import money_total
 from growthledger.plans.revenue.payments import monthly_revenue, payer_history, usable_payments
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.loads import Batch, pending_loads
-from growthledger.sources.scratch import materialize, output_or_scratch
+from growthledger.sources.scratch import cached, output_or_scratch
 from growthledger.sources.tables import check_tables, read_table
 
 _SCHEMA = """user_id bigint, year_month date, mrr decimal(18,2), payments bigint,
@@ -15,50 +15,26 @@ _SCHEMA = """user_id bigint, year_month date, mrr decimal(18,2), payments bigint
 
 
 def payer_month_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stored table, whose progress is the last ``loaded_at`` that it includes."""
-    return KeyedTable(spark, f"{output_dir}/payer_months", _SCHEMA, ["user_id", "year_month"])
-
-
-def with_neighbours(payer_months: DataFrame) -> DataFrame:
-    """Add the month and MRR of each payer's previous row and the month of the next, at any gap."""
-    history = payer_history()
-    return payer_months.withColumns(
-        {
-            "previous_month": F.lag("year_month").over(history),
-            "previous_mrr": F.lag("mrr").over(history),
-            "next_month": F.lead("year_month").over(history),
-        }
-    )
+    """The stored table. Its files keep each payer's latest row apart, and the others by month."""
+    location, keys = f"{output_dir}/payer_months", ["user_id", "year_month"]
+    return KeyedTable(spark, location, _SCHEMA, keys, sorted_by="next_month")
 
 
 def merge_payments(table: KeyedTable, batch: Batch) -> None:
     """Merge a batch of payment rows into the table, unless the table already includes it.
 
-    Only the batch's payers are read back. Of their rows, only the months that the batch touches
-    and those next to them are written, as a late payment changes its neighbours' links too.
+    A row that is followed by another before the batch's first month cannot change, so the scan
+    skips that history. Only the months that the batch touches and those next to them are written,
+    as a late payment changes its neighbours' links too.
     """
-    if table.has_applied(batch.loaded_through):
+    if batch.is_in(table):
         return
     payments = usable_payments(batch.rows.where(batch.dates))
-    arrived = materialize(monthly_revenue(payments, "user_id"))
-    stored = table.matching(arrived.select("user_id")).select(arrived.columns)
-    together = stored.withColumn("touched", F.lit(False)).unionByName(
-        arrived.withColumn("touched", F.lit(True))
-    )
-    # With two rows per month at most, a user's rows can share one shuffle for sum and window.
-    merged = (
-        together.repartition("user_id")
-        .groupBy("user_id", "year_month")
-        .agg(
-            money_total("mrr").alias("mrr"),
-            F.sum("payments").alias("payments"),
-            F.max("touched").alias("touched"),
-            F.min("touched").alias("is_new"),
-        )
-    )
-    affected = F.max("touched").over(payer_history().rowsBetween(-1, 1))
-    linked = with_neighbours(merged).withColumn("affected", affected)
-    table.upsert(linked.where("affected"), batch.loaded_through)
+    first_month = F.lit(batch.first_date and batch.first_date.replace(day=1)).cast("date")
+    is_open = F.col("next_month").isNull() | (F.col("next_month") >= first_month)
+    with cached(monthly_revenue(payments, "user_id")) as arrived:
+        stored = table.matching(arrived.select("user_id"), near=is_open)
+        table.upsert(_relinked(stored, arrived, first_month), batch.progress)
 
 
 def revenue_incremental_refresh(
@@ -66,11 +42,40 @@ def revenue_incremental_refresh(
 ) -> DataFrame:
     """Apply the payment loads that the payer-month table lacks, and return the table.
 
-    Each batch commits together with its last load time, so a stopped run carries on from there.
+    Each batch commits together with a note of its loads, so a stopped run carries on from there.
     """
     check_tables(spark, data_dir, ["games_payments"])
     table = payer_month_table(spark, output_or_scratch(spark, output_dir))
-    payments = read_table(spark, data_dir, "games_payments")
-    for batch in pending_loads(payments, "payment_date", table.progress, batches):
+    for batch in pending_loads(table, data_dir, "games_payments", "payment_date", batches):
         merge_payments(table, batch)
     return table.read()
+
+
+def _relinked(stored: DataFrame, arrived: DataFrame, first_month: Column) -> DataFrame:
+    """The arrived months with their new totals and links, and their neighbours with new links.
+
+    Of a payer's rows before ``first_month`` only the last is sure to be here and current. It keeps
+    its stored link back, and any earlier ones are no neighbours, so they are never written.
+    """
+    together = stored.withColumn("touched", F.lit(False)).unionByName(
+        arrived.withColumn("touched", F.lit(True)), allowMissingColumns=True
+    )
+    # With two rows per month at most, a user's rows can share one shuffle for sum and window.
+    merged = (
+        together.repartition("user_id")
+        .groupBy("user_id", "year_month")
+        .agg(
+            money_total("mrr").alias("mrr"),
+            F.sum("payments").alias("payments"),
+            *(F.max(name).alias(name) for name in ("previous_month", "previous_mrr", "touched")),
+            F.min("touched").alias("is_new"),
+        )
+    )
+    history, is_earlier = payer_history(), F.col("year_month") < first_month
+    back = {
+        link: F.when(is_earlier, F.col(link)).otherwise(F.lag(column).over(history))
+        for link, column in {"previous_month": "year_month", "previous_mrr": "mrr"}.items()
+    }
+    ahead = F.lead("year_month").over(history)
+    affected = F.max("touched").over(history.rowsBetween(-1, 1))
+    return merged.withColumns({**back, "next_month": ahead, "affected": affected}).where("affected")

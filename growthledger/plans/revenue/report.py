@@ -63,14 +63,17 @@ def build_revenue_report(payments: DataFrame, users: DataFrame) -> DataFrame:
     return report_metrics(ordered, "user_id", "game_name", "language", "age", "year_month")
 
 
-def revenue_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def revenue_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Publish MRR, ARPPU, churn, expansion and contraction per user, game and month."""
     check_tables(spark, data_dir, ["games_payments", "games_paid_users"])
     report = build_revenue_report(
         read_table(spark, data_dir, "games_payments"),
         read_table(spark, data_dir, "games_paid_users"),
     )
-    return publish(report, f"{output_or_scratch(spark, output_dir)}/revenue_report")
+    location = f"{output_or_scratch(spark, output_dir)}/revenue_report"
+    return publish(report, location, database=database)
 
 
 def payer_mrr(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,13 +31,18 @@ _log = logging.getLogger(__name__)
 
 
 def report_suite_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    force: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Bring every standing report up to date, and return the size of each published table.
 
     All inputs are checked before anything is written. A finished report is marked with the
     fingerprint of the files it read, and is skipped for as long as they stay the same, unless
-    ``force`` is set. So a run that follows a stop redoes only what was unfinished.
+    ``force`` is set. So a run that follows a stop redoes only what was unfinished. With
+    ``database``, every table that is published also gets a view of its name there.
     """
     check_tables(spark, data_dir, sorted({table for used in REPORTS.values() for table in used}))
     output_dir = output_or_scratch(spark, output_dir)
@@ -46,7 +51,7 @@ def report_suite_refresh(
         location = f"{output_dir}/{report.__name__}"
         inputs = fingerprint(spark, data_dir, REPORTS[report])
         if force or recorded_progress(spark, location) != inputs:
-            report(spark, data_dir, output_dir)
+            report(spark, data_dir, output_dir, database=database)
             record_progress(spark, location, inputs)
         else:
             _log.info("Skipped %s, as its inputs have not changed", report.__name__)

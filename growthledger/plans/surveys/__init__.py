@@ -34,7 +34,9 @@ from growthledger.plans.surveys.experience import (
     work_exp_central_tendency,
     work_exp_grouped_summary,
 )
+from growthledger.plans.surveys.languages import language_combinations
 from growthledger.plans.surveys.report import survey_report
+from growthledger.plans.surveys.weighting import survey_nonresponse_weights
 
 __all__ = [
     "answer_counts",
@@ -49,6 +51,7 @@ __all__ = [
     "experience_density",
     "experience_histogram",
     "fully_answered",
+    "language_combinations",
     "mean_experience_by_workplace",
     "online_learner_counts",
     "online_learning_answers",
@@ -61,6 +64,7 @@ __all__ = [
     "respondent_count",
     "responses_with_python_flag",
     "survey_association_tests",
+    "survey_nonresponse_weights",
     "survey_report",
     "top_earners",
     "typical_experience",

@@ -19,6 +19,7 @@ from growthledger.operators.lookups import look_up
 from growthledger.operators.ordering import sort_evenly, top_k
 from growthledger.operators.profiling import all_present
 from growthledger.operators.regression import within_strata_fit
+from growthledger.operators.sketches import approximate_quantiles
 from growthledger.plans.surveys.responses import (
     OPTION_SEPARATOR,
     PAY,
@@ -28,19 +29,15 @@ from growthledger.plans.surveys.responses import (
     with_remoteness,
     works_remotely,
 )
-from growthledger.session import task_count
 from growthledger.sources.scratch import materialize
 
 _PERMILLES = (25, 250, 500, 750, 975)
-# The sketch places each estimate within one part in this many of its rank.
-_SKETCH_ACCURACY = 2000
 
 
 def pay_by_segment(responses: DataFrame) -> DataFrame:
-    """Mean and median pay per country, for those who use Python and those who do not."""
-    answered = responses.where("country IS NOT NULL AND language_have_worked_with IS NOT NULL")
-    flagged = answered.withColumn("uses_python", uses_python())
-    return describe(flagged, PAY, ["country", "uses_python"]).selectExpr(
+    """Mean and median pay of the responses that have a country and the flag ``uses_python``."""
+    answered = responses.where("country IS NOT NULL AND uses_python IS NOT NULL")
+    return describe(answered, PAY, ["country", "uses_python"]).selectExpr(
         "country",
         "uses_python",
         "row_count AS responses",
@@ -58,7 +55,7 @@ def best_paid(responses: DataFrame, count: int = 5) -> DataFrame:
 
 def compensation_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median pay per country, for those who use Python and those who do not."""
-    return pay_by_segment(read_responses(spark, data_dir))
+    return pay_by_segment(read_responses(spark, data_dir).withColumn("uses_python", uses_python()))
 
 
 def top_earners(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -151,15 +148,10 @@ def compensation_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_compensation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay percentiles overall and per country, from one pass that shuffles only sketches."""
-    # One task merges all of a group's sketches, so there is one per core rather than one per file.
-    responses = read_responses(spark, data_dir).coalesce(task_count(spark))
-    pay = finite_values(responses, PAY, ["country"])
+    pay = finite_values(read_responses(spark, data_dir), PAY, ["country"])
     shares = [permille / 1000 for permille in _PERMILLES]
-    per_scope = overall_and_each(pay, "country", "country").groupBy("scope", "country")
-    sketched = per_scope.agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("estimates"),
-    )
+    scoped = overall_and_each(pay, "country", "country")
+    sketched = approximate_quantiles(scoped, "value", shares, ["scope", "country"])
     by_permille = F.explode(F.map_from_arrays(F.lit(list(_PERMILLES)), "estimates"))
     return sketched.select("*", by_permille.alias("permille", "estimate")).select(
         "scope", "country", "permille", "n", "estimate"

@@ -1,5 +1,7 @@
 """The whole analysis of a developer questionnaire."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,35 +9,39 @@ from growthledger.functions.numbers import finite, ratio, total
 from growthledger.operators.frequencies import medians, modes, regroup
 from growthledger.operators.groups import count_distinct_ids
 from growthledger.operators.ordering import running_totals
-from growthledger.operators.profiling import all_present, profile
+from growthledger.operators.profiling import all_present, profile, profile_entries
 from growthledger.plans.surveys.compensation import best_paid, pay_by_segment
 from growthledger.plans.surveys.experience import summary_by_experience
 from growthledger.plans.surveys.responses import (
+    PAY,
     QUESTIONS,
     RESPONSES,
     learns_online,
     uses_python,
     works_remotely,
 )
+from growthledger.session import run_concurrently
 from growthledger.sources.csv_files import read_input
 from growthledger.sources.published import publish_all
 from growthledger.sources.scratch import materialize, output_or_scratch
 
 
-def headline_figures(responses: DataFrame, questions: DataFrame) -> DataFrame:
+def response_cells(responses: DataFrame) -> DataFrame:
+    """The responses counted by workplace and experience, with all that the key figures add up."""
+    return responses.groupBy("remote_work", finite("work_exp").alias("value")).agg(
+        F.count("*").alias("frequency"),
+        F.count_if(all_present(responses, responses.columns)).alias("complete"),
+        F.count_if(uses_python()).alias("python"),
+        F.count_if(learns_online()).alias("online"),
+        profile_entries(responses).alias("profile"),
+    )
+
+
+def headline_figures(cells: DataFrame, ids: DataFrame, questions: DataFrame) -> DataFrame:
     """One ``metric`` and ``value`` per row. Tied modes each get a row, numbered by ``position``.
 
-    The responses are counted once by workplace and experience. All figures but the number of
-    respondents follow from those counts.
+    All figures but the number of respondents follow from the :func:`response_cells`.
     """
-    cells = materialize(
-        responses.groupBy("remote_work", finite("work_exp").alias("value")).agg(
-            F.count("*").alias("frequency"),
-            F.count_if(all_present(responses, responses.columns)).alias("complete"),
-            F.count_if(uses_python()).alias("python"),
-            F.count_if(learns_online()).alias("online"),
-        )
-    )
     experience = regroup(cells.where("value IS NOT NULL"), by=[])
     totals = cells.agg(
         total("complete").alias("complete_rows"),
@@ -47,7 +53,7 @@ def headline_figures(responses: DataFrame, questions: DataFrame) -> DataFrame:
     )
     figures = totals.select(
         "*",
-        count_distinct_ids(responses, "response_id", [], "ids").scalar().alias("respondents"),
+        count_distinct_ids(ids, "response_id", [], "ids").scalar().alias("respondents"),
         questions.select(F.count("*")).scalar().alias("questions"),
         medians(experience).scalar().alias("work_exp_median"),
         F.lit(1).alias("position"),
@@ -62,17 +68,36 @@ def headline_figures(responses: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def survey_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, input_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_format: str = "parquet",
+    csv_options: Mapping | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Publish the profiles, experience and pay tables of the responses; return the key figures."""
-    responses = read_input(spark, data_dir, RESPONSES, input_format)
-    questions = read_input(spark, data_dir, QUESTIONS, input_format)
+    """Publish the profiles, experience and pay tables of the responses; return the key figures.
+
+    The responses, most of whose bytes are text, are scanned twice: into counts, and into the few
+    numbers and labels that exact medians need.
+    """
+    responses = read_input(spark, data_dir, RESPONSES, input_format, csv_options)
+    questions = read_input(spark, data_dir, QUESTIONS, input_format, csv_options)
+    numbers = responses.select(
+        "response_id", "work_exp", PAY, "country", "ed_level", uses_python().alias("uses_python")
+    )
+    cells, numbers = run_concurrently(spark, materialize, [response_cells(responses), numbers])
+
+    def response_profile() -> DataFrame:
+        parts = profile(responses.limit(0)).union(cells.select(F.inline("profile")))
+        counts = (F.sum(name).alias(name) for name in ("row_count", "non_missing"))
+        return parts.groupBy("column_name", "position", "data_type").agg(*counts)
+
     tables = {
-        "survey_report": lambda: headline_figures(responses, questions),
-        "summary_by_experience": lambda: summary_by_experience(responses),
-        "pay_by_segment": lambda: pay_by_segment(responses),
-        "top_earners": lambda: best_paid(responses),
-        "response_profile": lambda: profile(responses),
+        "survey_report": lambda: headline_figures(cells, numbers, questions),
+        "summary_by_experience": lambda: summary_by_experience(numbers),
+        "pay_by_segment": lambda: pay_by_segment(numbers),
+        "top_earners": lambda: best_paid(numbers),
+        "response_profile": response_profile,
         "question_profile": lambda: profile(questions),
     }
-    return publish_all(spark, output_or_scratch(spark, output_dir), tables)["survey_report"]
+    return publish_all(spark, output_or_scratch(spark, output_dir), tables, database)["survey_report"]

@@ -54,13 +54,21 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where adaptive execution cannot choose for us.
 
-    That is the configured number of shuffle partitions or, if none is configured, one per core.
+    That is the number of shuffle partitions, never the executors that happen to be up. A local
+    session that has configured none gets one per core.
     """
-    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(partitions or spark.sparkContext.defaultParallelism)
+    setting = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
 
 
 def run_concurrently(

@@ -1,181 +1,217 @@
-"""CSV exports: RFC 4180 files with a header, whose missing values are spelt in many ways."""
+"""CSV exports: RFC 4180 files, each with a header that says where its columns are."""
 
-from collections.abc import Mapping
+import logging
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthledger.functions.dates import parse_date, parse_timestamp
+from growthledger.operators.groups import attach
+from growthledger.sources.csv_fields import infer_types, parse_records, split_fields
+from growthledger.sources.published import publish
 from growthledger.sources.schemas import TABLES
 from growthledger.sources.scratch import materialize
 from growthledger.sources.tables import SchemaError, check_tables, read_table
 
-# The spellings of a missing value that spreadsheet and data-frame exports use.
-MISSING_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
 # Columns that an export may lack, with the value they then take. A file of a single experiment,
 # for one, has no use for an experiment id.
 OPTIONAL_COLUMNS = {"experiment_id": 0, "segment": None, "answer_kind": None, "is_required": None}
+RECORD = ("record_id", "file_name", "record_no", "raw_text")
 
 _QUOTING = {"quote": '"', "escape": '"'}
-# Spark's casts also take padding, fractions of integers and type suffixes; these patterns do not.
-_INTEGER_PATTERN = r"[+-]?\d+"
-_DECIMAL_PATTERN = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|-?inf"
-_NUMBER_PATTERNS = {"int": _INTEGER_PATTERN, "bigint": _INTEGER_PATTERN, "double": _DECIMAL_PATTERN}
-# The status of a record with an unreadable field of each type. The first that applies is given.
-_FAILURES = {
-    "date": "bad_date",
-    "timestamp_ntz": "bad_time",
-    "int": "bad_number",
-    "bigint": "bad_number",
-    "double": "bad_number",
-    "boolean": "bad_flag",
-}
-
-
-def read_input(spark: SparkSession, data_dir: str, table: str, input_format: str) -> DataFrame:
+_log = logging.getLogger(__name__)
+
+
+class BadRecordError(ValueError):
+    """A record has the wrong shape or an unreadable field, and there is no quarantine for it."""
+
+
+def read_input(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    input_format: str,
+    csv_options: Mapping | None = None,
+) -> DataFrame:
     """Read a declared table from ``<table>.parquet`` or ``<table>.csv``, checking its columns.
 
-    CSV is parsed once and kept in scratch space, as a report reads its input several times.
+    ``csv_options`` are arguments of :func:`read_csv_table`. A ``quarantine`` gets a subfolder for
+    the table, and ``types`` overrides declared ones, as in ``{"total_spend": "double"}``.
     """
     if input_format == "parquet":
         check_tables(spark, data_dir, [table])
         return read_table(spark, data_dir, table)
-    if input_format == "csv":
-        return materialize(read_csv_table(spark, f"{data_dir}/{table}.csv", TABLES[table]))
-    raise ValueError(f"input_format must be 'parquet' or 'csv', not {input_format!r}")
+    if input_format != "csv":
+        raise ValueError(f"input_format must be 'parquet' or 'csv', not {input_format!r}")
+    options = dict(csv_options or {})
+    types = options.pop("types", {})
+    if options.get("quarantine"):
+        options["quarantine"] = f"{options['quarantine']}/{table}"
+    columns = {name: types.get(name, declared) for name, declared in TABLES[table].items()}
+    return read_csv_table(spark, f"{data_dir}/{table}.csv", columns, **options)
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, columns: Mapping[str, str], multiline: bool | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    multiline: bool | None = None,
+    other_columns: bool = False,
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header, as the declared ``columns``.
-
-    Headers match whatever their case, underscores and order, so ``ResponseId`` is ``response_id``,
-    and further columns are ignored. Every record is kept: a missing-value token or an unreadable
-    field becomes null. To set such records aside instead, use :func:`parse_records`.
+    """Read a CSV file or a folder of them as the declared ``columns``, into scratch space.
 
-    ``multiline`` says whether fields hold line breaks; see :func:`has_multiline_records`, which
-    finds that out if it is not given.
+    Each file's header is matched as in :func:`with_declared_layout`. With ``other_columns``, those
+    that are not declared are kept too, under inferred types. A misshapen or unreadable record fails
+    the read, unless ``quarantine`` names a location at which to publish such records.
+    """
+    records = read_csv_records(spark, path, multiline)
+    headers, others = file_headers(records, ["file_name"]), {}
+    if other_columns:
+        cells = header_cells(records, headers).withColumn("plain", _plain(F.col("column_name")))
+        undeclared = cells.where(~F.col("plain").isin([_plain(F.lit(name)) for name in columns]))
+        inferred = infer_types(undeclared, ["column_name"]).select("column_name", "data_type")
+        others = dict(sorted(inferred.collect()))
+    types = {**columns, **dict(zip(column_names(others, taken=columns), others.values()))}
+    placed = with_declared_layout(records, headers, list(columns), list(others))
+    parsed = parse_records(placed.withColumn("places", F.col("_places")), types)
+    defaults = {
+        name: F.nvl2(F.col("places")[at], name, F.lit(OPTIONAL_COLUMNS[name]).cast(columns[name]))
+        for at, name in enumerate(columns)
+        if name in OPTIONAL_COLUMNS
+    }
+    parsed = materialize(without_good_texts(parsed.withColumns(defaults).drop("places")))
+    bad = bad_records(parsed)
+    if quarantine:
+        if count := publish(bad, quarantine).count():
+            _log.warning("Set %d records of %s aside in %s", count, path, quarantine)
+    elif first := bad.orderBy("record_id").first():
+        place = f"Record {first.record_no} of {first.file_name}"
+        raise BadRecordError(f"{place} has a {first.reason.replace('_', ' ')}: {first.raw_text}")
+    return parsed.where("status = 'ok'").select(*types)
+
+
+def read_csv_records(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+    """The unparsed records of CSV files: ``record_id``, ``file_name``, ``record_no``, ``raw_text``.
+
+    A file's header is its record 0, and ids count through the files in the order of their names.
+    Neither depends on how the files are split.
+
+    A file whose fields hold line breaks can only be read from its start, by one task; any other is
+    split across tasks. ``multiline`` says which kind all files are. If it is not given, an extra
+    scan finds the files that leave a quote open on some line.
     """
     if multiline is None:
-        multiline = has_multiline_records(spark, path)
-    fields = spark.read.options(**_QUOTING).csv(
-        path, header=True, multiLine=multiline, enforceSchema=False
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        lines = spark.read.text(path).where(quotes % 2 == 1)
+        names = lines.select("_metadata.file_name").distinct().collect()
+        is_whole = F.col("_file").isin([row.file_name for row in names])
+        scanned = _scan(spark, path, False).where(~is_whole)
+        scanned = scanned.union(_scan(spark, path, True).where(is_whole))
+    else:
+        scanned = _scan(spark, path, multiline)
+    scanned = materialize(scanned.withColumn("_seen", F.monotonically_increasing_id()))
+
+    splits = scanned.groupBy("_file", "_split").agg(
+        F.min("_seen").alias("_first"), F.count("*").alias("_records")
     )
-    headers = {_plain_name(header): header for header in fields.columns}
-    selected = []
-    for name, data_type in columns.items():
-        if header := headers.get(_plain_name(name)):
-            selected.append(_typed(_unless_missing(f"`{header}`"), data_type).alias(name))
-        elif name in OPTIONAL_COLUMNS:
-            selected.append(F.lit(OPTIONAL_COLUMNS[name]).cast(data_type).alias(name))
-        else:
-            raise SchemaError(f"{path} has no column {name}")
-    return fields.select(selected)
-
-
-def has_multiline_records(spark: SparkSession, path: str) -> bool:
-    """Whether any line of the files leaves a quote open, found by a parallel scan.
-
-    Files with such records can only be read from their start, one task each. Without any, even a
-    single huge file is split across all tasks.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    in_order = Window.orderBy("_file", "_split")
+    origins = {
+        name: F.sum("_records").over(window) - F.col("_records") - F.col("_first")
+        for name, window in {"_id": in_order, "_no": in_order.partitionBy("_file")}.items()
+    }
+    return scanned.join(materialize(splits.withColumns(origins)), ["_file", "_split"]).selectExpr(
+        "_id + _seen AS record_id",
+        "url_decode(replace(_file, '+', '%2B')) AS file_name",
+        "_no + _seen AS record_no",
+        "raw_text",
+    )
+
 
+def file_headers(records: DataFrame, file: Sequence[str]) -> DataFrame:
+    """The columns that identify each ``file``, and its ``header``: names, or null if it is broken."""
+    text = F.regexp_replace(F.min_by("raw_text", "record_id"), r"\A﻿", "")
+    firsts = records.where("record_no = 0").groupBy(*file).agg(text.alias("header"))
+    return materialize(firsts.withColumn("header", split_fields(F.col("header"))))
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed data records of CSV files: ``record_id``, ``file_name`` and ``raw_text``.
 
-    A record that spans several lines stays whole.
+def header_cells(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """A row for each field of the well-formed records: its file, ``column_name`` and ``text``.
+
+    Where a header repeats a name, only its first place counts.
     """
-    multiline = has_multiline_records(spark, path)
-    # Spark hands over the raw text of records that do not fit the schema, so one field is declared.
-    # The odd record that does have just one field is quoted again.
-    records = spark.read.options(**_QUOTING, columnNameOfCorruptRecord="misfit").csv(
-        path, "lone_field string, misfit string", header=True, multiLine=multiline
+    file = headers.columns[:-1]
+    firsts = F.expr("transform(header, (name, at) -> IF(array_position(header, name) > at, name, NULL))")
+    named = attach(records.where("record_no > 0"), headers.withColumn("header", firsts), file)
+    cells = F.when(F.array_size("fields") == F.size("header"), F.arrays_zip("header", "fields"))
+    return (
+        named.withColumn("fields", split_fields(F.col("raw_text")))
+        .select(*file, F.inline(cells).alias("column_name", "text"))
+        .where("column_name IS NOT NULL")
     )
-    requoted = F.to_csv(F.struct("lone_field"), _QUOTING)
-    return records.select(
-        F.monotonically_increasing_id().alias("record_id"),
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
-        F.coalesce("misfit", requoted).alias("raw_text"),
+
+
+def with_layout(records: DataFrame, headers: DataFrame, names: Column) -> DataFrame:
+    """The data records, noting for :func:`.parse_records` where their file has each of ``names``."""
+    file = headers.columns[:-1]
+    places = F.transform(
+        names, lambda name: F.nullifzero(F.array_position("header", name)).cast("int") - 1
     )
+    layouts = headers.select(*file, F.array_size("header").alias("_width"), places.alias("_places"))
+    return attach(records.where("record_no > 0"), layouts, file, "left")
 
 
-def parse_records(
-    records: DataFrame, columns: Mapping[str, str], strict: bool = False
+def with_declared_layout(
+    records: DataFrame, headers: DataFrame, declared: Sequence[str], others: Sequence[str] = ()
 ) -> DataFrame:
-    """Parse each ``raw_text`` as the declared columns, in order, and add them and a ``status``.
+    """:func:`with_layout`, failing if a header lacks a declared column that is not optional.
 
-    The status is ``bad_shape`` for the wrong number of fields, then ``bad_date``, ``bad_time`` or
-    ``bad_number`` for an unreadable field, and otherwise ``ok``. Only ``ok`` records have values.
-    Fields are not trimmed. If ``strict``, an unreadable date or time fails the job.
+    Headers match whatever their case, underscores and order, so ``ResponseId`` is ``response_id``.
     """
-    layout = ", ".join(f"`{name}` string" for name in ["_lead", *columns, "_misfit"])
-    # The parser takes an empty text for no record, and a leading U+FEFF for a byte order mark.
-    # An extra field in front keeps both cases ordinary.
-    split = F.from_csv(
-        F.expr("',' || raw_text"), layout, {**_QUOTING, "columnNameOfCorruptRecord": "_misfit"}
-    )
-    texts = records.withColumn("_fields", split).withColumns(
-        {
-            f"_text_{name}": _unless_missing(f"IF(_fields._misfit IS NULL, _fields.`{name}`, NULL)")
-            for name in columns
-        }
-    )
-    values = texts.withColumns(
-        {name: _typed(F.col(f"_text_{name}"), kind, strict) for name, kind in columns.items()}
-    )
-    misshapen = "WHEN _fields._misfit IS NOT NULL THEN 'bad_shape'"
-    failures = " ".join(
-        f"WHEN `_text_{name}` IS NOT NULL AND `{name}` IS NULL THEN '{failure}'"
-        for failing_type, failure in _FAILURES.items()
-        for name, data_type in columns.items()
-        if data_type == failing_type
-    )
-    return values.selectExpr(
-        *(f"`{name}`" for name in records.columns),
-        f"CASE {misshapen} {failures} ELSE 'ok' END AS status",
-        *(f"IF(status = 'ok', `{name}`, NULL) AS `{name}`" for name in columns),
-    )
+    required = F.lit([name for name in declared if name not in OPTIONAL_COLUMNS])
+    plain = headers.withColumn("header", F.transform("header", _plain))
+    lacking = F.filter(required, lambda x: ~F.array_contains("header", _plain(x)).eqNullSafe(True))
+    if fault := plain.select("file_name", F.explode(lacking)).first():
+        raise SchemaError(f"{fault[0]} has no column {fault[1]}")
+    return with_layout(records, plain, F.transform(F.lit([*declared, *others]), _plain))
+
+
+def without_good_texts(parsed: DataFrame) -> DataFrame:
+    """Parsed records that keep their raw text only if it is needed for the quarantine."""
+    return parsed.withColumn("raw_text", F.expr("IF(status = 'ok', NULL, raw_text)"))
 
 
-def _unless_missing(field: str) -> Column:
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"IF({field} IN ({tokens}), NULL, {field})")
+def bad_records(parsed: DataFrame) -> DataFrame:
+    """The records that could not be read: where each is, its text, and the ``reason``."""
+    return parsed.where("status != 'ok'").selectExpr(*RECORD, "status AS reason")
 
 
-def _typed(text: Column, data_type: str, strict: bool = False) -> Column:
-    """The text as a value of the type, or null if it is not one."""
-    if data_type == "date":
-        return parse_date(text, strict)
-    if data_type == "timestamp_ntz":
-        return parse_timestamp(text, strict)
-    if pattern := _NUMBER_PATTERNS.get(data_type):
-        return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
-    return text.try_cast(data_type)
+def column_names(headings: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Headings as names that any table takes: word characters only, and unique in any case."""
+    used, names = {name.lower() for name in (*taken, *RECORD, "status", "places")}, []
+    for heading in headings:
+        name = re.sub(r"\W+", "_", heading).strip("_") or "column"
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def _scan(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    # Spark hands over the raw text of records that do not fit the schema, so one field is declared.
+    # The odd record that does have just one field is quoted again.
+    records = spark.read.options(**_QUOTING, columnNameOfCorruptRecord="misfit").csv(
+        path, "lone_field string, misfit string", multiLine=multiline
+    )
+    untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return records.select(
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.coalesce("misfit", F.to_csv(F.struct("lone_field"), _QUOTING | untrimmed)).alias("raw_text"),
+    )
 
 
-def _plain_name(header: str) -> str:
-    return header.replace("_", "").lower()
+def _plain(heading: Column) -> Column:
+    return F.lower(F.replace(heading, F.lit("_")))

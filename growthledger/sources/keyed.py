@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from growthledger.sources.published import (
 )
 
 _FLAGS = ("is_removed", "is_new")
+_MAX_SCAN_RANGES = 16
 
 
 class KeyedTable:
@@ -33,6 +36,9 @@ class KeyedTable:
     A batch writes only the rows it changes, so its cost does not grow with the table. Once more
     than ``max_change_sets`` have piled up, the small ones are combined. Null is a valid key.
     An instance is the table's one writer and fails if anything else commits meanwhile.
+
+    Files are sorted by ``sorted_by``, or else by the first key, so that scans can skip by it. If
+    the first key is a time, ``day`` numbers its days, and a batch reads only those that it touches.
     """
 
     def __init__(
@@ -42,12 +48,16 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         max_change_sets: int = 32,
+        sorted_by: str | None = None,
+        day: str = "0",
     ):
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
+        self.sorted_by = sorted_by or self.keys[0]
+        self.day = day
         self._commit = latest_commit(spark, location)
 
     @property
@@ -70,11 +80,11 @@ class KeyedTable:
         """The current rows that agree with a row of ``wanted``, whose columns are among the keys.
 
         The filter ``near`` narrows the scan; by default it is the range of the first such column.
-        If it holds for a row, it must also hold for that row's later versions.
+        Where it holds for a row but not for a later version of it, the outdated row is returned.
         """
         if self._commit is None:
             return self.read()
-        near = _spanned(wanted, wanted.columns[0]) if near is None else near
+        near = _spanned(wanted, wanted.columns[0], self.day) if near is None else near
 
         def narrow(rows: DataFrame) -> DataFrame:
             return attach(rows, wanted, wanted.columns, "left_semi")
@@ -95,7 +105,8 @@ class KeyedTable:
     def insert_missing(self, rows: DataFrame, progress: Progress = None) -> None:
         """Insert the rows, one per key, whose key is not stored yet, and leave the others out."""
         if self._commit is not None:
-            stored = self.read().where(_spanned(rows, self.keys[0])).select(self.keys)
+            near = _spanned(rows, self.keys[0], self.day)
+            stored = read_version(self.spark, self.location, self._commit, near).select(self.keys)
             rows = attach(rows, stored, self.keys, "left_anti")
         self.upsert(rows.withColumn("is_new", F.lit(True)), progress)
 
@@ -109,7 +120,7 @@ class KeyedTable:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         progress = self.progress if progress is None else progress
         if self._commit is None:
-            base = rows.where(f"NOT {removed}").select(columns).sortWithinPartitions(self.keys[0])
+            base = rows.where(f"NOT {removed}").select(columns).sortWithinPartitions(self.sorted_by)
             self._advance([write_folder(base, self.location)], progress)
             return
         changes = rows.select(
@@ -122,8 +133,9 @@ class KeyedTable:
             self._combine_small_writes()
 
     def compact(self) -> None:
-        """Fold the changes into the base rows, which are then plain Parquet in key order."""
-        self._advance([write_folder(self.read().orderBy(self.keys), self.location)], self.progress)
+        """Fold the changes into the base rows, which are then plain, sorted Parquet."""
+        rows = self.read().orderBy(*dict.fromkeys([self.sorted_by, *self.keys]))
+        self._advance([write_folder(rows, self.location)], self.progress)
 
     def _combine_small_writes(self) -> None:
         """Rewrite everything from the first write that is no larger than all later ones together.
@@ -144,7 +156,7 @@ class KeyedTable:
 
     def _write_changes(self, changes: DataFrame) -> list[str]:
         """Write changed rows, and return the subfolder of each kind of change that occurs."""
-        ordered = changes.sortWithinPartitions(CHANGE, self.keys[0])
+        ordered = changes.sortWithinPartitions(CHANGE, self.sorted_by)
         folder = write_folder(ordered, self.location, partition_by=[CHANGE])
         written = Folder(self.spark, f"{self.location}/{folder}").names()
         return [f"{folder}/{name}" for name in written if name.startswith(CHANGE)]
@@ -156,9 +168,16 @@ class KeyedTable:
         self._commit = commit
 
 
-def _spanned(batch: DataFrame, key: str) -> Column:
+def _spanned(batch: DataFrame, key: str, day: str) -> Column:
+    """A filter for the batch's keys: a range for each run of days, the closest runs joined."""
     # The ends travel as text. Python's datetimes would come back in this machine's time zone.
     ends = (extreme(key).cast("string") for extreme in (F.min, F.max))
-    *texts, has_null = batch.select(*ends, F.bool_or(F.isnull(key))).first()
-    in_range = F.col(key).between(*(F.lit(text).cast(batch.schema[key].dataType) for text in texts))
-    return in_range | F.isnull(key) if has_null else in_range
+    found = batch.groupBy(F.expr(f"nvl2(`{key}`, {day}, NULL)")).agg(*ends).collect()
+    days = sorted(row for row in found if row[0] is not None)
+    gaps = [(days[at][0] - days[at - 1][0], at) for at in range(1, len(days))]
+    cuts = sorted(at for gap, at in nlargest(_MAX_SCAN_RANGES - 1, gaps) if gap > 1)
+    near = F.isnull(key) if len(days) < len(found) else F.lit(False)
+    for start, end in pairwise([0, *cuts, len(days)] if days else []):
+        texts = days[start][1], days[end - 1][2]
+        near |= F.col(key).between(*(F.lit(text).cast(batch.schema[key].dataType) for text in texts))
+    return near

@@ -1,56 +1,152 @@
-"""Reading a table load by load, by the time at which each row was loaded."""
+"""Reading a table load by load, so that every row that arrives is applied exactly once.
 
+A *delivery* is the rows of one load in one file. A job keeps a ledger of the deliveries that it has
+planned, each with its batch's number, and commits the number of the last batch with its table. So a
+load may be spread over files that arrive on different nights, and an old load may arrive last.
+"""
+
+import datetime
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from growthledger.operators.lookups import look_up
+from growthledger.sources.keyed import KeyedTable
+from growthledger.sources.published import write_folder
 from growthledger.sources.scratch import cached
+from growthledger.sources.tables import read_table, table_files
+
+_DELIVERY = ["file", "loaded_at"]
+_LEDGER = """file bigint, loaded_at timestamp_ntz, written_at bigint, checksum decimal(38,0),
+    first_date date, last_date date, batch int"""
+
+
+class RewrittenLoadError(ValueError):
+    """Files of an applied load gave way to others with different rows, which may or may not be new."""
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The ``rows`` of some whole loads.
+    """The ``rows`` of some deliveries, each with the ``file_name`` that it came in.
 
-    ``loaded_through`` is their last ``loaded_at``, as text that sorts in time order. ``dates`` is
-    the range of dates they cover, as a filter that Parquet scans can skip data by.
+    ``dates`` is their range of dates, from ``first_date``, as a filter that scans can skip data by.
+    ``progress`` is to be committed with them: the ``ledger``, the number of the ``batch``, and
+    ``loaded_through``, the latest load time applied so far.
     """
 
     rows: DataFrame
-    loaded_through: str
     dates: Column
+    first_date: datetime.date | None
+    progress: dict
+
+    def is_in(self, table: KeyedTable) -> bool:
+        """Whether the table has recorded this batch or a later one."""
+        return table.progress is not None and self.progress["batch"] <= table.progress["batch"]
 
 
 def pending_loads(
-    rows: DataFrame, date: str, applied_through: str | None, batches: int
+    table: KeyedTable, data_dir: str, source: str, date: str, batches: int
 ) -> Iterator[Batch]:
-    """Cut the rows loaded after ``applied_through`` into batches of whole loads, oldest first.
-
-    There are fewer batches only if there are fewer loads. A load must appear whole, and after all
-    earlier ones.
+    """Cut the deliveries of ``source`` that ``table`` lacks into batches of loads, oldest first.
 
-    ``rows`` is a scan of files. Spark cannot skip Parquet data by a zoneless timestamp, so one pass
-    over two columns notes each load's range of ``date`` and when its files were written. A batch
-    then opens only those files.
+    There are fewer batches only if there are fewer loads. Files older than every new one are not
+    opened. Applied files may be archived, moved or compacted: a load whose rows turn up unchanged
+    in other files is recognised by its checksum, and one whose rows differ raises an error.
     """
-    if applied_through is not None:
-        rows = rows.where(_loaded_after(applied_through))
-    written_at = F.unix_micros(rows.metadataColumn("_metadata")["file_modification_time"])
-    deliveries = rows.select("loaded_at", date, written_at.alias("written_at")).distinct()
-    shares = [number / batches for number in range(1, batches + 1)]
-    with cached(deliveries):
-        loads = deliveries.select("loaded_at").distinct()
-        cuts = loads.select(F.percentile_approx("loaded_at", shares)).scalar()
-        batch_end = F.expr("string(array_min(filter(cuts, cut -> cut >= loaded_at)))")
-        per_batch = deliveries.withColumn("cuts", cuts).groupBy(batch_end)
-        ranges = (F.array(F.min(column), F.max(column)) for column in (date, "written_at"))
-        planned = per_batch.agg(*ranges).collect()
-    for end, dates, files in sorted(planned):
-        in_batch = ~_loaded_after(end) & written_at.between(*files)
-        yield Batch(rows.where(in_batch), end, F.col(date).between(*dates))
+    spark, done = table.spark, table.progress or {"batch": 0, "loaded_through": ""}
+    scan = read_table(spark, data_dir, source)
+    rows = scan.withColumns(_file_columns(scan))
+    known = _deliveries(table, rows, table_files(spark, data_dir, [source]), scan.columns, date)
+    with cached(known):
+        is_new = F.col("batch").isNull()
+        loads = known.where(is_new).groupBy("loaded_at").agg(F.max("rewritten").alias("rewritten"))
+        shares = [number / batches for number in range(1, batches + 1)]
+        cuts, rewritten = loads.select(
+            F.array_distinct(F.percentile_approx("loaded_at", shares)).cast("array<string>"),
+            F.min(F.when(F.col("rewritten"), F.col("loaded_at"))).cast("string"),
+        ).first()
+        if rewritten:
+            raise RewrittenLoadError(
+                f"The files of the {source} load of {rewritten} were replaced after it was applied. "
+                "Put them back, and deliver further rows in files of their own."
+            )
+        if not cuts:
+            return
+        number = sum((_loaded_after(cut).cast("int") for cut in cuts), F.lit(done["batch"] + 1))
+        planned = known.withColumn("batch", F.coalesce("batch", number)).drop("rewritten")
+        ledger = write_folder(planned.hint("rebalance"), f"{table.location}/_loads")
+    planned = _read_ledger(spark, table.location, ledger).where(F.col("batch") > done["batch"])
+    extents = planned.groupBy("batch").agg(
+        F.array(F.min("first_date"), F.max("last_date")),
+        F.array(F.min("written_at"), F.max("written_at")),
+    )
+    for end, (batch, dates, written) in zip(cuts, sorted(extents.collect()), strict=True):
+        chosen = rows.where(~_loaded_after(end) & F.col("written_at").between(*written))
+        if done["batch"]:
+            own = planned.where(F.col("batch") == batch).select(_DELIVERY)
+            chosen = look_up(chosen, own, _DELIVERY)
+        through = max(end, done["loaded_through"])
+        yield Batch(
+            chosen.select(*scan.columns, "file_name"),
+            F.col(date).between(*dates),
+            dates[0],
+            {"ledger": ledger, "batch": batch, "loaded_through": through},
+        )
         rows = rows.where(_loaded_after(end))
 
 
+def _deliveries(
+    table: KeyedTable, rows: DataFrame, listing: DataFrame, columns: list[str], date: str
+) -> DataFrame:
+    """The applied deliveries and, with a null ``batch``, the others; some may be ``rewritten``."""
+
+    def summarize(some: DataFrame) -> DataFrame:
+        return some.groupBy(*_DELIVERY, "written_at").agg(
+            F.sum(F.hash(*columns) + 2**31).cast("decimal(38,0)").alias("checksum"),
+            F.min(date).alias("first_date"),
+            F.max(date).alias("last_date"),
+            F.lit(None).cast("int").alias("batch"),
+        )
+
+    if table.progress is None:
+        return summarize(rows).withColumn("rewritten", F.lit(False))
+    ledger = _read_ledger(table.spark, table.location, table.progress["ledger"])
+    applied = ledger.where(F.col("batch") <= table.progress["batch"])
+    files = listing.withColumns(_file_columns(listing))
+    oldest_new = files.join(applied, "file", "anti").select(F.min("written_at"))
+    oldest_planned = ledger.join(applied, _DELIVERY, "anti").select(F.min("written_at"))
+    since = oldest_new.union(oldest_planned).toDF("at").select(F.min("at")).first()[0]
+    found = summarize(rows.where(F.col("written_at") >= since)).join(applied, _DELIVERY, "anti")
+
+    present = files.select("file", F.lit(True).alias("present"))
+    both = applied.unionByName(found).join(present, "file", "left")
+    is_new, load = F.col("batch").isNull(), Window.partitionBy("loaded_at")
+    is_gone = ~is_new & F.col("present").isNull()
+    went, came = (F.sum(F.when(kind, F.col("checksum"))).over(load) for kind in (is_gone, is_new))
+    return (
+        both.withColumns({"moved": (went == came).eqNullSafe(True), "rewritten": went != came})
+        .where(~(F.col("moved") & is_gone))
+        .withColumn("batch", F.when(F.col("moved"), 0).otherwise(F.col("batch")))
+        .drop("present", "moved")
+    )
+
+
+def _file_columns(scan: DataFrame) -> dict[str, Column]:
+    """What tells a scan's files apart; a file that is rewritten counts as another."""
+    file = scan.metadataColumn("_metadata")
+    written_at = F.unix_micros(file["file_modification_time"])
+    return {
+        "file": F.xxhash64(file["file_path"], file["file_size"], written_at),
+        "file_name": file["file_name"],
+        "written_at": written_at,
+    }
+
+
+def _read_ledger(spark: SparkSession, location: str, folder: str) -> DataFrame:
+    return spark.read.schema(_LEDGER).parquet(f"{location}/_loads/{folder}")
+
+
 def _loaded_after(moment: str) -> Column:
     return F.col("loaded_at") > F.lit(moment).cast("timestamp_ntz")

@@ -26,7 +26,7 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 _DATA_PREFIX = "data-"
 
-Progress = int | str | None
+Progress = int | str | dict | None
 
 _log = logging.getLogger(__name__)
 
@@ -51,23 +51,46 @@ class Commit:
         return list(dict.fromkeys(folder.partition("/")[0] for folder in self.folders))
 
 
-def publish(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``location`` with the rows, and return it as stored."""
+def publish(
+    df: DataFrame, location: str, partition_by: Sequence[str] = (), database: str | None = None
+) -> DataFrame:
+    """Replace the table at ``location`` with the rows, and return it as stored.
+
+    With ``database``, a view there that is named like the table's folder is pointed at the new
+    version, so that dashboards can read the table by a name that never changes.
+    """
     spark = df.sparkSession
     previous = latest_commit(spark, location)
     folder = write_folder(df, location, partition_by)
     commit = Commit(next_version(previous), [folder], df.schema.jsonValue())
     write_commit(spark, location, commit)
+    if database:
+        expose_as_view(spark, location, f"{database}.`{location.rpartition('/')[2]}`")
     return read_version(spark, location, commit)
 
 
+def publish_by_month(
+    df: DataFrame, location: str, date: str, month: str, database: str | None = None
+) -> DataFrame:
+    """:func:`publish` rows so that a range of dates can be read alone.
+
+    The stored table is partitioned by an extra column ``month`` and sorted by date. A month gets
+    one file, or as many as adaptive execution finds that its size needs.
+    """
+    dated = df.withColumn(month, F.trunc(date, "month")).hint("rebalance", month)
+    return publish(dated.sortWithinPartitions(month, date), location, [month], database).drop(month)
+
+
 def publish_all(
-    spark: SparkSession, output_dir: str, tables: Mapping[str, Callable[[], DataFrame]]
+    spark: SparkSession,
+    output_dir: str,
+    tables: Mapping[str, Callable[[], DataFrame]],
+    database: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Build and publish several tables side by side, each as ``output_dir/<name>``."""
+    """Build and :func:`publish` several tables side by side, each as ``output_dir/<name>``."""
 
     def build_and_publish(name: str) -> DataFrame:
-        return publish(tables[name](), f"{output_dir}/{name}")
+        return publish(tables[name](), f"{output_dir}/{name}", database=database)
 
     return dict(zip(tables, run_concurrently(spark, build_and_publish, tables)))
 

@@ -1,16 +1,19 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthledger.session import is_local
 from growthledger.sources.filesystem import Folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as this application."""
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as this application.
+
+    Without that setting it lies in the warehouse, provided that all executors can reach it.
+    """
     return Folder(spark, _shared_root(spark)).create_temporary_subfolder("growthledger")
 
 
@@ -19,14 +22,14 @@ def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_folder(spark)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, store them in scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors. Later steps can prune columns,
     and Spark sees the real size, so it broadcasts the result only if that is in fact small.
     """
     location = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(location)
+    df.write.partitionBy(*partition_by).parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
@@ -47,7 +50,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="growthledger-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/_scratch"

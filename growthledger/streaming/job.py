@@ -40,18 +40,20 @@ class StreamingJob(ABC):
     A batch's rows and its number are committed together. After a stop, Spark offers the last batch
     again and the table knows whether it already has it, so no row is lost or counted twice.
 
-    ``inputs`` names the tables that the job follows, each with the columns that it uses.
+    ``inputs`` names the tables that the job follows, each with the columns that it uses. ``schema``,
+    ``keys`` and ``day`` describe its :class:`.KeyedTable`.
     """
 
     name: str
     inputs: Mapping[str, Sequence[str]]
     schema: str
     keys: tuple[str, ...]
+    day = "0"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.location = f"{output_or_scratch(spark, output_dir)}/{self.name}"
-        self.table = KeyedTable(spark, self.location, self.schema, self.keys)
+        self.table = KeyedTable(spark, self.location, self.schema, self.keys, day=self.day)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:

@@ -74,6 +74,7 @@ class ClickToPurchase(StreamingJob):
     name = "click_to_purchase"
     inputs = _ACTIONS
     keys = ("slot", "user_id", "purchased_at")
+    day = f"slot div {24 * HOUR // CLICK_WINDOW}"
     schema = """slot bigint, user_id bigint, purchased_at timestamp_ntz,
         clicked_at timestamp_ntz, seconds_to_purchase bigint"""
 
@@ -84,6 +85,7 @@ class ClickToPurchase(StreamingJob):
             f"{self.location}/_clicks",
             "slot bigint, user_id bigint, ts timestamp_ntz",
             ["slot", "user_id", "ts"],
+            day=self.day,
         )
 
     def transform(self, events: DataFrame) -> DataFrame:
@@ -96,8 +98,8 @@ class ClickToPurchase(StreamingJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         new_clicks = batch.where("step = 'click'").drop("step")
-        # Storing a click twice is harmless, so this may be repeated after a stop.
-        self.clicks.upsert(new_clicks)
+        # Only clicks that are not stored yet go in, so this may be repeated after a stop.
+        self.clicks.insert_missing(new_clicks)
         reopened = self.table.matching(_with_adjacent_slot(new_clicks, 1))
         purchases = (
             batch.where("step = 'purchase'")

@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with clock changes exposes any cast of a zoneless timestamp to a zoned one.
         "spark.sql.session.timeZone": "America/New_York",
     }

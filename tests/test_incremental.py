@@ -11,9 +11,8 @@ from growthledger.plans.advertising.platforms import FACEBOOK
 from growthledger.plans.advertising.restatements import CurrentAds
 from growthledger.plans.revenue import revenue_incremental_refresh
 from growthledger.plans.revenue.refresh import merge_payments, payer_month_table
-from growthledger.sources.loads import pending_loads
+from growthledger.sources.loads import RewrittenLoadError, pending_loads
 from growthledger.sources.published import latest_commit
-from growthledger.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.faults import stopping_at
 from tests.support.tables import read_rows, write_table, write_tables
@@ -21,27 +20,58 @@ from tests.support.tables import read_rows, write_table, write_tables
 JOBS = {"payer_months": revenue_incremental_refresh, "current_ads": ads_restatement_upsert}
 
 
-def test_batches_hold_whole_loads_in_order_and_every_row_once(spark, odd_dir):
-    rows = read_table(spark, odd_dir, "games_payments")
-    batches = list(pending_loads(rows, "payment_date", None, 3))
+def payment_batches(spark, data_dir, output_dir, count: int) -> list:
+    table = payer_month_table(spark, str(output_dir))
+    return list(pending_loads(table, str(data_dir), "games_payments", "payment_date", count))
+
+
+def test_batches_hold_whole_loads_in_order_and_every_row_once(spark, odd_dir, tmp_path):
+    batches = payment_batches(spark, odd_dir, tmp_path, 3)
     times = [sorted(row.loaded_at for row in batch.rows.collect()) for batch in batches]
-    assert [str(batch[-1]) for batch in times] == [batch.loaded_through for batch in batches]
+    assert [str(own[-1]) for own in times] == [x.progress["loaded_through"] for x in batches]
     assert len(times) == 3 and times[0][-1] < times[1][0] and times[1][-1] < times[2][0]
-    assert sum(map(len, times)) == rows.count()
-    assert list(pending_loads(rows, "payment_date", batches[-1].loaded_through, 3)) == []
+    assert sum(map(len, times)) == len(read_rows(odd_dir, "games_payments"))
 
 
 def test_batches_do_not_open_the_files_of_applied_loads(spark, tmp_path):
     old, new = (tmp_path / "games_payments.parquet" / name for name in ("old", "new"))
     write_table(old, "games_payments", [{"user_id": 1, "loaded_at": "2022-01-01 03:00:00"}])
+    os.utime(old, (1, 1))
+    revenue_incremental_refresh(spark, str(tmp_path), tmp_path / "out")
     write_table(new, "games_payments", [{"user_id": 2, "loaded_at": "2022-01-02 03:00:00"}])
-    os.utime(old, (0, 0))
-    rows = read_table(spark, str(tmp_path), "games_payments")
-    [batch] = pending_loads(rows, "payment_date", "2022-01-01 03:00:00", 3)
-    old.write_text("corrupted on purpose, so that reading it would fail")
+    old.write_text("corrupted on purpose, so that reading it would fail".ljust(old.stat().st_size))
+    os.utime(old, (1, 1))
+    [batch] = payment_batches(spark, tmp_path, tmp_path / "out", 3)
     assert_rows(batch.rows.select("user_id"), [(2,)])
 
 
+@pytest.mark.parametrize(("table", "source"), [("payer_months", "games_payments"), ("current_ads", FACEBOOK)])
+def test_a_split_load_and_an_old_load_may_arrive_later(spark, odd_dir, tmp_path, table, source):
+    rows, job = read_rows(odd_dir, source), JOBS[table]
+    oldest = min(row["loaded_at"] for row in rows)
+    newer = [row for row in rows if row["loaded_at"] > oldest]
+    arrivals = [newer[::2], newer[1::2], [row for row in rows if row["loaded_at"] == oldest]]
+    for night, arrived in enumerate(arrivals):
+        write_table(tmp_path / f"{source}.parquet" / f"night {night}", source, arrived)
+        result = job(spark, str(tmp_path), tmp_path / "out", batches=2)
+    assert_matches_sql(result, equivalent_sql(job), odd_dir)
+
+
+def test_compacted_files_count_once_and_altered_ones_are_refused(spark, tmp_path):
+    first, second, third = ((1, "g", "2022-01-05", f"{n}.00", "2022-01-06 03:00:00") for n in (1, 2, 4))
+    next_night = (1, "g", "2022-01-06", "8.00", "2022-01-07 03:00:00")
+
+    def refresh(folder: str, *files: list):
+        for number, rows in enumerate(files):
+            write_table(tmp_path / folder / f"games_payments.parquet/{number}", "games_payments", rows)
+        return revenue_incremental_refresh(spark, f"{tmp_path}/{folder}", tmp_path).first().mrr
+
+    assert refresh("parts", [first], [second]) == 3
+    assert refresh("compacted", [first, second, next_night]) == 11
+    with pytest.raises(RewrittenLoadError, match="2022-01-06 03:00:00"):
+        refresh("altered", [first, second, third, next_night])
+
+
 @pytest.mark.parametrize("committed", [False, True])
 @pytest.mark.parametrize("table", JOBS)
 def test_a_stopped_job_resumes_and_a_finished_one_rests(spark, odd_dir, tmp_path, table, committed):
@@ -56,8 +86,7 @@ def test_a_stopped_job_resumes_and_a_finished_one_rests(spark, odd_dir, tmp_path
 
 def test_a_payment_batch_applied_twice_counts_once(spark, odd_dir, tmp_path):
     table = payer_month_table(spark, str(tmp_path))
-    payments = read_table(spark, odd_dir, "games_payments")
-    for batch in 2 * list(pending_loads(payments, "payment_date", None, 2)):
+    for batch in 2 * payment_batches(spark, odd_dir, tmp_path, 2):
         merge_payments(table, batch)
     assert_matches_sql(table.read(), equivalent_sql(revenue_incremental_refresh), odd_dir)
 
@@ -80,9 +109,20 @@ def test_a_late_payment_rewrites_only_its_month_and_the_neighbours(spark, tmp_pa
     assert_rows(written.selectExpr("user_id", "month(year_month)"), [(1, 2), (1, 4), (1, 5)])
 
 
+def test_outdated_rows_in_the_skipped_history_never_come_back(spark, tmp_path):
+    months = [1, 8, 1, 2, 3, 2, 6, 7, 9]
+    payments = [
+        (1, "g", f"2022-0{month}-01", f"{2**night}.00", f"2022-10-0{night} 03:00:00")
+        for night, month in enumerate(months, start=1)
+    ]
+    folder = write_tables(tmp_path, games_payments=payments)
+    refreshed = revenue_incremental_refresh(spark, folder, batches=len(months))
+    assert_matches_sql(refreshed, equivalent_sql(revenue_incremental_refresh), folder)
+
+
 def test_ad_batches_may_come_backwards_and_twice(spark, odd_dir, tmp_path):
     current = CurrentAds(spark, str(tmp_path))
-    batches = list(pending_loads(read_table(spark, odd_dir, FACEBOOK), "ad_date", None, 3))
+    batches = list(pending_loads(current.table, odd_dir, FACEBOOK, "ad_date", 3))
     for batch in [*reversed(batches), batches[1]]:
         current.apply(batch)
     columns = ", ".join(current.table.schema.names)
@@ -90,4 +130,5 @@ def test_ad_batches_may_come_backwards_and_twice(spark, odd_dir, tmp_path):
     assert_matches_sql(current.table.read(), sql, odd_dir)
     rows = read_rows(odd_dir, FACEBOOK)
     keyless = Counter(tuple(r.values()) for r in rows if None in (r["ad_date"], r["adset_id"]))
-    assert_rows(current.quarantine.read(), [(*row, copies) for row, copies in keyless.items()])
+    quarantined = current.quarantine.read().drop("file_name")
+    assert_rows(quarantined, [(*row, copies) for row, copies in keyless.items()])

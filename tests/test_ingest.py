@@ -14,12 +14,8 @@ import pytest
 from growthledger.plans import ingest
 from growthledger.plans.ingest.exports import LAYOUTS
 from growthledger.plans.ingest.quality import AUDITED, FILE_INPUTS
-from growthledger.sources.csv_files import (
-    MISSING_TOKENS,
-    parse_records,
-    read_csv_records,
-    read_csv_table,
-)
+from growthledger.sources.csv_fields import MISSING_TOKENS, parse_records
+from growthledger.sources.csv_files import read_csv_records, read_csv_table
 from growthledger.sources.published import latest_commit, read_published
 from growthledger.sources.schemas import TABLES
 from growthledger.sources.tables import SchemaError
@@ -102,7 +98,9 @@ def test_files_load_like_records_and_a_rerun_adds_nothing(spark, odd_dir, tmp_pa
     good = read_published(spark, f"{tmp_path}/out/{dataset}").drop("record_id")
     assert_rows(good, [row[1:] for _, _, row in parsed if row[0] == "ok"])
     bad = read_published(spark, f"{tmp_path}/out/{dataset}_quarantine").drop("record_id")
-    assert_rows(bad, [(name, text, row[0]) for name, text, row in parsed if row[0] != "ok"])
+    faults = [(name, text, row[0]) for name, text, row in parsed if row[0] != "ok"]
+    assert_rows(bad.drop("record_no"), faults)
+    assert all(files[name][1][place - 1] == text for name, place, text, _ in rows_of(bad))
 
 
 def test_any_text_survives_quoting_and_parsing(spark):
@@ -125,7 +123,8 @@ def test_a_strict_load_stops_before_publishing(spark, odd_dir, tmp_path):
 
 
 def test_a_strict_load_sets_other_faults_aside(spark, tmp_path):
-    (tmp_path / "ads.csv").write_text("header\nNA,a,1,1,1,1,1\nTotal,7\n2021-01-01,a,x,1,1,1,1\n")
+    records = [",".join(LAYOUTS["ads"]), "NA,a,1,1,1,1,1", "Total,7", "2021-01-01,a,x,1,1,1,1"]
+    (tmp_path / "ads.csv").write_text("\n".join(records))
     loaded = ingest.ads_csv_load(spark, str(tmp_path), input_format="csv", strict=True)
     assert_rows(loaded.select("status"), [("ok",), ("bad_shape",), ("bad_number",)])
 
@@ -147,7 +146,7 @@ def test_a_large_file_is_split_unless_that_could_cut_a_record(spark, tmp_path, g
     texts = [f'{number},"say ""hi"",{gap}then go"' for number in range(200)] + ["lone", '"1,2"']
     (tmp_path / "large.csv").write_bytes("\r\n".join(["\ufeffid,note", *texts]).encode())
     records = read_csv_records(session, str(tmp_path))
-    assert_rows(records.select("raw_text"), [(text,) for text in texts])
+    assert_rows(records.where("record_no > 0").select("raw_text"), [(text,) for text in texts])
     assert (records.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
 
 

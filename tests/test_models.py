@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from growthledger.operators import ConvergenceError
 from growthledger.operators.learning import fit_glm
 from growthledger.operators.markov import removal_effects
 from growthledger.operators.robust import huber_fit
@@ -122,9 +123,9 @@ def test_predictions_exist_when_there_is_nothing_to_learn_from(spark, tmp_path):
 
 
 @pytest.mark.parametrize("family", ["binomial", "poisson"])
-def test_a_regression_on_merged_cells_is_the_best_fit_to_the_rows(spark, family):
+def test_a_regression_is_the_best_fit_to_the_rows(spark, family):
     rng = np.random.default_rng(3)
-    x = np.round(rng.exponential(size=4000) * 2) / 2
+    x = rng.exponential(size=4000)
     y = rng.random(len(x)) < 0.2 + x / 10 if family == "binomial" else rng.poisson(2 + 3 * x)
     rows = spark.createDataFrame(pd.DataFrame({"x": x, "y": y}))
     fitted = rows.select(fit_glm(rows, ["x"], "y", family)).toArrow()[0].to_numpy()
@@ -132,6 +133,19 @@ def test_a_regression_on_merged_cells_is_the_best_fit_to_the_rows(spark, family)
     assert gradient == pytest.approx([0, 0], abs=0.002 * y.mean())
 
 
+@pytest.mark.parametrize("model", [revenue.churn_prediction, revenue.future_value_prediction])
+def test_a_fit_that_is_cut_off_publishes_nothing(spark, sample_dir, tmp_path, model):
+    with pytest.raises(ConvergenceError):
+        model(spark, sample_dir, tmp_path, max_iterations=1)
+    assert not any(tmp_path.iterdir())
+
+
+def test_an_unfinished_huber_fit_is_an_error(spark):
+    points = spark.range(40).selectExpr("0 AS name", "id AS x", "IF(id = 39, 1e6, id) AS y")
+    with pytest.raises(ConvergenceError):
+        huber_fit(points, "x", "y", ["name"], max_passes=1)
+
+
 def test_clusters_are_a_converged_k_means(spark, folder, tmp_path):
     payers = revenue.payer_clusters(spark, folder, tmp_path).toPandas()
     value = payers.ltv.astype(float).clip(lower=0)
@@ -323,23 +337,36 @@ def test_removal_effects_match_removing_each_source_in_turn(spark, folder):
     assert_rows(journeys.channel_removal_effect(spark, folder), expected)
 
 
-def test_folding_rare_states_into_the_hubs_changes_nothing(spark):
+def test_thousands_of_interlinked_sources_match_the_plain_walk(spark):
     rng = np.random.default_rng(9)
-    names = [f"source {number}" for number in range(25)]
-    moves = [(a, b, int(rng.integers(1, 9)), 0) for a in names for b in names if rng.random() < 0.2]
-    moves += [(name, None, 3, int(rng.integers(3))) for name in names]
-    chain = spark.createDataFrame(moves, CHAIN)
-    assert_rows(removal_effects(chain, max_hubs=6), rows_of(removal_effects(chain)), 1e-12)
-
-
-@pytest.mark.parametrize("max_hubs", [0, 1, 10])
-def test_removal_effects_of_a_worked_example(spark, max_hubs):
+    names = [f"source {number}" for number in range(3000)]
+    moves = Counter()
+    for _ in range(3):
+        moves.update(zip(names, rng.permutation(names).tolist()))
+    rows = [(*pair, count, 0) for pair, count in moves.items()]
+    for name, wins in zip(names, rng.integers(4, size=len(names)).tolist()):
+        moves.update({("<start>", name): 3, (name, "<won>"): wins, (name, "<lost>"): 3 - wins})
+        rows.append((name, None, 3, wins))
+    effects = removal_effects(spark.createDataFrame(rows, CHAIN))
+    found, overall = dict(rows_of(effects.select("state", "removal_effect"))), chance_of_winning(moves, None)
+    assert len(found) == len(names)
+    for name in names[::1000]:
+        assert found[name] == pytest.approx(1 - chance_of_winning(moves, name) / overall)
+
+
+def test_a_loop_that_is_walked_a_million_times_is_solved_at_once(spark):
+    moves = [("a", "b", 10**6, 0), ("b", "a", 10**6 - 1, 0), ("b", None, 1, 1), ("c", None, 3, 3)]
+    effects = removal_effects(spark.createDataFrame(moves, CHAIN))
+    assert_rows(effects.select("state", "removal_effect"), [("a", 0.25), ("b", 0.25), ("c", 0.75)])
+
+
+def test_removal_effects_of_a_worked_example(spark):
     # The paths are a-a-b-won, b-lost and c-lost.
     moves = [(None, "a", 1, 0), (None, "b", 1, 0), (None, "c", 1, 0), ("a", "a", 1, 0)]
     moves += [("a", "b", 1, 0), ("b", None, 2, 1), ("c", None, 1, 0)]
     chain = spark.createDataFrame(moves, CHAIN)
     expected = [("a", 2, 0.5, 1 / 3), ("b", 2, 1.0, 2 / 3), ("c", 1, 0.0, 0.0)]
-    assert_rows(removal_effects(chain, max_hubs), expected)
+    assert_rows(removal_effects(chain), expected)
 
 
 def test_without_buyers_there_is_no_removal_effect(spark, tmp_path):
@@ -363,6 +390,7 @@ def test_the_mix_model_recovers_a_planted_ad_effect(spark):
     assert 0 <= totals["new_paid_users", "facebook"] < 0.03
     assert set(parts.query("outcome == 'mrr'").half_life_days) == {7}
     assert parts.held_out_error.max() < 0.01
+    assert parts.query("outcome == 'mrr'").ads_help.all()
 
 
 def test_ads_that_only_follow_the_calendar_get_no_credit(spark):
@@ -386,6 +414,39 @@ def test_mix_components_add_up_to_each_month(spark, sample_dir):
     assert_rows(monthly.sum("contribution"), rows_of(actual))
 
 
+def test_stray_dates_do_not_move_the_share_of_ads(spark, sample_dir, tmp_path):
+    names = ("games_payments", "facebook_ads_basic_daily", "google_ads_basic_daily")
+    tables = {name: read_rows(sample_dir, name) for name in names}
+    tables["google_ads_basic_daily"] += [dict(ad_date=x, spend=0) for x in ("1970-01-01", "2023-01-20")]
+    tables["games_payments"].append((1, "g", "2099-01-01", "1.00"))
+
+    def share_of_ads(folder: str) -> float:
+        parts = advertising.marketing_mix_model(spark, folder).where("outcome = 'mrr'").toPandas()
+        assert (parts.ads_help == (parts.held_out_error < parts.baseline_error - 1e-9)).all()
+        totals = parts.groupby("component").contribution.sum()
+        return (totals.facebook + totals.google) / totals.sum()
+
+    strayed = share_of_ads(write_tables(tmp_path, **tables))
+    assert strayed == pytest.approx(share_of_ads(sample_dir), abs=1e-4)
+
+
+def test_by_default_only_running_campaigns_share_the_recent_budget(spark, tmp_path):
+    days = [("2022-05-31", "weak", 100, 50), ("2022-05-25", "good", 100, 400)]
+    days += [("2022-05-03", "good", 100, 400), ("2022-05-24", "ended", 100, 900)]
+    days += [("2099-01-01", "stray", 1, 9)]
+    rows = [dict(ad_date=day, campaign_name=name, spend=s, value=v) for day, name, s, v in days]
+    plan = advertising.budget_reallocation(spark, write_tables(tmp_path, google_ads_basic_daily=rows))
+    expected = [("ended", 0), ("stray", 0), ("weak", 50), ("good", 150)]
+    assert_rows(plan.select("campaign_name", "proposed_spend"), expected)
+
+
+def test_days_without_value_count_towards_the_elasticity(spark):
+    # A sale is always worth 50, and spend only makes one more likely, as its power of 0.7.
+    rows = [("c", spend, 50 * (day < spend**0.7)) for spend in (20, 50, 200) for day in range(60)]
+    days = spark.createDataFrame(rows, "campaign_name string, total_spend long, total_value long")
+    assert response_curves(days).first().elasticity == pytest.approx(0.7, abs=0.05)
+
+
 def test_reallocation_keeps_the_budget_and_leaves_no_better_move(spark, folder):
     plan = advertising.budget_reallocation(spark, folder).toPandas()
     assert plan.proposed_spend.sum() == pytest.approx(plan.current_spend.sum(), rel=1e-9)

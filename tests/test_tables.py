@@ -5,7 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from growthledger.plans.revenue import older_device_users
+from growthledger.plans.revenue import older_device_users, revenue_report
+from growthledger.session import task_count
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.published import (
     expose_as_view,
@@ -15,7 +16,7 @@ from growthledger.sources.published import (
     superseded_folders,
 )
 from growthledger.sources.scratch import materialize, scratch_folder
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 
 SCHEMA = "name string, day int, amount long"
 
@@ -58,6 +59,13 @@ def test_analyses_can_read_published_tables_through_the_catalog(spark, tmp_path)
         assert_rows(older_device_users(spark, "catalog:shop"), [(language, 3, 1)])
 
 
+def test_a_dashboard_reads_the_latest_report_by_one_name(spark, sample_dir, odd_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE reports LOCATION '{tmp_path}/catalog'")
+    for folder in (sample_dir, odd_dir):
+        report = revenue_report(spark, folder, tmp_path, database="reports")
+        assert_rows(spark.table("reports.revenue_report"), rows_of(report))
+
+
 @pytest.mark.parametrize("max_change_sets", [1, 32])
 def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path, max_change_sets):
     batches = [
@@ -128,9 +136,16 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def cluster(settings: dict) -> SimpleNamespace:
+    """A stand-in for a session on a cluster that has only two cores up."""
+    context = SimpleNamespace(master="yarn", defaultParallelism=2, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
 def test_a_cluster_never_falls_back_to_local_disk():
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster)
+        scratch_folder(cluster({"spark.sql.warehouse.dir": "file:/home/user/spark-warehouse"}))
+
+
+def test_the_number_of_tasks_does_not_follow_the_executors_that_are_up():
+    assert task_count(cluster({"spark.sql.shuffle.partitions": "200"})) == 200
