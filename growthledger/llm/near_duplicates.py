@@ -75,8 +75,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     kept = singles.where(F.col("_wins").isNull())
     repeated_winners = fates.where(F.col("_wins") & repeated)
     if not repeated_winners.isEmpty():
-        repeats = attach(keyed, repeated_winners, ["_id", "_md5"])
-        kept = kept.unionByName(repeats.dropDuplicates(["_id", "_md5"]))
+        repeats = attach(keyed, repeated_winners, ["_id", "_md5"]).dropDuplicates(["_id", "_md5"])
+        kept = kept.unionByName(repeats, allowMissingColumns=True)
     return kept.drop("_id", "_md5", "_rows", "_wins")
 
 

@@ -20,7 +20,8 @@ def prefix_sums(
     keys = [F.asc_nulls_last(name) for name in (*by, *order, "_origin")]
     # The range bounds come from a sample, so the ranges are stored before they are read twice.
     ranged = store(
-        rows.withColumn("_origin", F.spark_partition_id())
+        rows.drop("_carried")
+        .withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*keys)
         .withColumn("_range", F.spark_partition_id())
     ).withColumn("_part", F.struct("_range", *by))

@@ -30,7 +30,7 @@ def assign_shards(rows: DataFrame, shards: int, order: Sequence[str] = ("doc_id"
     total = placed.select(F.sum(size)).first()[0] or 1
     twice_middle = (2 * F.col("_start") + size).cast("decimal(20,0)")
     shard = F.call_function("div", twice_middle * shards, F.lit(2 * total)).cast("int")
-    cut = placed.withColumn("shard", shard)
+    cut = placed.withColumn("shard", shard).drop("_first")
     first_places = cut.groupBy("shard").agg(F.min("_place").alias("_first"))
     return (
         cut.join(F.broadcast(first_places), "shard")
