@@ -8,7 +8,7 @@ An empty table passes through every stage, and extra columns are left behind by
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthledger.llm.bpe import decode_tokens, encode_texts, load_ranks
+from growthledger.llm.bpe import encode_and_decode, load_ranks
 from growthledger.llm.corpus import read_corpus, whole_text
 from growthledger.llm.language import UNDETERMINED, fit_languages, identify_languages
 from growthledger.llm.mixing import cycled_weights, mix_documents
@@ -47,9 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text, null as empty, by its packed ids, and say whether they decode to it."""
-    ranks = load_ranks()
     round_trip = (F.col("decoded") == whole_text().cast("binary")).alias("round_trip")
-    return decode_tokens(encode_texts(docs, ranks), ranks).select(
+    return encode_and_decode(docs, load_ranks()).select(
         "doc_id", "lang", "source", "n_tokens", "token_ids", round_trip
     )
 

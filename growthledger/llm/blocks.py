@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 2 * BLOCK_BYTES
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

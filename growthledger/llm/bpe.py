@@ -21,10 +21,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthledger.llm.blocks import blockwise, buffers
+from growthledger.llm.blocks import blockwise, buffers, records
 from growthledger.llm.corpus import read_corpus, whole_text
 
 # A string whose code points are token ids: it slices and hashes faster than a tuple, in less room.
@@ -53,20 +54,13 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     Strings that look like special tokens are ordinary text.
     """
-    if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
-        raise ValueError(f"The vocabulary has no token for the bytes {missing}")
-    shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    shared = _share_vocabulary(docs.sparkSession, ranks)
 
     def encode(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TreeEncoder(shared.value)
-        for block in blocks:
-            texts = (raw.decode(errors="replace") for raw in block.to_pylist())
-            yield pa.array([pack(encoder.encode(text)) for text in texts], pa.binary())
-        encoder.forget()
+        return _encode_blocks(blocks, shared.value)
 
     ids = blockwise(docs.sparkSession, encode, whole_text().cast("binary"), "binary")
-    count = (F.octet_length("token_ids") / _ID_BYTES).cast("long")
-    return docs.withColumn("token_ids", ids).withColumn("n_tokens", count)
+    return _with_token_ids(docs, ids)
 
 
 def decode_tokens(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -74,12 +68,11 @@ def decode_tokens(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     An id outside the vocabulary fails the job.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(spellings_of(ranks))
+    shared = _share_vocabulary(encoded.sparkSession, ranks)
 
     def decode_blocks(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for block in blocks:
-            sequences = (np.frombuffer(raw, "<u4") for raw in block.to_pylist())
-            yield pa.array([decode(ids, shared.value) for ids in sequences], pa.binary())
+        spellings = spellings_of(shared.value)
+        return (_decode_block(block, spellings) for block in blocks)
 
     ids = F.coalesce("token_ids", F.lit(b""))
     return encoded.withColumn(
@@ -87,12 +80,26 @@ def decode_tokens(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     )
 
 
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens`, with one Python worker a task, not two."""
+    shared = _share_vocabulary(docs.sparkSession, ranks)
+
+    def there_and_back(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spellings = spellings_of(shared.value)
+        for ids in _encode_blocks(blocks, shared.value):
+            yield records(ids=ids, decoded=_decode_block(ids, spellings))
+
+    texts = whole_text().cast("binary")
+    trip = blockwise(docs.sparkSession, there_and_back, texts, "ids binary, decoded binary")
+    encoded = _with_token_ids(docs.withColumn("_trip", trip), F.col("_trip.ids"))
+    return encoded.withColumn("decoded", F.col("_trip.decoded")).drop("_trip")
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, ranks_path: str | None = None
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
-    ranks = load_ranks(ranks_path)
-    return decode_tokens(encode_texts(read_corpus(spark, data_dir), ranks), ranks).select(
+    return encode_and_decode(read_corpus(spark, data_dir), load_ranks(ranks_path)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -122,6 +129,30 @@ def decode(ids: np.ndarray, spellings: pa.Array) -> bytes:
     return buffers(tokens)[0].tobytes()
 
 
+def _share_vocabulary(spark: SparkSession, ranks: Mapping[bytes, int]) -> Broadcast:
+    if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
+        raise ValueError(f"The vocabulary has no token for the bytes {missing}")
+    return spark.sparkContext.broadcast(dict(ranks))
+
+
+def _with_token_ids(docs: DataFrame, ids: Column) -> DataFrame:
+    count = (F.octet_length("token_ids") / _ID_BYTES).cast("long")
+    return docs.withColumn("token_ids", ids).withColumn("n_tokens", count)
+
+
+def _encode_blocks(blocks: Iterator[pa.Array], ranks: Mapping[bytes, int]) -> Iterator[pa.Array]:
+    encoder = TreeEncoder(ranks)
+    for block in blocks:
+        texts = (raw.decode(errors="replace") for raw in block.to_pylist())
+        yield pa.array([pack(encoder.encode(text)) for text in texts], pa.binary())
+    encoder.forget()
+
+
+def _decode_block(block: pa.Array, spellings: pa.Array) -> pa.Array:
+    sequences = (np.frombuffer(raw, "<u4") for raw in block.to_pylist())
+    return pa.array([decode(ids, spellings) for ids in sequences], pa.binary())
+
+
 class TreeEncoder:
     """Encodes texts by halving and joining. Short subtrees recur, so their results are kept."""
 
@@ -179,7 +210,7 @@ class TreeEncoder:
         tokens = []
         for piece in self._split(text):
             rank = self._ranks.get(data := piece.encode())
-            tokens.append(self._subtrees[data] if rank is None else chr(rank))
+            tokens.append(self.reduce(data) if rank is None else chr(rank))
         return "".join(tokens)
 
     def _encode_window(self, tokens: Tokens) -> Tokens:

@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     into stars, and then every link skips to the lowest parent of its parent. Links are dealt out
     by their upper end, so a root with any number of nodes below it never fills a task.
     """
-    forest = store(links.select("node", "root").mapInArrow(_contract, LINKS))
+    forest = _contracted(links.select("node", "root"))
     while True:
         ends = forest.select("node", F.col("root").alias("parent")).unionByName(
             forest.select(F.col("root").alias("node")), allowMissingColumns=True
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         skipped = join_counted(forest, parents, ["root"], "children", "left").select(
             "node", F.coalesce("lowest", "root").alias("root")
         )
-        forest = store(skipped.repartition("node").mapInArrow(_contract, LINKS))
+        forest = _contracted(skipped)
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> pa.Table:
@@ -53,6 +53,10 @@ def stars(left: np.ndarray, right: np.ndarray) -> pa.Table:
     return pa.table({"node": nodes[below], "root": nodes[root[below]]})
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    return store(links.repartition("node").mapInArrow(_contract, LINKS))
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         links = pa.Table.from_batches(held)

@@ -170,7 +170,7 @@ def _link(
     if large.isEmpty():
         return roots
     rest = _remaining_tiles(attach(shared, large, ["pool"]), roots)
-    return connected_components(_confirm(rest, sets, threshold).unionByName(roots).repartition("node"))
+    return connected_components(_confirm(rest, sets, threshold).unionByName(roots))
 
 
 def _remaining_tiles(shared: DataFrame, roots: DataFrame) -> DataFrame:

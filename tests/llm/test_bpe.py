@@ -82,6 +82,13 @@ def test_odd_rows_make_the_round_trip(spark, corpus_dir, library, rows):
     assert_rows(bpe.token_round_trip(spark, folder), expected_digests(library, rows))
 
 
+def test_stored_ids_decode_in_a_later_job(spark, tmp_path, ranks):
+    bpe.encode_texts(documents(spark, odd_rows()), ranks).write.parquet(str(tmp_path / "ids"))
+    decoded = bpe.decode_tokens(spark.read.parquet(str(tmp_path / "ids")), ranks)
+    expected = [(doc_id, (text or "").encode()) for doc_id, text, *_ in odd_rows()]
+    assert_rows(decoded.select("doc_id", "decoded"), expected)
+
+
 def test_null_ids_decode_to_nothing_and_unknown_ids_fail(spark):
     encoded = spark.createDataFrame([(None,)], "token_ids binary")
     assert rows_of(bpe.decode_tokens(encoded, BYTES)) == [(None, b"")]
