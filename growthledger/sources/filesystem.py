@@ -1,5 +1,6 @@
 """Small control files on whichever Hadoop-compatible file system a location names."""
 
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -47,9 +48,12 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
-    def create_temporary_subfolder(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that goes away when this application ends."""
+    def create_temporary_subfolder(self, prefix: str, cleanup: ExitStack | None = None) -> str:
+        """Make a new, uniquely named subfolder that goes away with ``cleanup`` or the application."""
         subfolder = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
         self._files.mkdirs(subfolder)
-        self._files.deleteOnExit(subfolder)
+        if cleanup is None:
+            self._files.deleteOnExit(subfolder)
+        else:
+            cleanup.callback(self._files.delete, subfolder, True)
         return subfolder.toString()

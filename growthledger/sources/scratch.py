@@ -1,20 +1,33 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import Context, ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from growthledger.session import is_local
 from growthledger.sources.filesystem import Folder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as this application.
+    """A new folder under ``spark.checkpoint.dir``, kept for this application or :func:`scratch_scope`.
 
     Without that setting it lies in the warehouse, provided that all executors can reach it.
     """
-    return Folder(spark, _shared_root(spark)).create_temporary_subfolder("growthledger")
+    root = Folder(spark, _shared_root(spark))
+    return root.create_temporary_subfolder("growthledger", _cleanup.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Context]:
+    """Delete, when a block ends, the scratch folders made by the functions that the scope ``run``s."""
+    with ExitStack() as cleanup:
+        scope = copy_context()
+        scope.run(_cleanup.set, cleanup)
+        yield scope
 
 
 def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
