@@ -14,7 +14,7 @@ from growthledger.llm.language import UNDETERMINED, fit_languages, identify_lang
 from growthledger.llm.mixing import cycled_weights, mix_documents
 from growthledger.llm.near_duplicates import drop_near_duplicates
 from growthledger.llm.passages import remove_repeated_passages
-from growthledger.llm.shuffles import store
+from growthledger.llm.shuffles import store_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(stage, spark, docs, sf_dir)
     return docs
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from growthledger.llm import blocks
 from growthledger.llm.components import LINKS, connected_components, stars
 from growthledger.llm.corpus import identity, read_corpus, whole_text
-from growthledger.llm.shuffles import attach, join_counted, join_skewed, store
+from growthledger.llm.shuffles import attach, join_counted, join_skewed, store, store_result
 from growthledger.llm.sketching import band_keys, bands_needed, sketch_sets
 
 _BAND_ROWS = 5
@@ -55,21 +55,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
 
     That is the row with the smallest id, null last; then the smallest digest; then any one.
     """
-    classes = store(_classes(docs, threshold, width, _BLOCK_SHINGLES).where("grouped"))
-    keys = {"_id": identity()["_id"]}
-    members = store(
-        classes.withColumns({**keys, "_md5": F.col("text_md5")})
-        .groupBy("root", "_id", "_md5")
-        .agg(F.count("*").alias("_rows"))
-    )
-    member = F.struct("_id", "_md5")
-    winners = members.groupBy("root").agg(F.min(member).alias("winner"))
-    fates = store(
-        join_skewed(members, winners, ["root"]).select(
-            "_id", "_md5", "_rows", (member == F.col("winner")).alias("_wins")
-        )
-    )
-    keyed = docs.withColumns({**keys, "_md5": _digest()})
+    fates = store_result(_fates, docs, threshold, width)
+    keyed = docs.withColumns({"_id": identity()["_id"], "_md5": _digest()})
     repeated = F.col("_rows") > 1
     singles = attach(keyed, fates.where(~F.col("_wins") | repeated), ["_id", "_md5"], "left")
     kept = singles.where(F.col("_wins").isNull())
@@ -89,6 +76,21 @@ def _digest() -> Column:
     return F.unhex(F.md5(whole_text()))
 
 
+def _fates(docs: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Each id and text in a class of several rows, its number of ``_rows``, and whether it ``_wins``."""
+    members = store(
+        _classes(docs, threshold, width, _BLOCK_SHINGLES)
+        .where("grouped")
+        .groupBy("root", identity()["_id"].alias("_id"), F.col("text_md5").alias("_md5"))
+        .agg(F.count("*").alias("_rows"))
+    )
+    member = F.struct("_id", "_md5")
+    winners = members.groupBy("root").agg(F.min(member).alias("winner"))
+    return join_skewed(members, winners, ["root"]).select(
+        "_id", "_md5", "_rows", (member == F.col("winner")).alias("_wins")
+    )
+
+
 def _classes(docs: DataFrame, threshold: float, width: int, block_shingles: int) -> DataFrame:
     """Each row's class; ``root`` names it, and ``grouped`` says if it holds any other row."""
     if not 0 < threshold <= 1:
@@ -101,7 +103,8 @@ def _classes(docs: DataFrame, threshold: float, width: int, block_shingles: int)
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    roots = _link(texts, nodes, Fraction(threshold).limit_denominator(10**6), width, block_shingles)
+    exact_threshold = Fraction(threshold).limit_denominator(10**6)
+    roots = store_result(_link, texts, nodes, exact_threshold, width, block_shingles)
 
     rooted = nodes.drop("bands").join(roots, "node", "left")
     rooted = store(rooted.withColumn("root", F.coalesce("root", "node")))

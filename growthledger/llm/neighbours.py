@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from growthledger.llm import blocks
 from growthledger.llm.corpus import read_corpus
-from growthledger.llm.shuffles import store
+from growthledger.llm.shuffles import store, store_result
 from growthledger.llm.vector_graph import Graph, beam_search, build_graph, equal_norms
 
 _INDEX = (
@@ -57,7 +57,9 @@ def build_index(
         names = {"dimension": rows["dimension"][:1], "shard": rows["group"][:1]}
         return pa.table(names | {name: [values.ravel()] for name, values in arrays.items()})
 
-    return store(_in_groups(vectors, shard_size, _BANDS_PER_DOUBLING).applyInArrow(build, _INDEX))
+    return store_result(
+        lambda: _in_groups(vectors, shard_size, _BANDS_PER_DOUBLING).applyInArrow(build, _INDEX)
+    )
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 96) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from growthledger.llm import blocks
 from growthledger.llm.context_tree import SUBTREE_DEPTH, byte_log_probabilities
 from growthledger.llm.corpus import in_fold, read_corpus, whole_text
-from growthledger.llm.shuffles import join_counted, store
+from growthledger.llm.shuffles import join_counted, store, store_result
 
 # This byte never occurs in UTF-8. It ends every text and fills the context before its start.
 END_BYTE = 0xFF
@@ -57,7 +57,7 @@ def score_texts(docs: DataFrame, depth: int = 4, broadcast_keys: int = 1_500_000
     word_values = word_counts.select(
         "key", "seen", unigram.alias("value"), (trained > 0).alias("known")
     )
-    byte_values = store(byte_log_probabilities(counts.where(F.col("key") >= 0), depth))
+    byte_values = store_result(byte_log_probabilities, counts.where(F.col("key") >= 0), depth)
     values = word_values.unionByName(byte_values.withColumn("known", F.lit(False)))
 
     common = F.col("seen") >= _least_common_count(counts, broadcast_keys)

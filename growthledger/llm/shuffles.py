@@ -1,14 +1,14 @@
 """Stored intermediate tables, and joins on keys that may hold a large share of all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.operators.lookups import hot_keys, look_up, salted_join
 from growthledger.session import configured, task_count
-from growthledger.sources.scratch import materialize
+from growthledger.sources.scratch import materialize, scratch_scope
 
 _ROWS_PER_SALT = 50_000
 _MOST_SALTED_KEYS = 2_000
@@ -24,6 +24,12 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def store_result(build: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """:func:`store` what a function returns, and delete the tables that it stored on the way."""
+    with scratch_scope() as scope:
+        return store(scope.run(build, *arguments))
+
+
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of a table with one row per key, replacing any of the same name.
 
