@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ SMOOTHING = 0.1
 # Words have negative keys, which no n-gram has.
 _SIGN_BIT = np.int64(-(2**63))
 _END_WORD = -1
+_NO_KEY = 2**63 - 1
 _BLOCKS_PER_MERGE = 12
 
 
@@ -121,9 +121,8 @@ def _count_keys(texts: DataFrame, depth: int) -> DataFrame:
                 fold = batch["text"].filter(np.asarray(batch["held_out"]) == held_out)
                 for rows in blocks.block_slices(fold):
                     keys = [_word_keys(fold[rows])[0], _byte_keys(fold[rows], depth)[0]]
-                    distinct, seen = pa.chunked_array(keys).value_counts().flatten()
-                    trained = seen.to_numpy() * (not held_out)
-                    yield pa.table({"key": distinct, "seen": seen, "trained": trained})
+                    keys, seen = np.unique(np.concatenate(keys), return_counts=True)
+                    yield pa.table({"key": keys, "seen": seen, "trained": seen * (not held_out)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = count_blocks(batches)
@@ -151,35 +150,67 @@ def _least_common_count(counts: DataFrame, limit: int) -> int:
 
 def _sum_common_keys(texts: DataFrame, common: DataFrame, depth: int) -> DataFrame:
     """Number the rows, sum each text's values of the common keys, and list its ``rare`` keys."""
-    table = common.select("key", "value", "known").toArrow()
-    shared = texts.sparkSession.sparkContext.broadcast([np.array(x) for x in table.columns])
+    table = common.select("key", "value", "known").toArrow().sort_by("key")
+    columns = [np.append(column, last) for column, last in zip(table.columns, (_NO_KEY, 0.0, False))]
+    shared = texts.sparkSession.sparkContext.broadcast(columns)
+    # The bits that an n-gram leaves free hold the number of its text while n-grams are sorted.
+    text_bits = 63 - 8 * (depth + 1)
 
-    def add_up(block_stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def add_up(block: pa.Array) -> pa.Array:
         keys, values, known = shared.value
-        # A key that is not found gets the place -1, and so the entries added here.
-        index, values, known = pd.Index(keys), np.append(values, 0.0), np.append(known, 0)
+        (words, word_bounds), (grams, gram_bounds) = _word_keys(block), _byte_keys(block, depth)
+        order = np.argsort(words)
+        words = _Matches(keys, words[order], blocks.owners(word_bounds)[order])
+        tagged = np.sort(grams << text_bits | blocks.owners(gram_bounds))
+        grams = _Matches(keys, tagged >> text_bits, tagged & (2**text_bits - 1))
+        return blocks.records(
+            n_tokens=np.diff(word_bounds),
+            n_bytes=np.diff(gram_bounds),
+            known=words.sums(known).astype(np.int64),
+            words=words.sums(values),
+            bytes=grams.sums(values),
+            rare_words=words.missing(),
+            rare_grams=grams.missing(),
+        )
+
+    def add_up_all(block_stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for block in block_stream:
-            (words, word_bounds), (grams, gram_bounds) = _word_keys(block), _byte_keys(block, depth)
-            word_at, gram_at = index.get_indexer(words), index.get_indexer(grams)
-            rare_words, rare_grams = np.flatnonzero(word_at < 0), np.flatnonzero(gram_at < 0)
-            yield blocks.records(
-                n_tokens=np.diff(word_bounds),
-                n_bytes=np.diff(gram_bounds),
-                known=blocks.run_sums(known.take(word_at), word_bounds),
-                words=blocks.run_sums(values.take(word_at), word_bounds),
-                bytes=blocks.run_sums(values.take(gram_at), gram_bounds),
-                rare_words=blocks.lists(words[rare_words], rare_words.searchsorted(word_bounds)),
-                rare_grams=blocks.lists(grams[rare_grams], rare_grams.searchsorted(gram_bounds)),
-            )
+            for first in range(0, len(block), 2**text_bits):
+                yield add_up(block[first : first + 2**text_bits])
 
     schema = (
         "n_tokens long, n_bytes long, known long, words double, bytes double, "
         "rare_words array<long>, rare_grams array<long>"
     )
-    sums = blocks.blockwise(texts.sparkSession, add_up, F.col("text"), schema)
+    sums = blocks.blockwise(texts.sparkSession, add_up_all, F.col("text"), schema)
     return (
         texts.select("doc_id", "held_out", sums.alias("sums"))
         .select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "sums.*")
         .withColumn("rare", F.concat("rare_words", "rare_grams"))
         .drop("rare_words", "rare_grams")
     )
+
+
+class _Matches:
+    """The sorted keys of some texts, each with its ``owner``, found in a sorted table.
+
+    The table's last entry stands for every key that it lacks. Sorting first means that a key is
+    looked up once and memory is read in order, which is several times faster than hashing.
+    """
+
+    def __init__(self, table: np.ndarray, keys: np.ndarray, owner: np.ndarray):
+        self._keys, self._owner = keys, owner
+        self._firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        self._repeats = np.diff(self._firsts, append=len(keys))
+        places = table.searchsorted(distinct := keys[self._firsts])
+        self._places = np.where(table[places] == distinct, places, -1)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Each text's sum of a column of the table."""
+        return np.bincount(self._owner, np.repeat(values[self._places], self._repeats))
+
+    def missing(self) -> pa.Array:
+        """Each text's keys that the table lacks."""
+        at = blocks.ranges(self._firsts[self._places < 0], self._repeats[self._places < 0])
+        counts = np.bincount(self._owner[at], minlength=self._owner.max() + 1)
+        return blocks.lists(self._keys[at[np.argsort(self._owner[at])]], blocks.bounds_of(counts))
