@@ -105,7 +105,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _normal_lines() -> Column:
     """The text's lines, reduced to lower-case letters and digits."""
-    return F.split(F.regexp_replace(F.lower(whole_text()), r"[^\p{L}\p{N}\n]+", ""), "\n")
+    # Most of what goes is spaces, which a plain replacement removes far faster than the pattern.
+    solid = F.replace(F.lower(whole_text()), F.lit(" "))
+    return F.split(F.regexp_replace(solid, r"[^\p{L}\p{N}\n]+", ""), "\n")
 
 
 def _frequent_lines(hashed: DataFrame, max_documents: int, max_share: float) -> DataFrame:
