@@ -2,36 +2,49 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthledger.llm.blocks import blockwise
+from growthledger.llm.blocks import blockwise, lists
 from growthledger.llm.corpus import read_corpus, whole_text
 from growthledger.llm.web.boosting import Forest, fit_forest, log_odds
 from growthledger.llm.web.dom import Tree
 from growthledger.llm.web.features import node_features
 from growthledger.llm.web.layouts import labelled_pages
 
+_LABELLING_TASKS = 8
+
 
 @cache
-def default_extractor(pages: int = 2_000) -> Forest:
+def default_extractor(spark: SparkSession, pages: int = 2_000) -> Forest:
     """The extractor that is learned from the composed pages of :mod:`.layouts`."""
-    return fit_extractor(labelled_pages(pages), pages)
+    return fit_extractor(labelled_pages(spark, pages), pages)
+
 
+def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, max_nodes: int = 300_000) -> Forest:
+    """Learn which nodes hold main text from a table of ``html`` and its ``main_text``.
 
-def fit_extractor(labelled: Iterable[tuple[str, str]], max_pages: int = 2_000) -> Forest:
-    """Learn which nodes hold main text from the first ``max_pages`` pairs of HTML and that text."""
-    tree, is_main = Tree(), []
-    for html, main_text in islice(labelled, max_pages):
-        tree.add_page(html or "")
-        wanted = f" {' '.join((main_text or '').split())} "
-        is_main += [bool(run) and f" {run} " in wanted for run in tree.texts[len(is_main) :]]
-    running = np.concatenate([[0], np.cumsum(is_main)])
-    return fit_forest(node_features(tree), running[tree.ends] > running[:-1])
+    The trees are fitted on at most ``max_nodes`` nodes of at most ``max_pages`` pages, both chosen
+    by hash. Nulls count as empty. A table without rows is refused.
+    """
+    if not (rows := labelled.count()):
+        raise ValueError("There are no labelled pages to learn from")
+    pages = labelled.select(*[whole_text(name).alias(name) for name in ("html", "main_text")])
+    draw = F.pmod(F.xxhash64("html"), F.lit(rows))
+    sample = pages.where(draw < 2 * max_pages).orderBy(draw, "html").limit(max_pages)
+    nodes = (
+        sample.repartition(_LABELLING_TASKS)
+        .mapInArrow(_label_nodes, "features array<float>, is_main boolean")
+        .orderBy(F.xxhash64("features", "is_main"))
+        .limit(max_nodes)
+        .toArrow()
+    )
+    features = pc.list_flatten(nodes["features"]).to_numpy().reshape(nodes.num_rows, -1)
+    return fit_forest(np.ascontiguousarray(features.T), nodes["is_main"].to_numpy())
 
 
 def extract_main_text(pages: DataFrame, extractor: Forest) -> DataFrame:
@@ -86,3 +99,16 @@ def decode_tree(parents: Sequence[int], scores: Sequence[float]) -> list[bool]:
     for parent, gain in zip(parents, gains):
         kept.append(gain > 0 and (parent < 0 or kept[parent]))
     return kept
+
+
+def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node's features, and whether any run of the main text lies below it."""
+    for batch in batches:
+        tree, is_main = Tree(), []
+        for page in batch.to_pylist():
+            tree.add_page(page["html"])
+            wanted = f" {' '.join(page['main_text'].split())} "
+            is_main += [bool(run) and f" {run} " in wanted for run in tree.texts[len(is_main) :]]
+        running, features = np.concatenate([[0], np.cumsum(is_main)]), node_features(tree)
+        rows = lists(features.T.ravel(), len(features) * np.arange(len(running)))
+        yield pa.record_batch({"features": rows, "is_main": running[tree.ends] > running[:-1]})

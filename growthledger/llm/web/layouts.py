@@ -6,8 +6,12 @@ a few words to many paragraphs. The words are filler, since no feature looks at
 """
 
 import random
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
 from growthledger.llm.web.features import MARKERS
 
 _SEMANTIC_TAGS = {
@@ -22,9 +26,15 @@ _PLAIN_NAMES = "box col container grid inner item page row section wrap wrapper
 _WRAPPER_NAMES = "has-sidebar with-ads content-sidebar-wrap nav-open below-header".split()
 
 
-def labelled_pages(pages: int, seed: int = 0) -> list[tuple[str, str]]:
-    """Pairs of a page's HTML and its main text; the same for the same arguments."""
-    return [_Page(random.Random(f"{seed}/{number}")).compose() for number in range(pages)]
+def labelled_pages(spark: SparkSession, pages: int, seed: int = 0) -> DataFrame:
+    """A table of ``html`` and its ``main_text``; the same for the same arguments."""
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [_Page(random.Random(f"{seed}/{n}")).compose() for n in batch["id"].to_pylist()]
+            yield pa.record_batch([pa.array(x) for x in zip(*made)], ["html", "main_text"])
+
+    return spark.range(pages).mapInArrow(compose, "html string, main_text string")
 
 
 class _Page:

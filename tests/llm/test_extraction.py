@@ -14,6 +14,7 @@ from growthledger.llm.web.extraction import (
     decode_tree,
     default_extractor,
     extract_main_text,
+    fit_extractor,
     main_texts,
     page_texts,
 )
@@ -46,8 +47,8 @@ LAYOUTS = {
 
 
 @pytest.fixture(scope="module")
-def extractor():
-    return default_extractor()
+def extractor(spark):
+    return default_extractor(spark)
 
 
 @pytest.mark.parametrize(
@@ -91,11 +92,20 @@ def test_hand_written_layouts_give_just_the_article(extractor, layout):
     assert main_texts([page], extractor) == [f"{TITLE} {FIRST} {SECOND}"]
 
 
-def test_held_out_composed_pages_are_extracted_exactly(extractor):
-    pages, wanted = zip(*labelled_pages(300, seed=1))
+def test_held_out_composed_pages_are_extracted_exactly(spark, extractor):
+    pages, wanted = zip(*labelled_pages(spark, 300, seed=1).collect())
     assert np.mean([a == b for a, b in zip(main_texts(pages, extractor), wanted)]) > 0.93
 
 
+def test_an_extractor_learns_a_site_of_its_own(spark):
+    rows = [(f"<p>{prose(-n, 40)}<aside>{prose(n, 9)}</aside>", prose(n, 9)) for n in range(1, 60)]
+    labelled = spark.createDataFrame([*rows, (None, None)], "html string, main_text string")
+    own = fit_extractor(labelled, max_pages=40)
+    assert main_texts([f"<p>{FIRST}<aside>{TITLE}</aside>"], own) == [TITLE]
+    with pytest.raises(ValueError, match="no labelled pages"):
+        fit_extractor(labelled.limit(0))
+
+
 def test_sample_pages_give_their_article(spark, sample_dir):
     expected = []
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
