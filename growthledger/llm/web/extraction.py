@@ -66,8 +66,8 @@ def extract_main_text(pages: DataFrame, extractor: Forest) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
-    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"), default_extractor())
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    pages = extract_main_text(read_corpus(spark, data_dir, "pages"), default_extractor(spark))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def main_texts(htmls: Iterable[str], extractor: Forest) -> list[str]:
