@@ -11,7 +11,7 @@ from growthledger.operators import ConvergenceError
 from growthledger.operators.frequencies import medians
 from growthledger.operators.groups import attach, attach_evenly, spread
 from growthledger.operators.regression import finite_points, line_moments
-from growthledger.sources.scratch import cached, materialize
+from growthledger.sources.scratch import cached, materialize, scratch_scope
 
 # The loss has no curvature at outlying points. Lending them all the curvature that reweighted
 # least squares assumes gives a step that is slow but always downhill; lending them none gives
@@ -48,12 +48,12 @@ def huber_fit(
         F.expr("(y - mean_y) - slope * (x - mean_x) AS residual"),
         "frequency",
     )
-    with cached(spread(points, "part")) as points:
+    with cached(spread(points, "part")) as points, scratch_scope() as passes:
         sizes = points.selectExpr("part.*", "abs(residual) AS value", "frequency").drop("salt")
         starts = attach(lines, medians(sizes), by).select(
             *by, "parts", F.expr("greatest(2 * median, 1) AS delta")
         )
-        fitted = _descend(points, starts, by, max_passes)
+        fitted = materialize(passes.run(_descend, points, starts, by, max_passes))
     return attach(fitted, lines, by).select(
         *by,
         "n",

@@ -49,7 +49,7 @@ class Folder:
             raise FileExistsError(f"{target.toString()} was written by another job")
 
     def create_temporary_subfolder(self, prefix: str, cleanup: ExitStack | None = None) -> str:
-        """Make a new, uniquely named subfolder that goes away with ``cleanup`` or the application."""
+        """Make a new, uniquely named subfolder that ends with ``cleanup`` or the application."""
         subfolder = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
         self._files.mkdirs(subfolder)
         if cleanup is None:

@@ -13,7 +13,7 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir``, kept for this application or :func:`scratch_scope`.
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application or scope.
 
     Without that setting it lies in the warehouse, provided that all executors can reach it.
     """
@@ -23,7 +23,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[Context]:
-    """Delete, when a block ends, the scratch folders made by the functions that the scope ``run``s."""
+    """Delete, when a block ends, the scratch folders made by calls through ``scope.run``."""
     with ExitStack() as cleanup:
         scope = copy_context()
         scope.run(_cleanup.set, cleanup)

@@ -15,7 +15,7 @@ from growthledger.sources.published import (
     read_published,
     superseded_folders,
 )
-from growthledger.sources.scratch import materialize, scratch_folder
+from growthledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.support.compare import assert_rows, rows_of
 
 SCHEMA = "name string, day int, amount long"
@@ -136,6 +136,16 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_deletes_its_own_tables_and_no_others_even_on_failure(spark):
+    with pytest.raises(KeyError), scratch_scope() as scope:
+        working = scope.run(materialize, spark.range(3))
+        file = Path(working.inputFiles()[0].removeprefix("file://"))
+        result = materialize(working)
+        assert file.exists()
+        raise KeyError
+    assert not file.exists() and result.count() == 3
+
+
 def cluster(settings: dict) -> SimpleNamespace:
     """A stand-in for a session on a cluster that has only two cores up."""
     context = SimpleNamespace(master="yarn", defaultParallelism=2, getCheckpointDir=lambda: None)
