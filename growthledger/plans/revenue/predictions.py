@@ -118,8 +118,10 @@ def future_value_prediction(
     ``future_value_quality``. Otherwise they are the months to come, and ``actual_value`` is null.
 
     The prediction is a multiple of the payer's usual spend. The counts and amounts that set the
-    multiple, and a payer's say in the fit, level off at their ``level_off_at`` quantile in training,
-    so a huge shared account counts as one keen payer. A fit that does not converge is an error.
+    multiple, and a payer's say in the fit, level off at their ``level_off_at`` quantile in
+    training, so a huge shared account counts as one keen payer. Nothing is learned about spend
+    beyond that level, so it is carried forward at its rate of the last three months. A fit that
+    does not converge is an error.
     """
     cutoff = horizon if backtest else 0
     cutoffs = [cutoff, *(cutoff + horizon + lag for lag in _SNAPSHOT_LAGS)]
@@ -127,11 +129,14 @@ def future_value_prediction(
     profiled = materialize(snapshots.join(read_profiles(spark, data_dir), "user_id", "left"))
     examples = profiled.withColumns({name: F.expr(sql) for name, sql in _VALUE_FEATURES.items()})
     is_training = F.col("cutoff") > cutoff
-    examples = _levelled_off(examples.withColumn("say", F.expr(_USUAL_SPEND)), is_training, level_off_at)
+    usual = F.expr(_USUAL_SPEND)
+    examples = _levelled_off(examples.withColumn("say", usual), is_training, level_off_at)
 
     training = examples.where(is_training).withColumn("spend", F.expr("greatest(actual_value, 0)"))
     features = list(_VALUE_FEATURES)
-    prediction = fit_glm(training, features, "spend", "poisson", _USUAL_SPEND, "say", max_iterations)
+    modelled = fit_glm(training, features, "spend", "poisson", _USUAL_SPEND, "say", max_iterations)
+    carried = horizon * F.expr("greatest(recent_value, 0) / 3")
+    prediction = carried + (modelled - carried) * (F.col("say") / usual)
     scores = examples.where(f"cutoff = {cutoff}").select(
         "user_id",
         "past_value",
