@@ -1,6 +1,6 @@
 """Pearson correlation, with missing values left out pair by pair."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -16,51 +16,65 @@ def correlations(
 ) -> DataFrame:
     """``n`` and ``r`` for each group and pair (``column_a``, ``column_b``), in one pass.
 
-    A pair uses the rows where both its values are finite. ``r`` is null if either is constant
-    there; that is judged by range, because merged variances keep a trace of rounding. Dates and
-    times count as their distance from the epoch. Each row is repeated for each pair within its task,
-    so the generated code stays small however many columns there are.
+    A pair uses the rows where both its values are finite. ``r`` is null if either is constant there.
+    """
+    return aggregate_pairs(df, pairs, lambda x, y: [F.count(x).alias("n"), pearson(x, y)], by)
+
+
+def aggregate_pairs(
+    df: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    aggregates: Callable[[Column, Column], Sequence[Column]],
+    by: Sequence[str] = (),
+    carry: Sequence[Column] = (),
+) -> DataFrame:
+    """``aggregates(x, y)`` for each group and pair of measures (``column_a``, ``column_b``).
+
+    ``x`` and ``y`` are null unless both are finite; dates and times count as their distance from
+    the epoch. The aggregates may also use the named columns in ``carry``, and must ignore nulls.
+
+    Each row is repeated for each pair within its task, and only totals are shuffled. Side by side,
+    the pairs of even five measures would be too wide for whole-stage code generation.
     """
     measures = dict.fromkeys(column for pair in pairs for column in pair)
-    cleaned = df.select(*by, *(_as_number(df, column).alias(column) for column in measures))
-    points = ", ".join(f"struct(`{a}` AS x, `{b}` AS y)" for a, b in pairs)
-    paired = cleaned.select(*by, F.posexplode(F.expr(f"array({points})")).alias("pair", "point"))
-    paired = paired.select(
-        *by,
-        "pair",
-        F.expr("nvl2(point.y, point.x, NULL) AS x"),
-        F.expr("nvl2(point.x, point.y, NULL) AS y"),
+    numbers = F.struct(*(_as_number(df, column).alias(column) for column in measures))
+    cleaned = df.select(*by, *carry, numbers.alias("numbers"))
+    points = ", ".join(f"struct(numbers.`{a}` AS x, numbers.`{b}` AS y)" for a, b in pairs)
+    paired = cleaned.selectExpr("*", f"posexplode(array({points})) AS (pair, point)").selectExpr(
+        "* EXCEPT (numbers, point)",
+        "nvl2(point.y, point.x, NULL) AS x",
+        "nvl2(point.x, point.y, NULL) AS y",
     )
     if not by:
         # Like any aggregate without groups, this has a result even if there are no rows.
         blanks = df.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair")
         paired = paired.unionByName(blanks, allowMissingColumns=True)
-    measured = paired.groupBy(*by, "pair").agg(*_pearson(F.col("x"), F.col("y")))
+    measured = paired.groupBy(*by, "pair").agg(*aggregates(F.col("x"), F.col("y")))
     first_names, second_names = (F.lit(list(names)) for names in zip(*pairs))
     return measured.select(
         *by,
         F.get(first_names, "pair").alias("column_a"),
         F.get(second_names, "pair").alias("column_b"),
-        "n",
-        "r",
+        *measured.columns[len(by) + 1 :],
     )
 
 
+def pearson(x: Column, y: Column) -> Column:
+    """The aggregate ``r`` of two measures that are null in the same rows.
+
+    A constant is told by its range, because merged variances keep a trace of rounding.
+    """
+    scale = F.sqrt(F.var_pop(x)) * F.sqrt(F.var_pop(y))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y)) & (scale > 0)
+    r = F.greatest(F.least(F.covar_pop(x, y) / scale, F.lit(1)), F.lit(-1))
+    return F.when(varies, r).alias("r")
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """:func:`correlations` for every ordered pair of columns; one triangle is mirrored."""
     return mirrored(correlations(df, list(combinations_with_replacement(columns, 2)), by), by)
 
 
-def triangle_entries(df: DataFrame, columns: Sequence[str]) -> Column:
-    """The :func:`correlations` of a few columns as one aggregate, which can share a pass."""
-    entries = []
-    for a, b in combinations_with_replacement(columns, 2):
-        x, y = _as_number(df, a), _as_number(df, b)
-        figures = _pearson(F.when(y.isNotNull(), x), F.when(x.isNotNull(), y))
-        entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), *figures))
-    return F.array(*entries)
-
-
 def mirrored(triangle: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One triangle of :func:`correlations` as the whole matrix."""
     both_ways = F.expr(
@@ -97,11 +111,3 @@ def extreme_correlates(measured: DataFrame, by: Sequence[str] = ()) -> DataFrame
 def _as_number(df: DataFrame, column: str) -> Column:
     convert = {"date": F.unix_date, "timestamp": F.unix_micros, "timestamp_ntz": microseconds}
     return finite(convert.get(df.schema[column].dataType.typeName(), F.col)(column))
-
-
-def _pearson(x: Column, y: Column) -> tuple[Column, Column]:
-    """The aggregates ``n`` and ``r`` of two measures that are null in the same rows."""
-    scale = F.stddev_pop(x) * F.stddev_pop(y)
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y)) & (scale > 0)
-    r = F.greatest(F.least(F.covar_pop(x, y) / scale, F.lit(1)), F.lit(-1))
-    return F.count(x).alias("n"), F.when(varies, r).alias("r")

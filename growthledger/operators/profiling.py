@@ -17,21 +17,25 @@ def profile(df: DataFrame) -> DataFrame:
     return df.agg(profile_entries(df).alias("entries")).select(F.inline("entries"))
 
 
-def profile_entries(df: DataFrame) -> Column:
-    """The rows of a :func:`profile` as one aggregate, which can share a pass with others."""
+def profile_entries(df: DataFrame, within: str | None = None) -> Column:
+    """The rows of a :func:`profile` as one aggregate, which can share a pass with others.
+
+    With ``within``, the rows of ``df`` are the non-null values of the struct column of that name.
+    """
     entries = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.expr(f"{position} AS position"),
             F.lit(data_type).alias("data_type"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count_if({_present(name, data_type)}) AS non_missing"),
+            F.expr(f"count({within or '*'}) AS row_count"),
+            F.expr(f"count_if({_present(name, data_type, within)}) AS non_missing"),
         )
         for position, (name, data_type) in enumerate(df.dtypes, start=1)
     ]
     return F.array(*entries)
 
 
-def _present(name: str, data_type: str) -> str:
-    not_nan = f" AND NOT isnan(`{name}`)" if data_type in ("double", "float") else ""
-    return f"`{name}` IS NOT NULL{not_nan}"
+def _present(name: str, data_type: str, within: str | None = None) -> str:
+    value = f"{within}.`{name}`" if within else f"`{name}`"
+    not_nan = f" AND NOT isnan({value})" if data_type in ("double", "float") else ""
+    return f"{value} IS NOT NULL{not_nan}"

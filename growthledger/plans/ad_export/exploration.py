@@ -1,14 +1,19 @@
 """The whole ad-spend analysis, and the views that show what the export holds."""
 
 from collections.abc import Mapping
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from growthledger.functions.dates import parse_date
-from growthledger.functions.numbers import finite
-from growthledger.operators.correlation import extreme_correlates, mirrored, triangle_entries
+from growthledger.operators.correlation import (
+    aggregate_pairs,
+    extreme_correlates,
+    mirrored,
+    pearson,
+)
 from growthledger.operators.distributions import box_summary, histogram
 from growthledger.operators.frequencies import finite_values
 from growthledger.operators.ordering import sort_evenly
@@ -47,15 +52,17 @@ def ad_spend_exploration(
     dated = rows_of_year(export, year).select("ad_date", "campaign_name", "total_spend", "romi")
     summary, dated = run_concurrently(spark, materialize, [_summary(export), dated])
     campaign_romi = finite_values(dated.where("campaign_name IS NOT NULL"), "romi", ["campaign_name"])
-    romi, romi_range = finite_values(export, "romi"), summary.select("min_value", "max_value")
+    of_romi = summary.where("column_a = 'romi' AND column_b = 'romi'")
+    of_line = summary.where("column_a = 'total_spend' AND column_b = 'total_value'")
+    romi_range = of_romi.selectExpr("min_x AS min_value", "max_x AS max_value")
     from_rows = {
         "ad_spend_exploration": lambda: by_day_and_campaign(dated),
         "romi_boxes": lambda: box_summary(campaign_romi),
-        "romi_histogram": lambda: histogram(romi, ranges=romi_range),
-        "ad_export_profile": lambda: summary.select(F.inline("profile")),
-        "unreadable_dates": lambda: summary.select("unreadable_dates"),
-        "correlations": lambda: mirrored(summary.select(F.inline("correlations"))),
-        "spend_value_band": lambda: confidence_band(with_line(summary.select("line.*"))),
+        "romi_histogram": lambda: histogram(finite_values(export, "romi"), ranges=romi_range),
+        "ad_export_profile": lambda: of_romi.select(F.inline("profile")),
+        "unreadable_dates": lambda: of_romi.select("unreadable_dates"),
+        "correlations": lambda: mirrored(summary),
+        "spend_value_band": lambda: confidence_band(with_line(of_line)),
     }
     published = publish_all(spark, output_dir, from_rows, database)
     totals, matrix = published["ad_spend_exploration"], published["correlations"]
@@ -110,15 +117,21 @@ def export_date_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(export: DataFrame) -> DataFrame:
-    """One row with all that the report needs to know about the export as a whole."""
+    """The moments and ``r`` of each pair of measures, named in alphabetical order.
+
+    Every pair sees every row, so each also gives the export's profile and its unreadable dates.
+    """
+
+    def figures(x: Column, y: Column) -> list[Column]:
+        return [
+            *point_moments(x, y),
+            pearson(x, y),
+            profile_entries(export, within="record").alias("profile"),
+            F.count_if("unreadable").alias("unreadable_dates"),
+        ]
+
     measures = [field.name for field in export.schema if isinstance(field.dataType, NumericType)]
-    spend, value = finite("total_spend"), finite("total_value")
-    is_point = spend.isNotNull() & value.isNotNull()
-    return export.agg(
-        profile_entries(export).alias("profile"),
-        (F.count("ad_date") - F.count(parse_date("ad_date"))).alias("unreadable_dates"),
-        F.min(finite("romi")).alias("min_value"),
-        F.max(finite("romi")).alias("max_value"),
-        triangle_entries(export, measures).alias("correlations"),
-        F.struct(*point_moments(F.when(is_point, spend), F.when(is_point, value))).alias("line"),
-    )
+    pairs = list(combinations_with_replacement(sorted(measures), 2))
+    unreadable = F.col("ad_date").isNotNull() & parse_date("ad_date").isNull()
+    carry = [F.struct("*").alias("record"), unreadable.alias("unreadable")]
+    return aggregate_pairs(export, pairs, figures, carry=carry)
