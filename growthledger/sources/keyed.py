stream_daily_campaign_kpis: stop rereading data in merges

Symptom: Each batch reread all stored totals between its oldest and newest day, and went over its own totals up to four times.
Evidence: For 3.06 million input rows the job read 7,388,313 rows in 44 stages; merges read 2,079,889 stored rows to update 70,456, and cached batches were scanned 10 times.
Fix: Read only the runs of days a batch touches, from shorter Parquet pages; count a batch only when it is replayed; narrow stored rows by key first only if the keys can be broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 659 -> 582 s, shuffle 2.41 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.28 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 388 -> 369 MB; at 6 GB of input CPU 2710 -> 2380 s, shuffle 19.24 -> 17.28 GB, spill 0.00 -> 0.00 GB, read 26.87 -> 17.97 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 606 -> 606 MB; with hot keys, at 1 GB of input CPU 564 -> 525 s, shuffle 2.08 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.00 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 386 -> 336 MB.

@@ -76,25 +76,32 @@ class KeyedTable:
             return self.spark.range(1).select(nulls).limit(0)
         return read_version(self.spark, self.location, self._commit)
 
-    def matching(self, wanted: DataFrame, near: Column | None = None) -> DataFrame:
+    def matching(
+        self, wanted: DataFrame, near: Column | None = None, exact: bool = True
+    ) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, whose columns are among the keys.
 
         The filter ``near`` narrows the scan; by default it is the range of the first such column.
         Where it holds for a row but not for a later version of it, the outdated row is returned.
+
+        A caller that joins on the keys anyway can turn ``exact`` off. The other rows that are near
+        are then left in, unless ``wanted`` is small enough to rule them out without a shuffle.
         """
         if self._commit is None:
             return self.read()
         near = _spanned(wanted, wanted.columns[0], self.day) if near is None else near
 
         def narrow(rows: DataFrame) -> DataFrame:
-            return attach(rows, wanted, wanted.columns, "left_semi")
+            if exact or _would_be_broadcast(wanted):
+                return attach(rows, wanted, wanted.columns, "left_semi")
+            return rows
 
         return read_version(self.spark, self.location, self._commit, near, narrow)
 
     def plus(self, amounts: DataFrame) -> DataFrame:
         """Add the stored amounts to rows that have one per key; ``is_new`` marks unstored keys."""
         names = [name for name in amounts.columns if name not in self.keys]
-        stored = self.matching(amounts.select(self.keys))
+        stored = self.matching(amounts.select(self.keys), exact=False)
         stored = stored.select(*self.keys, F.struct(*names).alias("stored"))
         return attach(amounts, stored, self.keys, "left").selectExpr(
             *self.keys,
@@ -168,6 +175,13 @@ class KeyedTable:
         self._commit = commit
 
 
+def _would_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size lets it broadcast them. Nothing is read."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
 def _spanned(batch: DataFrame, key: str, day: str) -> Column:
     """A filter for the batch's keys: a range for each run of days, the closest runs joined."""
     # The ends travel as text. Python's datetimes would come back in this machine's time zone.

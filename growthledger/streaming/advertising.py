@@ -11,9 +11,14 @@ from growthledger.plans.advertising.platforms import (
     ad_totals,
     with_kpis,
 )
+from growthledger.session import configured
 from growthledger.sources.tables import read_table
 from growthledger.streaming.job import StreamingJob
 
+# Scans skip whole pages. A batch's files are small and span all of its days, so with the default
+# of 20,000 rows a page, little of them could be skipped.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 class DailyCampaignKpis(StreamingJob):
     """Totals and KPIs per day and booked campaign name.
@@ -29,6 +34,7 @@ class DailyCampaignKpis(StreamingJob):
         GOOGLE: ("ad_date", "campaign_name", *KPI_MEASURES),
     }
     keys = ("ad_date", "campaign_name")
+    day = "unix_date(ad_date)"
     schema = """ad_date date, campaign_name string,
         total_spend bigint, total_impressions bigint, total_clicks bigint, total_value bigint,
         cpc decimal(18,2), cpm decimal(18,2), ctr decimal(18,2), romi decimal(18,2)"""
@@ -48,7 +54,8 @@ class DailyCampaignKpis(StreamingJob):
         return ad_totals(named, "ad_date", name)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(with_kpis(self.table.plus(batch)), batch_id)
+        with configured(batch.sparkSession, _SHORT_PAGES):
+            self.table.upsert(with_kpis(self.table.plus(batch)), batch_id)
 
 
 def stream_daily_campaign_kpis(

@@ -65,7 +65,7 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a condensed batch into the table, recording ``batch_id`` as its progress."""
+        """Merge a whole condensed batch into the table, recording ``batch_id`` as its progress."""
 
     def result(self) -> DataFrame:
         """The figures as they stand."""
@@ -100,9 +100,10 @@ class StreamingJob(ABC):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with configured(batch.sparkSession, _MERGE_SETTINGS), cached(self.condense(batch)) as rows:
-            # Even a batch that the table has must be computed, as that is what updates the state.
-            rows.count()
-            if not self.table.has_applied(batch_id):
+            if self.table.has_applied(batch_id):
+                # Even a batch that the table has must be computed, as that updates the state.
+                rows.count()
+            else:
                 self.merge(rows, batch_id)
 
 

@@ -1,7 +1,7 @@
 """How much jobs read and how many files they write."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from growthledger.operators.resampling import uniform_sample
 from growthledger.plans import ad_export, advertising, journeys, revenue, surveys
 from growthledger.sources.keyed import KeyedTable
 from growthledger.sources.published import latest_commit
+from growthledger.sources.scratch import cached
 from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.event_log import event_log, rows_scanned
 from tests.support.tables import read_rows, write_table
@@ -74,6 +75,47 @@ def test_one_old_row_does_not_widen_a_read_to_all_history(session, tmp_path):
     assert 0 < rows_scanned(tmp_path / "log", "/t/data-") <= 1_500
 
 
+def test_late_ad_rows_read_only_their_own_days_of_the_totals(session, tmp_path):
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(600)]
+    write_table(tmp_path / "facebook_campaign.parquet", "facebook_campaign", [(1, "0")])
+
+    def deliver(name, facebook, google):
+        for table, key, rows in (
+            ("facebook_ads_basic_daily", "campaign_id", facebook),
+            ("google_ads_basic_daily", "campaign_name", google),
+        ):
+            named = [dict(zip(("ad_date", key, "spend"), row)) for row in rows]
+            write_table(tmp_path / f"{table}.parquet" / f"{name}.parquet", table, named)
+        return streaming.stream_daily_campaign_kpis(session, str(tmp_path), f"{tmp_path}/out")
+
+    deliver("history", [(None, None, 1)], [(day, str(n), 1) for day in days for n in range(100)])
+    late = [(days[0], 1, 10), (days[0], 1, 10), (None, 99, 5), (days[-1], None, 7)]
+    with event_log(session, tmp_path / "log"):
+        totals = deliver("late", late, [(days[-1], "5", 2), (days[-1], "6", None)])
+    assert 0 < rows_scanned(tmp_path / "log", "daily_campaign_kpis/data-") <= 15_000
+    changed = totals.where("total_spend != 1").select("ad_date", "campaign_name", "total_spend")
+    expected = [(days[0], "0", 21), (None, None, 6), (days[-1], None, 7), (days[-1], "5", 3)]
+    assert_rows(changed, expected)
+    assert totals.count() == 60_002
+
+
+@pytest.mark.parametrize(("batch_rows", "is_narrowed"), [(10, True), (20_000, False)])
+def test_only_a_small_batch_is_joined_to_the_stored_amounts_twice(
+    session, tmp_path, batch_rows, is_narrowed
+):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    table = KeyedTable(session, str(tmp_path), "id long, amount long", ["id"])
+    table.upsert(session.range(1000).selectExpr("nullif(id, 0) AS id", "1L AS amount"))
+    table.upsert(session.sql("VALUES (2, 5, false), (4, 0, true) AS (id, amount, is_removed)"))
+    batch = session.range(batch_rows).selectExpr("nullif(2 * id, 0) AS id", "10L AS amount")
+    with cached(batch):
+        added = table.plus(batch)
+        assert ("LeftSemi" in plan_of(added)) == is_narrowed
+        stored = {None: 1, 2: 5} | {key: 1 for key in range(5, 1000)}
+        keys = [2 * n or None for n in range(batch_rows)]
+        assert_rows(added, [(key, 10 + stored.get(key, 0), key not in stored) for key in keys])
+
+
 def test_clicks_are_only_ever_inserted(spark, odd_dir, tmp_path):
     streaming.stream_click_to_purchase(spark, odd_dir, tmp_path)
     _, *changes = latest_commit(spark, f"{tmp_path}/click_to_purchase/_clicks").folders
