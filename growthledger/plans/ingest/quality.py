input_quality_audit: shuffle hashes instead of sound ad rows

Symptom: The audit shuffled 240 MB for 0.05 GB of input.
Evidence: Grouping the two ad tables by all columns, links included, wrote 208 MB of that, though only 0.5% of their rows are repeats and about 8% break another rule.
Fix: Count row hashes first and let Spark's fixed-size runtime filter pass only possible repeats on to the exact comparison; filter for the other rules before grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 349 -> 391 s, shuffle 2.54 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.40 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 538 -> 238 MB; at 6 GB of input CPU 1542 -> 1222 s, shuffle 15.77 -> 5.51 GB, spill 5.31 -> 0.00 GB, read 3.47 -> 8.38 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 888 -> 855 MB; with hot keys, at 1 GB of input CPU 396 -> 353 s, shuffle 2.50 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.37 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 538 -> 205 MB.

@@ -1,5 +1,6 @@
 """What the inputs hold, and which of their rows reports should not rely on."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -10,6 +11,7 @@ from growthledger.functions.numbers import total
 from growthledger.operators.lookups import look_up
 from growthledger.operators.ordering import top_k
 from growthledger.operators.profiling import profile
+from growthledger.session import configured
 from growthledger.sources.published import publish_all
 from growthledger.sources.scratch import materialize, output_or_scratch
 from growthledger.sources.tables import check_tables, read_table
@@ -20,20 +22,33 @@ FILE_INPUTS = (
     "survey_results_public",
     "survey_results_schema",
 )
+# These let Spark apply a join's keys to the other side's scan whatever that table's size, as a
+# Bloom filter of a fixed 8 MiB. With ten million keys in it, it lets 4% of the other rows through.
+_RUNTIME_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "10000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "10000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**26),
+}
 
 
 @dataclass(frozen=True)
 class AuditedTable:
-    """A fact table's date and amount columns, and the table that its ``key`` refers to, if any."""
+    """A fact table's date and amount columns, and the table that its ``key`` refers to, if any.
+
+    ``is_wide`` says that a row takes several times the room of its hash, as one with a link does.
+    """
 
     name: str
     date: str
     amount: str
     key: str | None = None
     parent: str | None = None
+    is_wide: bool = False
 
-    def rules(self) -> dict[str, str]:
-        """For each rule, how many of a distinct row's ``copies`` break it."""
+    def flaws(self) -> dict[str, str]:
+        """The rules that a row can break without being repeated, each with its condition."""
         conditions = {
             "missing_date": f"{self.date} IS NULL",
             "missing_amount": f"{self.amount} IS NULL",
@@ -42,7 +57,11 @@ class AuditedTable:
         }
         if self.parent:
             conditions["unmatched"] = f"{self.key} IS NULL OR is_orphan"
-        every_copy = {rule: f"IF({broken}, copies, 0)" for rule, broken in conditions.items()}
+        return conditions
+
+    def rules(self) -> dict[str, str]:
+        """For each rule, how many of a distinct row's ``copies`` break it."""
+        every_copy = {rule: f"IF({broken}, copies, 0)" for rule, broken in self.flaws().items()}
         return {**every_copy, "repeated": "copies - 1"}
 
 
@@ -50,8 +69,10 @@ AUDITED = (
     AuditedTable(
         "games_payments", "payment_date", "revenue_amount_usd", "user_id", "games_paid_users"
     ),
-    AuditedTable("facebook_ads_basic_daily", "ad_date", "spend", "adset_id", "facebook_adset"),
-    AuditedTable("google_ads_basic_daily", "ad_date", "spend"),
+    AuditedTable(
+        "facebook_ads_basic_daily", "ad_date", "spend", "adset_id", "facebook_adset", is_wide=True
+    ),
+    AuditedTable("google_ads_basic_daily", "ad_date", "spend", is_wide=True),
 )
 
 
@@ -85,7 +106,8 @@ def input_quality_audit(
         f"{table.name}_quarantine": partial(_failing_rows, spark, data_dir, table)
         for table in AUDITED
     }
-    quarantines = publish_all(spark, output_or_scratch(spark, output_dir), failures)
+    with configured(spark, _RUNTIME_FILTER):
+        quarantines = publish_all(spark, output_or_scratch(spark, output_dir), failures)
     tallies = (
         _tally(table, read_table(spark, data_dir, table.name), quarantine)
         for table, quarantine in zip(AUDITED, quarantines.values())
@@ -101,11 +123,37 @@ def _failing_rows(spark: SparkSession, data_dir: str, table: AuditedTable) -> Da
         parents = read_table(spark, data_dir, table.parent)
         orphans = materialize(rows.select(table.key).distinct().join(parents, table.key, "anti"))
         flagged = look_up(rows, orphans.withColumn("is_orphan", F.lit(True)), [table.key], "left")
-    distinct = flagged.groupBy(flagged.columns).agg(F.count("*").alias("copies"))
     rules = table.rules()
+    if not table.is_wide:
+        return _verdicts(_with_copies(flagged), rows.columns, rules)
+    # Most rows break no rule, and reading wide ones again costs less than shuffling them.
+    repeats = _verdicts(_repeated_rows(rows), rows.columns, {"repeated": rules.pop("repeated")})
+    flawed = flagged.where(" OR ".join(table.flaws().values()))
+    return _verdicts(_with_copies(flawed), rows.columns, rules).unionByName(repeats)
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of ``copies``."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _repeated_rows(rows: DataFrame) -> DataFrame:
+    """The rows that have several ``copies``. They are compared in full; hashes only narrow them.
+
+    The join removes no such row. It has Spark's runtime filter drop, in the scan, the rows whose
+    hash occurs once. It follows the grouping, which merges a hot row's copies before any shuffle.
+    """
+    marked = rows.withColumn("mark", F.xxhash64(*rows.columns))
+    shared = materialize(_with_copies(marked.select("mark")).where("copies > 1"))
+    # Spark builds a runtime filter only from a side that it sees being filtered.
+    return _with_copies(marked).where("copies > 1").join(shared.where("copies > 1"), "mark", "semi")
+
+
+def _verdicts(distinct: DataFrame, columns: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
+    """A row for each distinct row and ``rule`` that it breaks, with its ``failing_copies``."""
     verdicts = ", ".join(f"'{rule}', {failing}" for rule, failing in rules.items())
     return distinct.selectExpr(
-        *rows.columns, f"stack({len(rules)}, {verdicts}) AS (rule, failing_copies)"
+        *columns, f"stack({len(rules)}, {verdicts}) AS (rule, failing_copies)"
     ).where("failing_copies > 0")
 
 

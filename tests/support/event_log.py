@@ -1,4 +1,4 @@
-"""What Spark read during a block, from an event log that is written for that block alone."""
+"""What Spark read and shuffled during a block, from an event log of that block alone."""
 
 import json
 from collections.abc import Iterator
@@ -50,3 +50,10 @@ def rows_scanned(folder: Path, location: str) -> int:
     tasks = [event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
     updates = (update for task in tasks for update in task["Accumulables"])
     return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
+
+
+def shuffled(folder: Path, unit: str) -> int:
+    """The ``Bytes`` or ``Records`` that the logged tasks wrote to shuffles."""
+    events = [json.loads(line) for line in (folder / "block").read_text().splitlines()]
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)

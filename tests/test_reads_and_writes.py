@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from hashlib import sha512
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 from growthledger import streaming
 from growthledger.operators.ordering import running_totals
 from growthledger.operators.resampling import uniform_sample
-from growthledger.plans import ad_export, advertising, journeys, revenue, surveys
+from growthledger.plans import ad_export, advertising, ingest, journeys, revenue, surveys
 from growthledger.sources.keyed import KeyedTable
-from growthledger.sources.published import latest_commit
+from growthledger.sources.published import latest_commit, read_published
 from growthledger.sources.scratch import cached
 from tests.support.compare import assert_rows, plan_of, rows_of
-from tests.support.event_log import event_log, rows_scanned
-from tests.support.tables import read_rows, write_table
+from tests.support.event_log import event_log, rows_scanned, shuffled
+from tests.support.tables import read_rows, write_table, write_tables
 
 
 @pytest.fixture
@@ -116,6 +117,28 @@ def test_only_a_small_batch_is_joined_to_the_stored_amounts_twice(
         assert_rows(added, [(key, 10 + stored.get(key, 0), key not in stored) for key in keys])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_audit_shuffles_neither_sound_ad_rows_nor_each_copy(session, tmp_path, broadcast_limit):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    settings = session.conf.getAll
+    # The links are made-up noise, which no shuffle can compress.
+    links = [sha512(str(n).encode()).hexdigest() for n in range(20_000)]
+    sound = [dict(ad_date="2023-01-01", spend=1, url_parameters=link) for link in links]
+    # A hash skips nulls, so these two different rows share theirs.
+    lookalikes = [dict(ad_date="2023-01-01", spend=1, **{name: 7}) for name in ("reach", "clicks")]
+    rows = [*sound, *lookalikes, *10_000 * sound[:1], *3 * [{}]]
+    folder = write_tables(tmp_path / "in", google_ads_basic_daily=rows)
+    with event_log(session, tmp_path / "log"):
+        ingest.input_quality_audit(session, folder, tmp_path)
+    assert shuffled(tmp_path / "log", "Bytes") < sum(map(len, links)) / 3
+    assert shuffled(tmp_path / "log", "Records") < 21_000
+    quarantine = read_published(session, f"{tmp_path}/google_ads_basic_daily_quarantine")
+    expected = [(None, "missing_date", 3), (None, "missing_amount", 3), (None, "repeated", 2)]
+    expected.append((links[0], "repeated", 10_000))
+    assert_rows(quarantine.select("url_parameters", "rule", "failing_copies"), expected)
+    assert session.conf.getAll == settings
+
+
 def test_clicks_are_only_ever_inserted(spark, odd_dir, tmp_path):
     streaming.stream_click_to_purchase(spark, odd_dir, tmp_path)
     _, *changes = latest_commit(spark, f"{tmp_path}/click_to_purchase/_clicks").folders
