@@ -63,20 +63,26 @@ def as_of_join(
     at: str,
     max_gap: int,
     strictly_before: bool = False,
+    min_stretch: int = 1,
 ) -> DataFrame:
     """Give each left row the other columns of its key's latest right row, or nulls if it has none.
 
     ``at`` is an integer time on both sides, and is unique per key on the right. A match is at most
     ``max_gap`` earlier. Both sides are merged in time order, so no pairs are formed. The merge runs
-    in stretches of ``max_gap``, and right rows are also offered to the stretch after their own.
+    in stretches of ``max_gap``, and right rows that reach into the next are also offered there.
+
+    Where a key has few rows per unit of time, a longer ``min_stretch`` spares most of those copies
+    and leaves the key's rows together.
     """
     carried = [column for column in right.columns if column not in (*keys, at)]
-    stretch = quotient(at, max_gap + 1)
+    length = max(max_gap + 1, min_stretch)
+    stretch = quotient(at, length)
+    last_reached = quotient(F.col(at).cast("long") + max_gap, length)
     offers = right.select(
         *keys,
         at,
         F.struct(at, *carried).alias("_offer"),
-        F.explode(F.array(stretch, stretch + 1)).alias("_stretch"),
+        F.explode(F.sequence(stretch, last_reached)).alias("_stretch"),
     )
     merged = left.withColumn("_stretch", stretch).unionByName(offers, allowMissingColumns=True)
     is_left = F.col("_offer").isNull()

@@ -14,6 +14,9 @@ from growthledger.plans.advertising.platforms import ad_totals, read_ads
 from growthledger.plans.journeys.visits import read_actions
 from growthledger.plans.revenue.payments import AMOUNT, read_payments, read_profiles
 
+# At two rows a day, a user's stretch stays within the 4,096 rows that a window keeps in memory.
+_STRETCH_DAYS = 2000
+
 
 def campaign_revenue_attribution(
     spark: SparkSession, data_dir: str, window_days: int = 30
@@ -26,7 +29,9 @@ def campaign_revenue_attribution(
     """
     touches = _last_touch_of_day(spark, data_dir, "utm_campaign")
     payments = _daily_payments(spark, data_dir)
-    credited = as_of_join(payments, touches, ["user_id"], "day", window_days)
+    credited = as_of_join(
+        payments, touches, ["user_id"], "day", window_days, min_stretch=_STRETCH_DAYS
+    )
     return credited.groupBy("utm_campaign").agg(
         F.sum("payments").alias("payments"),
         F.count_distinct("user_id").alias("paid_users"),
@@ -139,4 +144,4 @@ def _last_touch_of_day(spark: SparkSession, data_dir: str, key: str) -> DataFram
     """Each visitor's last cleaned tag ``key`` of each ``day``; at equal times, the smallest."""
     tagged = _touches(spark, data_dir, key, clean_tag("url_parameters", key))
     per_day = tagged.groupBy("user_id", F.expr("unix_date(date(ts)) AS day"))
-    return per_day.agg(F.min_by(key, F.struct(-microseconds("ts"), key)).alias(key))
+    return per_day.agg(F.min(F.struct(-microseconds("ts"), key))[key].alias(key))

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
@@ -93,6 +93,23 @@ def test_campaign_revenue_attribution(spark, tmp_path):
     assert_rows(journeys.campaign_revenue_attribution(spark, folder), expected)
 
 
+@pytest.mark.parametrize("window_days", [0, 30, 2500])
+def test_attribution_reaches_across_the_ends_of_stretches(spark, tmp_path, window_days):
+    ends = [date(1970, 1, 1) + timedelta(days) for days in (-2000, 0, 2501, 20_000)]
+    visited = [end + timedelta(shift) for end in ends for shift in (-31, -30, -1, 0, 1)]
+    events = [(user, None, f"{day} 23:59", None, "utm_campaign=a") for user, day in enumerate(visited)]
+    events += [(0, None, None, None, "utm_campaign=b"), (0, None, f"{visited[0]} 23:59:30", None, None)]
+    payments = [
+        (user, "g", day + timedelta(delay), amount)
+        for user, day in enumerate(visited)
+        for delay, amount in ((-1, "1"), (0, "10"), (window_days, "10"), (window_days + 1, "1"))
+    ]
+    payments += [(None, "g", visited[0], "5"), (0, "g", visited[0], None)]
+    folder = write_tables(tmp_path, funnel_events=2 * events, games_payments=payments)
+    credited = journeys.campaign_revenue_attribution(spark, folder, window_days)
+    assert_rows(credited, [("a", 40, 20, 400), (None, 40, 20, 40)])
+
+
 def test_campaign_ranking(spark, tmp_path):
     figures = [("a", 100, 200), ("b", 200, 400), ("median", 300, 0), ("costly", 900, 900)]
     figures += [("free", None, 5), ("top", 400, 1200), ("even", 500, 750), (None, 7, 7)]

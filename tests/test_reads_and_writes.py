@@ -139,6 +139,18 @@ def test_the_audit_shuffles_neither_sound_ad_rows_nor_each_copy(session, tmp_pat
     assert session.conf.getAll == settings
 
 
+def test_attribution_merges_each_visit_once_and_keeps_a_payer_together(session, tmp_path):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    months = [(user, f"2022-{month:02d}") for user in range(100) for month in range(1, 13)]
+    visits = [(user, None, f"{month}-01 12:00", None, "utm_campaign=a") for user, month in months]
+    payments = [(user, "g", f"{month}-02", "1.00") for user, month in months]
+    folder = write_tables(tmp_path / "in", funnel_events=visits, games_payments=payments)
+    with event_log(session, tmp_path / "log"):
+        assert_rows(journeys.campaign_revenue_attribution(session, folder), [("a", 1200, 100, 1200)])
+    # Each row goes to its day and to the merge; then come a row per payer and one per task.
+    assert shuffled(tmp_path / "log", "Records") <= 2 * (len(visits) + len(payments)) + 100 + 8
+
+
 def test_clicks_are_only_ever_inserted(spark, odd_dir, tmp_path):
     streaming.stream_click_to_purchase(spark, odd_dir, tmp_path)
     _, *changes = latest_commit(spark, f"{tmp_path}/click_to_purchase/_clicks").folders
